@@ -1,0 +1,33 @@
+"""Backfills: feed archived rows to a streaming job, a portion at a time."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame
+
+from clickstrata.sources import files
+from clickstrata.sources.tables import Table
+
+
+def replay(rows: DataFrame, portion: Column, target: Table) -> Iterator[DataFrame]:
+    """Move the rows into an inbox of `target`, one value of the date `portion` at a time, earliest first.
+
+    After each portion this yields the stream over the inbox. A job that drains it every time runs once per
+    portion, with a stop and a restart in between. An interrupted backfill resumes with the rows it began with.
+    """
+    spark, waiting, inbox = target.spark, f"{target.path}/backfill/waiting", f"{target.path}/backfill/inbox"
+    is_resumed = files.count_matching(spark, waiting) > 0
+    if not is_resumed:
+        draft = f"{waiting}-{uuid4().hex}"
+        rows.withColumn("portion", portion).write.partitionBy("portion").parquet(draft)
+        files.make_folder(spark, inbox)
+        files.move(spark, draft, waiting)
+    stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(inbox)
+    portions = files.names_matching(spark, f"{waiting}/portion=*")
+    if is_resumed or not portions:
+        yield stream
+    for name in portions:
+        files.move(spark, f"{waiting}/{name}", f"{inbox}/{name}")
+        yield stream

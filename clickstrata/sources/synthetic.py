@@ -1,0 +1,65 @@
+"""Invented users and events for setting up a development warehouse or a load test.
+
+Every value is a hash of the row number, so tables of any size are made in parallel, and a retried task makes
+the same rows again.
+"""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clickstrata.functions.events import FUNNEL_STEPS
+from clickstrata.sources import files
+
+# The quantity and unit price of the faulty events, which silver's rules must drop.
+_FAULTS = ((-5, 10.0), (0, -50.0))
+
+
+def _draw(label: str, least: int, greatest: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit(label), "id"), greatest - least + 1) + least
+
+
+def _uuid(label: str) -> Column:
+    return F.regexp_replace(F.md5(F.concat(F.lit(label), "id")), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
+
+
+def synthetic_users(spark: SparkSession, count: int = 1000) -> DataFrame:
+    """A user dimension with invented personal data in the clear."""
+    return spark.range(1, count + 1).select(
+        F.format_string("USR_%d", "id").alias("user_id"),
+        F.format_string("User_%d", "id").alias("full_name"),
+        F.format_string("user_%d@shop.example", "id").alias("email"),
+        F.concat_ws("-", *[_draw(f"card {group}", 1000, 9999) for group in range(4)]).alias("credit_card_num"),
+        F.concat_ws(".", F.lit(10), *[_draw(f"octet {octet}", 0, 255) for octet in range(3)]).alias("ip_address"),
+    )
+
+
+def synthetic_events(
+    spark: SparkSession, batch: int, time: datetime, count: int = 2000, faulty: int = 0, users: int = 1000,
+    products: int = 50,
+) -> DataFrame:
+    """A batch of `count` valid events at one time, followed by `faulty` ones. Batches share no event id."""
+    fault = F.array(*[F.struct(F.lit(units).alias("units"), F.lit(price).alias("price")) for units, price in _FAULTS])
+    fault = F.when(F.col("id") >= count, fault[F.pmod(F.col("id") - count, len(_FAULTS))])
+    return spark.range(count + faulty).select(
+        "id",
+        _uuid(f"event {batch} ").alias("event_id"),
+        F.format_string("USR_%d", _draw(f"user {batch}", 1, users)).alias("user_id"),
+        _uuid(f"session {batch} ").alias("session_id"),
+        F.format_string("PROD_%d", _draw(f"product {batch}", 1, products)).alias("product_id"),
+        F.lit(list(FUNNEL_STEPS))[_draw(f"type {batch}", 0, len(FUNNEL_STEPS) - 1)].alias("event_type"),
+        F.coalesce(fault["units"], _draw(f"quantity {batch}", 1, 5).cast("int")).alias("quantity"),
+        F.coalesce(fault["price"], _draw(f"price {batch}", 500, 10500) / 100).alias("unit_price"),
+        F.lit(time).alias("event_timestamp"),
+    )
+
+
+def land_batch(spark: SparkSession, landing_folder: str, time: datetime, **shape: int) -> str:
+    """Write the next batch of `synthetic_events` as a folder of JSON lines, and return its path."""
+    batch = files.count_matching(spark, f"{landing_folder}/batch_*") + 1
+    path = f"{landing_folder}/batch_{batch:06d}"
+    synthetic_events(spark, batch, time, **shape).write.json(path)
+    return path
