@@ -15,9 +15,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickstrata.bronze.schema import BRONZE_TABLE, column_names, count_field_names, evolve, inferred_fields_table
+from clickstrata.bronze.schema import BRONZE_TABLE, column_names, count_unknown_names, evolve, inferred_fields_table
 from clickstrata.columns import INGESTED_AT, PAYLOAD_COLUMNS, RESCUED_DATA, SOURCE_FILE
-from clickstrata.functions.json_fields import json_object, texts_by_name, with_fields
+from clickstrata.functions.json_fields import json_object, with_texts, written_fields
 from clickstrata.functions.text import is_blank, quoted
 from clickstrata.functions.times import on_days
 from clickstrata.sources.datasets import read_table, report_frame, stream_table
@@ -42,12 +42,12 @@ RETENTION = {
 
 def bronze_rows(lines: DataFrame, fields: Sequence[str], ingested_at: datetime) -> DataFrame:
     """One row per line that isn't blank, with a column for each of `fields`, rescued data and lineage."""
-    parsed = with_fields(lines.where(~is_blank("raw_line")), "raw_line")
-    parsed = parsed.withColumn("texts", texts_by_name(F.col("fields")))
-    without_column = F.filter("fields", lambda field: ~field["name"].isin(list(fields)))
-    rescued = F.when(F.col("fields").isNull(), F.col("raw_line")).otherwise(json_object(without_column))
-    return parsed.select(
-        *[F.col("texts")[field].alias(column) for field, column in zip(fields, column_names(fields))],
+    line, texts, stored = F.col("raw_line"), F.col("texts"), F.lit(list(fields)).cast("array<string>")
+    without_column = F.map_filter(written_fields(line), lambda name, _: ~F.array_contains(stored, name))
+    needs_rescue = F.size(F.array_except(F.map_keys(texts), stored)) > 0
+    rescued = F.when(texts.isNull(), line).when(needs_rescue, json_object(without_column))
+    return with_texts(lines.where(~is_blank(line)), "raw_line").select(
+        *[texts[field].alias(column) for field, column in zip(fields, column_names(fields))],
         rescued.alias(RESCUED_DATA),
         F.lit(ingested_at).alias(INGESTED_AT),
         F.col("source_file").alias(SOURCE_FILE),
@@ -65,7 +65,7 @@ def append_lines(
     inferred = inferred_fields_table(bronze)
     if inferred.exists():
         fields = evolve(fields, inferred.read())
-    fields = evolve(fields, count_field_names(lines))
+    fields = evolve(fields, count_unknown_names(lines, fields))
     rows = bronze_rows(lines, fields, datetime.now(timezone.utc))
     properties = {} if bronze.exists() else RETENTION
     return bronze.append(rows, notes={**properties, **notes, FIELDS_NOTE: fields})

@@ -8,7 +8,8 @@ WITH fields AS (${bronze/landed_fields}),
      ),
      stored AS (
          SELECT arg_max(field_name, (is_declared, lines, field_name)) AS field_name
-         FROM spellings GROUP BY lower(field_name)
+         FROM spellings WHERE lower(field_name) NOT IN ('_rescued_data', '_ingested_at', '_source_file')
+         GROUP BY lower(field_name)
      ),
      lines AS (FROM (${bronze/classified_lines}) WHERE NOT is_blank),
      texts AS (SELECT source_file, line_no, map(list(field_name), list(text)) AS texts FROM fields GROUP BY ALL),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickstrata.bronze.schema import BRONZE_TABLE
 from clickstrata.columns import PAYLOAD_COLUMNS, RESCUED_DATA, SOURCE_FILE
 from clickstrata.functions.convert import PAYLOAD_CONVERSIONS
-from clickstrata.functions.json_fields import texts_by_name, with_fields
+from clickstrata.functions.json_fields import with_texts
 from clickstrata.functions.text import ascii_lower, is_blank
 from clickstrata.sources.datasets import read_table
 from clickstrata.sources.tables import Warehouse
@@ -22,27 +22,22 @@ def _rescued_value(name: Column, value: Column, reason: Column) -> Column:
 
 def read_typed(lines: DataFrame) -> DataFrame:
     """Read lines against the declared, typed schema. `rescued` lists each value that didn't fit, and why."""
-    parsed = with_fields(lines.where(~is_blank("raw_line")), "raw_line")
-    texts = parsed.withColumn("texts", texts_by_name(F.col("fields")))
-    texts = texts.withColumns({name: F.col("texts")[name] for name in PAYLOAD_COLUMNS})
+    parsed = with_texts(lines.where(~is_blank("raw_line")), "raw_line")
+    texts = parsed.withColumns({name: F.col("texts")[name] for name in PAYLOAD_COLUMNS})
     typed = texts.withColumns({name: convert(name) for name, convert in PAYLOAD_CONVERSIONS.items()})
 
-    def found_no_column(field: Column) -> Column:
-        verdict = F.when(field["text"].isNull(), False)
-        for name in PAYLOAD_COLUMNS:
-            verdict = verdict.when(field["name"] == name, F.col(name).isNull())
-        return verdict.otherwise(True)
-
-    def with_reason(field: Column) -> Column:
+    def with_reason(name: Column) -> Column:
         reason = (
-            F.when(field["name"].isin(*PAYLOAD_COLUMNS), "type_mismatch")
-            .when(ascii_lower(field["name"]).isin(*PAYLOAD_COLUMNS), "case_mismatch")
+            F.when(name.isin(*PAYLOAD_COLUMNS), "type_mismatch")
+            .when(ascii_lower(name).isin(*PAYLOAD_COLUMNS), "case_mismatch")
             .otherwise("unknown_field")
         )
-        return _rescued_value(field["name"], field["text"], reason)
+        return _rescued_value(name, F.col("texts")[name], reason)
 
+    filled = F.array(*[F.when(F.isnotnull(name), name) for name in PAYLOAD_COLUMNS])
+    left_over = F.filter(F.array_except(F.map_keys("texts"), filled), lambda name: F.col("texts")[name].isNotNull())
     whole_line = F.array(_rescued_value(F.lit(""), F.col("raw_line"), F.lit("malformed_line")))
-    rescued = F.coalesce(F.transform(F.filter("fields", found_no_column), with_reason), whole_line)
+    rescued = F.coalesce(F.transform(left_over, with_reason), whole_line)
     return typed.select("source_file", "line_no", *PAYLOAD_COLUMNS, rescued.alias("rescued"))
 
 
@@ -53,18 +48,18 @@ def repair_from_rescued(bronze: DataFrame) -> DataFrame:
     """
 
     def rescued_text(name: str) -> Column:
-        matching = F.filter("_fields", lambda field: (ascii_lower(field["name"]) == name) & field["text"].isNotNull())
-        return F.when(F.col(name).isNull(), F.array_min(matching)["text"])
+        matching = F.map_filter("_texts", lambda field, text: (ascii_lower(field) == name) & text.isNotNull())
+        return F.when(F.col(name).isNull(), F.array_min(F.map_entries(matching))["value"])
 
     fills = {name: F.col(f"_fill_{name}") for name in PAYLOAD_COLUMNS}
-    parsed = with_fields(bronze, RESCUED_DATA, into="_fields")
+    parsed = with_texts(bronze, RESCUED_DATA, into="_texts")
     return (
         parsed.withColumns({f"_fill_{name}": rescued_text(name) for name in fills})
         .withColumns({name: F.coalesce(name, fill) for name, fill in fills.items()})
         .withColumn(
             REPAIRED_COLUMNS, F.concat_ws(",", *[F.when(fill.isNotNull(), name) for name, fill in fills.items()])
         )
-        .drop("_fields", *fills.values())
+        .drop("_texts", *fills.values())
     )
 
 

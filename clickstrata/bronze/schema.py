@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstrata.columns import LINEAGE_COLUMNS
-from clickstrata.functions.json_fields import VALUE_KINDS, field_names, is_kind, with_fields
+from clickstrata.functions.json_fields import VALUE_KINDS, field_names, is_kind, surely_has_only, written_fields
 from clickstrata.functions.text import ascii_lower
 from clickstrata.sources.datasets import read_table
 from clickstrata.sources.tables import Table, Warehouse
@@ -22,33 +22,30 @@ MAX_FIELD_COLUMNS = 4096
 
 def infer_fields(lines: DataFrame) -> DataFrame:
     """One row per top-level field name in any line: how often it occurs, with which values, and since when."""
-    field = F.col("field")
-    occurrences = with_fields(lines, "raw_line").select(
-        F.explode_outer("fields").alias("field"), "landed_at", "source_file"
-    )
-    per_file = occurrences.groupBy(field["name"].alias("field_name"), "source_file").agg(
+    json = F.col("json")
+    fields = F.explode(written_fields(F.col("raw_line"))).alias("field_name", "json")
+    by_file = lines.select(fields, "landed_at", "source_file").groupBy("field_name", "source_file")
+    per_file = by_file.agg(
         F.count("*").alias("lines"),
-        F.count_if(field["text"].isNull()).alias("nulls"),
+        F.count_if(json == "null").alias("nulls"),
         F.min("landed_at").alias("landed_at"),
-        *[F.bool_or(is_kind(field, kind)).alias(f"has_{kind}") for kind in VALUE_KINDS],
+        *[F.bool_or(is_kind(json, kind)).alias(f"has_{kind}") for kind in VALUE_KINDS],
     )
     first = F.min(F.struct("landed_at", "source_file"))
-    return (
-        per_file.where(F.col("field_name").isNotNull())
-        .groupBy("field_name")
-        .agg(
-            F.sum("lines").alias("line_count"),
-            F.sum("nulls").alias("null_count"),
-            F.concat_ws(",", *[F.when(F.bool_or(f"has_{kind}"), kind) for kind in VALUE_KINDS]).alias("value_kinds"),
-            first["landed_at"].alias("first_landed_at"),
-            first["source_file"].alias("first_file"),
-        )
+    return per_file.groupBy("field_name").agg(
+        F.sum("lines").alias("line_count"),
+        F.sum("nulls").alias("null_count"),
+        F.concat_ws(",", *[F.when(F.bool_or(f"has_{kind}"), kind) for kind in VALUE_KINDS]).alias("value_kinds"),
+        first["landed_at"].alias("first_landed_at"),
+        first["source_file"].alias("first_file"),
     )
 
 
-def count_field_names(lines: DataFrame) -> DataFrame:
-    """Only field_name and line_count of `infer_fields`, at less cost."""
-    names = lines.select(F.explode(field_names(F.col("raw_line"))).alias("field_name"))
+def count_unknown_names(lines: DataFrame, known: Sequence[str]) -> DataFrame:
+    """field_name and line_count as in `infer_fields`, for names that aren't `known`. Few lines need parsing."""
+    line = F.col("raw_line")
+    unknown = F.array_except(field_names(line), F.lit(list(known)).cast("array<string>"))
+    names = lines.where(~surely_has_only(line, known)).select(F.explode(unknown).alias("field_name"))
     return names.groupBy("field_name").agg(F.count("*").alias("line_count"))
 
 

@@ -1,20 +1,28 @@
 """The top-level fields of a JSON object, without a schema and without changing any value.
 
-`from_json` validates the text and unescapes names and strings, but it ignores whatever follows the object
-and rewrites other values (1.50 becomes 1.5). Two patterns close those gaps: one requires the object to fill
-the text, and one cuts out each value as it was written.
+`from_json` validates the text and unescapes names and strings, but it ignores whatever follows the object,
+keeps repeated names, and rewrites other values (1.50 becomes 1.5). Most lines are flat objects to which none
+of that applies. For the rest, patterns check that the object fills the text and cut out each value as written.
+
+Everything here is null for text that isn't exactly one JSON object. Of a repeated name the last field counts.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickstrata.plans.barriers import computed_once
+from clickstrata.plans.barriers import computed_once, let
 
 # RFC 8259 lets a reader limit nesting. Deeper text counts as malformed, which callers keep whole.
 MAX_DEPTH = 64
 
+# The kind of a JSON value other than null, by the characters it can start with.
+VALUE_KINDS = {"array": "[", "boolean": "tf", "number": "-0123456789", "object": "{", "string": '"'}
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SPACE = r"[ \t\r\n]*+"
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
@@ -23,50 +31,76 @@ _NESTED = "|".join([_OPEN] * MAX_DEPTH) + _CLOSE * MAX_DEPTH
 _WHOLE_OBJECT = rf"\A{_SPACE}(?=\{{){_NESTED}{_SPACE}\z"
 _MEMBER = rf"{_STRING}{_SPACE}:{_SPACE}({_STRING}|[\w.+-]++|{_NESTED})"
 
-# The kind of a JSON value, by the characters it can start with.
-VALUE_KINDS = {"array": "[", "boolean": "tf", "number": "-0123456789", "object": "{", "string": '"'}
+# The numbers that `from_json` gives back as they were written.
+_STABLE_NUMBER = r"0|-?[1-9][0-9]{0,6}(?:[0-9]*|\.0|\.[0-9]{0,5}[1-9])"
 
 
 def _decoded(text: Column) -> Column:
-    return F.when(text.rlike(_WHOLE_OBJECT), F.from_json(text, "map<string,string>", _STRICT))
+    return F.from_json(text, "map<string,string>", _STRICT)
+
+
+def _is_flat(text: Column, name_pattern: str = '[^"]*+') -> Column:
+    member = rf'"(?:{name_pattern})": ?(?:"[^"]*+"|{_STABLE_NUMBER}|true|false|null)'
+    return ~text.contains('\\"') & text.rlike(rf"\A\{{(?:{member}(?:, ?|(?=\}}\z)))++\}}\z")
+
+
+def _are_distinct(names: Column) -> Column:
+    return F.size(F.array_distinct(names)) == F.size(names)
+
+
+def _last_of_each_name(names: Column, values: Column) -> Column:
+    def is_last(entry: Column, index: Column) -> Column:
+        return F.array_position(F.reverse(names), entry["name"]) == F.size(names) - index
+
+    without_repeats = F.map_from_entries(F.filter(F.arrays_zip(names.alias("name"), values), is_last))
+    return F.when(_are_distinct(names), F.map_from_arrays(names, values)).otherwise(without_repeats)
+
+
+def _values_as_written(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_MEMBER), 1)
+
+
+def _names_in_order(text: Column) -> Column:
+    return F.when(_is_flat(text) | text.rlike(_WHOLE_OBJECT), F.map_keys(_decoded(text)))
 
 
 def field_names(text: Column) -> Column:
-    """The distinct top-level names; null unless the text is exactly one JSON object."""
-    return F.array_distinct(F.map_keys(_decoded(text)))
+    """The distinct names."""
+    return F.array_distinct(_names_in_order(text))
 
 
-def with_fields(rows: DataFrame, source: str, into: str = "fields") -> DataFrame:
-    """Add an array of the top-level fields of column `source`; null unless that is exactly one JSON object.
+def surely_has_only(text: Column, names: Iterable[str]) -> Column:
+    """A quick test, without parsing, that the text has no field beyond `names`. False means unsure."""
+    plain_names = [name for name in names if re.fullmatch(r"\w+", name, re.ASCII)]
+    return _is_flat(text, "|".join(plain_names)) if plain_names else F.lit(False)
 
-    Each field has a `name`, its `json` as written, and its `text`: a string unescaped, null for JSON null,
-    anything else as written. Of a repeated name only the last field is kept.
-    """
-    decoded = F.col("_decoded")
-    names = F.map_keys(decoded)
-    written = F.regexp_extract_all(source, F.lit(_MEMBER), 1)
-    members = F.arrays_zip(names.alias("name"), written.alias("json"), F.map_values(decoded).alias("text"))
-    last_of_each_name = F.when(F.size(F.array_distinct(names)) == F.size(names), members).otherwise(
-        F.filter(members, lambda member, i: F.array_position(F.reverse(names), member["name"]) == F.size(names) - i)
-    )
 
-    def with_exact_text(member: Column) -> Column:
-        json, text = member["json"], member["text"]
-        return member.withField("text", F.when(json.startswith('"'), text).when(text.isNotNull(), json))
+def written_fields(text: Column) -> Column:
+    """A map from each name to the JSON of its value, exactly as written."""
+    return let(_names_in_order(text), lambda names: _last_of_each_name(names, _values_as_written(text)))
 
-    fields = F.when(decoded.isNotNull(), F.transform(last_of_each_name, with_exact_text))
-    parsed = rows.withColumn("_decoded", computed_once(_decoded(F.col(source))))
-    return parsed.withColumn(into, computed_once(fields)).drop("_decoded")
 
+def with_texts(rows: DataFrame, source: str, into: str = "texts") -> DataFrame:
+    """Add a map from each name in column `source` to its text.
 
-def texts_by_name(fields: Column) -> Column:
-    """The fields as a map from exact name to text."""
-    return F.map_from_arrays(fields["name"], fields["text"])
+    That is a string unescaped, null for JSON null, and any other value as written.
+    """
+    text, decoded = F.col(source), F.col("_decoded")
+    names = F.map_keys(decoded)
+    exact_values = F.zip_with(
+        _values_as_written(text),
+        F.map_values(decoded),
+        lambda json, value: F.when(is_kind(json, "string"), value).when(value.isNotNull(), json),
+    )
+    texts = F.when(decoded.isNull() | (_is_flat(text) & _are_distinct(names)), decoded).when(
+        text.rlike(_WHOLE_OBJECT), _last_of_each_name(names, exact_values)
+    )
+    return rows.withColumn("_decoded", _decoded(text)).withColumn(into, computed_once(texts)).drop("_decoded")
 
 
-def is_kind(field: Column, kind: str) -> Column:
-    """Whether the field's value is of one of the `VALUE_KINDS`."""
-    return F.substring(field["json"], 1, 1).isin(*VALUE_KINDS[kind])
+def is_kind(json: Column, kind: str) -> Column:
+    """Whether a value as written is of one of the `VALUE_KINDS`."""
+    return F.substring(json, 1, 1).isin(*VALUE_KINDS[kind])
 
 
 def json_string(text: Column) -> Column:
@@ -75,6 +109,6 @@ def json_string(text: Column) -> Column:
 
 
 def json_object(fields: Column) -> Column:
-    """Put fields together into the text of a JSON object; null if there are none."""
-    members = F.transform(fields, lambda field: F.concat(json_string(field["name"]), F.lit(":"), field["json"]))
-    return F.nullif(F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}")), F.lit("{}"))
+    """The text of a JSON object, from a map like that of `written_fields`."""
+    members = F.transform_values(fields, lambda name, json: F.concat(json_string(name), F.lit(":"), json))
+    return F.concat(F.lit("{"), F.array_join(F.map_values(members), ","), F.lit("}"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,3 +15,8 @@ def computed_once(value: Column) -> Column:
     line would be parsed once more for every mention. It cannot do that with the output of a generator.
     """
     return F.explode(F.array(value))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with `value` computed once however often `body` mentions it; null if `value` is null."""
+    return F.transform(F.array(value), lambda bound: F.when(bound.isNotNull(), body(bound)))[0]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstrata.columns import RESCUED_DATA, SOURCE_FILE, USER_ATTRIBUTES
-from clickstrata.functions.json_fields import is_kind, json_object, json_string, with_fields
+from clickstrata.functions.json_fields import is_kind, json_object, json_string, with_texts, written_fields
 from clickstrata.functions.masks import ATTRIBUTE_MASKS, apply_masks, mask_sql
 from clickstrata.functions.text import ascii_lower
 from clickstrata.sources.datasets import read_table
@@ -33,12 +33,12 @@ def anonymity_by_columns(users: DataFrame) -> DataFrame:
     )
 
 
-def _names_attribute(field: Column) -> Column:
-    return ascii_lower(field["name"]).isin(*USER_ATTRIBUTES)
+def _is_attribute(name: Column) -> Column:
+    return ascii_lower(name).isin(*USER_ATTRIBUTES)
 
 
-def _is_leak(field: Column) -> Column:
-    return _names_attribute(field) & is_kind(field, "string")
+def _is_leak(name: Column, json: Column) -> Column:
+    return _is_attribute(name) & is_kind(json, "string")
 
 
 def mask_rescued_data(bronze: DataFrame) -> DataFrame:
@@ -47,22 +47,25 @@ def mask_rescued_data(bronze: DataFrame) -> DataFrame:
     An object with such a field is written anew, which also drops earlier values of a repeated name. All
     other rescued data stays as it is, character for character.
     """
-    cases = " ".join(f"WHEN '{name}' THEN {mask_sql(mask, 'field.text')}" for name, mask in ATTRIBUTE_MASKS.items())
-    masked_texts = F.expr(f"transform(_fields, field -> CASE lower(field.name) {cases} END)")
+    cases = " ".join(f"WHEN '{name}' THEN {mask_sql(mask, 'text')}" for name, mask in ATTRIBUTE_MASKS.items())
+    masked_texts = F.expr(f"transform_values(_texts, (name, text) -> CASE lower(name) {cases} END)")
 
-    def hide(field: Column, masked_text: Column) -> Column:
-        return F.when(_is_leak(field), field.withField("json", json_string(masked_text))).otherwise(field)
+    def hide(name: Column, json: Column) -> Column:
+        return F.when(_is_leak(name, json), json_string(masked_texts[name])).otherwise(json)
 
-    rewritten = F.when(F.exists("_fields", _names_attribute), json_object(F.zip_with("_fields", masked_texts, hide)))
-    parsed = with_fields(bronze, RESCUED_DATA, into="_fields")
-    return parsed.withColumn(RESCUED_DATA, F.coalesce(rewritten, RESCUED_DATA)).drop("_fields")
+    rescued = F.col(RESCUED_DATA)
+    rewritten = json_object(F.transform_values(written_fields(rescued), hide))
+    masked = F.when(F.exists(F.map_keys("_texts"), _is_attribute), rewritten).otherwise(rescued)
+    return with_texts(bronze, RESCUED_DATA, into="_texts").withColumn(RESCUED_DATA, masked).drop("_texts")
 
 
 def rescued_attributes(bronze: DataFrame) -> DataFrame:
     """One row per user attribute in _rescued_data, with its field_name, its value and where it came from."""
-    parsed = with_fields(bronze.where(F.col(RESCUED_DATA).isNotNull()), RESCUED_DATA, into="_fields")
-    leaks = parsed.select(SOURCE_FILE, "id", "event_id", F.inline(F.filter("_fields", _is_leak)))
-    return leaks.select(SOURCE_FILE, "id", "event_id", F.col("name").alias("field_name"), F.col("text").alias("value"))
+    rescued, name = F.col(RESCUED_DATA), F.col("field_name")
+    origins = bronze.where(rescued.isNotNull()).select(SOURCE_FILE, "id", "event_id", rescued)
+    leaks = F.explode(F.map_keys(F.map_filter(written_fields(rescued), _is_leak)))
+    found = with_texts(origins, RESCUED_DATA).withColumn("field_name", leaks)
+    return found.select(SOURCE_FILE, "id", "event_id", name, F.col("texts")[name].alias("value"))
 
 
 def mask_anonymity_audit(spark: SparkSession, data_dir: str) -> DataFrame:

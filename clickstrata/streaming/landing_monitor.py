@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickstrata.columns import EVENT_COLUMNS
 from clickstrata.functions.convert import typed_events
-from clickstrata.functions.json_fields import texts_by_name, with_fields
+from clickstrata.functions.json_fields import with_texts
 from clickstrata.functions.text import is_blank
 from clickstrata.operators.groups import merge_totals
 from clickstrata.operators.rules import is_kept
@@ -25,7 +25,7 @@ TOLERATED_ONE_IN = 10
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """source_file and the `line_class` of every line."""
-    parsed = with_fields(lines, "raw_line").withColumn("texts", texts_by_name(F.col("fields")))
+    parsed = with_texts(lines, "raw_line")
     events = typed_events(parsed.withColumns({name: F.col("texts")[name] for name in EVENT_COLUMNS}))
     line_class = (
         F.when(is_blank("raw_line"), "blank")
