@@ -13,9 +13,8 @@ from clickstrata.backup.ledger import Backup
 from clickstrata.gold.tables import GOLD_DEFINITIONS
 from clickstrata.plans.parallel import side_by_side
 from clickstrata.silver.table import SILVER_TABLE
-from clickstrata.sources.datasets import report_frame
-from clickstrata.sources.tables import Warehouse
-from clickstrata.streaming.deliveries import SOURCE_VERSION_NOTE, Delivery, follow
+from clickstrata.sources.literals import report_frame
+from clickstrata.sources.warehouse import Warehouse
 
 Outcome = TypeVar("Outcome")
 
@@ -174,13 +173,9 @@ class BackupSet:
             return "already_active"
         if not backup.ledger.exists():
             backup.copy()
-        elif backup.ledger.note(SOURCE_VERSION_NOTE) is None:
+        elif backup.synced_version() is None or not backup.source.only_appended_since(backup.synced_version()):
             backup.sync()
-
-        def copy_appended(delivery: Delivery) -> None:
-            backup.ledger.append(delivery.rows, notes=delivery.receipt)
-
-        follow(backup.source, backup.ledger, copy_appended, continuous=True, name=STREAM_PREFIX + name)
+        backup.stream(STREAM_PREFIX + name)
         return "started"
 
     def _for_each(self, work: Callable[[Backup], Outcome]) -> dict[str, Outcome]:

@@ -8,37 +8,41 @@ from pyspark.sql import functions as F
 from clickstrata.backup.backup_set import BackupSet
 from clickstrata.functions.events import event_date, revenue
 from clickstrata.functions.money import total_or_zero
-from clickstrata.operators.multiset import COPIES, counted_as, minus, row_columns
+from clickstrata.operators.days import days_in, of_days
+from clickstrata.operators.multiset import COPIES, balances, counted, minus, net, row_columns
 from clickstrata.silver.table import SILVER_TABLE
-from clickstrata.sources.datasets import read_table
-from clickstrata.sources.tables import Warehouse
+from clickstrata.sources.scratch import materialize
+from clickstrata.sources.warehouse import Warehouse
 
 
 def compare_by_day(source: DataFrame, backup: DataFrame) -> DataFrame:
-    """Compare two event tables row by row, and count per day what the backup lacks and has too much of."""
-    in_source, in_backup = F.col("in_source"), F.col("in_backup")
-    both = minus(counted_as(source, 1), counted_as(backup, 1))
-    distinct_rows = both.groupBy(*row_columns(both)).agg(
-        F.count_if(F.col(COPIES) > 0).alias("in_source"), F.count_if(F.col(COPIES) < 0).alias("in_backup")
-    )
-    days = distinct_rows.groupBy(event_date()).agg(
-        F.sum(in_source).alias("source_rows"),
-        F.sum(in_backup).alias("backup_rows"),
-        F.sum(F.greatest(in_source - in_backup, F.lit(0))).alias("missing_rows"),
-        F.sum(F.greatest(in_backup - in_source, F.lit(0))).alias("extra_rows"),
-    )
-    status = (
-        F.when(F.col("source_rows") != F.col("backup_rows"), "count_differs")
-        .when(F.col("missing_rows") > 0, "content_differs")
-        .otherwise("ok")
+    """Compare two event tables row by row, and count per day what the backup lacks and has too much of.
+
+    Checksums clear the days that agree, so only the rows of the others are shuffled.
+    """
+    both = minus(counted(source), counted(backup))
+    days = materialize(balances(both, event_date()).toDF("event_date", "source_rows", "backup_rows", "is_balanced"))
+    in_source, in_backup = F.col("source_rows"), F.col("backup_rows")
+    suspect = days_in(days.where(~F.col("is_balanced") & (in_source > 0) & (in_backup > 0)), "event_date")
+    surplus = net(of_days(both, "event_timestamp", suspect)).where(F.col(COPIES) < 0)
+    compared = days.join(surplus.groupBy(event_date()).agg(F.sum(-F.col(COPIES)).alias("surplus")), "event_date", "left")
+
+    extra = F.when(in_source == 0, in_backup).otherwise(F.zeroifnull("surplus"))
+    status = F.when(in_source != in_backup, "count_differs").when(extra > 0, "content_differs").otherwise("ok")
+    return compared.select(
+        "event_date",
+        in_source,
+        in_backup,
+        (in_source - in_backup + extra).alias("missing_rows"),
+        extra.alias("extra_rows"),
+        status.alias("status"),
     )
-    return days.withColumn("status", status)
 
 
 def before_and_after(before: DataFrame, after: DataFrame) -> DataFrame:
     """Rows and revenue per day in two states of an event table."""
     sides = {"before": F.col(COPIES) > 0, "after": F.col(COPIES) < 0}
-    by_day = minus(counted_as(before, 1), counted_as(after, 1)).groupBy(event_date())
+    by_day = minus(counted(before), counted(after)).groupBy(event_date())
     return by_day.agg(
         *[F.count_if(is_side).alias(f"rows_{side}") for side, is_side in sides.items()],
         *[total_or_zero(F.when(is_side, revenue())).alias(f"revenue_{side}") for side, is_side in sides.items()],
@@ -52,9 +56,10 @@ def _existing_backups(spark: SparkSession, data_dir: str, warehouse: str | None)
     return BackupSet(store)
 
 
-def backup_verify_content(spark: SparkSession, data_dir: str) -> DataFrame:
+def backup_verify_content(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Show the days on which silver and its backup differ, also where their row counts agree."""
-    return compare_by_day(read_table(spark, data_dir, "silver_events"), read_table(spark, data_dir, "silver_backup"))
+    backup = _existing_backups(spark, data_dir, warehouse).backups[SILVER_TABLE]
+    return compare_by_day(backup.source.read(), backup.entries())
 
 
 def backup_sync_changes(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

@@ -6,16 +6,26 @@ copies, so it needs no key, rewrites nothing, and leaves every earlier state of
 
 from __future__ import annotations
 
+from functools import partial
+from typing import Any
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from clickstrata.operators.multiset import COPIES, cancels_out, counted_as, expand, minus, net
+from clickstrata.operators.days import of_days
+from clickstrata.operators.multiset import COPIES, counted, expand, minus, net, unbalanced_days
+from clickstrata.sources.layout import Layout
 from clickstrata.sources.tables import Commit, Table
-from clickstrata.streaming.deliveries import SOURCE_VERSION_NOTE
+from clickstrata.streaming.deliveries import Delivery, deliver
 
 # Whether the ledger has had counted entries since its last full copy, and so must be netted when read.
 _HAS_COUNTS_NOTE = "has_counts"
 
+# The layout and the notes that the source had when it held the backed-up rows.
+_LAYOUT_NOTE = "source_layout"
+_NOTES_NOTE = "source_notes"
+
 
 class BackupMismatch(RuntimeError):
     """A backup still differs from its source after a sync."""
@@ -30,7 +40,7 @@ class Backup:
 
     def entries(self, version: int | None = None) -> DataFrame:
         """The ledger's rows with their copies."""
-        return _counted(self.ledger.read(version))
+        return counted(self.ledger.read(version))
 
     def rows(self, version: int | None = None) -> DataFrame:
         """The backed-up rows, each as often as the source had it."""
@@ -40,64 +50,85 @@ class Backup:
     def changes_since(self, version: int) -> DataFrame:
         """The counted rows that turn an earlier state of the backup into the present one."""
         if self.ledger.only_appended_since(version):
-            return _counted(self.ledger.read_appended(version, self.ledger.version()))
+            return counted(self.ledger.read_appended(version, self.ledger.version()))
         return net(minus(self.entries(), self.entries(version)))
 
     def row_count(self) -> int:
         """How many rows a restore would give."""
         return self.entries().agg(F.zeroifnull(F.sum(COPIES))).first()[0]
 
+    def synced_version(self) -> int | None:
+        """The version of the source that the backup was last brought up to, if that is known."""
+        return self.ledger.note(self.source.commit().progress_note)
+
     def copy(self, version: int | None = None) -> Commit:
         """Start the ledger afresh with a full copy of the source."""
-        version = self.source.commit(version).version
-        notes = {SOURCE_VERSION_NOTE: version, _HAS_COUNTS_NOTE: False}
-        return self.ledger.replace(self.source.read(version), "CLONE", notes=notes)
+        copied = self.source.commit(version)
+        notes = {**_describing(copied), _HAS_COUNTS_NOTE: False}
+        return self.ledger.replace(self.source.read(copied.version), "CLONE", notes=notes)
 
     def sync(self) -> None:
         """Make the backup equal to the source with as little work as possible, and confirm by checksum.
 
         If the source version of the last sync is known, only the folders that came or went since then are
-        read. If it isn't, or the backup turns out to be damaged, all rows are compared.
+        compared. Any day whose checksums differ after that, as when the backup is damaged, is compared in full.
         """
-        current = self.source.commit()
-        rows = self.source.read(current.version)
-        synced = self._last_synced(current)
-        if not self.ledger.exists() or self.rows().dtypes != rows.dtypes or _shares_nothing(synced, current):
+        current, version = self.source.commit(), self.synced_version()
+        synced = None if version is None else self.source.commit(version)
+        if self._needs_full_copy(current, synced):
             self.copy(current.version)
-        elif synced is None:
-            self._record(self._difference(rows), current)
-        elif synced.version < current.version:
+        elif synced and synced.version < current.version:
             came = self.source.read_folders(current, current.folders.keys() - synced.folders.keys())
             went = self.source.read_folders(current, synced.folders.keys() - current.folders.keys())
-            self._record(minus(counted_as(came, 1), counted_as(went, 1)), current)
+            self._record(minus(counted(came), counted(went)), current)
 
-        if not cancels_out(self._difference(rows)):
-            self._record(self._difference(rows), current)
-            if not cancels_out(self._difference(rows)):
+        def difference() -> DataFrame:
+            return minus(counted(self.source.read(current.version)), self.entries())
+
+        time = current.layout["day_of"] or _first_time_column(self.source.read(current.version))
+        if days := unbalanced_days(difference(), time):
+            narrow = partial(of_days, name=time, days=days) if time else lambda rows: rows
+            self._record(narrow(difference()), current)
+            if unbalanced_days(narrow(difference()), time):
                 raise BackupMismatch(self.ledger.path)
+        elif self.synced_version() != current.version:
+            self._record(difference().limit(0), current)
 
-    def restore(self) -> Commit:
-        """Replace the source's rows and schema by the backup's, in one commit. The backup doesn't change."""
-        return self.source.replace(self.rows(), "RESTORE", figures={"backup_version": self.ledger.version()})
+    def stream(self, name: str) -> StreamingQuery:
+        """Keep copying the rows appended to the source after the version that the backup holds."""
 
-    def _last_synced(self, current: Commit) -> Commit | None:
-        version = self.ledger.note(SOURCE_VERSION_NOTE)
-        return None if version is None or version > current.version else self.source.commit(version)
+        def copy_appended(delivery: Delivery, ledger: Table) -> None:
+            ledger.append(delivery.rows, notes=_describing(self.source.commit(delivery.number)))
 
-    def _difference(self, rows: DataFrame) -> DataFrame:
-        return minus(counted_as(rows, 1), self.entries())
+        return deliver(self.source, self.ledger, copy_appended, continuous=True, name=name)
+
+    def restore(self) -> Commit:
+        """Replace the source's rows and schema by the backup's, in one commit. The backup doesn't change.
+
+        The source also gets back the progress that it had then, so the job that feeds it redoes what came after.
+        """
+        backup = self.ledger.commit()
+        layout = backup.notes.get(_LAYOUT_NOTE)
+        source = self.source.with_layout(Layout(**layout)) if layout else self.source
+        notes, figures = backup.notes.get(_NOTES_NOTE), {"backup_version": backup.version}
+        return source.replace(self.rows(backup.version), "RESTORE", notes=notes, figures=figures)
+
+    def _needs_full_copy(self, current: Commit, synced: Commit | None) -> bool:
+        """Whether there is no backup, a column was dropped or changed, or the source was rewritten whole."""
+        if not self.ledger.exists():
+            return True
+        backed_up = self.entries().drop(COPIES).dtypes
+        has_other_columns = self.source.read(current.version).dtypes[: len(backed_up)] != backed_up
+        is_behind = synced is not None and synced.version < current.version
+        return has_other_columns or (is_behind and synced.folders.keys().isdisjoint(current.folders))
 
     def _record(self, changes: DataFrame, synced: Commit) -> None:
-        self.ledger.append(net(changes), notes={SOURCE_VERSION_NOTE: synced.version, _HAS_COUNTS_NOTE: True})
+        self.ledger.append(net(changes), notes={**_describing(synced), _HAS_COUNTS_NOTE: True})
 
 
-def _counted(stored: DataFrame) -> DataFrame:
-    """A row that was stored without a count stands for one copy."""
-    if COPIES not in stored.columns:
-        return counted_as(stored, 1)
-    return stored.withColumn(COPIES, F.coalesce(COPIES, F.lit(1)))
+def _describing(source: Commit) -> dict[str, Any]:
+    return {source.progress_note: source.version, _LAYOUT_NOTE: source.layout, _NOTES_NOTE: source.notes}
 
 
-def _shares_nothing(synced: Commit | None, current: Commit) -> bool:
-    """Whether the source was rewritten whole, in which case a copy is smaller than the differences."""
-    return synced is not None and synced.folders.keys().isdisjoint(current.folders)
+def _first_time_column(rows: DataFrame) -> str | None:
+    return next((name for name, kind in rows.dtypes if kind in ("date", "timestamp")), None)

@@ -10,7 +10,8 @@ from clickstrata.functions.convert import is_unreadable, to_instant
 from clickstrata.functions.times import shifted
 from clickstrata.operators.skew import lookup_join
 from clickstrata.silver.admission import WATERMARK_DELAY
-from clickstrata.sources.datasets import read_table, report_frame
+from clickstrata.sources.datasets import read_table
+from clickstrata.sources.literals import report_frame
 from clickstrata.sources.scratch import materialize
 
 

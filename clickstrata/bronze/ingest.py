@@ -14,23 +14,20 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from clickstrata.bronze.schema import BRONZE_TABLE, column_names, count_unknown_names, evolve, inferred_fields_table
 from clickstrata.columns import INGESTED_AT, PAYLOAD_COLUMNS, RESCUED_DATA, SOURCE_FILE
 from clickstrata.functions.json_fields import json_object, with_texts, written_fields
 from clickstrata.functions.text import is_blank, quoted
-from clickstrata.functions.times import on_days
-from clickstrata.sources.datasets import read_table, report_frame, stream_table
+from clickstrata.operators.days import days_in, of_days
+from clickstrata.plans.sizes import spread_out
+from clickstrata.sources.datasets import read_table, stream_table
 from clickstrata.sources.landing import stream_landing_folder
-from clickstrata.sources.tables import (
-    DELETED_FILE_RETENTION_DAYS,
-    HISTORY_RETENTION_DAYS,
-    Commit,
-    Table,
-    Warehouse,
-    days_in,
-)
-from clickstrata.streaming.deliveries import deliver
+from clickstrata.sources.literals import report_frame
+from clickstrata.sources.tables import DELETED_FILE_RETENTION_DAYS, HISTORY_RETENTION_DAYS, Commit, Table
+from clickstrata.sources.warehouse import Warehouse
+from clickstrata.streaming.deliveries import Delivery, deliver
 
 FIELDS_NOTE = "fields"
 RUN_DATE_NOTE = "run_date"
@@ -61,7 +58,7 @@ def append_lines(
 
     A new table starts with the `declared` fields. Rows, schema and `notes` are committed together.
     """
-    fields = bronze.note(FIELDS_NOTE, declared)
+    lines, fields = spread_out(lines), bronze.note(FIELDS_NOTE, declared)
     inferred = inferred_fields_table(bronze)
     if inferred.exists():
         fields = evolve(fields, inferred.read())
@@ -71,24 +68,28 @@ def append_lines(
     return bronze.append(rows, notes={**properties, **notes, FIELDS_NOTE: fields})
 
 
-def ingest_lines(lines: DataFrame, bronze: Table) -> None:
-    """Ingest what is new in a stream of source_file and raw_line, then stop. Each file is taken exactly once."""
-    stream = lines.select("source_file", "raw_line")
-    deliver(stream, bronze, lambda delivery: append_lines(delivery.rows, bronze, delivery.receipt))
-    if not bronze.exists():
+def ingest_lines(lines: DataFrame, bronze: Table, continuous: bool = False) -> StreamingQuery | None:
+    """Ingest what is new in a stream of source_file and raw_line. Each file is taken exactly once."""
+
+    def append(delivery: Delivery, table: Table) -> None:
+        append_lines(delivery.rows, table, delivery.receipt)
+
+    query = deliver(lines.select("source_file", "raw_line"), bronze, append, continuous=continuous)
+    if not continuous and not bronze.exists():
         append_lines(report_frame(bronze.spark, [], "source_file string, raw_line string"), bronze, {})
+    return query
 
 
-def ingest_landing_folder(folder: str, bronze: Table) -> None:
+def ingest_landing_folder(folder: str, bronze: Table, continuous: bool = False) -> StreamingQuery | None:
     """Ingest the new JSON-lines files anywhere under a landing folder."""
-    ingest_lines(stream_landing_folder(bronze.spark, folder), bronze)
+    return ingest_lines(stream_landing_folder(bronze.spark, folder), bronze, continuous)
 
 
 def ingest_by_day(lines: DataFrame, bronze: Table, declared: Sequence[str] = PAYLOAD_COLUMNS) -> None:
     """Backfill archived lines in one run per UTC day of landed_at, resuming after the last day taken."""
     for day in days_in(lines, "landed_at"):
         if day > bronze.note(RUN_DATE_NOTE, ""):
-            append_lines(lines.where(on_days("landed_at", [day])), bronze, {RUN_DATE_NOTE: day}, declared)
+            append_lines(of_days(lines, "landed_at", [day]), bronze, {RUN_DATE_NOTE: day}, declared)
 
 
 def shape_after_each_day(bronze: Table) -> DataFrame:

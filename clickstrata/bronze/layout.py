@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from clickstrata.bronze.schema import BRONZE_TABLE
 from clickstrata.operators.running import sum_before, with_running
 from clickstrata.plans.sizes import estimated_bytes
+from clickstrata.sources.layout import Layout
 from clickstrata.sources.scratch import materialize
-from clickstrata.sources.tables import Layout, Table, Warehouse
+from clickstrata.sources.tables import Table
+from clickstrata.sources.warehouse import Warehouse
 
 CLUSTER_KEYS = ("product_id", "event_type")
 TARGET_FILE_BYTES = 128 * 2**20
@@ -40,7 +42,7 @@ def recluster(table: Table, keys: Sequence[str] = CLUSTER_KEYS, file_count: int
     rows = table.read()
     by_size = math.ceil(estimated_bytes(rows) / TARGET_FILE_BYTES)
     file_count = file_count or max(by_size, table.spark.sparkContext.defaultParallelism)
-    commit = Table(table.spark, table.path, Layout(keys)).replace(rows, "OPTIMIZE", file_count=file_count)
+    commit = table.with_layout(Layout(keys)).replace(rows, "OPTIMIZE", file_count=file_count)
 
     placed = materialize(keys_by_file(table.read(commit.version), keys))
     bounds = file_bounds(placed, F.struct(*keys))

@@ -10,8 +10,10 @@ from clickstrata.columns import PAYLOAD_COLUMNS, RESCUED_DATA, SOURCE_FILE
 from clickstrata.functions.convert import PAYLOAD_CONVERSIONS
 from clickstrata.functions.json_fields import with_texts
 from clickstrata.functions.text import ascii_lower, is_blank
+from clickstrata.plans.sizes import spread_out
 from clickstrata.sources.datasets import read_table
-from clickstrata.sources.tables import Warehouse
+from clickstrata.sources.tables import Table
+from clickstrata.sources.warehouse import Warehouse
 
 REPAIRED_COLUMNS = "repaired_columns"
 
@@ -22,7 +24,7 @@ def _rescued_value(name: Column, value: Column, reason: Column) -> Column:
 
 def read_typed(lines: DataFrame) -> DataFrame:
     """Read lines against the declared, typed schema. `rescued` lists each value that didn't fit, and why."""
-    parsed = with_texts(lines.where(~is_blank("raw_line")), "raw_line")
+    parsed = with_texts(spread_out(lines).where(~is_blank("raw_line")), "raw_line")
     texts = parsed.withColumns({name: F.col("texts")[name] for name in PAYLOAD_COLUMNS})
     typed = texts.withColumns({name: convert(name) for name, convert in PAYLOAD_CONVERSIONS.items()})
 
@@ -63,6 +65,15 @@ def repair_from_rescued(bronze: DataFrame) -> DataFrame:
     )
 
 
+def repair_table(bronze: Table) -> DataFrame:
+    """Rewrite the parts of a bronze table that have something to repair, and return the repaired rows."""
+
+    def only_repaired(rows: DataFrame) -> DataFrame:
+        return repair_from_rescued(rows.where(F.isnotnull(RESCUED_DATA))).where(F.col(REPAIRED_COLUMNS) != "")
+
+    return only_repaired(bronze.update(only_repaired, lambda rows: repair_from_rescued(rows).drop(REPAIRED_COLUMNS)))
+
+
 def landing_rescue_values(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Store the landed lines as typed rows, and return every value that had to be rescued."""
     typed = Warehouse(spark, warehouse).table("bronze", "typed_events")
@@ -72,8 +83,5 @@ def landing_rescue_values(spark: SparkSession, data_dir: str, warehouse: str | N
 
 def bronze_rescue_repair(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Store a repaired version of bronze, and return the rows that the repair changed."""
-    bronze = Warehouse(spark, warehouse).seeded("bronze", BRONZE_TABLE, data_dir)
-    before = bronze.read()
-    bronze.replace(repair_from_rescued(before).drop(REPAIRED_COLUMNS), "UPDATE")
-    repaired = repair_from_rescued(before.where(F.col(RESCUED_DATA).isNotNull()))
-    return repaired.where(F.col(REPAIRED_COLUMNS) != "").select(*PAYLOAD_COLUMNS, SOURCE_FILE, REPAIRED_COLUMNS)
+    repaired = repair_table(Warehouse(spark, warehouse).seeded("bronze", BRONZE_TABLE, data_dir))
+    return repaired.select(*PAYLOAD_COLUMNS, SOURCE_FILE, REPAIRED_COLUMNS)

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from clickstrata.columns import LINEAGE_COLUMNS
 from clickstrata.functions.json_fields import VALUE_KINDS, field_names, is_kind, surely_has_only, written_fields
 from clickstrata.functions.text import ascii_lower
+from clickstrata.plans.sizes import spread_out
 from clickstrata.sources.datasets import read_table
-from clickstrata.sources.tables import Table, Warehouse
+from clickstrata.sources.tables import Table
+from clickstrata.sources.warehouse import Warehouse
 
 BRONZE_TABLE = "bronze_events"
 
@@ -24,7 +26,7 @@ def infer_fields(lines: DataFrame) -> DataFrame:
     """One row per top-level field name in any line: how often it occurs, with which values, and since when."""
     json = F.col("json")
     fields = F.explode(written_fields(F.col("raw_line"))).alias("field_name", "json")
-    by_file = lines.select(fields, "landed_at", "source_file").groupBy("field_name", "source_file")
+    by_file = spread_out(lines).select(fields, "landed_at", "source_file").groupBy("field_name", "source_file")
     per_file = by_file.agg(
         F.count("*").alias("lines"),
         F.count_if(json == "null").alias("nulls"),

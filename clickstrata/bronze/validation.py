@@ -13,7 +13,8 @@ from clickstrata.bronze.layout import file_bounds, keys_by_file
 from clickstrata.bronze.reports import WATCHED_PRODUCTS, product_purchases, user_spend
 from clickstrata.catalog.inventory import may_hold, pruned_percent
 from clickstrata.plans.measure import measure
-from clickstrata.sources.datasets import read_table, report_frame
+from clickstrata.sources.datasets import read_table
+from clickstrata.sources.literals import report_frame
 
 _REPORT_SCHEMA = """
     query_name string, seconds double, bytes_scanned bigint, rows_scanned bigint, files_read bigint,

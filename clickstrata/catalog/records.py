@@ -8,8 +8,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickstrata.sources.datasets import read_table, report_frame
-from clickstrata.sources.tables import Table, Warehouse
+from clickstrata.sources.datasets import read_table
+from clickstrata.sources.literals import report_frame
+from clickstrata.sources.tables import Table
+from clickstrata.sources.warehouse import Warehouse
 
 _FILES_SCHEMA = (
     "file_path string, size_bytes bigint, row_count bigint, min_product_id string, max_product_id string, "

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
@@ -34,13 +33,3 @@ def utc_day(time: Column | str) -> Column:
 def shifted(time: Column | str, by: timedelta) -> Column:
     """`time` plus an exact duration. Adding an interval instead would follow daylight saving time."""
     return F.timestamp_micros(F.unix_micros(time) + by // timedelta(microseconds=1))
-
-
-def on_days(time: str, days: Collection[str]) -> Column:
-    """Whether the column `time` falls on one of some UTC days, with outer bounds that reach the file scan."""
-    if not days:
-        return F.lit(False)
-    dates = [F.lit(day).cast("date") for day in days]
-    first, last = (F.unix_date(extreme(F.array(*dates))).cast("bigint") for extreme in (F.array_min, F.array_max))
-    start, end = (F.timestamp_seconds(day * int(DAY.total_seconds())) for day in (first, last + 1))
-    return (F.col(time) >= start) & (F.col(time) < end) & utc_day(time).isin(dates)

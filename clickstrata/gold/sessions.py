@@ -9,7 +9,7 @@ from clickstrata.columns import SESSION_KEY
 from clickstrata.functions.events import FUNNEL_STEPS, funnel_counts, in_session, purchase_revenue
 from clickstrata.functions.money import total_or_zero
 from clickstrata.sources.datasets import read_table
-from clickstrata.sources.tables import Warehouse
+from clickstrata.sources.warehouse import Warehouse
 
 
 def summarize_sessions(silver: DataFrame) -> DataFrame:

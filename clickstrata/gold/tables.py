@@ -11,15 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstrata.functions.events import event_date
-from clickstrata.functions.times import on_days, utc
+from clickstrata.functions.times import utc
 from clickstrata.gold.metrics import daily_user_metrics, product_daily_metrics
+from clickstrata.operators.days import days_in, of_days
 from clickstrata.operators.rules import Rule
 from clickstrata.operators.skew import lookup_join
 from clickstrata.silver.table import PROCESSING_TIMESTAMP
 from clickstrata.sources.datasets import read_table
+from clickstrata.sources.layout import Layout
 from clickstrata.sources.scratch import materialize
-from clickstrata.sources.tables import Commit, Layout, Table, Warehouse, days_in
-from clickstrata.streaming.deliveries import SOURCE_VERSION_NOTE
+from clickstrata.sources.tables import Commit, Table
+from clickstrata.sources.warehouse import Warehouse
 
 PROCESSED_AT = "processed_at"
 PROCESSED_UNTIL_NOTE = "processed_until_micros"
@@ -88,16 +90,20 @@ class GoldTable:
         if taken is None:
             self.recompute(silver, notes)
         elif newest is not None:
-            self._upsert(new, lambda days: silver.where(on_days("event_timestamp", days)), notes)
+            self._upsert(new, silver, notes)
 
     def follow(self, silver: Table) -> None:
-        """Catch up with a stored silver table: upsert after appends, recompute after any other change."""
-        taken, newest = self.table.note(SOURCE_VERSION_NOTE), silver.version()
-        notes = {SOURCE_VERSION_NOTE: newest}
-        if taken is None or not silver.only_appended_since(taken):
-            self.recompute(silver.read(newest), notes)
-        elif newest > taken:
-            self._upsert(silver.read_appended(taken, newest), lambda days: silver.read(newest, days), notes)
+        """Catch up with a stored silver table by recomputing the days on which it has changed in any way."""
+        newest = silver.commit()
+        taken, notes = self.table.note(newest.progress_note), {newest.progress_note: newest.version}
+        if taken == newest.version:
+            return
+        days = None if taken is None else newest.days_changed_since(silver.commit(taken))
+        if days is None:
+            self.recompute(silver.read(newest.version), notes)
+        elif days:
+            rows = self._compute(silver.read(newest.version, days))
+            self.table.replace_days(rows, days, rules=self.definition.rules, notes=notes)
 
     def changes_since(self, version: int) -> DataFrame:
         """The stored rows, with `refresh_action` saying if each was kept, updated or inserted since then."""
@@ -113,14 +119,13 @@ class GoldTable:
     def _compute(self, silver: DataFrame) -> DataFrame:
         return self.definition.metrics(silver).withColumn(PROCESSED_AT, F.current_timestamp())
 
-    def _upsert(
-        self, new: DataFrame, silver_of_days: Callable[[list[str]], DataFrame], notes: Mapping[str, Any]
-    ) -> Commit:
+    def _upsert(self, new: DataFrame, silver: DataFrame, notes: Mapping[str, Any]) -> Commit:
         """Recompute the touched keys from all their events, since distinct counts cannot be added up."""
         key = self.definition.key
         touched = materialize(new.select(event_date(), self.definition.subject).distinct())
         days = days_in(touched, "event_date")
-        events = lookup_join(silver_of_days(days).withColumn("event_date", event_date()), touched, key, "left_semi")
+        nearby = of_days(silver, "event_timestamp", days).withColumn("event_date", event_date())
+        events = lookup_join(nearby, touched, key, "left_semi")
         rows = self.table.read(days=days).join(touched, key, "left_anti").unionByName(self._compute(events))
         return self.table.replace_days(rows, days, rules=self.definition.rules, notes=notes)
 

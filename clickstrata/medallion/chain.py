@@ -13,12 +13,12 @@ from clickstrata.bronze.schema import BRONZE_TABLE
 from clickstrata.functions.times import utc_day
 from clickstrata.gold.tables import PRODUCT_METRICS, USER_METRICS, GoldTable
 from clickstrata.plans.parallel import side_by_side
-from clickstrata.silver.cleanse import cleanse_table
+from clickstrata.silver.cleanse import cleanse
 from clickstrata.silver.table import silver_table
 from clickstrata.sources.datasets import read_table, stream_table
 from clickstrata.sources.landing import stream_landing_folder
 from clickstrata.sources.replay import replay
-from clickstrata.sources.tables import Warehouse
+from clickstrata.sources.warehouse import Warehouse
 
 
 class Medallion:
@@ -38,7 +38,7 @@ class Medallion:
     def run_on_lines(self, lines: DataFrame, users: DataFrame) -> None:
         """Like `run`, for any stream of source_file and raw_line."""
         ingest_lines(lines, self.bronze)
-        cleanse_table(self.bronze, users, self.silver)
+        cleanse(self.bronze, users, self.silver)
         self.update_gold()
 
     def update_gold(self) -> None:

@@ -14,7 +14,7 @@ from clickstrata.models import logistic
 from clickstrata.operators.running import sum_before, with_running
 from clickstrata.sources.datasets import read_table
 from clickstrata.sources.scratch import materialize
-from clickstrata.sources.tables import Warehouse
+from clickstrata.sources.warehouse import Warehouse
 
 FEATURES = ("units", "is_bulk", "buying_odds", "experience")
 

@@ -11,7 +11,7 @@ from clickstrata.functions.events import event_date
 from clickstrata.models import logistic
 from clickstrata.sources.datasets import read_table
 from clickstrata.sources.scratch import materialize
-from clickstrata.sources.tables import Warehouse
+from clickstrata.sources.warehouse import Warehouse
 
 HORIZON_DAYS = 14
 FEATURES = ("absence", "recent_activity", "visit_rate", "missed_visits")

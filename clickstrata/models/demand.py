@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from clickstrata.functions.events import event_date, is_type
 from clickstrata.sources.datasets import read_table
 from clickstrata.sources.scratch import materialize
-from clickstrata.sources.tables import Warehouse
+from clickstrata.sources.warehouse import Warehouse
 
 HORIZON_DAYS = 7
 

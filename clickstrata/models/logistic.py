@@ -10,7 +10,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickstrata.sources.datasets import report_frame
+from clickstrata.sources.literals import report_frame
 from clickstrata.sources.tables import Commit, Table
 
 INTERCEPT = "intercept"

@@ -19,7 +19,7 @@ from clickstrata.operators.running import sum_before, with_running
 from clickstrata.operators.skew import lookup_join
 from clickstrata.sources.datasets import read_table
 from clickstrata.sources.scratch import materialize
-from clickstrata.sources.tables import Warehouse
+from clickstrata.sources.warehouse import Warehouse
 
 TASTES = 32
 REFINEMENTS = 2

@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstrata.functions.events import event_date, funnel_counts
-from clickstrata.sources.datasets import read_table, report_frame
+from clickstrata.sources.datasets import read_table
+from clickstrata.sources.literals import report_frame
 from clickstrata.sources.scratch import materialize
-from clickstrata.sources.tables import Commit, Table, Warehouse
+from clickstrata.sources.tables import Commit, Table
+from clickstrata.sources.warehouse import Warehouse
 
 BEHAVIOR = ("view_count", "cart_count", "purchase_count", "active_days")
 _MODEL_SCHEMA = "segment int, center array<double>, means array<double>, deviations array<double>"

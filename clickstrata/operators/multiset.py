@@ -5,10 +5,14 @@ Rows are compared by grouping, under which null equals null and NaN equals NaN.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickstrata.functions.text import quoted
+from clickstrata.operators.days import day_of
 
 COPIES = "_copies"
 
@@ -16,44 +20,61 @@ COPIES = "_copies"
 COPIES_PER_TASK = 100_000
 
 
-def row_columns(counted: DataFrame) -> list[str]:
+def row_columns(rows: DataFrame) -> list[str]:
     """The quoted names of all columns but the number of copies."""
-    return [quoted(name) for name in counted.columns if name != COPIES]
+    return [quoted(name) for name in rows.columns if name != COPIES]
 
 
-def counted_as(rows: DataFrame, copies: int) -> DataFrame:
-    """Let every row stand for the given number of copies."""
-    return rows.withColumn(COPIES, F.lit(copies).cast("bigint"))
+def counted(rows: DataFrame) -> DataFrame:
+    """Let every row that has no number of copies yet stand for one."""
+    one = F.lit(1).cast("bigint")
+    return rows.withColumn(COPIES, F.coalesce(COPIES, one) if COPIES in rows.columns else one)
 
 
 def minus(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The counted rows of `left`, and those of `right` with their sign turned."""
-    return left.unionByName(right.withColumn(COPIES, -F.col(COPIES)))
+    """The counted rows of `left`, and those of `right` with their sign turned. A missing column is null."""
+    return left.unionByName(right.withColumn(COPIES, -F.col(COPIES)), allowMissingColumns=True)
+
 
+def net(rows: DataFrame) -> DataFrame:
+    """One row per distinct counted row whose copies don't cancel out."""
+    return rows.groupBy(*row_columns(rows)).agg(F.sum(COPIES).alias(COPIES)).where(F.col(COPIES) != 0)
 
-def net(counted: DataFrame) -> DataFrame:
-    """One row per distinct row whose copies don't cancel out."""
-    return counted.groupBy(*row_columns(counted)).agg(F.sum(COPIES).alias(COPIES)).where(F.col(COPIES) != 0)
 
+def balances(rows: DataFrame, part: Column) -> DataFrame:
+    """Per `part` of counted rows: the copies `added` and `removed`, and whether they are the same rows.
 
-def cancels_out(counted: DataFrame) -> bool:
-    """Whether `net` would be empty, judged by a checksum in one scan and without shuffling any row."""
+    `is_balanced` rests on a 64-bit checksum, so it takes one scan and no row is shuffled.
+    """
     # A hash skips nulls, so the flags tell (null, 'a') from ('a', null).
-    parts = [part for name in row_columns(counted) for part in (F.isnull(name), F.col(name))]
-    weighted = F.xxhash64(*parts).cast("decimal(19,0)") * F.col(COPIES).cast("decimal(18,0)")
-    return not any(counted.agg(F.sum(COPIES), F.sum(weighted)).first())
+    content = [value for name in row_columns(rows) for value in (F.isnull(name), F.col(name))]
+    hashed = rows.select(part.alias("part"), COPIES, F.xxhash64(*content).alias("hash"))
+    # Summed in pieces of 16 bits, the hashes of a hundred trillion rows still fit a bigint.
+    pieces = [F.lit(1), *[F.shiftright("hash", bits).bitwiseAND(0xFFFF) for bits in range(0, 64, 16)]]
+    return hashed.groupBy("part").agg(
+        F.sum(F.greatest(COPIES, F.lit(0))).alias("added"),
+        F.sum(F.greatest(-F.col(COPIES), F.lit(0))).alias("removed"),
+        reduce(and_, [F.sum(piece * F.col(COPIES)) == 0 for piece in pieces]).alias("is_balanced"),
+    )
+
+
+def unbalanced_days(rows: DataFrame, time: str | None) -> list[str | None]:
+    """The days of the column `time` whose counted rows don't cancel out. Rows without a time are under None."""
+    day = day_of(rows, time) if time else F.lit(None).cast("date")
+    unbalanced = balances(rows, day).where(~F.col("is_balanced"))
+    return [day for (day,) in unbalanced.select(F.col("part").cast("string")).collect()]
 
 
-def expand(counted: DataFrame) -> DataFrame:
+def expand(rows: DataFrame) -> DataFrame:
     """Write each row out as often as it is counted, a row with very many copies in several tasks."""
 
-    def repeated(rows: DataFrame, times: Column) -> DataFrame:
+    def repeated(some: DataFrame, times: Column) -> DataFrame:
         copy = F.explode(F.array_repeat(F.lit(True), times.cast("int")))
-        return rows.withColumn("_copy", copy).select(*row_columns(counted))
+        return some.withColumn("_copy", copy).select(*row_columns(rows))
 
     copies = F.col(COPIES)
     offsets = F.sequence(F.lit(0), copies - 1, F.lit(COPIES_PER_TASK))
-    portions = counted.where(copies > COPIES_PER_TASK).withColumn("_offset", F.explode(offsets))
-    spread = portions.repartition(counted.sparkSession.sparkContext.defaultParallelism, "_offset")
+    portions = rows.where(copies > COPIES_PER_TASK).withColumn("_offset", F.explode(offsets))
+    spread = portions.repartition(rows.sparkSession.sparkContext.defaultParallelism, "_offset")
     many = repeated(spread, F.least(copies - F.col("_offset"), F.lit(COPIES_PER_TASK)))
-    return repeated(counted.where(copies <= COPIES_PER_TASK), copies).unionByName(many)
+    return repeated(rows.where(copies <= COPIES_PER_TASK), copies).unionByName(many)

@@ -9,16 +9,18 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from clickstrata.bronze.schema import BRONZE_TABLE
+from clickstrata.operators.multiset import COPIES, counted
 from clickstrata.operators.skew import lookup_join
 from clickstrata.plans.parallel import side_by_side
 from clickstrata.silver.table import SILVER_TABLE
 from clickstrata.sources.datasets import read_table
 from clickstrata.sources.scratch import materialize
-from clickstrata.sources.tables import Table, Warehouse
+from clickstrata.sources.tables import Table
+from clickstrata.sources.warehouse import Warehouse
 from clickstrata.users.states import changed_states, latest_states
 
 
@@ -29,30 +31,34 @@ def deleted_users(feed: DataFrame) -> DataFrame:
 
 
 def erase_users(users: DataFrame, tables: Mapping[str, Table], record: Table) -> DataFrame:
-    """Rewrite the tables without the users' rows. Returns `<label>_rows` removed and `rows_left` per user.
+    """Rewrite the parts of the tables that hold rows of the users. Returns `<label>_rows` removed and `rows_left`.
 
     What is about to be removed goes to `record` first. A run that follows an interrupted one therefore
     still reports the rows that the first had already removed.
     """
     users = materialize(users)
 
-    def rows_of_users() -> DataFrame:
-        labelled = [table.read().select("user_id", F.lit(label).alias("label")) for label, table in tables.items()]
-        return lookup_join(reduce(DataFrame.union, labelled), users, ["user_id"], "left_semi")
+    def theirs(rows: DataFrame) -> DataFrame:
+        return lookup_join(rows, users, ["user_id"], "left_semi")
 
-    def rewrite(table: Table) -> None:
-        rows = table.read()
-        table.replace(lookup_join(rows, users, ["user_id"], "left_anti").to(rows.schema), "DELETE")
+    def others(rows: DataFrame) -> DataFrame:
+        return lookup_join(rows, users, ["user_id"], "left_anti")
 
-    found = rows_of_users().groupBy("user_id").agg(
-        *[F.count_if(F.col("label") == label).alias(f"{label}_rows") for label in tables]
-    )
+    def rows_by_user() -> GroupedData:
+        labelled = [
+            counted(table.read()).select("user_id", COPIES, F.lit(label).alias("label"))
+            for label, table in tables.items()
+        ]
+        return reduce(DataFrame.union, labelled).groupBy("user_id")
+
+    counts = [F.sum(F.when(F.col("label") == label, F.col(COPIES))).alias(f"{label}_rows") for label in tables]
+    found = rows_by_user().agg(*counts).join(users, "user_id", "left_semi")
     record.append(users.join(found, "user_id", "left").fillna(0))
-    side_by_side(record.spark, rewrite, tables.values())
+    side_by_side(record.spark, lambda table: table.update(theirs, others, "DELETE"), tables.values())
 
     recorded = record.read().join(users, users.columns, "left_semi").groupBy(*users.columns)
     removed = recorded.agg(*[F.max(f"{label}_rows").alias(f"{label}_rows") for label in tables])
-    left = rows_of_users().groupBy("user_id").agg(F.count("*").alias("rows_left"))
+    left = rows_by_user().agg(F.count("*").alias("rows_left")).join(users, "user_id", "left_semi")
     return removed.join(left, "user_id", "left").fillna(0)
 
 

@@ -10,7 +10,7 @@ from clickstrata.functions.json_fields import is_kind, json_object, json_string,
 from clickstrata.functions.masks import ATTRIBUTE_MASKS, apply_masks, mask_sql
 from clickstrata.functions.text import ascii_lower
 from clickstrata.sources.datasets import read_table
-from clickstrata.sources.tables import Warehouse
+from clickstrata.sources.warehouse import Warehouse
 
 SAFE_GROUP_SIZE = 5
 

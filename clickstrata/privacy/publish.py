@@ -12,7 +12,7 @@ from clickstrata.functions.text import quoted
 from clickstrata.silver.table import ENRICHED_EVENT_COLUMNS, with_masked_attributes
 from clickstrata.sources import files
 from clickstrata.sources.datasets import read_table
-from clickstrata.sources.tables import Warehouse
+from clickstrata.sources.warehouse import Warehouse
 
 EXPORT_SCHEMA = """
     event_date date, event_id string, user_id string, session_id string, product_id string, event_type string,
@@ -31,7 +31,8 @@ def publish_users(users: DataFrame, warehouse: Warehouse, schema: str = "publish
     spark, table = warehouse.spark, warehouse.table(schema, "dim_users")
     (folder,) = table.replace(apply_masks(users)).folders
     view, location = f"{quoted(schema)}.dim_users", files.qualified(spark, table.locate(folder))
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)}")
+    home = files.qualified(spark, f"{warehouse.root}/{schema}")
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)} LOCATION :home", {"home": home})
     register_masks(spark, schema)
     register_masks(spark)
     spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{quoted(location)}")

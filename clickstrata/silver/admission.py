@@ -36,9 +36,8 @@ def arrival_watermarks(
     events: DataFrame, delay: timedelta = WATERMARK_DELAY, start_micros: int | None = None
 ) -> DataFrame:
     """Per arrival, the watermark it meets and the one it leaves. `start_micros` resumes an earlier run."""
-    own = shifted(F.max("event_timestamp"), -delay).alias("own")
-    arrivals = materialize(events.groupBy(INGESTED_AT).agg(own))
-    arrivals = with_running(arrivals, [], [INGESTED_AT], earlier=max_before(F.col("own")))
+    arrivals = events.groupBy(INGESTED_AT).agg(shifted(F.max("event_timestamp"), -delay).alias("own"))
+    arrivals = with_running(materialize(arrivals), [], [INGESTED_AT], earlier=max_before(F.col("own")))
     start = F.timestamp_micros(F.lit(start_micros).cast("bigint"))
     return arrivals.select(
         INGESTED_AT,

@@ -19,7 +19,8 @@ from clickstrata.silver.table import (
     with_masked_attributes,
 )
 from clickstrata.sources.datasets import read_table
-from clickstrata.sources.tables import Commit, Table, Warehouse
+from clickstrata.sources.tables import Commit, Table
+from clickstrata.sources.warehouse import Warehouse
 
 
 def first_copies(events: DataFrame) -> DataFrame:
@@ -41,7 +42,9 @@ def merge_backlog(bronze: DataFrame, silver: Table, users: DataFrame | None = No
     """
     stored, events = silver.read(), from_bronze(bronze)
     shared = [quoted(name) for name in events.columns if name in (*stored.columns, INGESTED_AT)]
-    missing = first_copies(events.select(*shared)).join(stored.select("event_id").distinct(), "event_id", "left_anti")
+    # The ids of a small backlog get broadcast into the scan of silver, whose own ids then need no shuffle.
+    known = stored.select("event_id").distinct().join(events.select("event_id").distinct(), "event_id", "left_semi")
+    missing = first_copies(events.select(*shared)).join(known, "event_id", "left_anti")
     if users is not None:
         missing = with_masked_attributes(missing, users, sample_from=events)
     if INGESTED_AT not in stored.columns:
@@ -55,10 +58,14 @@ def refresh_user_attributes(silver: Table, users: DataFrame) -> DataFrame:
     Rows keep the attributes they were written with, so they go stale when the dimension is reloaded.
     """
     attributes = F.struct(*USER_ATTRIBUTES)
-    frozen = silver.read().withColumn("_frozen", attributes).drop(*USER_ATTRIBUTES)
-    refreshed = with_masked_attributes(frozen, users)
-    silver.replace(refreshed.drop("_frozen"), "UPDATE")
-    return refreshed.where(F.col("_frozen") != attributes).drop("_frozen")
+
+    def refreshed(rows: DataFrame) -> DataFrame:
+        return with_masked_attributes(rows.drop(*USER_ATTRIBUTES), users)
+
+    def only_changed(rows: DataFrame) -> DataFrame:
+        return refreshed(rows.withColumn("_frozen", attributes)).where(F.col("_frozen") != attributes).drop("_frozen")
+
+    return only_changed(silver.update(only_changed, refreshed))
 
 
 def silver_batch_rebuild(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

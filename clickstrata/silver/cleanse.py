@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clickstrata.functions.times import shifted
 from clickstrata.silver import admission
 from clickstrata.silver.table import (
     ENRICHED_EVENT_COLUMNS,
@@ -16,23 +19,35 @@ from clickstrata.silver.table import (
     with_masked_attributes,
 )
 from clickstrata.sources.datasets import read_table, stream_table
-from clickstrata.sources.tables import Commit, Table, Warehouse
-from clickstrata.streaming.deliveries import Delivery, deliver, follow
+from clickstrata.sources.tables import Commit, Table
+from clickstrata.sources.warehouse import Warehouse
+from clickstrata.streaming.deliveries import Delivery, Source, deliver
 
 WATERMARK_NOTE = "watermark_micros"
-HELD_IDS_NOTE = "held_ids_version"
+
+
+def _held_ids_table(silver: Table) -> Table:
+    return silver.companion("held_ids")
 
 
 def remembered_ids(silver: Table) -> DataFrame | None:
-    """The event ids that the watermark has not passed yet; None before the first timed event."""
-    watermark = silver.note(WATERMARK_NOTE)
+    """The event ids that the watermark has not passed yet; None before the first timed event.
+
+    A table that was lost and restored from its backup has only its own latest rows to go by.
+    """
+    watermark, held = silver.note(WATERMARK_NOTE), _held_ids_table(silver)
     if watermark is None:
         return None
-    held = silver.companion("held_ids").read(silver.note(HELD_IDS_NOTE))
-    return held.where(F.unix_micros(admission.HELD_UNTIL) > watermark)
+    version = silver.note(held.commit().progress_note) if held.exists() else None
+    if version is None:
+        until = shifted("event_timestamp", admission.WATERMARK_DELAY).alias(admission.HELD_UNTIL)
+        ids = silver.read().select("event_id", until)
+    else:
+        ids = held.read(version)
+    return ids.where(F.unix_micros(admission.HELD_UNTIL) > watermark)
 
 
-def cleanse_delivery(delivery: Delivery, users: DataFrame, silver: Table) -> Commit:
+def cleanse_delivery(delivery: Delivery, silver: Table, users: DataFrame | Table) -> Commit:
     """Append what survives of one or more whole bronze arrivals to silver, with counts per rule.
 
     Silver's commit names the watermark and the version of the held ids that belong to its rows. Held ids
@@ -44,26 +59,25 @@ def cleanse_delivery(delivery: Delivery, users: DataFrame, silver: Table) -> Com
     reached = watermarks.agg(F.unix_micros(F.max(admission.NEXT_WATERMARK))).first()[0]
     marked = admission.with_watermarks(events, watermarks)
 
-    held = silver.companion("held_ids")
-    held_version = held.replace(admission.held_ids(marked, remembered_ids(silver))).version
-    rows = with_masked_attributes(admission.admitted(marked, held.read(held_version)), users, sample_from=events)
-    state = {WATERMARK_NOTE: start if reached is None else reached, HELD_IDS_NOTE: held_version}
+    held_table = _held_ids_table(silver)
+    held = held_table.replace(admission.held_ids(marked, remembered_ids(silver)))
+    survivors = admission.admitted(marked, held_table.read(held.version))
+    rows = with_masked_attributes(survivors, users.read() if isinstance(users, Table) else users, sample_from=events)
+    state = {WATERMARK_NOTE: start if reached is None else reached, held.progress_note: held.version}
     return silver.append(stamped(rows), rules=SILVER_RULES, notes={**delivery.receipt, **state})
 
 
-def cleanse_table(bronze: Table, users: DataFrame, silver: Table, continuous: bool = False) -> StreamingQuery:
-    """Cleanse the rows appended to a stored bronze table since the last run."""
-    return follow(bronze, silver, lambda delivery: cleanse_delivery(delivery, users, silver), continuous=continuous)
-
+def cleanse(bronze: Source, users: DataFrame | Table, silver: Table, continuous: bool = False) -> StreamingQuery | None:
+    """Cleanse the bronze rows that are new since the last run. Arrivals must come whole and in order.
 
-def cleanse_stream(bronze: DataFrame, users: DataFrame, silver: Table, continuous: bool = False) -> StreamingQuery:
-    """Cleanse any stream of bronze rows that delivers arrivals whole and in order."""
-    return deliver(bronze, silver, lambda delivery: cleanse_delivery(delivery, users, silver), continuous=continuous)
+    If `users` is a stored table, each delivery is joined to its newest version.
+    """
+    return deliver(bronze, silver, partial(cleanse_delivery, users=users), continuous=continuous)
 
 
 def silver_cleanse(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Stream the bronze backlog into silver under the five-minute watermark, and return silver's events."""
     silver = silver_table(Warehouse(spark, warehouse))
     bronze = stream_table(spark, data_dir, "bronze_events", delivery_bytes=None)
-    cleanse_stream(bronze, read_table(spark, data_dir, "dim_users"), silver)
+    cleanse(bronze, read_table(spark, data_dir, "dim_users"), silver)
     return silver.read().select(*ENRICHED_EVENT_COLUMNS)

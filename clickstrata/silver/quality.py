@@ -13,7 +13,8 @@ from clickstrata.operators.rules import Rule, failed_rules
 from clickstrata.silver.batch import first_copies
 from clickstrata.silver.table import SILVER_RULES
 from clickstrata.sources.datasets import read_table
-from clickstrata.sources.tables import Table, Warehouse
+from clickstrata.sources.tables import Table
+from clickstrata.sources.warehouse import Warehouse
 
 
 def rule_counts(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -10,7 +10,9 @@ from clickstrata.functions.convert import typed_events
 from clickstrata.functions.masks import ATTRIBUTE_MASKS, apply_masks
 from clickstrata.operators.rules import Rule
 from clickstrata.operators.skew import lookup_join
-from clickstrata.sources.tables import Layout, Table, Warehouse
+from clickstrata.sources.layout import Layout
+from clickstrata.sources.tables import Table
+from clickstrata.sources.warehouse import Warehouse
 
 SILVER_TABLE = "silver_events"
 SILVER_LAYOUT = Layout(cluster_by=("user_id", "event_timestamp"), day_of="event_timestamp")

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from clickstrata.functions.times import epoch_micros, utc, utc_day
 from clickstrata.silver.table import PROCESSING_TIMESTAMP
-from clickstrata.sources.datasets import read_table, report_frame
-from clickstrata.sources.tables import Commit, Table, Warehouse
+from clickstrata.sources.datasets import read_table
+from clickstrata.sources.literals import report_frame
+from clickstrata.sources.tables import Commit, Table
+from clickstrata.sources.warehouse import Warehouse
 
 # The figure in which a commit states the newest processing time among its rows.
 DATA_AS_OF = "data_as_of_micros"

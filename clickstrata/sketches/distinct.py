@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clickstrata.functions.events import event_date, is_type
 from clickstrata.sources.datasets import read_table
-from clickstrata.sources.tables import Warehouse
+from clickstrata.sources.warehouse import Warehouse
 
 # k is 2 to this power. The relative standard error is 1 / sqrt(k): 1.1% for reach and 0.8% for audiences.
 REACH_PRECISION = 13

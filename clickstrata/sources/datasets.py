@@ -1,26 +1,35 @@
-"""Input tables: a data folder holds each one as `<name>.parquet`, a file or a folder of files."""
+"""The input tables of jobs.
 
-from __future__ import annotations
+A data folder holds each one as `<name>.parquet`, a file or a folder of files. A warehouse also serves as a
+data folder, so that every report and stream can run on the tables that the medallion chain keeps.
+"""
 
-import json
-from collections.abc import Iterable, Mapping
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from clickstrata.sources.tables import Table
+from clickstrata.sources.warehouse import Warehouse
 
 # A stream that has fallen behind catches up in deliveries of about this size.
 DELIVERY_BYTES = 256 * 2**30
 
+# The schema in which a warehouse keeps each input table.
+_SCHEMAS = {"bronze_events": "bronze", "dim_users": "bronze", "user_changes": "bronze", "silver_events": "silver"}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """All rows of an input table."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    stored = _stored_table(spark, data_dir, name)
+    return stored.read() if stored else spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, delivery_bytes: int | None = DELIVERY_BYTES
-) -> DataFrame:
-    """An input table as a stream of its files. Without `delivery_bytes`, a delivery takes all new files."""
+) -> DataFrame | Table:
+    """An input table as the source of a streaming job. Without `delivery_bytes`, a delivery takes all new files."""
+    if stored := _stored_table(spark, data_dir, name):
+        return stored
     reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
     if delivery_bytes:
         reader = reader.option("maxBytesPerTrigger", delivery_bytes)
@@ -28,7 +37,6 @@ def stream_table(
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def report_frame(spark: SparkSession, records: Iterable[Mapping[str, object]], schema: str) -> DataFrame:
-    """A job's few status records as a DataFrame, without starting Python workers for them."""
-    text = json.dumps(list(records), default=str)
-    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), f"array<struct<{schema}>>")))
+def _stored_table(spark: SparkSession, data_dir: str, name: str) -> Table | None:
+    table = Warehouse(spark, data_dir).table(_SCHEMAS[name], name) if name in _SCHEMAS else None
+    return table if table and table.exists() else None

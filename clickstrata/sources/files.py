@@ -70,10 +70,16 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     move(spark, draft, path)
 
 
-def new_transient_folder(spark: SparkSession, parent: str) -> str:
-    """Make an empty folder with a fresh name under `parent`, which is removed when the application ends."""
-    folder = f"{parent}/{uuid4().hex}"
-    system, location = _locate(spark, folder)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return folder
+class TransientFolder:
+    """An empty folder with a fresh name under `parent`. It is removed on `release`, or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/{uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def release(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)

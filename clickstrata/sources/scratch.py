@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +14,8 @@ from clickstrata.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_steps_to_release: ContextVar[list[files.TransientFolder]] = ContextVar("steps_to_release")
+
 
 def _application_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -35,6 +40,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     true size of the rows, which decides whether they are broadcast.
     """
     spark = rows.sparkSession
-    folder = files.new_transient_folder(spark, f"{_application_folder(spark)}/steps")
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = files.TransientFolder(spark, f"{_application_folder(spark)}/steps")
+    _steps_to_release.get([]).append(folder)
+    rows.write.mode("append").parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def releasing_steps() -> Iterator[None]:
+    """Let what this thread materializes last only for the block, so that an endless stream doesn't fill the disk."""
+    folders: list[files.TransientFolder] = []
+    outer = _steps_to_release.set(folders)
+    try:
+        yield
+    finally:
+        _steps_to_release.reset(outer)
+        for folder in folders:
+            folder.release()

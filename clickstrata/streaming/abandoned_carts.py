@@ -16,8 +16,10 @@ from clickstrata.functions.events import is_type, revenue
 from clickstrata.functions.times import utc_day
 from clickstrata.operators.groups import merge_totals
 from clickstrata.sources.datasets import stream_table
-from clickstrata.sources.tables import Layout, Table, Warehouse
-from clickstrata.streaming.deliveries import Delivery, deliver
+from clickstrata.sources.layout import Layout
+from clickstrata.sources.tables import Table
+from clickstrata.sources.warehouse import Warehouse
+from clickstrata.streaming.deliveries import Delivery, Source, deliver, selecting
 from clickstrata.streaming.state import Memory, days_to_open, merge_into_days
 
 CLOCK_NOTE = "clock_micros"
@@ -78,10 +80,10 @@ def cart_alerts_table(warehouse: Warehouse) -> Table:
     return warehouse.table("gold", "cart_alerts")
 
 
-def watch_carts(silver: DataFrame, alerts: Table, continuous: bool = False) -> StreamingQuery:
+def watch_carts(silver: Source, alerts: Table, continuous: bool = False) -> StreamingQuery | None:
     """Raise alerts from every delivery of a silver stream."""
-    events = silver.select("user_id", "product_id", "event_type", "quantity", "unit_price", "event_timestamp")
-    return deliver(events, alerts, lambda delivery: raise_alerts(delivery, alerts), continuous=continuous)
+    needed = selecting("user_id", "product_id", "event_type", "quantity", "unit_price", "event_timestamp")
+    return deliver(silver, alerts, raise_alerts, prepare=needed, continuous=continuous)
 
 
 def standing_alerts(alerts: Table) -> DataFrame:

@@ -13,9 +13,11 @@ from clickstrata.functions.times import shifted
 from clickstrata.operators.running import sum_before, with_running
 from clickstrata.operators.skew import lookup_join
 from clickstrata.sources.datasets import stream_table
+from clickstrata.sources.layout import Layout
 from clickstrata.sources.scratch import materialize
-from clickstrata.sources.tables import Layout, Table, Warehouse
-from clickstrata.streaming.deliveries import Delivery, deliver
+from clickstrata.sources.tables import Table
+from clickstrata.sources.warehouse import Warehouse
+from clickstrata.streaming.deliveries import Delivery, Source, deliver, selecting
 from clickstrata.streaming.state import Memory, days_to_open
 
 BURST_WINDOW = timedelta(seconds=60)
@@ -68,10 +70,10 @@ def burst_alerts_table(warehouse: Warehouse) -> Table:
     return warehouse.table("gold", "burst_alerts", Layout(day_of="event_date"))
 
 
-def watch_bursts(silver: DataFrame, alerts: Table, continuous: bool = False) -> StreamingQuery:
+def watch_bursts(silver: Source, alerts: Table, continuous: bool = False) -> StreamingQuery | None:
     """Update `alerts` with every delivery of a silver stream. Bursts that span deliveries count in full."""
-    events = silver.select("user_id", "event_timestamp")
-    return deliver(events, alerts, lambda delivery: update_burst_alerts(delivery, alerts), continuous=continuous)
+    needed = selecting("user_id", "event_timestamp")
+    return deliver(silver, alerts, update_burst_alerts, prepare=needed, continuous=continuous)
 
 
 def stream_burst_alerts(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

@@ -6,18 +6,21 @@ A job commits that number together with its rows, and skips the tables that alre
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from clickstrata.sources.tables import Table
+from clickstrata.sources import files
+from clickstrata.sources.scratch import releasing_steps
+from clickstrata.sources.tables import Table, Transform
 
-# The notes in which a table remembers its last delivery: a micro-batch, or a version of a followed table.
+# The note in which a table remembers the last micro-batch that it has taken.
 BATCH_NOTE = "last_batch"
-SOURCE_VERSION_NOTE = "source_version"
+
+# A streaming DataFrame, or a stored table whose appended rows are the stream.
+Source = DataFrame | Table
 
 
 @dataclass(frozen=True)
@@ -35,53 +38,78 @@ class Delivery:
 
     def is_new_to(self, table: Table) -> bool:
         """Whether the table has yet to take this delivery."""
-        return table.note(self.note, -1) < self.number
+        taken = table.note(self.note, -1)
+        if taken > self.number:
+            raise RuntimeError(f"{table.path} is ahead of its stream, whose checkpoint must have been lost.")
+        return taken < self.number
 
 
-Handler = Callable[[Delivery], object]
+def selecting(*columns: str) -> Transform:
+    """For `deliver`: prepare rows by keeping only some columns."""
+    return lambda rows: rows.select(*columns)
 
 
 def deliver(
-    stream: DataFrame, target: Table, handle: Handler, *, continuous: bool = False, name: str | None = None
-) -> StreamingQuery:
-    """Pass each delivery that is new to `target` to `handle`, which must write `target` last.
-
-    By default this takes what is available and returns the finished query. A `continuous` query is returned
+    source: Source,
+    target: Table,
+    handle: Callable[[Delivery, Table], object],
+    *,
+    prepare: Transform = lambda rows: rows,
+    continuous: bool = False,
+    name: str | None = None,
+) -> StreamingQuery | None:
+    """Call `handle` with each delivery that is new to `target`. It must write `target` last.
+
+    `prepare` works on single rows and runs inside the stream, so that its filters and its choice of columns
+    reach the files. By default this takes what is available and stops. A `continuous` query is returned
     running, and goes on until it is stopped.
     """
 
-    def handle_once(rows: DataFrame, batch_number: int) -> None:
-        delivery = Delivery(rows, batch_number)
+    def take(delivery: Delivery) -> None:
         if delivery.is_new_to(target):
-            handle(delivery)
+            with releasing_steps():
+                handle(delivery, target)
 
-    return _run(stream, target, handle_once, continuous, name)
+    def catch_up() -> None:
+        for delivery in _appended(source, target, prepare):
+            take(delivery)
 
+    if isinstance(source, DataFrame):
+        writer = prepare(source).writeStream.foreachBatch(lambda rows, number: take(Delivery(rows, number)))
+        return _run(writer, f"{target.path}/checkpoint", continuous, name)
+    if not continuous:
+        return catch_up()
+    # Watching the commit files never shows an unfinished write, and takes no longer as the data grows.
+    commits = source.spark.readStream.schema("version bigint").json(source.commit_folder)
+    writer = commits.writeStream.foreachBatch(lambda *_: catch_up())
+    return _run(writer, f"{_progress_folder(source, target)}/checkpoint", continuous, name)
 
-def follow(
-    source: Table, target: Table, handle: Handler, *, continuous: bool = False, name: str | None = None
-) -> StreamingQuery:
-    """Like `deliver`, for the rows appended to a stored table after the version that `target` has taken.
 
-    The stream watches the commit files rather than the data files: it never sees an unfinished write, and
-    looking for news takes no longer as the table grows.
-    """
+def _progress_folder(source: Table, target: Table) -> str:
+    return f"{target.path}/{source.commit().progress_note}"
 
-    def handle_appends(commits: DataFrame, _: int) -> None:
-        taken, newest = target.note(SOURCE_VERSION_NOTE, -1), commits.agg(F.max("version")).first()[0]
-        if newest is not None and newest > taken:
-            handle(Delivery(source.read_appended(taken, newest), newest, SOURCE_VERSION_NOTE))
 
-    commit_stream = source.spark.readStream.schema("version bigint").json(source.commit_folder)
-    return _run(commit_stream, target, handle_appends, continuous, name)
+def _appended(source: Table, target: Table, prepare: Transform) -> Iterator[Delivery]:
+    """The table as it stands if `target` has taken none of it, and else the rows appended since.
 
-
-def _run(
-    stream: DataFrame, target: Table, on_batch: Callable[[DataFrame, int], None], continuous: bool, name: str | None
-) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{target.path}/checkpoint")
+    Where a delivery ends is written down before it is offered. One that was interrupted therefore comes again
+    with the same rows, even if the source has grown in the meantime.
+    """
+    newest, offers = source.commit(), f"{_progress_folder(source, target)}/offers"
+    while (taken := target.note(newest.progress_note, -1)) < newest.version:
+        offer = f"{offers}/after_version_{target.version()}"
+        if not files.count_matching(target.spark, offer):
+            files.publish_text(target.spark, offer, str(newest.version))
+        end = int(files.read_text(target.spark, offer))
+        rows = source.read(end) if taken < 0 else source.read_appended(taken, end)
+        yield Delivery(prepare(rows), end, newest.progress_note)
+        if target.note(newest.progress_note) != end:
+            raise RuntimeError(f"{target.path} was not committed with the receipt of its delivery.")
+
+
+def _run(writer: DataStreamWriter, checkpoint: str, continuous: bool, name: str | None) -> StreamingQuery | None:
+    writer = writer.option("checkpointLocation", checkpoint)
     if continuous:
         return writer.trigger(processingTime="1 second").start(queryName=name)
-    query = writer.trigger(availableNow=True).start(queryName=name)
-    query.awaitTermination()
-    return query
+    writer.trigger(availableNow=True).start(queryName=name).awaitTermination()
+    return None

@@ -13,8 +13,9 @@ from clickstrata.operators.groups import merge_totals
 from clickstrata.silver.table import PROCESSING_TIMESTAMP
 from clickstrata.sources.datasets import read_table
 from clickstrata.sources.replay import replay
-from clickstrata.sources.tables import Table, Warehouse
-from clickstrata.streaming.deliveries import Delivery, deliver
+from clickstrata.sources.tables import Table
+from clickstrata.sources.warehouse import Warehouse
+from clickstrata.streaming.deliveries import Delivery, Source, deliver
 from clickstrata.streaming.state import Memory, days_to_open, merge_into_days
 
 # The distinct counts of the table, and the column whose values each of them counts.
@@ -54,10 +55,13 @@ def live_user_metrics_table(warehouse: Warehouse) -> Table:
     return warehouse.table("gold", "live_user_metrics", USER_METRICS.layout)
 
 
-def maintain_user_metrics(silver: DataFrame, gold: Table, continuous: bool = False) -> StreamingQuery:
+def maintain_user_metrics(silver: Source, gold: Table, continuous: bool = False) -> StreamingQuery | None:
     """Upsert every delivery of a silver stream into `gold`."""
-    events = priced_events(silver).drop("price")
-    return deliver(events, gold, lambda delivery: upsert_user_metrics(delivery, gold), continuous=continuous)
+
+    def prepare(events: DataFrame) -> DataFrame:
+        return priced_events(events).drop("price")
+
+    return deliver(silver, gold, upsert_user_metrics, prepare=prepare, continuous=continuous)
 
 
 def current_user_metrics(gold: Table) -> DataFrame:

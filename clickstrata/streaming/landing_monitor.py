@@ -12,9 +12,11 @@ from clickstrata.functions.json_fields import with_texts
 from clickstrata.functions.text import is_blank
 from clickstrata.operators.groups import merge_totals
 from clickstrata.operators.rules import is_kept
+from clickstrata.plans.sizes import spread_out
 from clickstrata.silver.table import SILVER_RULES
 from clickstrata.sources.datasets import stream_table
-from clickstrata.sources.tables import Table, Warehouse
+from clickstrata.sources.tables import Table
+from clickstrata.sources.warehouse import Warehouse
 from clickstrata.streaming.deliveries import Delivery, deliver
 
 LINE_CLASSES = ("blank", "broken", "invalid", "valid")
@@ -37,8 +39,9 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 
 def count_lines(delivery: Delivery, monitor: Table) -> None:
-    """Add a delivery of classified lines to the stored counts, which have one row per file."""
-    counts = delivery.rows.groupBy("source_file").agg(
+    """Add a delivery of lines to the stored counts, which have one row per file."""
+    classified = classify_lines(spread_out(delivery.rows))
+    counts = classified.groupBy("source_file").agg(
         F.count("*").alias("line_count"),
         *[F.count_if(F.col("line_class") == name).alias(f"{name}_lines") for name in LINE_CLASSES],
     )
@@ -54,10 +57,9 @@ def monitor_table(warehouse: Warehouse) -> Table:
     return warehouse.table("bronze", "landing_monitor")
 
 
-def monitor_landing(lines: DataFrame, monitor: Table, continuous: bool = False) -> StreamingQuery:
+def monitor_landing(lines: DataFrame, monitor: Table, continuous: bool = False) -> StreamingQuery | None:
     """Keep `monitor` current from a stream of source_file and raw_line."""
-    classified = classify_lines(lines)
-    return deliver(classified, monitor, lambda delivery: count_lines(delivery, monitor), continuous=continuous)
+    return deliver(lines.select("source_file", "raw_line"), monitor, count_lines, continuous=continuous)
 
 
 def stream_landing_monitor(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

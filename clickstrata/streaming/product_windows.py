@@ -10,8 +10,10 @@ from clickstrata.functions.events import funnel_counts, purchase_revenue
 from clickstrata.functions.money import to_money
 from clickstrata.operators.groups import merge_totals
 from clickstrata.sources.datasets import stream_table
-from clickstrata.sources.tables import Layout, Table, Warehouse
-from clickstrata.streaming.deliveries import Delivery, deliver
+from clickstrata.sources.layout import Layout
+from clickstrata.sources.tables import Table
+from clickstrata.sources.warehouse import Warehouse
+from clickstrata.streaming.deliveries import Delivery, Source, deliver, selecting
 from clickstrata.streaming.state import days_to_open, merge_into_days
 
 WINDOW = "1 hour"
@@ -36,10 +38,10 @@ def product_windows_table(warehouse: Warehouse) -> Table:
     return warehouse.table("gold", "product_windows", Layout(day_of="window_start"))
 
 
-def maintain_product_windows(silver: DataFrame, windows: Table, continuous: bool = False) -> StreamingQuery:
+def maintain_product_windows(silver: Source, windows: Table, continuous: bool = False) -> StreamingQuery | None:
     """Add every delivery of a silver stream to `windows`."""
-    events = silver.select("product_id", "event_type", "quantity", "unit_price", "event_timestamp")
-    return deliver(events, windows, lambda delivery: add_to_windows(delivery, windows), continuous=continuous)
+    needed = selecting("product_id", "event_type", "quantity", "unit_price", "event_timestamp")
+    return deliver(silver, windows, add_to_windows, prepare=needed, continuous=continuous)
 
 
 def current_windows(windows: Table) -> DataFrame:

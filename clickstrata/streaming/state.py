@@ -10,8 +10,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from clickstrata.operators.days import days_in
 from clickstrata.operators.rules import Rule
-from clickstrata.sources.tables import Commit, Layout, Table, days_in
+from clickstrata.sources.layout import Layout
+from clickstrata.sources.tables import Commit, Table
 from clickstrata.streaming.deliveries import Delivery
 
 

@@ -11,8 +11,9 @@ from clickstrata.functions.masks import apply_masks
 from clickstrata.functions.times import utc_day
 from clickstrata.sources.datasets import read_table
 from clickstrata.sources.replay import replay
-from clickstrata.sources.tables import Table, Warehouse
-from clickstrata.streaming.deliveries import Delivery, deliver
+from clickstrata.sources.tables import Table
+from clickstrata.sources.warehouse import Warehouse
+from clickstrata.streaming.deliveries import Delivery, Source, deliver
 from clickstrata.users.states import changed_states, latest_states, starting_states
 
 
@@ -34,10 +35,13 @@ def replica_table(warehouse: Warehouse, users: DataFrame) -> Table:
     return replica
 
 
-def maintain_replica(feed: DataFrame, replica: Table, continuous: bool = False) -> StreamingQuery:
+def maintain_replica(feed: Source, replica: Table, continuous: bool = False) -> StreamingQuery | None:
     """Upsert every delivery of a change feed into `replica`, masking it on the way in."""
-    states = apply_masks(changed_states(feed))
-    return deliver(states, replica, lambda delivery: upsert_replica(delivery, replica), continuous=continuous)
+
+    def masked_states(changes: DataFrame) -> DataFrame:
+        return apply_masks(changed_states(changes))
+
+    return deliver(feed, replica, upsert_replica, prepare=masked_states, continuous=continuous)
 
 
 def current_replica(replica: Table) -> DataFrame:

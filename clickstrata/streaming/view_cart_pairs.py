@@ -13,8 +13,9 @@ from clickstrata.functions.events import in_session, is_type
 from clickstrata.functions.times import period_number, shifted
 from clickstrata.operators.skew import lookup_join
 from clickstrata.sources.datasets import stream_table
-from clickstrata.sources.tables import Table, Warehouse
-from clickstrata.streaming.deliveries import Delivery, deliver
+from clickstrata.sources.tables import Table
+from clickstrata.sources.warehouse import Warehouse
+from clickstrata.streaming.deliveries import Delivery, Source, deliver
 from clickstrata.streaming.state import Memory, days_to_open
 
 LONGEST_WAIT = timedelta(minutes=30)
@@ -53,11 +54,14 @@ def pairs_table(warehouse: Warehouse) -> Table:
     return warehouse.table("gold", "view_cart_pairs")
 
 
-def maintain_pairs(silver: DataFrame, pairs: Table, continuous: bool = False) -> StreamingQuery:
+def maintain_pairs(silver: Source, pairs: Table, continuous: bool = False) -> StreamingQuery | None:
     """Append to `pairs` whenever the second half of a pair arrives, whichever half that is."""
-    events = silver.where(in_session() & is_type("view", "cart"))
-    events = events.select(*_KEY, "event_type", "event_id", "event_timestamp")
-    return deliver(events, pairs, lambda delivery: append_pairs(delivery, pairs), continuous=continuous)
+
+    def views_and_carts(events: DataFrame) -> DataFrame:
+        relevant = events.where(in_session() & is_type("view", "cart"))
+        return relevant.select(*_KEY, "event_type", "event_id", "event_timestamp")
+
+    return deliver(silver, pairs, append_pairs, prepare=views_and_carts, continuous=continuous)
 
 
 def stream_view_cart_pairs(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

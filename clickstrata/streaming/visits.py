@@ -10,11 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickstrata.functions.events import is_type, purchase_revenue
 from clickstrata.functions.money import to_money
-from clickstrata.functions.times import period_number, shifted
+from clickstrata.functions.times import period_number, shifted, utc_day
+from clickstrata.operators.days import days_in
 from clickstrata.operators.groups import merge_totals
 from clickstrata.sources.datasets import stream_table
-from clickstrata.sources.tables import Layout, Table, Warehouse
-from clickstrata.streaming.deliveries import Delivery, deliver
+from clickstrata.sources.layout import Layout
+from clickstrata.sources.tables import Table
+from clickstrata.sources.warehouse import Warehouse
+from clickstrata.streaming.deliveries import Delivery, Source, deliver, selecting
 from clickstrata.streaming.state import days_to_open, merge_into_days
 
 LONGEST_PAUSE = timedelta(minutes=30)
@@ -42,9 +45,12 @@ def join_fragments(fragments: DataFrame) -> DataFrame:
 
 
 def extend_visits(delivery: Delivery, visits: Table) -> None:
-    """Merge a delivery into the stored visits. It can touch only visits that end near or after its events."""
-    touched = days_to_open(visits, delivery.rows, before=1)
-    days = [day for day in visits.days() if touched and day >= touched[0]]
+    """Merge a delivery into the stored visits that reach into its days or the days next to them."""
+    days = days_to_open(visits, delivery.rows, before=1, after=1)
+    if later := [day for day in visits.days() if days and day > days[0] and day not in days]:
+        first, last = utc_day("visit_start"), utc_day("visit_end")
+        reaches_back = F.exists(F.lit(days).cast("array<date>"), lambda day: day.between(first, last))
+        days += days_in(visits.read(days=later).where((first < last) & reaches_back), "visit_end")
     merge_into_days(visits, days, visit_fragments(delivery.rows), join_fragments, delivery)
 
 
@@ -53,10 +59,10 @@ def visits_table(warehouse: Warehouse) -> Table:
     return warehouse.table("gold", "user_visits", Layout(day_of="visit_end"))
 
 
-def maintain_visits(silver: DataFrame, visits: Table, continuous: bool = False) -> StreamingQuery:
+def maintain_visits(silver: Source, visits: Table, continuous: bool = False) -> StreamingQuery | None:
     """Merge every delivery of a silver stream into `visits`."""
-    events = silver.select("user_id", "event_type", "quantity", "unit_price", "event_timestamp")
-    return deliver(events, visits, lambda delivery: extend_visits(delivery, visits), continuous=continuous)
+    needed = selecting("user_id", "event_type", "quantity", "unit_price", "event_timestamp")
+    return deliver(silver, visits, extend_visits, prepare=needed, continuous=continuous)
 
 
 def current_visits(visits: Table) -> DataFrame:

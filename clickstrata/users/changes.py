@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from clickstrata.columns import USER_ATTRIBUTES
 from clickstrata.sources.datasets import read_table
 from clickstrata.sources.scratch import materialize
-from clickstrata.sources.tables import Commit, Table, Warehouse
+from clickstrata.sources.tables import Commit, Table
+from clickstrata.sources.warehouse import Warehouse
 from clickstrata.users.states import changed_states, latest_states
 
 

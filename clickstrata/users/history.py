@@ -13,7 +13,7 @@ from clickstrata.functions.masks import apply_masks
 from clickstrata.functions.times import utc
 from clickstrata.operators.running import max_before, min_after, with_running
 from clickstrata.sources.datasets import read_table
-from clickstrata.sources.tables import Warehouse
+from clickstrata.sources.warehouse import Warehouse
 from clickstrata.users.states import changed_states, latest_states, starting_states
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from clickstrata.operators.skew import HOT_ROWS_SETTING
 from clickstrata.session import build_session
-from clickstrata.sources.tables import Warehouse
+from clickstrata.sources.warehouse import Warehouse
 from tests.awkward_data import write_awkward_data
 from tests.support import session_settings
 
