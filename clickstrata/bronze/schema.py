@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstrata.columns import LINEAGE_COLUMNS
-from clickstrata.functions.json_fields import VALUE_KINDS, field_names, is_kind, surely_has_only, written_fields
+from clickstrata.functions.json_fields import VALUE_KINDS, field_names, is_kind, may_have_other_fields, written_fields
 from clickstrata.functions.text import ascii_lower
 from clickstrata.plans.sizes import spread_out
 from clickstrata.sources.datasets import read_table
@@ -44,10 +44,10 @@ def infer_fields(lines: DataFrame) -> DataFrame:
 
 
 def count_unknown_names(lines: DataFrame, known: Sequence[str]) -> DataFrame:
-    """field_name and line_count as in `infer_fields`, for names that aren't `known`. Few lines need parsing."""
-    line = F.col("raw_line")
-    unknown = F.array_except(field_names(line), F.lit(list(known)).cast("array<string>"))
-    names = lines.where(~surely_has_only(line, known)).select(F.explode(unknown).alias("field_name"))
+    """field_name and line_count as in `infer_fields`, for names that aren't `known`."""
+    line, known_names = F.col("raw_line"), F.lit(list(known)).cast("array<string>")
+    unknown = F.explode(F.array_except(field_names(line), known_names))
+    names = lines.where(may_have_other_fields(line, known_names)).select(unknown.alias("field_name"))
     return names.groupBy("field_name").agg(F.count("*").alias("line_count"))
 
 

@@ -9,9 +9,6 @@ Everything here is null for text that isn't exactly one JSON object. Of a repeat
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,8 +36,8 @@ def _decoded(text: Column) -> Column:
     return F.from_json(text, "map<string,string>", _STRICT)
 
 
-def _is_flat(text: Column, name_pattern: str = '[^"]*+') -> Column:
-    member = rf'"(?:{name_pattern})": ?(?:"[^"]*+"|{_STABLE_NUMBER}|true|false|null)'
+def _is_flat(text: Column) -> Column:
+    member = rf'"[^"]*+": ?(?:"[^"]*+"|{_STABLE_NUMBER}|true|false|null)'
     return ~text.contains('\\"') & text.rlike(rf"\A\{{(?:{member}(?:, ?|(?=\}}\z)))++\}}\z")
 
 
@@ -69,10 +66,9 @@ def field_names(text: Column) -> Column:
     return F.array_distinct(_names_in_order(text))
 
 
-def surely_has_only(text: Column, names: Iterable[str]) -> Column:
-    """A quick test, without parsing, that the text has no field beyond `names`. False means unsure."""
-    plain_names = [name for name in names if re.fullmatch(r"\w+", name, re.ASCII)]
-    return _is_flat(text, "|".join(plain_names)) if plain_names else F.lit(False)
+def may_have_other_fields(text: Column, names: Column) -> Column:
+    """A quick test, which reads no values and is lenient about syntax, for a field beyond the array `names`."""
+    return F.size(F.array_except(F.json_object_keys(text), names)) > 0
 
 
 def written_fields(text: Column) -> Column:

@@ -6,22 +6,25 @@ Null stays null. A malformed email or address is hidden completely, so it neithe
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstrata.functions.text import quoted
 
-# The body of each mask; {0} stands for the value.
+# The body of each mask; {0} stands for the value. Unlike split_part, substring_index needs no pattern per row.
 MASKS = {
     "mask_name": "left({0}, 1) || '***'",
     "mask_email": """
-        CASE WHEN contains({0}, '@') THEN left(split_part({0}, '@', 1), 2) || '***@' || split_part({0}, '@', 2)
+        CASE WHEN contains({0}, '@')
+             THEN left(substring_index({0}, '@', 1), 2) || '***@'
+                  || substring_index(substring_index({0}, '@', 2), '@', -1)
              WHEN {0} IS NOT NULL THEN '***' END""",
     "mask_credit_card": "'****-****-****-' || right({0}, 4)",
     "mask_ip": """
-        CASE WHEN regexp_count({0}, '[.]') >= 3 THEN split_part({0}, '.', 1) || '.XXX.XXX.' || split_part({0}, '.', 4)
+        CASE WHEN substring_index({0}, '.', 3) != {0}
+             THEN substring_index({0}, '.', 1) || '.XXX.XXX.' || substring_index(substring_index({0}, '.', 4), '.', -1)
              WHEN {0} IS NOT NULL THEN '***' END""",
     "mask_user_id": "'USR_***' || right({0}, 2)",
 }
@@ -40,6 +43,11 @@ def mask_sql(mask: str, value_sql: str) -> str:
     return f"({MASKS[mask].format(value_sql).strip()})"
 
 
+def masks_for(columns: Iterable[str]) -> dict[str, str]:
+    """The policy for those columns that are named like a user attribute, in any case."""
+    return {name: ATTRIBUTE_MASKS[name.lower()] for name in columns if name.lower() in ATTRIBUTE_MASKS}
+
+
 def apply_masks(rows: DataFrame, policy: Mapping[str, str] = ATTRIBUTE_MASKS) -> DataFrame:
     """Replace each column that `policy` names by its masked value. A missing column is an error."""
     return rows.withColumns({name: F.expr(mask_sql(mask, quoted(name))) for name, mask in policy.items()})

@@ -33,8 +33,8 @@ def of_days(rows: DataFrame, name: str, days: Collection[str | None]) -> DataFra
     if _is_date(rows, name) or not 0 < len(dated) <= _MAX_PUSHED_DAYS:
         is_wanted = day_of(rows, name).isin([F.lit(day).cast("date") for day in dated])
     else:
-        spans = [f"{column} BETWEEN TIMESTAMP '{day} 00:00:00Z' AND TIMESTAMP '{day} 23:59:59.999999Z'" for day in dated]
-        is_wanted = F.expr(" OR ".join(spans))
+        spans = [f"TIMESTAMP '{day} 00:00:00Z' AND TIMESTAMP '{day} 23:59:59.999999Z'" for day in dated]
+        is_wanted = F.expr(" OR ".join(f"{column} BETWEEN {span}" for span in spans))
     return rows.where(is_wanted | F.isnull(column) if None in days else is_wanted)
 
 

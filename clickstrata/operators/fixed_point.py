@@ -15,11 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickstrata.operators.skew import SALT, find_hot_keys
+from clickstrata.plans.loops import for_looping
 from clickstrata.sources.scratch import materialize
 
 STEPS_PER_CYCLE = 8
 MAX_CYCLES = 2000
 
+# Nodes are unique and leave each step partitioned for the next, so this join neither sorts nor moves them.
+_HASHED = "shuffle_hash"
+
 # The columns r0 to r8 hold the residual c + M x - x, and its images under M, M^2 and so on.
 _RESIDUALS = [f"r{power}" for power in range(STEPS_PER_CYCLE + 1)]
 
@@ -30,8 +34,10 @@ def solve_fixed_point(links: DataFrame, constants: DataFrame, tolerance: float =
     `links` has source, target and weight; `constants` has node and constant, and lists every node once. The
     result satisfies each equation to within `tolerance`, taken as relative for values above 1.
     """
-    step = _stepper(links, constants.select("node"))
-    state = constants.select("node", "constant", F.col("constant").alias("value"))
+    own_links = constants.select("node", F.col("node").alias("target"), "constant")
+    routes = for_looping(own_links.unionByName(links.withColumnRenamed("source", "node"), allowMissingColumns=True))
+    step = _stepper(routes.drop("constant"))
+    state = routes.where(F.isnull("weight")).select("node", "constant", F.col("constant").alias("value"))
     for _ in range(MAX_CYCLES):
         state = step(state, "value", "r0").withColumn("r0", F.col("constant") + F.col("r0") - F.col("value"))
         for residual, image in zip(_RESIDUALS, _RESIDUALS[1:]):
@@ -44,29 +50,26 @@ def solve_fixed_point(links: DataFrame, constants: DataFrame, tolerance: float =
         worst = state.agg(F.max(F.abs(remaining) / F.greatest(F.abs(value), F.lit(1.0)))).first()[0]
         state = state.select("node", "constant", value.alias("value"))
         if worst is None or worst <= tolerance:
-            return state.drop("constant")
+            return materialize(state.drop("constant"), constants.sparkSession)
     raise ArithmeticError(f"No fixed point within {MAX_CYCLES * STEPS_PER_CYCLE} steps.")
 
 
-def _stepper(links: DataFrame, nodes: DataFrame) -> Callable[[DataFrame, str, str], DataFrame]:
+def _stepper(routes: DataFrame) -> Callable[[DataFrame, str, str], DataFrame]:
     """A function that adds the column M times another column to a table of nodes.
 
-    Each node also gets a link to itself that carries its other columns along. That way a step reads the
-    previous one only once, and the plan of a cycle is a chain rather than a tree.
+    Beside the links, `routes` has one without weight from each node to itself, which carries its other columns
+    along. That way a step reads the previous one only once, and the plan of a cycle is a chain rather than a tree.
     """
-    own = nodes.select(F.col("node"), F.col("node").alias("target"), F.lit(None).cast("double").alias("weight"))
-    routes = materialize(own.union(links.select("source", "target", "weight")))
     hot = find_hot_keys(routes, ["node"])
 
     def step(state: DataFrame, given: str, product: str) -> DataFrame:
         if hot:
-            sent = hot.scatter(routes, ["node"]).join(hot.replicate(state, ["node"]), ["node", SALT])
+            sent = hot.scatter(routes, ["node"]).join(hot.replicate(state, ["node"]).hint(_HASHED), ["node", SALT])
         else:
-            sent = routes.join(state, "node")
-        is_own = F.col("weight").isNull()
-        carried = [F.max(F.when(is_own, F.col(name))).alias(name) for name in state.columns if name != "node"]
-        received = F.zeroifnull(F.sum(F.col("weight") * F.col(given))).alias(product)
-        return sent.groupBy(F.col("target").alias("node")).agg(*carried, received)
+            sent = routes.join(state.hint(_HASHED), "node")
+        carried = [f"max(if(weight IS NULL, {name}, NULL)) AS {name}" for name in state.columns if name != "node"]
+        received = f"coalesce(sum(weight * {given}), 0) AS {product}"
+        return sent.groupBy(F.col("target").alias("node")).agg(*map(F.expr, [*carried, received]))
 
     return step
 
@@ -95,4 +98,4 @@ def _best_weights(products: np.ndarray) -> np.ndarray:
 
 
 def _combination(weights: np.ndarray) -> Column:
-    return sum(F.col(name) * float(weight) for name, weight in zip(_RESIDUALS, weights))
+    return F.expr(" + ".join(f"{name} * {float(weight)!r}D" for name, weight in zip(_RESIDUALS, weights)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 # Less than this is not worth a shuffle, and more than this per core is split well enough by the scan.
 _SPREAD_FROM_BYTES = 2**20
-_SPLIT_BYTES = 128 * 2**20
+_SPLIT_BYTES = 4 * 2**20
 
 
 def estimated_bytes(rows: DataFrame) -> int:

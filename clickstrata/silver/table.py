@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickstrata.columns import EVENT_COLUMNS, LINEAGE_COLUMNS, USER_ATTRIBUTES
 from clickstrata.functions.convert import typed_events
-from clickstrata.functions.masks import ATTRIBUTE_MASKS, apply_masks
+from clickstrata.functions.masks import apply_masks, masks_for
 from clickstrata.operators.rules import Rule
 from clickstrata.operators.skew import lookup_join
 from clickstrata.sources.layout import Layout
@@ -44,8 +44,7 @@ def from_bronze(bronze: DataFrame) -> DataFrame:
     reserved = (*USER_ATTRIBUTES, PROCESSING_TIMESTAMP)
     sent = [name for name in bronze.columns if name not in LINEAGE_COLUMNS]
     clashing = [name for name in sent if name.lower() in reserved or name.startswith("_")]
-    leaks = {name: ATTRIBUTE_MASKS[name.lower()] for name in clashing if name.lower() in ATTRIBUTE_MASKS}
-    renamed = apply_masks(bronze, leaks).withColumnsRenamed({name: f"sent_{name}" for name in clashing})
+    renamed = apply_masks(bronze, masks_for(sent)).withColumnsRenamed({name: f"sent_{name}" for name in clashing})
     return typed_events(renamed)
 
 

@@ -33,17 +33,17 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_application_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute rows once, into Parquet files that last until the application ends, and read them back.
 
     This cuts the lineage in a way that survives the loss of executors. It also tells the optimizer the
-    true size of the rows, which decides whether they are broadcast.
+    true size of the rows, which decides whether they are broadcast. `reader` takes them to another session.
     """
     spark = rows.sparkSession
     folder = files.TransientFolder(spark, f"{_application_folder(spark)}/steps")
     _steps_to_release.get([]).append(folder)
     rows.write.mode("append").parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return (reader or spark).read.schema(rows.schema).parquet(folder.path)
 
 
 @contextmanager

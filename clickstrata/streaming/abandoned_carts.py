@@ -7,7 +7,9 @@ cart after its alert went out; `standing_alerts` leaves those out.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,6 +19,7 @@ from clickstrata.functions.times import utc_day
 from clickstrata.operators.groups import merge_totals
 from clickstrata.sources.datasets import stream_table
 from clickstrata.sources.layout import Layout
+from clickstrata.sources.scratch import materialize
 from clickstrata.sources.tables import Table
 from clickstrata.sources.warehouse import Warehouse
 from clickstrata.streaming.deliveries import Delivery, Source, deliver, selecting
@@ -35,12 +38,12 @@ def _is_due(clock_micros: int | None) -> Column:
     return F.lit(False) if clock_micros is None else F.unix_micros("deadline") < clock_micros
 
 
-def settle_carts(delivery: Delivery, open_carts: Table) -> None:
+def settle_carts(delivery: Delivery, days: list[str], open_carts: Table) -> None:
     """Add a delivery's carts to the open ones, and take out those that a purchase, new or earlier, settles."""
-    events = delivery.rows.where(is_type("cart", "purchase"))
+    events = delivery.rows
     bought = events.where(is_type("purchase")).select("user_id", "product_id", "event_timestamp")
     memory = Memory(open_carts, "purchases", "event_timestamp", delivery)
-    purchases = bought.union(memory.recall(days_to_open(open_carts, events, after=1), like=bought))
+    purchases = bought.union(memory.recall(days, like=bought))
     memory.keep(bought)
 
     def still_open(parts: DataFrame) -> DataFrame:
@@ -54,25 +57,25 @@ def settle_carts(delivery: Delivery, open_carts: Table) -> None:
         revenue().alias("cart_value"),
         F.lit(delivery.number).cast("bigint").alias("first_delivery"),
     )
-    merge_into_days(open_carts, days_to_open(open_carts, events, after=1), fresh, still_open, delivery)
+    merge_into_days(open_carts, days, fresh, still_open, delivery)
 
 
 def raise_alerts(delivery: Delivery, alerts: Table) -> None:
     """Append an alert for each open cart that has just fallen due, or was due already when it arrived."""
-    open_carts = _open_carts(alerts)
+    previous_clock, reading = alerts.note(CLOCK_NOTE), Observation()
+    latest = F.greatest(F.max("event_timestamp"), F.timestamp_micros(F.lit(previous_clock).cast("bigint")))
+    timed = delivery.rows.observe(
+        reading, F.unix_micros(latest).alias(CLOCK_NOTE), utc_day(latest).cast("string").alias(CLOCK_DAY_NOTE)
+    )
+    events = materialize(timed.where(is_type("cart", "purchase")))
+    open_carts, days, clock = _open_carts(alerts), days_to_open(alerts, events, after=1), reading.get
     if delivery.is_new_to(open_carts):
-        settle_carts(delivery, open_carts)
+        settle_carts(replace(delivery, rows=events), days, open_carts)
 
-    previous_clock = alerts.note(CLOCK_NOTE)
-    latest = F.greatest(F.max("event_timestamp"), F.timestamp_micros(F.lit(previous_clock).cast("bigint")))
-    clock, clock_day = delivery.rows.agg(F.unix_micros(latest), utc_day(latest).cast("string")).first()
     pending_days = [day for day in open_carts.days() if day >= (alerts.note(CLOCK_DAY_NOTE) or "")]
-    candidates = open_carts.read(days=[*pending_days, *days_to_open(alerts, delivery.rows, after=1)])
+    due = open_carts.read(days=[*pending_days, *days]).where(_is_due(clock[CLOCK_NOTE]))
     is_unannounced = ~_is_due(previous_clock) | (F.col("first_delivery") == delivery.number)
-    alerts.append(
-        candidates.where(_is_due(clock) & is_unannounced).select(*_ALERT_COLUMNS),
-        notes={**delivery.receipt, CLOCK_NOTE: clock, CLOCK_DAY_NOTE: clock_day},
-    )
+    alerts.append(due.where(is_unannounced).select(*_ALERT_COLUMNS), notes={**delivery.receipt, **clock})
 
 
 def cart_alerts_table(warehouse: Warehouse) -> Table:

@@ -97,7 +97,7 @@ def _appended(source: Table, target: Table, prepare: Transform) -> Iterator[Deli
     """
     newest, offers = source.commit(), f"{_progress_folder(source, target)}/offers"
     while (taken := target.note(newest.progress_note, -1)) < newest.version:
-        offer = f"{offers}/after_version_{target.version()}"
+        offer = f"{offers}/after_version_{taken}"
         if not files.count_matching(target.spark, offer):
             files.publish_text(target.spark, offer, str(newest.version))
         end = int(files.read_text(target.spark, offer))

@@ -73,6 +73,6 @@ def stream_gold_upsert(spark: SparkSession, data_dir: str, warehouse: str | None
     """Stream silver in the order it was written, a month per delivery, into the daily user metrics."""
     gold = live_user_metrics_table(Warehouse(spark, warehouse))
     month = F.trunc(utc_day(PROCESSING_TIMESTAMP), "month")
-    for silver in replay(read_table(spark, data_dir, "silver_events"), month, gold):
+    for silver in replay(read_table(spark, data_dir, "silver_events").drop("event_id"), month, gold):
         maintain_user_metrics(silver, gold)
     return current_user_metrics(gold)
