@@ -25,7 +25,8 @@ def compare_by_day(source: DataFrame, backup: DataFrame) -> DataFrame:
     in_source, in_backup = F.col("source_rows"), F.col("backup_rows")
     suspect = days_in(days.where(~F.col("is_balanced") & (in_source > 0) & (in_backup > 0)), "event_date")
     surplus = net(of_days(both, "event_timestamp", suspect)).where(F.col(COPIES) < 0)
-    compared = days.join(surplus.groupBy(event_date()).agg(F.sum(-F.col(COPIES)).alias("surplus")), "event_date", "left")
+    surplus_by_day = surplus.groupBy(event_date()).agg(F.sum(-F.col(COPIES)).alias("surplus"))
+    compared = days.join(surplus_by_day, "event_date", "left")
 
     extra = F.when(in_source == 0, in_backup).otherwise(F.zeroifnull("surplus"))
     status = F.when(in_source != in_backup, "count_differs").when(extra > 0, "content_differs").otherwise("ok")
@@ -49,7 +50,8 @@ def before_and_after(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def _existing_backups(spark: SparkSession, data_dir: str, warehouse: str | None) -> BackupSet:
+def seeded_backups(spark: SparkSession, data_dir: str, warehouse: str | None) -> BackupSet:
+    """The backups of a warehouse. If it lacks silver or its backup, they start as those of the data folder."""
     store = Warehouse(spark, warehouse)
     store.seeded("silver", SILVER_TABLE, data_dir)
     store.seeded("backup", SILVER_TABLE, data_dir, "silver_backup")
@@ -58,13 +60,13 @@ def _existing_backups(spark: SparkSession, data_dir: str, warehouse: str | None)
 
 def backup_verify_content(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Show the days on which silver and its backup differ, also where their row counts agree."""
-    backup = _existing_backups(spark, data_dir, warehouse).backups[SILVER_TABLE]
+    backup = seeded_backups(spark, data_dir, warehouse).backups[SILVER_TABLE]
     return compare_by_day(backup.source.read(), backup.entries())
 
 
 def backup_sync_changes(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Sync the stale backup of silver, and return the inserts and deletes that were written."""
-    backup = _existing_backups(spark, data_dir, warehouse).backups[SILVER_TABLE]
+    backup = seeded_backups(spark, data_dir, warehouse).backups[SILVER_TABLE]
     stale_version = backup.ledger.version()
     backup.sync()
     changes = backup.changes_since(stale_version)
@@ -74,7 +76,7 @@ def backup_sync_changes(spark: SparkSession, data_dir: str, warehouse: str | Non
 
 def backup_restore(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Restore every table that has a backup, and show per day what that did to silver."""
-    backups = _existing_backups(spark, data_dir, warehouse)
+    backups = seeded_backups(spark, data_dir, warehouse)
     silver = backups.backups[SILVER_TABLE].source
     compared = ("event_timestamp", "quantity", "unit_price")
     before = silver.read().select(*compared)

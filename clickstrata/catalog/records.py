@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstrata.sources.datasets import read_table
+from clickstrata.sources.files import count_matching
 from clickstrata.sources.literals import report_frame
 from clickstrata.sources.tables import Table
 from clickstrata.sources.warehouse import Warehouse
@@ -29,15 +30,19 @@ class StoreRecords:
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> StoreRecords:
-        """The records that a store has exported to a data folder."""
+        """The records that a store has exported to a data folder, or else those of the warehouse there."""
+        if not count_matching(spark, f"{data_dir}/stored_tables.parquet"):
+            return cls.of(Warehouse(spark, data_dir))
         return cls(*(read_table(spark, data_dir, name) for name in ("stored_tables", "table_history", "table_files")))
 
     @classmethod
     def of(cls, warehouse: Warehouse) -> StoreRecords:
         """The records of one of this library's warehouses, whose folder name serves as the catalog name."""
         spark, catalog = warehouse.spark, warehouse.root.rpartition("/")[2]
+        if not (names := warehouse.table_names()):
+            raise LookupError(f"There are no tables under {warehouse.root}.")
         tables, history, files = [], [], [report_frame(spark, [], _FILES_SCHEMA)]
-        for table_id, (schema, name) in enumerate(warehouse.table_names()):
+        for table_id, (schema, name) in enumerate(names):
             table = warehouse.table(schema, name)
             tables.append({"table_id": table_id, "catalog_name": catalog, "schema_name": schema, "table_name": name})
             history += [

@@ -35,6 +35,21 @@ def failed_rules(rules: Sequence[Rule]) -> Column:
     return F.concat_ws(",", *[F.when(~rule.passes, rule.name) for rule in rules])
 
 
+def rule_counts(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Per rule, the rows that pass it, that fail it, and that fail no other. One pass serves all rules."""
+    failures = sum((~rule.passes).cast("int") for rule in rules)
+    per_rule = [
+        F.struct(
+            F.lit(rule.name).alias("rule_name"),
+            F.count_if(rule.passes).alias("passed_rows"),
+            F.count_if(~rule.passes).alias("failed_rows"),
+            F.count_if(~rule.passes & (failures == 1)).alias("sole_failures"),
+        )
+        for rule in rules
+    ]
+    return rows.agg(F.array(*per_rule).alias("rules")).select(F.inline("rules"))
+
+
 class RuleGate:
     """Enforces rules on rows on their way to one write, and counts the outcomes in that same pass."""
 

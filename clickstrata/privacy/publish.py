@@ -7,7 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from clickstrata.functions.events import event_date
-from clickstrata.functions.masks import apply_masks, register_masks
+from clickstrata.functions.masks import apply_masks, masks_for, register_masks
 from clickstrata.functions.text import quoted
 from clickstrata.silver.table import ENRICHED_EVENT_COLUMNS, with_masked_attributes
 from clickstrata.sources import files
@@ -39,6 +39,21 @@ def publish_users(users: DataFrame, warehouse: Warehouse, schema: str = "publish
     return spark.table(view)
 
 
+def register_reader_views(warehouse: Warehouse, clear_schema: str = "bronze") -> list[str]:
+    """Offer every table to SQL as a temporary view that starts with its schema's name, and return the names.
+
+    Only `clear_schema` stores user attributes unmasked, and its views mask them.
+    """
+    views = []
+    for schema, name in warehouse.table_names():
+        rows = warehouse.table(schema, name).read()
+        if schema == clear_schema:
+            rows = apply_masks(rows, masks_for(rows.columns))
+        views.append(name if name.startswith(f"{schema}_") else f"{schema}_{name}")
+        rows.createOrReplaceTempView(quoted(views[-1]))
+    return views
+
+
 def export_events(silver: DataFrame, users: DataFrame, export_dir: str) -> None:
     """Write events with all five masks as JSON lines to `<export_dir>/current`, one folder per day.
 

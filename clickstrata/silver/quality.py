@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstrata.columns import EVENT_COLUMNS, INGESTED_AT, PAYLOAD_COLUMNS, RESCUED_DATA, SOURCE_FILE
 from clickstrata.functions.convert import typed_events
-from clickstrata.operators.rules import Rule, failed_rules
+from clickstrata.operators.rules import failed_rules, rule_counts
 from clickstrata.silver.batch import first_copies
 from clickstrata.silver.table import SILVER_RULES
 from clickstrata.sources.datasets import read_table
@@ -17,21 +15,6 @@ from clickstrata.sources.tables import Table
 from clickstrata.sources.warehouse import Warehouse
 
 
-def rule_counts(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Per rule, the rows that pass it, that fail it, and that fail no other. One pass serves all rules."""
-    failures = sum((~rule.passes).cast("int") for rule in rules)
-    per_rule = [
-        F.struct(
-            F.lit(rule.name).alias("rule_name"),
-            F.count_if(rule.passes).alias("passed_rows"),
-            F.count_if(~rule.passes).alias("failed_rows"),
-            F.count_if(~rule.passes & (failures == 1)).alias("sole_failures"),
-        )
-        for rule in rules
-    ]
-    return rows.agg(F.array(*per_rule).alias("rules")).select(F.inline("rules"))
-
-
 def rule_report(bronze: DataFrame) -> DataFrame:
     """`rule_counts` of the first copies, which is what the rules get to see, beside the failures of all rows."""
     events = typed_events(bronze.select(*EVENT_COLUMNS, INGESTED_AT))

@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickstrata.columns import EVENT_COLUMNS
+from clickstrata.functions.convert import typed_events
+from clickstrata.functions.json_fields import with_texts
+
 
 def stream_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every file under `folder`, batch folders included, as source_file and raw_line.
@@ -13,3 +17,9 @@ def stream_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """
     lines = spark.readStream.option("recursiveFileLookup", True).text(folder)
     return lines.select(F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("raw_line"))
+
+
+def with_typed_event(lines: DataFrame) -> DataFrame:
+    """Add each line's `texts`, null unless it is a JSON object, and its event columns in silver's types."""
+    parsed = with_texts(lines, "raw_line")
+    return typed_events(parsed.withColumns({name: F.col("texts")[name] for name in EVENT_COLUMNS}))

@@ -38,7 +38,12 @@ def synthetic_users(spark: SparkSession, count: int = 1000) -> DataFrame:
 
 
 def synthetic_events(
-    spark: SparkSession, batch: int, time: datetime, count: int = 2000, faulty: int = 0, users: int = 1000,
+    spark: SparkSession,
+    batch: int,
+    time: datetime,
+    count: int = 2000,
+    faulty: int = 0,
+    users: int = 1000,
     products: int = 50,
 ) -> DataFrame:
     """A batch of `count` valid events at one time, followed by `faulty` ones. Batches share no event id."""

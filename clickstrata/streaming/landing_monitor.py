@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickstrata.columns import EVENT_COLUMNS
-from clickstrata.functions.convert import typed_events
-from clickstrata.functions.json_fields import with_texts
 from clickstrata.functions.text import is_blank
 from clickstrata.operators.groups import merge_totals
 from clickstrata.operators.rules import is_kept
 from clickstrata.plans.sizes import spread_out
 from clickstrata.silver.table import SILVER_RULES
 from clickstrata.sources.datasets import stream_table
+from clickstrata.sources.landing import with_typed_event
 from clickstrata.sources.tables import Table
 from clickstrata.sources.warehouse import Warehouse
 from clickstrata.streaming.deliveries import Delivery, deliver
@@ -27,15 +25,13 @@ TOLERATED_ONE_IN = 10
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """source_file and the `line_class` of every line."""
-    parsed = with_texts(lines, "raw_line")
-    events = typed_events(parsed.withColumns({name: F.col("texts")[name] for name in EVENT_COLUMNS}))
     line_class = (
         F.when(is_blank("raw_line"), "blank")
         .when(F.col("texts").isNull(), "broken")
         .when(is_kept(SILVER_RULES), "valid")
         .otherwise("invalid")
     )
-    return events.select("source_file", line_class.alias("line_class"))
+    return with_typed_event(lines).select("source_file", line_class.alias("line_class"))
 
 
 def count_lines(delivery: Delivery, monitor: Table) -> None:

@@ -20,7 +20,7 @@ TYPES = ["view"] * 6 + ["cart"] * 3 + ["purchase"] * 3 + ["View", None]
 # Invented personal data, much of it deliberately malformed.
 ATTRIBUTES = {
     "full_name": ["Ann Lee", "Abe", "", None, "\U0001f600 Smile", " padded"],
-    "email": [f"u{number}@shop.example" for number in range(30)] + [" U1@SHOP.example ", "a@b@c", "no-at", "@", "", None],
+    "email": [f"u{index}@shop.example" for index in range(30)] + [" U1@SHOP.example ", "a@b@c", "no-at", "@", "", None],
     "credit_card_num": [f"0000-0000-0000-{number:04d}" for number in range(30)] + ["0000000000000001", "123", "", None],
     "ip_address": ["10.1.2.3", "10.9.9.3", "1.2.3", "1.2.3.4.5.6.7", "...", "::1", None],
 }

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -11,10 +12,13 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from clickstrata.columns import EVENT_COLUMNS, PAYLOAD_COLUMNS, USER_ATTRIBUTES
 from clickstrata.functions.times import utc
+from clickstrata.sources import files
+from clickstrata.sources.tables import Table
 
 TEXT, LONG, TIME = pa.string(), pa.int64(), pa.timestamp("us", "UTC")
 _USER = dict.fromkeys(["user_id", *USER_ATTRIBUTES], TEXT)
@@ -52,8 +56,9 @@ def at(**since_start: float) -> datetime:
 
 def event(event_type: str | None = "view", time: datetime = START, **columns) -> dict:
     """A valid silver row."""
-    defaults = {"event_id": "e", "user_id": "u", "session_id": "s", "product_id": "p", "quantity": 1, "unit_price": 10.0}
-    return {**defaults, "event_type": event_type, "event_timestamp": time, "processing_timestamp": time, **columns}
+    ids = {"event_id": "e", "user_id": "u", "session_id": "s", "product_id": "p"}
+    times = {"event_timestamp": time, "processing_timestamp": time}
+    return {**ids, "event_type": event_type, "quantity": 1, "unit_price": 10.0, **times, **columns}
 
 
 def bronze_event(event_id: str | None, minute: float | None, arrival: int = 0, **columns) -> dict:
@@ -64,6 +69,30 @@ def bronze_event(event_id: str | None, minute: float | None, arrival: int = 0, *
     return {**defaults, **lineage, "event_id": event_id, "event_timestamp": time, **columns}
 
 
+def event_line(event_id: str, minute: float = 0, **fields) -> str:
+    """A landed line with a valid event."""
+    payload = {name: value for name, value in bronze_event(event_id, minute).items() if not name.startswith("_")}
+    return json.dumps({**payload, **fields})
+
+
+def land(path: Path, *lines: str) -> None:
+    """Write a file of lines, and the folders above it."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+
+
+def user(user_id: str = "u", **attributes) -> dict:
+    """A row of the user dimension. Its personal data is made up for the tests."""
+    invented = ("Ann Lee", "ann@shop.example", "0000-0000-0000-1234", "10.1.2.3")
+    return {"user_id": user_id, **dict(zip(USER_ATTRIBUTES, invented)), **attributes}
+
+
+def change(change_type: str, version: int, user_id: str = "u", **attributes) -> dict:
+    """A row of the user dimension's change feed."""
+    commit = {"_change_type": change_type, "_commit_version": version, "_commit_timestamp": at(days=version)}
+    return {**user(user_id, **attributes), **commit}
+
+
 def arrow_table(name: str, rows: Sequence[Mapping]) -> pa.Table:
     """Rows under the schema of an input table. Columns that a row leaves out are null."""
     return pa.Table.from_pylist(list(rows), pa.schema(SCHEMAS[name]))
@@ -124,6 +153,21 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     assert not unexpected and not missing, f"unexpected: {unexpected[:3]}\nmissing: {missing[:3]}"
 
 
+@contextmanager
+def dying_before_commit(table: Table) -> Iterator[None]:
+    """Expect the block to fail at the worst moment: with all data written, just before `table` commits it."""
+    publish = files.publish_text
+
+    def publish_elsewhere(spark: SparkSession, path: str, text: str) -> None:
+        if path.startswith(table.commit_folder):
+            raise OSError("simulated crash")
+        publish(spark, path, text)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
+        patch.setattr(files, "publish_text", publish_elsewhere)
+        yield
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings of the session for the length of a block."""

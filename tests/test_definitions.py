@@ -30,6 +30,7 @@ DEFINITIONS = {
     "gold_daily_user_metrics": "gold/daily_user_metrics",
     "gold_product_daily_metrics": "gold/product_daily_metrics",
     "gold_incremental_refresh": "gold/refreshed_product_metrics",
+    "gold_rule_report": "gold/rule_counts",
     "session_summary": "gold/sessions",
     "medallion_first_run": "medallion/user_metrics_after_one_run",
     "medallion_daily_runs": "medallion/product_metrics_after_daily_runs",
@@ -48,6 +49,7 @@ DEFINITIONS = {
     "backup_sync_changes": "backup/row_changes",
     "backup_verify_content": "backup/differences_by_day",
     "backup_restore": "backup/restore_effect",
+    "failover_impact": "backup/users_hit_by_failover",
     "backup_list": "catalog/backup_states",
     "table_version_history": "catalog/version_history",
     "rollback_plan": "catalog/rollbacks",
