@@ -49,6 +49,13 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def landing(tmp_path: Path) -> Path:
+    """An empty folder for files to arrive in."""
+    (tmp_path / "landing").mkdir()
+    return tmp_path / "landing"
+
+
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Make small inputs take the routes of large ones: no broadcasts, and keys that are hot at 40 rows."""
