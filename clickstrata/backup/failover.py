@@ -11,6 +11,7 @@ from clickstrata.functions.masks import apply_masks
 from clickstrata.functions.money import total_or_zero
 from clickstrata.silver.table import SILVER_TABLE
 from clickstrata.sources.datasets import read_table
+from clickstrata.sources.warehouse import Warehouse
 
 _SIDES = ("live", "backup")
 _FIGURES = ("events", "last_event_time", "spend")
@@ -36,5 +37,5 @@ def users_hit_by_failover(live: DataFrame, backup: DataFrame, users: DataFrame)
 
 def failover_impact(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """List the users whose activity or spend would change if silver's backup took over, with masked emails."""
-    backup = seeded_backups(spark, data_dir, warehouse).backups[SILVER_TABLE]
+    backup = seeded_backups(Warehouse(spark, warehouse), data_dir).backups[SILVER_TABLE]
     return users_hit_by_failover(backup.source.read(), backup.rows(), read_table(spark, data_dir, "dim_users"))

@@ -50,23 +50,22 @@ def before_and_after(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def seeded_backups(spark: SparkSession, data_dir: str, warehouse: str | None) -> BackupSet:
+def seeded_backups(warehouse: Warehouse, data_dir: str) -> BackupSet:
     """The backups of a warehouse. If it lacks silver or its backup, they start as those of the data folder."""
-    store = Warehouse(spark, warehouse)
-    store.seeded("silver", SILVER_TABLE, data_dir)
-    store.seeded("backup", SILVER_TABLE, data_dir, "silver_backup")
-    return BackupSet(store)
+    warehouse.seeded("silver", SILVER_TABLE, data_dir)
+    warehouse.seeded("backup", SILVER_TABLE, data_dir, "silver_backup")
+    return BackupSet(warehouse)
 
 
 def backup_verify_content(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Show the days on which silver and its backup differ, also where their row counts agree."""
-    backup = seeded_backups(spark, data_dir, warehouse).backups[SILVER_TABLE]
+    backup = seeded_backups(Warehouse(spark, warehouse), data_dir).backups[SILVER_TABLE]
     return compare_by_day(backup.source.read(), backup.entries())
 
 
 def backup_sync_changes(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Sync the stale backup of silver, and return the inserts and deletes that were written."""
-    backup = seeded_backups(spark, data_dir, warehouse).backups[SILVER_TABLE]
+    backup = seeded_backups(Warehouse(spark, warehouse), data_dir).backups[SILVER_TABLE]
     stale_version = backup.ledger.version()
     backup.sync()
     changes = backup.changes_since(stale_version)
@@ -76,7 +75,7 @@ def backup_sync_changes(spark: SparkSession, data_dir: str, warehouse: str | Non
 
 def backup_restore(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Restore every table that has a backup, and show per day what that did to silver."""
-    backups = seeded_backups(spark, data_dir, warehouse)
+    backups = seeded_backups(Warehouse(spark, warehouse), data_dir)
     silver = backups.backups[SILVER_TABLE].source
     compared = ("event_timestamp", "quantity", "unit_price")
     before = silver.read().select(*compared)

@@ -35,12 +35,12 @@ def _point(means: Sequence[float], deviations: Sequence[float]) -> list[Column]:
 
 
 def learn_segments(behavior: DataFrame, model: Table, count: int = 5) -> Commit:
-    """Store one row per segment, with its center and the scaling under which that holds."""
-    users, means, deviations = behavior.agg(
-        F.count("*"), *[F.array(*[moment(F.log1p(name)) for name in BEHAVIOR]) for moment in (F.avg, F.stddev_pop)]
+    """Store one row per segment, with its center and the scaling under which that holds; none if no users differ."""
+    means, deviations = behavior.agg(
+        *[F.array(*[moment(F.log1p(name)) for name in BEHAVIOR]) for moment in (F.avg, F.stddev_pop)]
     ).first()
     centers = []
-    if users:
+    if any(deviations):
         points = behavior.select(array_to_vector(F.array(*_point(means, deviations))).alias("features"))
         centers = KMeans(k=count, maxIter=50, tol=0.005, seed=1).fit(points).clusterCenters()
     # Numbering from the least to the most active keeps the meaning of a number from one training to the next.

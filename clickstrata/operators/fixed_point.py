@@ -1,28 +1,28 @@
 """The fixed point of x = c + M x, for a sparse matrix M that is given as a table of weighted links.
 
 Repeating the update converges, but slowly where walks are long. So after a few steps the best combination
-of them is taken, which is restarted GMRES (Saad and Schultz, 1986). The links and all vectors stay in Spark;
-only the inner products of the steps, a small square of numbers, leave it.
+of them is taken, which is restarted GMRES (Saad and Schultz, 1986), and while that gains little, one-way
+paths are shortened. The links and all vectors stay in Spark; only the inner products of the steps, a small
+square of numbers, leave it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickstrata.operators.skew import SALT, find_hot_keys
+from clickstrata.operators.skew import SALT, HotKeys, find_hot_keys, lookup_join
 from clickstrata.plans.loops import for_looping
 from clickstrata.sources.scratch import materialize
 
 STEPS_PER_CYCLE = 8
 MAX_CYCLES = 2000
 
-# Nodes are unique and leave each step partitioned for the next, so this join neither sorts nor moves them.
-_HASHED = "shuffle_hash"
+# A cycle is slow if it leaves more than this share of the residual's length.
+_SLOW_SHARE = 0.05
 
 # The columns r0 to r8 hold the residual c + M x - x, and its images under M, M^2 and so on.
 _RESIDUALS = [f"r{power}" for power in range(STEPS_PER_CYCLE + 1)]
@@ -34,49 +34,66 @@ def solve_fixed_point(links: DataFrame, constants: DataFrame, tolerance: float =
     `links` has source, target and weight; `constants` has node and constant, and lists every node once. The
     result satisfies each equation to within `tolerance`, taken as relative for values above 1.
     """
-    own_links = constants.select("node", F.col("node").alias("target"), "constant")
-    routes = for_looping(own_links.unionByName(links.withColumnRenamed("source", "node"), allowMissingColumns=True))
-    step = _stepper(routes.drop("constant"))
-    state = routes.where(F.isnull("weight")).select("node", "constant", F.col("constant").alias("value"))
+    # Beside the links there is a route without weight from each node to itself, which holds its constant.
+    own_routes = constants.select("node", F.col("node").alias("target"), "constant")
+    routes = for_looping(own_routes.unionByName(links.withColumnRenamed("source", "node"), allowMissingColumns=True))
+    hot = find_hot_keys(routes, ["node"])
+    values = routes.where(F.isnull("weight")).select("node", F.col("constant").alias("value"))
     for _ in range(MAX_CYCLES):
-        state = step(state, "value", "r0").withColumn("r0", F.col("constant") + F.col("r0") - F.col("value"))
-        for residual, image in zip(_RESIDUALS, _RESIDUALS[1:]):
-            state = step(state, residual, image)
-        state = materialize(state)
-
-        weights = _best_weights(_inner_products(state))
-        value = F.col("value") + _combination(weights)
-        remaining = _combination(np.append(1.0, weights) - np.append(weights, 0.0))
-        worst = state.agg(F.max(F.abs(remaining) / F.greatest(F.abs(value), F.lit(1.0)))).first()[0]
-        state = state.select("node", "constant", value.alias("value"))
-        if worst is None or worst <= tolerance:
-            return materialize(state.drop("constant"), constants.sparkSession)
+        steps = materialize(_with_residuals(values, routes, hot))
+        products = _inner_products(steps)
+        taken = _best_weights(products)
+        left = np.append(1.0, taken) - np.append(taken, 0.0)
+
+        value = F.col("value") + _combination(taken)
+        values = steps.select("node", value.alias("value"))
+        if steps.where(F.abs(_combination(left)) > tolerance * F.greatest(F.abs(value), F.lit(1.0))).isEmpty():
+            return materialize(values, constants.sparkSession)
+        if left @ products @ left > _SLOW_SHARE**2 * products[0, 0]:
+            routes = materialize(_shortened(routes))
+            hot = find_hot_keys(routes, ["node"])
     raise ArithmeticError(f"No fixed point within {MAX_CYCLES * STEPS_PER_CYCLE} steps.")
 
 
-def _stepper(routes: DataFrame) -> Callable[[DataFrame, str, str], DataFrame]:
-    """A function that adds the column M times another column to a table of nodes.
+def _with_residuals(values: DataFrame, routes: DataFrame, hot: HotKeys) -> DataFrame:
+    """Add the columns of one cycle to the nodes' values.
 
-    Beside the links, `routes` has one without weight from each node to itself, which carries its other columns
-    along. That way a step reads the previous one only once, and the plan of a cycle is a chain rather than a tree.
+    A node's own route carries its earlier columns along. That way a step reads the previous one only once, and
+    the plan is a chain rather than a tree. The routes are shuffled once for all steps.
     """
-    hot = find_hot_keys(routes, ["node"])
+    keys, routes = (["node", SALT], hot.scatter(routes, ["node"])) if hot else (["node"], routes)
 
-    def step(state: DataFrame, given: str, product: str) -> DataFrame:
-        if hot:
-            sent = hot.scatter(routes, ["node"]).join(hot.replicate(state, ["node"]).hint(_HASHED), ["node", SALT])
-        else:
-            sent = routes.join(state.hint(_HASHED), "node")
+    def step(state: DataFrame, received: str) -> DataFrame:
+        senders = hot.replicate(state, ["node"]) if hot else state
+        sent = routes.join(senders.hint("shuffle_hash"), keys).groupBy(F.col("target").alias("node"))
         carried = [f"max(if(weight IS NULL, {name}, NULL)) AS {name}" for name in state.columns if name != "node"]
-        received = f"coalesce(sum(weight * {given}), 0) AS {product}"
-        return sent.groupBy(F.col("target").alias("node")).agg(*map(F.expr, [*carried, received]))
-
-    return step
-
-
-def _inner_products(state: DataFrame) -> np.ndarray:
+        return sent.agg(*map(F.expr, [*carried, received]))
+
+    state = step(values, "sum(coalesce(weight * value, constant - value)) AS r0")
+    for residual, image in pairwise(_RESIDUALS):
+        state = step(state, f"sum(coalesce(weight * {residual}, 0 * constant)) AS {image}")
+    return state
+
+
+def _shortened(routes: DataFrame) -> DataFrame:
+    """Substitute the equations with a single link into all others. This halves one-way paths and adds no link."""
+    equations = routes.groupBy("target").agg(
+        F.count("weight").alias("links"),
+        F.max(F.when(F.isnotnull("weight"), F.col("node"))).alias("its_source"),
+        F.max("weight").alias("its_weight"),
+        F.max("constant").alias("its_constant"),
+    )
+    single = equations.where(F.col("links") == 1).withColumnRenamed("target", "node")
+    passing = lookup_join(routes.where(F.isnotnull("weight")), single, ["node"], "left")
+    links = passing.selectExpr("coalesce(its_source, node) AS node", "target", "weight * nvl(its_weight, 1) AS weight")
+    parts = routes.select("target", "constant").union(passing.selectExpr("target", "weight * its_constant"))
+    own_routes = parts.groupBy("target").agg(F.sum("constant").alias("constant")).withColumn("node", F.col("target"))
+    return own_routes.unionByName(links, allowMissingColumns=True)
+
+
+def _inner_products(steps: DataFrame) -> np.ndarray:
     pairs = list(combinations_with_replacement(range(len(_RESIDUALS)), 2))
-    sums = state.selectExpr(*[f"zeroifnull(sum({_RESIDUALS[i]} * {_RESIDUALS[j]}))" for i, j in pairs]).first()
+    sums = steps.selectExpr(*[f"coalesce(sum({_RESIDUALS[i]} * {_RESIDUALS[j]}), 0)" for i, j in pairs]).first()
     products = np.zeros((len(_RESIDUALS), len(_RESIDUALS)))
     for (i, j), total in zip(pairs, sums):
         products[i, j] = products[j, i] = total
@@ -86,8 +103,8 @@ def _inner_products(state: DataFrame) -> np.ndarray:
 def _best_weights(products: np.ndarray) -> np.ndarray:
     """How much of each step to add to x so that the least residual remains.
 
-    Adding step k takes r(k) - r(k+1) off the residual. Where the best choice gains little, as along a long
-    one-way path, all weights are 1, which is the plain repeated update and does move on.
+    Adding step k takes r(k) - r(k+1) off the residual. Where the best choice gains little, all weights are 1,
+    which is the plain repeated update and cannot stall.
     """
     effects = np.eye(STEPS_PER_CYCLE + 1, STEPS_PER_CYCLE) - np.eye(STEPS_PER_CYCLE + 1, STEPS_PER_CYCLE, -1)
     normal, target = effects.T @ products @ effects, effects.T @ products[0]

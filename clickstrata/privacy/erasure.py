@@ -1,7 +1,8 @@
 """Removing the events of deleted users from every table that holds them.
 
 Erasure commits new versions. The older ones still hold the rows until their files are purged, which
-`clickstrata.catalog.versions.retention` plans.
+`clickstrata.catalog.versions.retention` plans. Run it after the chain: a stream that is behind on bronze
+takes the rows as they were appended.
 """
 
 from __future__ import annotations

@@ -22,7 +22,8 @@ def replay(rows: DataFrame, portion: Column, target: Table) -> Iterator[DataFram
     if not is_resumed:
         draft = f"{waiting}-{uuid4().hex}"
         rows.withColumn("portion", portion).write.partitionBy("portion").parquet(draft)
-        files.make_folder(spark, inbox)
+        # An empty file makes sure of a first delivery, so that the job creates its table even without rows.
+        rows.limit(0).write.mode("ignore").parquet(inbox)
         files.move(spark, draft, waiting)
     stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(inbox)
     portions = files.names_matching(spark, f"{waiting}/portion=*")

@@ -71,7 +71,7 @@ def graph_with_a_hub(size: int) -> np.ndarray:
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(
     "matrix",
-    [graph_with_a_hub(60), np.eye(20, k=1), 0.99999 * np.roll(np.eye(3), 1, axis=0)],
+    [graph_with_a_hub(60), np.eye(300, k=1), 0.99999 * np.roll(np.eye(3), 1, axis=0)],
     ids=["hub", "one-way path", "loop that is hardly ever left"],
 )
 def test_the_fixed_point_equals_the_direct_solution(spark, matrix):
