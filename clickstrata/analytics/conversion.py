@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstrata.columns import SESSION_KEY
 from clickstrata.functions.events import FUNNEL_STEPS, in_session, is_type
 from clickstrata.functions.money import rate
 from clickstrata.functions.times import shifted
+from clickstrata.operators.groups import merge_totals
 from clickstrata.operators.running import max_before, min_after, sum_before, with_running
+from clickstrata.operators.skew import lookup_join
 from clickstrata.sources.datasets import read_table
+from clickstrata.sources.scratch import materialize
 
 ATTRIBUTION_WINDOW = timedelta(hours=168)
 CART_LIFETIME = timedelta(hours=24)
@@ -20,27 +23,37 @@ CART_KEY = ("user_id", "product_id", "cart_time")
 
 
 def funnel_by_product(silver: DataFrame) -> DataFrame:
-    """Per product, the sessions that viewed it, then carted it, then bought it. Equal times are in order."""
-    key = [*SESSION_KEY, "product_id"]
-    steps = silver.where(in_session() & is_type(*FUNNEL_STEPS)).select(
-        *key, "event_timestamp", F.array_position(F.lit(list(FUNNEL_STEPS)), F.col("event_type")).alias("step")
-    )
-    is_view, is_cart, is_purchase = (F.col("step") == position for position in (1, 2, 3))
-    placed = with_running(
-        steps,
-        key,
-        ["event_timestamp", "step"],
-        viewed_before=max_before(is_view),
-        bought_after=min_after(F.when(is_purchase, True)),
+    """Per product, the sessions that viewed it, then carted it, then bought it. Equal times are in order.
+
+    A session went all the way if a cart lies between its first view and its last purchase. Its first and last
+    cart settle that, unless they lie on either side; only those few sessions look at their other carts.
+    """
+    key, time = [*SESSION_KEY, "product_id"], F.col("event_timestamp")
+    steps = silver.where(in_session() & is_type(*FUNNEL_STEPS))
+    spans = steps.groupBy(*key).agg(
+        F.min(F.when(is_type("view"), time)).alias("first_view"),
+        F.min(F.when(is_type("cart"), time)).alias("first_cart"),
+        F.max(F.when(is_type("cart"), time)).alias("last_cart"),
+        F.max(F.when(is_type("purchase"), time)).alias("last_purchase"),
     )
-    is_cart_in_order = is_cart & F.col("viewed_before")
-    sessions = placed.groupBy(*key).agg(
-        F.bool_or(is_view).alias("viewed"),
-        F.bool_or(is_cart_in_order).alias("carted"),
-        F.bool_or(is_cart_in_order & F.col("bought_after")).alias("purchased"),
+
+    def is_in_order(cart_time: str) -> Column:
+        return F.col(cart_time).between(F.col("first_view"), F.col("last_purchase"))
+
+    is_unsettled = F.expr("first_cart < first_view AND first_view <= last_purchase AND last_purchase < last_cart")
+    unsettled = F.when(is_unsettled, F.struct(*SESSION_KEY, "first_view", "last_purchase")).alias("unsettled")
+    by_product = spans.where(F.isnotnull("first_view")).groupBy("product_id", unsettled)
+    counts = materialize(
+        by_product.agg(
+            F.count("*").alias("viewed_sessions"),
+            F.count_if(F.col("last_cart") >= F.col("first_view")).alias("carted_sessions"),
+            F.count_if(is_in_order("first_cart") | is_in_order("last_cart")).alias("purchased_sessions"),
+        )
     )
-    stages = [F.count_if(stage).alias(f"{stage}_sessions") for stage in ("viewed", "carted", "purchased")]
-    funnel = sessions.where("viewed").groupBy("product_id").agg(*stages)
+    other_carts = lookup_join(steps.where(is_type("cart")), counts.select("product_id", "unsettled.*"), key)
+    confirmed = other_carts.where(is_in_order("event_timestamp")).select(*key).distinct()
+    more = confirmed.select("product_id", F.lit(1).alias("purchased_sessions"))
+    funnel = merge_totals(counts.drop("unsettled").unionByName(more, allowMissingColumns=True), ["product_id"])
     return funnel.withColumn("funnel_rate", rate(F.col("purchased_sessions"), F.col("viewed_sessions")))
 
 
@@ -53,10 +66,11 @@ def attribute_purchases(silver: DataFrame, window: timedelta = ATTRIBUTION_WINDO
     opens, buys, closes = 0, 1, 2
     kind = F.col("kind")
     kinds = F.when(is_type("view"), F.lit([opens, closes])).otherwise(F.lit([buys]))
-    timeline = silver.where(is_type("view", "purchase")).withColumn("kind", F.explode(kinds))
+    key, events = ["user_id", "product_id"], silver.where(is_type("view", "purchase"))
+    bought = materialize(silver.where(is_type("purchase")).select(*key).distinct())
+    timeline = lookup_join(events, bought, key, "left_semi").withColumn("kind", F.explode(kinds))
     timeline = timeline.select(
-        "user_id",
-        "product_id",
+        *key,
         "kind",
         F.when(kind == closes, shifted("event_timestamp", window)).otherwise(F.col("event_timestamp")).alias("time"),
         F.when(kind == buys, F.col("event_id")).alias("event_id"),
@@ -64,8 +78,9 @@ def attribute_purchases(silver: DataFrame, window: timedelta = ATTRIBUTION_WINDO
     )
     read_off = with_running(
         timeline,
-        ["user_id", "product_id"],
+        key,
         ["time", "kind"],
+        sample_from=events,
         open_views=sum_before(F.when(kind == opens, 1).when(kind == closes, -1)),
         last_touch=max_before(F.col("last_touch")),
         next_closing=min_after(F.when(kind == closes, F.col("time"))),

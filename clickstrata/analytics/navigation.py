@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickstrata.columns import SESSION_KEY
 from clickstrata.functions.events import in_session, is_type
 from clickstrata.operators.fixed_point import solve_fixed_point
-from clickstrata.operators.running import max_before, min_after, with_running
+from clickstrata.operators.running import max_before, with_running
 from clickstrata.operators.skew import lookup_join
 from clickstrata.sources.datasets import read_table
 from clickstrata.sources.scratch import materialize
@@ -17,22 +17,26 @@ DAMPING = 0.85
 
 
 def count_moves(events: DataFrame) -> DataFrame:
-    """How often a view of `product_id` is followed by one of `next_product`, within sessions.
+    """How often a view of the product `source` is followed by one of `target`, within sessions.
 
-    A session's path ends at its first purchase, if `events` has any. The last view of a path has a null
-    `next_product`, and `bought` tells whether a purchase ended it.
+    A path starts with a move from null. If `events` has purchases, a session's first one ends its path with a
+    move to null.
     """
     order = ["event_timestamp", "is_purchase", "product_id"]
     steps = events.where(in_session()).withColumn("is_purchase", is_type("purchase")).select(*SESSION_KEY, *order)
-    linked = with_running(
-        steps, SESSION_KEY, order, has_ended=max_before(F.col("is_purchase")), next=min_after(F.struct(*order))
-    )
-    on_path = linked.where(~F.col("is_purchase") & ~F.col("has_ended").eqNullSafe(True))
-    return on_path.groupBy(
-        "product_id",
-        F.when(~F.col("next.is_purchase"), F.col("next.product_id")).alias("next_product"),
-        F.col("next.is_purchase").eqNullSafe(True).alias("bought"),
-    ).agg(F.count("*").alias("moves"))
+    # Purchases come first in this value, so after one it stays a purchase.
+    previous = max_before(F.struct("is_purchase", "event_timestamp", "product_id"))
+    linked = with_running(steps, SESSION_KEY, order, previous=previous)
+    on_path = linked.where(~F.col("previous.is_purchase").eqNullSafe(True))
+    target = F.when(~F.col("is_purchase"), F.col("product_id")).alias("target")
+    return on_path.groupBy(F.col("previous.product_id").alias("source"), target).agg(F.count("*").alias("moves"))
+
+
+def _by_product(moves: DataFrame, **conditions: Column) -> DataFrame:
+    """Per product, the sum of its moves under each condition. `leaves` tells at which end of a move it stands."""
+    ends = moves.selectExpr("*", "stack(2, true, source, false, target) AS (leaves, node)")
+    sums = [F.sum(F.when(holds, F.col("moves")).otherwise(0)).alias(name) for name, holds in conditions.items()]
+    return ends.where(F.isnotnull("node")).groupBy("node").agg(*sums)
 
 
 def rank_products(silver: DataFrame, damping: float = DAMPING) -> DataFrame:
@@ -42,23 +46,16 @@ def rank_products(silver: DataFrame, damping: float = DAMPING) -> DataFrame:
     solving, and the scores scaled to a sum of 1 afterwards.
     """
     moves = materialize(count_moves(silver.where(is_type("view"))))
-    is_edge = F.col("product_id") != F.col("next_product")
-    outgoing = moves.groupBy("product_id").agg(F.sum(F.when(is_edge, F.col("moves"))).alias("out_weight"))
-    by_target = moves.where(is_edge).groupBy(F.col("next_product").alias("product_id"))
-    incoming = by_target.agg(F.sum("moves").alias("in_weight"))
-
-    links = lookup_join(moves.where(is_edge), outgoing, ["product_id"]).select(
-        F.col("product_id").alias("source"),
-        F.col("next_product").alias("target"),
-        (damping * F.col("moves") / F.col("out_weight")).alias("weight"),
+    is_edge, leaves = F.col("source") != F.col("target"), F.col("leaves")
+    products = _by_product(moves, in_weight=is_edge & ~leaves, out_weight=is_edge & leaves)
+
+    edges = lookup_join(moves.where(is_edge), products.withColumnRenamed("node", "source"), ["source"])
+    links = edges.select("source", "target", (damping * F.col("moves") / F.col("out_weight")).alias("weight"))
+    solved = solve_fixed_point(links, products.select("node", F.lit(1.0).alias("constant")))
+    score = F.col("value") / solved.agg(F.sum("value")).scalar()
+    return products.join(solved, "node").select(
+        F.col("node").alias("product_id"), "in_weight", "out_weight", score.alias("rank_score")
     )
-    constants = outgoing.select(F.col("product_id").alias("node"), F.lit(1.0).alias("constant"))
-    solved = solve_fixed_point(links, constants)
-    scores = solved.select(
-        F.col("node").alias("product_id"), (F.col("value") / solved.agg(F.sum("value")).scalar()).alias("rank_score")
-    )
-    weighted = scores.join(outgoing, "product_id").join(incoming, "product_id", "left")
-    return weighted.select("product_id", "in_weight", "out_weight", "rank_score").fillna(0)
 
 
 def purchase_probabilities(silver: DataFrame) -> DataFrame:
@@ -67,25 +64,24 @@ def purchase_probabilities(silver: DataFrame) -> DataFrame:
     Staying on the same product only delays the outcome, so those moves are left out of the equations.
     """
     moves = materialize(count_moves(silver.where(is_type("view", "purchase"))))
-    stays = F.col("product_id").eqNullSafe(F.col("next_product"))
-    products = moves.groupBy("product_id").agg(
-        F.sum("moves").alias("move_count"),
-        F.sum(F.when(F.col("bought"), F.col("moves")).otherwise(0)).alias("bought_moves"),
-        F.sum(F.when(~stays, F.col("moves"))).alias("departures"),
-    )
-    links = lookup_join(moves.where(F.col("product_id") != F.col("next_product")), products, ["product_id"]).select(
-        F.col("next_product").alias("source"),
-        F.col("product_id").alias("target"),
-        (F.col("moves") / F.col("departures")).alias("weight"),
-    )
-    constants = products.select(
-        F.col("product_id").alias("node"), (F.col("bought_moves") / F.col("departures")).alias("constant")
+    leaves = F.col("leaves")
+    products = _by_product(
+        moves,
+        move_count=~leaves,
+        bought_moves=leaves & F.isnull("target"),
+        stays=leaves & (F.col("source") == F.col("target")),
     )
-    chances = solve_fixed_point(links, constants).select(
-        F.col("node").alias("product_id"),
-        F.least(F.greatest("value", F.lit(0.0)), F.lit(1.0)).alias("purchase_probability"),
+    departures = F.col("move_count") - F.col("stays")
+
+    # A product's chance comes from the products that it leads to, so the links run against the moves.
+    onward = moves.where(F.col("source") != F.col("target")).withColumnRenamed("source", "node")
+    links = lookup_join(onward, products, ["node"]).select("target", "node", F.col("moves") / departures)
+    constants = products.select("node", (F.col("bought_moves") / departures).alias("constant"))
+    solved = solve_fixed_point(links.toDF("source", "target", "weight"), constants)
+    chance = F.least(F.greatest("value", F.lit(0.0)), F.lit(1.0))
+    return products.join(solved, "node").select(
+        F.col("node").alias("product_id"), "move_count", "bought_moves", chance.alias("purchase_probability")
     )
-    return products.drop("departures").join(chances, "product_id")
 
 
 def product_navigation_rank(spark: SparkSession, data_dir: str) -> DataFrame:

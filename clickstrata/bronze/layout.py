@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 from clickstrata.bronze.schema import BRONZE_TABLE
 from clickstrata.operators.running import sum_before, with_running
 from clickstrata.plans.sizes import estimated_bytes
-from clickstrata.sources.layout import Layout
+from clickstrata.sources.layout import TARGET_FILE_BYTES, Layout
 from clickstrata.sources.scratch import materialize
 from clickstrata.sources.tables import Table
 from clickstrata.sources.warehouse import Warehouse
 
 CLUSTER_KEYS = ("product_id", "event_type")
-TARGET_FILE_BYTES = 128 * 2**20
 
 
 def keys_by_file(stored: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickstrata.plans.barriers import computed_once, let
+from clickstrata.plans.barriers import let, with_computed_once
 
 # RFC 8259 lets a reader limit nesting. Deeper text counts as malformed, which callers keep whole.
 MAX_DEPTH = 64
@@ -91,7 +91,7 @@ def with_texts(rows: DataFrame, source: str, into: str = "texts") -> DataFrame:
     texts = F.when(decoded.isNull() | (_is_flat(text) & _are_distinct(names)), decoded).when(
         text.rlike(_WHOLE_OBJECT), _last_of_each_name(names, exact_values)
     )
-    return rows.withColumn("_decoded", _decoded(text)).withColumn(into, computed_once(texts)).drop("_decoded")
+    return with_computed_once(rows.withColumn("_decoded", _decoded(text)), into, texts).drop("_decoded")
 
 
 def is_kind(json: Column, kind: str) -> Column:

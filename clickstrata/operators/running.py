@@ -61,7 +61,7 @@ def with_running(
     if not hot:
         return _accumulate(valued, keys, order, measures)
     ordinary = _accumulate(valued.where(~hot.holds(keys)), keys, order, measures)
-    return ordinary.unionByName(_accumulate_in_slices(valued.where(hot.holds(keys)), keys, order, measures))
+    return ordinary.unionByName(_accumulate_in_slices(valued.where(hot.holds(keys)), keys, order, measures, hot.tasks))
 
 
 def _accumulate(
@@ -81,15 +81,17 @@ def _accumulate(
 
 
 def _accumulate_in_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Running]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Running], slices: int
 ) -> DataFrame:
+    # Both shuffles name their size. Adaptive execution would go by bytes, of which copies of a row have hardly any.
+    ranged = rows.repartitionByRange(slices, *keys, *order, F.spark_partition_id())
     # Range bounds come from a sample. Writing the slices down makes both readers below see the same ones.
-    ranged = rows.repartitionByRange(*keys, *order, F.spark_partition_id())
     sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
     totals = sliced.groupBy(*keys, _SLICE).agg(
         *[measure.aggregate(name).alias(name) for name, measure in measures.items()]
     )
     carried = _accumulate(totals, keys, [_SLICE], measures).withColumn(_IS_DATA, F.lit(False))
     together = sliced.withColumn(_IS_DATA, F.lit(True)).unionByName(carried, allowMissingColumns=True)
-    accumulated = _accumulate(together, [*keys, _SLICE], order, measures, leading=[_IS_DATA])
+    by_slice = together.repartitionById(slices, _SLICE)
+    accumulated = _accumulate(by_slice, [*keys, _SLICE], order, measures, leading=[_IS_DATA])
     return accumulated.where(_IS_DATA).drop(_SLICE, _IS_DATA)

@@ -21,7 +21,7 @@ MAX_HOT_KEYS = 4096
 
 SALT = "_salt"
 _SAMPLED_ROWS_PER_HOT_KEY = 50
-_MIN_BYTES_PER_ROW = 16
+_MIN_BYTES_PER_ROW = 8
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
@@ -30,9 +30,13 @@ def _key_hash(keys: Sequence[str]) -> Column:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Hashes of the key values that are too heavy for one task. False if there are none."""
+    """Hashes of the key values that are too heavy for one task. False if there are none.
+
+    The heaviest needs `salts` tasks, and all of them together need `tasks`.
+    """
 
     hashes: tuple[int, ...] = ()
+    salts: int = 1
     tasks: int = 1
 
     def __bool__(self) -> bool:
@@ -43,16 +47,16 @@ class HotKeys:
         return _key_hash(keys).isin(*self.hashes)
 
     def scatter(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Give the rows of hot keys one of `tasks` salts, and all others salt 0.
+        """Give the rows of hot keys one of the salts, and all others salt 0.
 
         The salt is the input partition: unlike a random number it is the same when a task is retried, and
         unlike a hash of the row it also separates identical copies.
         """
-        return rows.withColumn(SALT, F.when(self.holds(keys), F.spark_partition_id() % self.tasks).otherwise(0))
+        return rows.withColumn(SALT, F.when(self.holds(keys), F.spark_partition_id() % self.salts).otherwise(0))
 
     def replicate(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Repeat the rows of hot keys under every salt, so that each scattered row meets them once."""
-        last_salt = F.when(self.holds(keys), self.tasks - 1).otherwise(0)
+        last_salt = F.when(self.holds(keys), self.salts - 1).otherwise(0)
         return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
 
 
@@ -68,9 +72,13 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     heaviest = counts.orderBy(F.desc("hits")).limit(MAX_HOT_KEYS).collect()
     if not heaviest:
         return HotKeys()
-    tasks = max(math.ceil(heaviest[0].hits / enough), rows.sparkSession.sparkContext.defaultParallelism)
-    tasks = min(tasks, int(settings.get("spark.sql.shuffle.partitions")))
-    return HotKeys(tuple(row.key_hash for row in heaviest), tasks)
+
+    def tasks_for(sampled_rows: int) -> int:
+        wanted = max(math.ceil(sampled_rows / enough), rows.sparkSession.sparkContext.defaultParallelism)
+        return min(wanted, int(settings.get("spark.sql.shuffle.partitions")))
+
+    hashes, hits = zip(*heaviest)
+    return HotKeys(hashes, tasks_for(max(hits)), tasks_for(sum(hits)))
 
 
 def lookup_join(

@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def computed_once(value: Column) -> Column:
-    """The same value, as a column of its own that later steps can only refer to.
+def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that later steps can only refer to.
 
     Spark pushes a filter below the projection that defines its columns by copying their expressions, so a
     line would be parsed once more for every mention. It cannot do that with the output of a generator.
     """
-    return F.explode(F.array(value))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

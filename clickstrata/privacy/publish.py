@@ -75,9 +75,11 @@ def read_export(spark: SparkSession, export_dir: str) -> DataFrame:
     return rows.select("event_date", *ENRICHED_EVENT_COLUMNS)
 
 
-def users_mask_publish(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def users_mask_publish(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, schema: str = "published"
+) -> DataFrame:
     """Publish the user dimension so that every reader sees its attributes only masked."""
-    return publish_users(read_table(spark, data_dir, "dim_users"), Warehouse(spark, warehouse))
+    return publish_users(read_table(spark, data_dir, "dim_users"), Warehouse(spark, warehouse), schema)
 
 
 def events_masked_export(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

@@ -11,9 +11,13 @@ from pyspark.sql import functions as F
 from clickstrata.functions.text import quoted
 from clickstrata.operators.days import day_of
 from clickstrata.operators.rules import RuleGate
+from clickstrata.plans.sizes import estimated_bytes
 from clickstrata.sources import files
 
+TARGET_FILE_BYTES = 128 * 2**20
+
 _DAY = "_day"
+_SMALL_WRITE_TASKS = 8
 
 
 @dataclass(frozen=True)
@@ -37,15 +41,19 @@ class Layout:
         if self.day_of:
             rows = rows.withColumn(_DAY, day_of(rows, self.day_of))
         order = [*partition, *self.cluster_by]
-        if self.cluster_by:
-            # The last key lets a hot value, and even copies of a single row, continue in the next file.
-            tiebreak = F.xxhash64(F.spark_partition_id(), *map(quoted, rows.columns))
-            rows = rows.repartitionByRange(*([file_count] if file_count else []), *order, tiebreak)
-        elif self.day_of:
-            rows = rows.hint("rebalance", _DAY)
-        rows = gate.enforce(rows)
+        rows = gate.enforce(self._distribute(rows, order, file_count))
         (rows.sortWithinPartitions(*order) if order else rows).write.partitionBy(*partition).parquet(path)
         if not self.day_of:
             return {"": None}
         names = files.names_matching(rows.sparkSession, f"{path}/{_DAY}=*")
         return {f"/{name}": name.partition("=")[2] for name in names}
+
+    def _distribute(self, rows: DataFrame, order: Sequence[str], file_count: int | None) -> DataFrame:
+        if self.day_of and not file_count and estimated_bytes(rows) < TARGET_FILE_BYTES:
+            # No day needs a second file, which saves the pass that samples range bounds.
+            return rows.repartition(_SMALL_WRITE_TASKS, _DAY)
+        if self.cluster_by:
+            # The last key lets a hot value, and even copies of a single row, continue in the next file.
+            tiebreak = F.xxhash64(F.spark_partition_id(), *map(quoted, rows.columns))
+            return rows.repartitionByRange(*([file_count] if file_count else []), *order, tiebreak)
+        return rows.hint("rebalance", _DAY) if self.day_of else rows

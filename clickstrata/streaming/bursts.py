@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickstrata.functions.events import event_date
 from clickstrata.functions.times import period_number, shifted
-from clickstrata.operators.running import sum_before, with_running
 from clickstrata.operators.skew import lookup_join
 from clickstrata.sources.datasets import stream_table
 from clickstrata.sources.layout import Layout
@@ -24,9 +23,13 @@ BURST_WINDOW = timedelta(seconds=60)
 BURST_EVENTS = 10
 
 
+def _clock_minute() -> Column:
+    return period_number("event_timestamp", BURST_WINDOW)
+
+
 def near_busy_minutes(events: DataFrame) -> DataFrame:
     """The few events that can be part of a burst, which spans two clock minutes and half fills one of them."""
-    placed = events.withColumn("minute", period_number("event_timestamp", BURST_WINDOW))
+    placed = events.withColumn("minute", _clock_minute())
     busy = placed.groupBy("user_id", "minute").count().where(2 * F.col("count") >= BURST_EVENTS)
     nearby = busy.select("user_id", F.explode(F.sequence(F.col("minute") - 1, F.col("minute") + 1)).alias("minute"))
     return lookup_join(placed, materialize(nearby), ["user_id", "minute"], "left_semi").drop("minute")
@@ -35,22 +38,24 @@ def near_busy_minutes(events: DataFrame) -> DataFrame:
 def find_bursts(events: DataFrame) -> DataFrame:
     """Per user and day, the events that are at least the tenth within a minute, and the highest such load.
 
-    Each instant adds its events to a running total and takes them off again a minute later. Unlike a sliding
-    window frame, that costs the same however many events the minute holds.
+    A clock minute starts with the load of the one before. Each instant adds its events, and they come off again
+    a minute later. Unlike a sliding window frame, that costs the same however many events the minute holds, and
+    no task gets more of a user than the instants of two minutes.
     """
-    instants = materialize(near_busy_minutes(events).groupBy("user_id", "event_timestamp").count())
+    instants = near_busy_minutes(events).groupBy("user_id", "event_timestamp").count()
     changes = F.array(
         F.struct(F.col("event_timestamp"), F.col("count").alias("change")),
         F.struct(shifted("event_timestamp", BURST_WINDOW).alias("event_timestamp"), (-F.col("count")).alias("change")),
     )
-    timeline = instants.select("user_id", F.inline(changes))
-    summed = with_running(timeline, ["user_id"], ["event_timestamp", "change"], earlier=sum_before(F.col("change")))
-    load = F.zeroifnull("earlier") + F.col("change")
-    in_burst = summed.where((F.col("change") > 0) & (load >= BURST_EVENTS))
+    timeline = instants.select("user_id", F.inline(changes)).withColumn("minute", _clock_minute())
+    change, minute = F.col("change"), Window.partitionBy("user_id", "minute").orderBy("event_timestamp")
+    whole_minute = minute.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    load = F.sum(F.greatest(-change, F.lit(0))).over(whole_minute) + F.sum(change).over(minute)
+    in_burst = timeline.withColumn("load", load).where((change > 0) & (F.col("load") >= BURST_EVENTS))
     return in_burst.groupBy("user_id", event_date()).agg(
         F.min("event_timestamp").alias("first_burst_time"),
         F.sum("change").alias("burst_rows"),
-        F.max(load).alias("peak_load"),
+        F.max("load").alias("peak_load"),
     )
 
 

@@ -1,17 +1,19 @@
-"""Analyses that SQL cannot state, against dense linear algebra, and the pruning behind product neighbors."""
+"""Analyses that SQL cannot state, against dense linear algebra, and the shortcuts that others take."""
 
 from __future__ import annotations
 
+import itertools
 import random
 from collections import defaultdict
-from itertools import pairwise
 
 import numpy as np
 import pytest
 
 from clickstrata.analytics.also_viewed import nearest_products
+from clickstrata.analytics.conversion import ordered_funnel
 from clickstrata.analytics.navigation import product_conversion_chain, product_navigation_rank
 from clickstrata.definitions import definition
+from clickstrata.functions.events import FUNNEL_STEPS
 from clickstrata.sources.datasets import read_table
 from tests.support import assert_same_rows, at, event, records, run_sql, tuples, write_data
 
@@ -36,7 +38,7 @@ def move_matrix(paths: list[tuple[list[str], bool]]) -> tuple[list[str], np.ndar
     products = sorted({product for path, _ in paths for product in path})
     moves = np.zeros((len(products), len(products) + 2))
     for path, bought in paths:
-        for source, target in pairwise([*map(products.index, path), len(products) + bought]):
+        for source, target in itertools.pairwise([*map(products.index, path), len(products) + bought]):
             moves[source, target] += 1
     return products, moves
 
@@ -71,6 +73,16 @@ def test_a_loop_that_never_leads_to_a_purchase_has_probability_exactly_zero(spar
     assert tuples(chances, "product_id", "purchase_probability") == [("a", 0), ("b", 0), ("p", 1)]
 
 
+def test_the_funnel_is_right_for_every_order_of_five_steps(spark, tmp_path):
+    events = [
+        event(step, at(seconds=second), product_id=" ".join(steps))
+        for steps in itertools.product(FUNNEL_STEPS, repeat=5)
+        for second, step in enumerate(steps)
+    ]
+    data_dir = write_data(tmp_path, silver_events=events * 2)
+    assert_same_rows(ordered_funnel(spark, data_dir), run_sql(definition("analytics/funnel"), data_dir))
+
+
 @pytest.mark.parametrize("short_session", [1, 32])
 def test_pruning_long_sessions_loses_no_neighbor(spark, tmp_path, short_session):
     draw = random.Random(short_session)

@@ -15,7 +15,7 @@ from clickstrata.operators.components import component_roots
 from clickstrata.operators.fixed_point import solve_fixed_point
 from clickstrata.operators.running import max_before, min_after, sum_before, with_running
 from clickstrata.operators.skew import SALT, find_hot_keys, lookup_join
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, session_settings, tuples
 
 
 @pytest.fixture
@@ -55,6 +55,15 @@ def test_sliced_running_aggregates_equal_window_functions(skewed, keys):
     assert_same_rows(actual, skewed.withColumns(expected))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_copies_of_one_row_stay_spread_although_they_are_few_bytes(spark):
+    copies = spark.range(4000, numPartitions=4).select(F.lit("hot").alias("key"), F.lit(0).alias("time"))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "true"}):
+        counted = with_running(copies, ["key"], ["time"], earlier=sum_before(F.lit(1)))
+        by_task = counted.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max("earlier").alias("last"))
+        assert tuples(by_task, "rows", "last") == [(1000, 999), (1000, 1999), (1000, 2999), (1000, 3999)]
+
+
 def test_components_of_a_long_shuffled_chain_and_a_star(spark):
     chain = random.Random(1).sample(range(200), 200)
     links = [*zip(chain, chain[1:]), *[(1099, leaf) for leaf in range(1000, 1099)], (2000, 2000)]
