@@ -16,9 +16,11 @@ from pyspark.sql.streaming import StreamingQuery
 from clickstrata.operators.days import of_days
 from clickstrata.operators.multiset import COPIES, counted, expand, minus, net, unbalanced_days
 from clickstrata.sources.layout import Layout
-from clickstrata.sources.tables import Commit, Table
+from clickstrata.sources.tables import APPEND, Commit, Table
 from clickstrata.streaming.deliveries import Delivery, deliver
 
+_FULL_COPY = "CLONE"
+
 # Whether the ledger has had counted entries since its last full copy, and so must be netted when read.
 _HAS_COUNTS_NOTE = "has_counts"
 
@@ -65,7 +67,7 @@ class Backup:
         """Start the ledger afresh with a full copy of the source."""
         copied = self.source.commit(version)
         notes = {**_describing(copied), _HAS_COUNTS_NOTE: False}
-        return self.ledger.replace(self.source.read(copied.version), "CLONE", notes=notes)
+        return self.ledger.replace(self.source.read(copied.version), _FULL_COPY, notes=notes)
 
     def sync(self) -> None:
         """Make the backup equal to the source with as little work as possible, and confirm by checksum.
@@ -77,7 +79,7 @@ class Backup:
         synced = None if version is None else self.source.commit(version)
         if self._needs_full_copy(current, synced):
             self.copy(current.version)
-        elif synced and synced.version < current.version:
+        elif synced and synced.version < current.version and not self._was_edited():
             came = self.source.read_folders(current, current.folders.keys() - synced.folders.keys())
             went = self.source.read_folders(current, synced.folders.keys() - current.folders.keys())
             self._record(minus(counted(came), counted(went)), current)
@@ -122,6 +124,10 @@ class Backup:
         is_behind = synced is not None and synced.version < current.version
         return has_other_columns or (is_behind and synced.folders.keys().isdisjoint(current.folders))
 
+    def _was_edited(self) -> bool:
+        """Whether another job wrote last. After an erasure, the source's old folders would bring the rows back."""
+        return self.ledger.commit().operation not in (_FULL_COPY, APPEND)
+
     def _record(self, changes: DataFrame, synced: Commit) -> None:
         self.ledger.append(net(changes), notes={**_describing(synced), _HAS_COUNTS_NOTE: True})
 

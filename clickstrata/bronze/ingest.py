@@ -7,7 +7,7 @@ a column's only in case, or a whole line that isn't a JSON object.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timezone
 from functools import reduce
 from typing import Any
@@ -20,8 +20,8 @@ from clickstrata.bronze.schema import BRONZE_TABLE, column_names, count_unknown_
 from clickstrata.columns import INGESTED_AT, PAYLOAD_COLUMNS, RESCUED_DATA, SOURCE_FILE
 from clickstrata.functions.json_fields import json_object, with_texts, written_fields
 from clickstrata.functions.text import is_blank, quoted
-from clickstrata.operators.days import days_in, of_days
 from clickstrata.plans.sizes import spread_out
+from clickstrata.sources.backfill import periods
 from clickstrata.sources.datasets import read_table, stream_table
 from clickstrata.sources.landing import stream_landing_folder
 from clickstrata.sources.literals import report_frame
@@ -31,6 +31,7 @@ from clickstrata.streaming.deliveries import Delivery, deliver
 
 FIELDS_NOTE = "fields"
 RUN_DATE_NOTE = "run_date"
+LANDED_UNTIL_NOTE = "landed_until_micros"
 RETENTION = {
     "history_retention_days": HISTORY_RETENTION_DAYS,
     "deleted_file_retention_days": DELETED_FILE_RETENTION_DAYS,
@@ -68,6 +69,12 @@ def append_lines(
     return bronze.append(rows, notes={**properties, **notes, FIELDS_NOTE: fields})
 
 
+def ensure_bronze(bronze: Table) -> None:
+    """Create the table, with the declared fields and no rows, if it doesn't exist."""
+    if not bronze.exists():
+        append_lines(report_frame(bronze.spark, [], "source_file string, raw_line string"), bronze, {})
+
+
 def ingest_lines(lines: DataFrame, bronze: Table, continuous: bool = False) -> StreamingQuery | None:
     """Ingest what is new in a stream of source_file and raw_line. Each file is taken exactly once."""
 
@@ -75,8 +82,8 @@ def ingest_lines(lines: DataFrame, bronze: Table, continuous: bool = False) -> S
         append_lines(delivery.rows, table, delivery.receipt)
 
     query = deliver(lines.select("source_file", "raw_line"), bronze, append, continuous=continuous)
-    if not continuous and not bronze.exists():
-        append_lines(report_frame(bronze.spark, [], "source_file string, raw_line string"), bronze, {})
+    if not continuous:
+        ensure_bronze(bronze)
     return query
 
 
@@ -85,11 +92,16 @@ def ingest_landing_folder(folder: str, bronze: Table, continuous: bool = False)
     return ingest_lines(stream_landing_folder(bronze.spark, folder), bronze, continuous)
 
 
-def ingest_by_day(lines: DataFrame, bronze: Table, declared: Sequence[str] = PAYLOAD_COLUMNS) -> None:
-    """Backfill archived lines in one run per UTC day of landed_at, resuming after the last day taken."""
-    for day in days_in(lines, "landed_at"):
-        if day > bronze.note(RUN_DATE_NOTE, ""):
-            append_lines(of_days(lines, "landed_at", [day]), bronze, {RUN_DATE_NOTE: day}, declared)
+def ingest_by_day(
+    lines: DataFrame,
+    bronze: Table,
+    declared: Sequence[str] = PAYLOAD_COLUMNS,
+    after_each: Callable[[], None] = lambda: None,
+) -> None:
+    """Ingest archived lines in one run per UTC day of landed_at, resuming after the last line taken."""
+    for day in periods(lines, "landed_at", "day", bronze.note(LANDED_UNTIL_NOTE)):
+        append_lines(day.rows, bronze, {RUN_DATE_NOTE: day.first_day, LANDED_UNTIL_NOTE: day.last_micros}, declared)
+        after_each()
 
 
 def shape_after_each_day(bronze: Table) -> DataFrame:

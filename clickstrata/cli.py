@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickstrata.backup.backup_set import BackupSet
 from clickstrata.jobs import all_jobs
 from clickstrata.medallion.chain import Medallion
+from clickstrata.medallion.reload import reload_users
 from clickstrata.medallion.sandbox import set_up_sandbox
 from clickstrata.plans.measure import measure
 from clickstrata.privacy.publish import register_reader_views
@@ -74,14 +75,17 @@ def land(spark: SparkSession, options: Namespace) -> object:
     return land_batch(spark, options.landing, datetime.now(timezone.utc), count=options.events, faulty=1)
 
 
+def users(spark: SparkSession, options: Namespace) -> object:
+    """Load a full Parquet extract of the users, publish it masked, and refresh the attributes in silver."""
+    extract, warehouse = spark.read.parquet(options.extract), Warehouse(spark, options.warehouse)
+    return reload_users(extract, warehouse, options.bronze_schema, options.silver_schema)
+
+
 def chain(spark: SparkSession, options: Namespace) -> object:
     """Carry the new files of a landing folder through bronze and silver to gold."""
     warehouse = Warehouse(spark, options.warehouse)
-    dimension = warehouse.table(options.bronze_schema, "dim_users")
-    if options.users:
-        dimension.replace(spark.read.parquet(options.users))
     medallion = Medallion(warehouse, **_schemas(options))
-    medallion.run(options.landing, dimension.read())
+    medallion.run(options.landing, warehouse.table(options.bronze_schema, "dim_users").read())
     return medallion.silver.commit().figures
 
 
@@ -159,7 +163,8 @@ def build_parser() -> ArgumentParser:
 
     add(sandbox, "warehouse", "landing")
     add(land, "landing").add_argument("--events", type=int, default=2000)
-    add(chain, "warehouse", "landing").add_argument("--users", help="first replace dim_users by this Parquet extract")
+    add(users, "warehouse", "extract")
+    add(chain, "warehouse", "landing")
 
     backing_up = add(backup, "warehouse")
     backing_up.add_argument("step", choices=("run", "create", "verify", "list", "sync", "restore", "stream"))

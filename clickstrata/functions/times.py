@@ -20,6 +20,11 @@ def epoch_micros(time: datetime) -> int:
     return (time - utc(1970, 1, 1)) // timedelta(microseconds=1)
 
 
+def instant(micros: int | None) -> Column:
+    """The reverse of `epoch_micros`, as a column; null for None."""
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))
+
+
 def period_number(time: Column | str, length: timedelta) -> Column:
     """The number of the period that holds `time`, when periods of whole seconds are counted from the epoch."""
     return F.floor(F.unix_seconds(time) / int(length.total_seconds()))

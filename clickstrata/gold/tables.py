@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstrata.functions.events import event_date
-from clickstrata.functions.times import utc
+from clickstrata.functions.times import instant, utc
 from clickstrata.gold.metrics import daily_user_metrics, product_daily_metrics
 from clickstrata.operators.days import days_in, of_days
 from clickstrata.operators.rules import Rule
@@ -84,7 +84,7 @@ class GoldTable:
     def refresh(self, silver: DataFrame) -> None:
         """Take in the silver rows with a later processing_timestamp than any taken so far."""
         processed, taken = F.col(PROCESSING_TIMESTAMP), self.table.note(PROCESSED_UNTIL_NOTE)
-        new = silver if taken is None else silver.where(processed > F.timestamp_micros(F.lit(taken)))
+        new = silver if taken is None else silver.where(processed > instant(taken))
         newest = new.agg(F.unix_micros(F.max(processed))).first()[0]
         notes = {PROCESSED_UNTIL_NOTE: newest}
         if taken is None:

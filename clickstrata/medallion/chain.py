@@ -8,16 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickstrata.bronze.ingest import ingest_lines
+from clickstrata.bronze.ingest import ensure_bronze, ingest_by_day, ingest_lines
 from clickstrata.bronze.schema import BRONZE_TABLE
-from clickstrata.functions.times import utc_day
 from clickstrata.gold.tables import PRODUCT_METRICS, USER_METRICS, GoldTable
 from clickstrata.plans.parallel import side_by_side
 from clickstrata.silver.cleanse import cleanse
 from clickstrata.silver.table import silver_table
 from clickstrata.sources.datasets import read_table, stream_table
 from clickstrata.sources.landing import stream_landing_folder
-from clickstrata.sources.replay import replay
 from clickstrata.sources.warehouse import Warehouse
 
 
@@ -38,11 +36,17 @@ class Medallion:
     def run_on_lines(self, lines: DataFrame, users: DataFrame) -> None:
         """Like `run`, for any stream of source_file and raw_line."""
         ingest_lines(lines, self.bronze)
-        cleanse(self.bronze, users, self.silver)
-        self.update_gold()
+        self.catch_up(users)
+
+    def run_by_day(self, lines: DataFrame, users: DataFrame) -> None:
+        """Work through the new part of an archive of lines, in one run per UTC day of landed_at."""
+        ingest_by_day(lines, self.bronze, after_each=lambda: self.catch_up(users))
+        ensure_bronze(self.bronze)
+        self.catch_up(users)
 
-    def update_gold(self) -> None:
-        """Bring both gold tables up to date with silver."""
+    def catch_up(self, users: DataFrame) -> None:
+        """Bring silver up to date with bronze, and then both gold tables with silver."""
+        cleanse(self.bronze, users, self.silver)
         side_by_side(self.spark, lambda gold: gold.follow(self.silver), [self.user_days, self.product_days])
 
 
@@ -55,9 +59,7 @@ def medallion_first_run(spark: SparkSession, data_dir: str, warehouse: str | Non
 
 
 def medallion_daily_runs(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Backfill with one run per day on which lines landed, and return the stored daily product metrics."""
+    """Run the chain once per day on which lines landed, and return the stored daily product metrics."""
     chain = Medallion(Warehouse(spark, warehouse))
-    users = read_table(spark, data_dir, "dim_users")
-    for lines in replay(read_table(spark, data_dir, "landing_lines"), utc_day("landed_at"), chain.bronze):
-        chain.run_on_lines(lines, users)
+    chain.run_by_day(read_table(spark, data_dir, "landing_lines"), read_table(spark, data_dir, "dim_users"))
     return chain.product_days.metrics()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from clickstrata.privacy.publish import publish_users
+from clickstrata.medallion.reload import reload_users
 from clickstrata.sources.synthetic import land_batch, synthetic_users
 from clickstrata.sources.warehouse import Warehouse
 
@@ -14,10 +14,8 @@ FAULTY_EVENTS = (0, 2, 0, 2, 0)
 
 def set_up_sandbox(warehouse: Warehouse, landing_folder: str, bronze: str = "bronze") -> list[str]:
     """Store and publish a user dimension, land the first batches, and return their paths."""
-    dimension = warehouse.table(bronze, "dim_users")
-    if dimension.exists():
-        raise FileExistsError(f"{dimension.path} already holds users, which invented ones must not replace.")
-    dimension.replace(synthetic_users(warehouse.spark), "CREATE")
-    publish_users(dimension.read(), warehouse)
+    if warehouse.table_names():
+        raise FileExistsError(f"{warehouse.root} already holds tables, which invented data must not reach.")
+    reload_users(synthetic_users(warehouse.spark), warehouse, bronze)
     now = datetime.now(timezone.utc)
     return [land_batch(warehouse.spark, landing_folder, now, faulty=faulty) for faulty in FAULTY_EVENTS]

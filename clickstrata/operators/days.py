@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
+from functools import reduce
+from itertools import chain, pairwise
+from operator import or_
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from clickstrata.functions.text import quoted
-from clickstrata.functions.times import utc_day
+from clickstrata.functions.times import instant, utc_day
 
-# Beyond this many days, a filter no longer hands each of them to the file scan.
-_MAX_PUSHED_DAYS = 100
+_DAY_MICROS = 24 * 3600 * 10**6
+
+# A filter with dozens of ranges generates a method too long for the JVM to compile.
+_MAX_SPANS = 4
 
 
 def day_of(rows: DataFrame, name: str) -> Column:
@@ -29,13 +35,20 @@ def days_in(rows: DataFrame, name: str, before: int = 0, after: int = 0) -> list
 
 def of_days(rows: DataFrame, name: str, days: Collection[str | None]) -> DataFrame:
     """The rows in which a column falls on one of `days`, where None stands for null. Other days' files are skipped."""
-    column, dated = quoted(name), [day for day in days if day]
-    if _is_date(rows, name) or not 0 < len(dated) <= _MAX_PUSHED_DAYS:
-        is_wanted = day_of(rows, name).isin([F.lit(day).cast("date") for day in dated])
-    else:
-        spans = [f"TIMESTAMP '{day} 00:00:00Z' AND TIMESTAMP '{day} 23:59:59.999999Z'" for day in dated]
-        is_wanted = F.expr(" OR ".join(f"{column} BETWEEN {span}" for span in spans))
-    return rows.where(is_wanted | F.isnull(column) if None in days else is_wanted)
+    column, numbers = F.col(quoted(name)), sorted({int(np.datetime64(day).astype(int)) for day in days if day})
+    is_wanted = day_of(rows, name).isin([F.date_from_unix_date(F.lit(number)) for number in numbers])
+    if numbers and not _is_date(rows, name):
+        # Only comparisons of the bare column reach the file scan.
+        spans = [(first * _DAY_MICROS, (last + 1) * _DAY_MICROS - 1) for first, last in _covering_spans(numbers)]
+        is_wanted &= reduce(or_, [column.between(instant(start), instant(end)) for start, end in spans])
+    return rows.where(is_wanted | column.isNull() if None in days else is_wanted)
+
+
+def _covering_spans(numbers: Sequence[int]) -> list[tuple[int, int]]:
+    """A few ranges that hold all the sorted numbers and leave out the widest gaps between them."""
+    widest_gaps = sorted(pairwise(numbers), key=lambda gap: gap[0] - gap[1])[: _MAX_SPANS - 1]
+    ends = [numbers[0], *chain(*sorted(widest_gaps)), numbers[-1]]
+    return list(zip(ends[::2], ends[1::2]))
 
 
 def _is_date(rows: DataFrame, name: str) -> bool:

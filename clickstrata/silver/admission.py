@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickstrata.columns import EVENT_COLUMNS, INGESTED_AT, SOURCE_FILE
-from clickstrata.functions.times import shifted
+from clickstrata.functions.times import instant, shifted
 from clickstrata.operators.groups import least_per_group
 from clickstrata.operators.running import max_before, with_running
 from clickstrata.operators.skew import lookup_join
@@ -38,7 +38,7 @@ def arrival_watermarks(
     """Per arrival, the watermark it meets and the one it leaves. `start_micros` resumes an earlier run."""
     arrivals = events.groupBy(INGESTED_AT).agg(shifted(F.max("event_timestamp"), -delay).alias("own"))
     arrivals = with_running(materialize(arrivals), [], [INGESTED_AT], earlier=max_before(F.col("own")))
-    start = F.timestamp_micros(F.lit(start_micros).cast("bigint"))
+    start = instant(start_micros)
     return arrivals.select(
         INGESTED_AT,
         F.greatest(start, "earlier").alias(WATERMARK),

@@ -8,8 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickstrata.functions.times import epoch_micros, utc, utc_day
+from clickstrata.functions.times import epoch_micros, utc
 from clickstrata.silver.table import PROCESSING_TIMESTAMP
+from clickstrata.sources.backfill import periods
 from clickstrata.sources.datasets import read_table
 from clickstrata.sources.literals import report_frame
 from clickstrata.sources.tables import Commit, Table
@@ -22,16 +23,9 @@ ROLLBACK_TIME = utc(2025, 1, 1)
 
 def load_by_month(events: DataFrame, table: Table) -> None:
     """Append one version per UTC month of processing time, earliest first, resuming after what is loaded."""
-    processed = F.col(PROCESSING_TIMESTAMP)
-    loaded = [commit.figures[DATA_AS_OF] for commit in table.commits()]
-    if loaded:
-        events = events.where(processed > F.timestamp_micros(F.lit(max(loaded))))
-    months = events.groupBy(F.trunc(utc_day(processed), "month")).agg(
-        F.unix_micros(F.min(processed)).alias("first"), F.unix_micros(F.max(processed)).alias("last")
-    )
-    for first, last in sorted(months.select("first", "last").collect()):
-        of_month = processed.between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
-        table.append(events.where(of_month), figures={DATA_AS_OF: last})
+    loaded_until = max((commit.figures[DATA_AS_OF] for commit in table.commits()), default=None)
+    for month in periods(events, PROCESSING_TIMESTAMP, "month", loaded_until):
+        table.append(month.rows, figures={DATA_AS_OF: month.last_micros})
 
 
 def roll_back_to_data_time(table: Table, time: datetime) -> Commit | None:

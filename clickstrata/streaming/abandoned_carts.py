@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickstrata.analytics.conversion import CART_KEY, with_cart_outcome
 from clickstrata.functions.events import is_type, revenue
-from clickstrata.functions.times import utc_day
+from clickstrata.functions.times import instant, utc_day
 from clickstrata.operators.groups import merge_totals
 from clickstrata.sources.datasets import stream_table
 from clickstrata.sources.layout import Layout
@@ -63,7 +63,7 @@ def settle_carts(delivery: Delivery, days: list[str], open_carts: Table) -> None
 def raise_alerts(delivery: Delivery, alerts: Table) -> None:
     """Append an alert for each open cart that has just fallen due, or was due already when it arrived."""
     previous_clock, reading = alerts.note(CLOCK_NOTE), Observation()
-    latest = F.greatest(F.max("event_timestamp"), F.timestamp_micros(F.lit(previous_clock).cast("bigint")))
+    latest = F.greatest(F.max("event_timestamp"), instant(previous_clock))
     timed = delivery.rows.observe(
         reading, F.unix_micros(latest).alias(CLOCK_NOTE), utc_day(latest).cast("string").alias(CLOCK_DAY_NOTE)
     )

@@ -69,6 +69,9 @@ def deliver(
         if delivery.is_new_to(target):
             with releasing_steps():
                 handle(delivery, target)
+        else:
+            # Spark's stateful operators only commit their state once the rows have been read.
+            delivery.rows.write.format("noop").mode("append").save()
 
     def catch_up() -> None:
         for delivery in _appended(source, target, prepare):

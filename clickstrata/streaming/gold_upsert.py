@@ -6,13 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickstrata.functions.times import utc_day
 from clickstrata.gold.metrics import mergeable_user_totals, priced_events, user_metric_columns
 from clickstrata.gold.tables import PROCESSED_AT, USER_METRICS
 from clickstrata.operators.groups import merge_totals
-from clickstrata.silver.table import PROCESSING_TIMESTAMP
-from clickstrata.sources.datasets import read_table
-from clickstrata.sources.replay import replay
+from clickstrata.sources.datasets import stream_table
 from clickstrata.sources.tables import Table
 from clickstrata.sources.warehouse import Warehouse
 from clickstrata.streaming.deliveries import Delivery, Source, deliver
@@ -70,9 +67,7 @@ def current_user_metrics(gold: Table) -> DataFrame:
 
 
 def stream_gold_upsert(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Stream silver in the order it was written, a month per delivery, into the daily user metrics."""
+    """Keep the daily user metrics current from the silver stream, instead of recomputing them."""
     gold = live_user_metrics_table(Warehouse(spark, warehouse))
-    month = F.trunc(utc_day(PROCESSING_TIMESTAMP), "month")
-    for silver in replay(read_table(spark, data_dir, "silver_events").drop("event_id"), month, gold):
-        maintain_user_metrics(silver, gold)
+    maintain_user_metrics(stream_table(spark, data_dir, "silver_events"), gold)
     return current_user_metrics(gold)

@@ -8,9 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickstrata.columns import USER_ATTRIBUTES
 from clickstrata.functions.masks import apply_masks
-from clickstrata.functions.times import utc_day
-from clickstrata.sources.datasets import read_table
-from clickstrata.sources.replay import replay
+from clickstrata.sources.datasets import read_table, stream_table
 from clickstrata.sources.tables import Table
 from clickstrata.sources.warehouse import Warehouse
 from clickstrata.streaming.deliveries import Delivery, Source, deliver
@@ -50,11 +48,7 @@ def current_replica(replica: Table) -> DataFrame:
 
 
 def stream_users_replica(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Stream the change feed, a month per delivery, into a masked replica of the user dimension."""
-    store = Warehouse(spark, warehouse)
-    replica = replica_table(store, read_table(spark, data_dir, "dim_users"))
-    month = F.trunc(utc_day("_commit_timestamp"), "month")
-    # The inbox holds clear attributes, so it lies with the unmasked feed and not with the replica.
-    for feed in replay(read_table(spark, data_dir, "user_changes"), month, store.table("bronze", "user_changes")):
-        maintain_replica(feed, replica)
+    """Keep a masked replica of the user dimension current from its change feed."""
+    replica = replica_table(Warehouse(spark, warehouse), read_table(spark, data_dir, "dim_users"))
+    maintain_replica(stream_table(spark, data_dir, "user_changes"), replica)
     return current_replica(replica)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,13 +34,21 @@ def change_set(old: DataFrame, new: DataFrame) -> DataFrame:
     return paired.select("user_id", F.inline(changes)).select("user_id", "_change_type", "image.*")
 
 
-def commit_change_set(changes: DataFrame, feed: Table) -> DataFrame:
+def commit_change_set(changes: DataFrame, feed: Table, notes: Mapping[str, int] | None = None) -> DataFrame:
     """Append changes to a feed as its next commit, and return them as stored. Version 0 is the first load."""
     stamps = {"_commit_version": F.lit(feed.version() + 2).cast("bigint"), "_commit_timestamp": F.current_timestamp()}
-    version = feed.append(changes.withColumns(stamps)).version
+    version = feed.append(changes.withColumns(stamps), notes=notes).version
     return feed.read_appended(version - 1, version)
 
 
+def record_changes(dimension: Table, feed: Table) -> None:
+    """Add to a feed whatever has changed in a stored dimension since it was last recorded there."""
+    newest = dimension.commit()
+    if (recorded := feed.note(newest.progress_note, 0)) < newest.version:
+        changes = change_set(dimension.read(recorded), dimension.read(newest.version))
+        commit_change_set(changes, feed, {newest.progress_note: newest.version})
+
+
 def merge_changes(feed: DataFrame, dimension: Table) -> Commit:
     """Apply each user's last change to the stored dimension, recording how many users each kind affected.
 

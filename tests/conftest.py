@@ -9,12 +9,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from clickstrata.operators.skew import HOT_ROWS_SETTING
 from clickstrata.session import build_session
-from clickstrata.sources import layout
 from clickstrata.sources.warehouse import Warehouse
 from tests.awkward_data import write_awkward_data
-from tests.support import session_settings
+from tests.support import large_data_routes
 
 
 @pytest.fixture(scope="session")
@@ -58,13 +56,6 @@ def landing(tmp_path: Path) -> Path:
 
 
 @pytest.fixture
-def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Make small inputs take the routes of large ones: no broadcasts, ranged writes, and hot keys at 40 rows."""
-    monkeypatch.setattr(layout, "TARGET_FILE_BYTES", 0)
-    settings = {
-        HOT_ROWS_SETTING: "40",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_settings(spark, settings):
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    with large_data_routes(spark):
         yield

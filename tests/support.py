@@ -5,7 +5,8 @@ from __future__ import annotations
 import json
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager, redirect_stdout
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import AbstractContextManager, contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from io import StringIO
 from pathlib import Path
@@ -18,7 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickstrata.columns import EVENT_COLUMNS, PAYLOAD_COLUMNS, USER_ATTRIBUTES
 from clickstrata.functions.times import utc
-from clickstrata.sources import files
+from clickstrata.jobs import all_jobs
+from clickstrata.operators.skew import HOT_ROWS_SETTING
+from clickstrata.sources import files, layout
 from clickstrata.sources.tables import Table
 
 TEXT, LONG, TIME = pa.string(), pa.int64(), pa.timestamp("us", "UTC")
@@ -152,7 +155,7 @@ def _column_types(table: pa.Table) -> list[tuple[str, pa.DataType]]:
     ]
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Require the same column names and types, and the same rows equally often."""
     tables = [rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected)]
     assert _column_types(tables[0]) == _column_types(tables[1])
@@ -161,18 +164,52 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     assert not unexpected and not missing, f"unexpected: {unexpected[:3]}\nmissing: {missing[:3]}"
 
 
+def run_selected_jobs(request: pytest.FixtureRequest, spark: SparkSession, data_dir: str) -> dict[str, Future]:
+    """The result, as an Arrow table, of the `job` of every selected test that uses the calling fixture.
+
+    On small data a job spends most of its time planning on one core, so several run at once.
+    """
+    names = [test.callspec.params["job"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(lambda job: job(spark, data_dir).toArrow(), all_jobs()[name]) for name in names}
+
+
 @contextmanager
-def dying_before_commit(table: Table) -> Iterator[None]:
-    """Expect the block to fail at the worst moment: with all data written, just before `table` commits it."""
+def _dying_at_commit(table: Table, commits: bool) -> Iterator[None]:
     publish = files.publish_text
 
-    def publish_elsewhere(spark: SparkSession, path: str, text: str) -> None:
-        if path.startswith(table.commit_folder):
+    def publish_or_crash(spark: SparkSession, path: str, text: str) -> None:
+        crashes = path.startswith(table.commit_folder)
+        if commits or not crashes:
+            publish(spark, path, text)
+        if crashes:
             raise OSError("simulated crash")
-        publish(spark, path, text)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
-        patch.setattr(files, "publish_text", publish_elsewhere)
+        patch.setattr(files, "publish_text", publish_or_crash)
+        yield
+
+
+def dying_before_commit(table: Table) -> AbstractContextManager:
+    """Make a block fail with all its data written, just before `table` commits it."""
+    return _dying_at_commit(table, commits=False)
+
+
+def dying_after_commit(table: Table) -> AbstractContextManager:
+    """Make a block fail right after `table` commits, before a stream's checkpoint learns of it."""
+    return _dying_at_commit(table, commits=True)
+
+
+@contextmanager
+def large_data_routes(spark: SparkSession) -> Iterator[None]:
+    """Make small inputs take the routes of large ones: no broadcasts, ranged writes, and hot keys at 40 rows."""
+    settings = {
+        HOT_ROWS_SETTING: "40",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, settings), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(layout, "TARGET_FILE_BYTES", 0)
         yield
 
 

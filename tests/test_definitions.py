@@ -5,8 +5,7 @@ from __future__ import annotations
 import pytest
 
 from clickstrata.definitions import definition
-from clickstrata.jobs import all_jobs
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, large_data_routes, run_selected_jobs, run_sql
 
 DEFINITIONS = {
     "bronze_ingest": "bronze/ingested_rows",
@@ -78,16 +77,26 @@ DEFINITIONS = {
 pytestmark = pytest.mark.parametrize("job", DEFINITIONS)
 
 
-def assert_matches_definition(spark, job: str, data_dir: str) -> None:
+def assert_matches_definition(results: dict, job: str, data_dir: str) -> None:
     expected = run_sql(definition(DEFINITIONS[job]), data_dir)
     assert expected.num_rows > 0
-    assert_same_rows(all_jobs()[job](spark, data_dir), expected)
+    assert_same_rows(results[job].result(), expected)
 
 
-def test_on_sample_data(spark, data_root, job):
-    assert_matches_definition(spark, job, str(data_root / "sf0.01"))
+@pytest.fixture(scope="module")
+def sample_results(request, spark, data_root) -> dict:
+    return run_selected_jobs(request, spark, str(data_root / "sf0.01"))
 
 
-@pytest.mark.usefixtures("as_if_large")
-def test_on_awkward_data_with_hot_keys(spark, awkward_dir, job):
-    assert_matches_definition(spark, job, awkward_dir)
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_dir) -> dict:
+    with large_data_routes(spark):
+        return run_selected_jobs(request, spark, awkward_dir)
+
+
+def test_on_sample_data(sample_results, data_root, job):
+    assert_matches_definition(sample_results, job, str(data_root / "sf0.01"))
+
+
+def test_on_awkward_data_with_hot_keys(awkward_results, awkward_dir, job):
+    assert_matches_definition(awkward_results, job, awkward_dir)

@@ -5,12 +5,17 @@ from __future__ import annotations
 import pytest
 
 from clickstrata.jobs import all_jobs
-from tests.support import write_data
+from tests.support import run_selected_jobs, write_data
 
 # The reports that have a row per column, rule or query whatever the data.
 FIXED_ROWS = {"bronze_column_profile": 9, "silver_rule_report": 6, "gold_rule_report": 4, "query_validation_run": 2}
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, tmp_path_factory) -> dict:
+    return run_selected_jobs(request, spark, write_data(tmp_path_factory.mktemp("empty")))
+
+
 @pytest.mark.parametrize("job", all_jobs())
-def test_empty_tables_give_an_empty_result(spark, tmp_path, job):
-    assert len(all_jobs()[job](spark, write_data(tmp_path)).collect()) == FIXED_ROWS.get(job, 0)
+def test_empty_tables_give_an_empty_result(results, job):
+    assert results[job].result().num_rows == FIXED_ROWS.get(job, 0)

@@ -6,8 +6,13 @@ import pytest
 from pyspark.sql import DataFrame
 
 from clickstrata.backup.backup_set import BackupSet
-from clickstrata.medallion.chain import Medallion
-from tests.support import dying_before_commit, event_line, frame, land, tuples, user
+from clickstrata.bronze.ingest import ingest_landing_folder
+from clickstrata.definitions import definition
+from clickstrata.medallion.chain import Medallion, medallion_daily_runs
+from clickstrata.medallion.reload import reload_users
+from clickstrata.silver.cleanse import cleanse
+from clickstrata.sources.datasets import read_table
+from tests.support import assert_same_rows, at, dying_before_commit, event_line, frame, land, run_sql, tuples, user
 
 
 @pytest.fixture
@@ -33,6 +38,15 @@ def test_a_failed_stage_stops_the_later_ones_and_the_next_run_completes_them(war
         assert tuples(gold.metrics(), "view_count", "total_revenue") == [(2, 20)]
 
 
+def test_daily_runs_resume_after_a_crash_and_take_up_lines_that_came_since(spark, warehouse, awkward_dir):
+    chain, archive = Medallion(warehouse), read_table(spark, awkward_dir, "landing_lines")
+    with dying_before_commit(chain.silver):
+        chain.run_by_day(archive.where(archive.landed_at < at(days=2)), read_table(spark, awkward_dir, "dim_users"))
+    expected = run_sql(definition("medallion/product_metrics_after_daily_runs"), awkward_dir)
+    assert_same_rows(medallion_daily_runs(spark, awkward_dir, warehouse.root), expected)
+    assert chain.bronze.version() == 2
+
+
 def test_after_a_restore_the_chain_redoes_what_the_backup_lacks(warehouse, landing, users):
     chain, backups = Medallion(warehouse), BackupSet(warehouse)
     land(landing / "1.json", event_line("a"))
@@ -46,3 +60,38 @@ def test_after_a_restore_the_chain_redoes_what_the_backup_lacks(warehouse, landi
     chain.run(str(landing), users)
     assert tuples(chain.silver.read(), "event_id") == [("a",), ("b",), ("c",)]
     assert tuples(chain.user_days.metrics(), "total_events") == [(3,)]
+
+
+def test_ingest_and_cleansing_can_keep_running(warehouse, landing, users):
+    chain = Medallion(warehouse)
+    land(landing / "1.json", event_line("a"))
+    chain.run(str(landing), users)
+    streams = [
+        ingest_landing_folder(str(landing), chain.bronze, continuous=True),
+        cleanse(chain.bronze, users, chain.silver, continuous=True),
+    ]
+    try:
+        land(landing / ".incomplete", event_line("a"), event_line("b", device="phone"))
+        (landing / ".incomplete").rename(landing / "2.json")
+        for stream in streams:
+            stream.processAllAvailable()
+    finally:
+        for stream in streams:
+            stream.stop()
+    assert tuples(chain.silver.read(), "event_id", "device") == [("a", None), ("b", "phone")]
+
+
+def test_an_interrupted_reload_of_users_is_completed_and_recorded_once(spark, warehouse, landing, users):
+    chain, feed = Medallion(warehouse), warehouse.table("bronze", "user_changes")
+    reload_users(users, warehouse)
+    land(landing / "1.json", event_line("a"))
+    chain.run(str(landing), users)
+
+    renamed = frame(spark, "dim_users", [user(full_name="Zoe")])
+    for failing in (feed, chain.silver):
+        with dying_before_commit(failing):
+            reload_users(renamed, warehouse)
+    reload_users(renamed, warehouse)
+    assert tuples(feed.read(), "_commit_version", "full_name") == [(1, "Ann Lee"), (1, "Zoe")]
+    assert tuples(chain.silver.read(), "full_name") == [("Z***",)]
+    assert tuples(spark.table("published.dim_users"), "full_name") == [("Z***",)]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clickstrata.operators import multiset
 from clickstrata.operators.components import component_roots
+from clickstrata.operators.days import days_in, of_days
 from clickstrata.operators.fixed_point import solve_fixed_point
 from clickstrata.operators.running import max_before, min_after, sum_before, with_running
 from clickstrata.operators.skew import SALT, find_hot_keys, lookup_join
@@ -95,6 +96,13 @@ def test_the_fixed_point_equals_the_direct_solution(spark, matrix):
     assert solved.sparkSession is spark and spark.conf.get("spark.sql.adaptive.enabled") == "true"
 
 
+def test_scattered_days_are_selected_exactly(spark):
+    hours = spark.range(-2400, 2400).select(F.timestamp_seconds(F.nullifzero("id") * 3600).alias("time"))
+    days = ["1969-10-01", "1969-12-31", "1970-01-02", "1970-01-04", "1970-02-01", "1970-03-01", "+10000-01-01"]
+    chosen = of_days(hours, "time", [*days, None])
+    assert days_in(chosen, "time") == days[:-1] and chosen.count() == 6 * 24 + 1
+
+
 def test_checksums_tell_which_column_holds_the_null(spark):
     rows = multiset.counted(columns_frame(spark, left=["a", None], right=[None, "a"]))
     first, second = rows.where("left = 'a'"), rows.where("right = 'a'")

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pathlib import Path
 
+from clickstrata.backup.ledger import Backup
 from clickstrata.columns import USER_ATTRIBUTES
 from clickstrata.definitions import definition
-from clickstrata.privacy.erasure import user_erasure
+from clickstrata.privacy.erasure import deleted_users, erase_users, user_erasure
 from clickstrata.privacy.leaks import mask_rescued_data
 from clickstrata.privacy.publish import export_events, publish_users, read_export
-from tests.support import assert_same_rows, at, dying_before_commit, event, frame, run_sql, tuples, user
+from clickstrata.silver.table import silver_table
+from tests.support import assert_same_rows, at, change, dying_before_commit, event, frame, run_sql, tuples, user
 
 
 def test_publishing_again_replaces_the_table_and_offers_the_masks(spark, warehouse):
@@ -53,3 +55,13 @@ def test_an_interrupted_erasure_is_completed_and_keeps_all_other_rows(spark, war
     for schema, name in [("bronze", "bronze_events"), ("silver", "silver_events"), ("backup", "silver_events")]:
         before, after = warehouse.table(schema, name).read(0), warehouse.table(schema, name).read()
         assert_same_rows(after, before.join(erased, "user_id", "left_anti").select(*before.columns))
+
+
+def test_the_next_sync_does_not_copy_erased_rows_back_into_the_backup(spark, warehouse):
+    backup = Backup(silver_table(warehouse), warehouse.table("backup", "events"))
+    backup.source.append(frame(spark, "silver_events", [event(user_id="gone"), event(time=at(days=1))]))
+    backup.sync()
+    gone = deleted_users(frame(spark, "user_changes", [change("delete", 1, "gone")]))
+    erase_users(gone, {"silver": backup.source, "backup": backup.ledger}, warehouse.table("privacy", "erasures"))
+    backup.sync()
+    assert tuples(backup.ledger.read(), "user_id") == [("u",)]

@@ -33,6 +33,7 @@ from clickstrata.streaming.visits import current_visits, maintain_visits, visits
 from tests.support import (
     assert_same_rows,
     at,
+    dying_after_commit,
     dying_before_commit,
     event,
     event_line,
@@ -56,13 +57,14 @@ STREAMS = {
 
 
 def deliver_shuffled(source_file: str, inbox: Path, target: Table, job: Callable[[DataFrame, Table], object]) -> None:
-    """Deal the rows out to three deliveries. The second crashes, and is still open when the third lands."""
+    """Deal the rows out to three deliveries. The first is offered twice, and the second is still open at the third."""
     rows, spark = pq.read_table(source_file), target.spark
     order = random.Random(3).sample(range(len(rows)), len(rows))
     stream = spark.readStream.schema(spark.read.parquet(source_file).schema).parquet(str(inbox))
 
     pq.write_table(rows.take(order[0::3]), inbox / "0.parquet")
-    job(stream, target)
+    with dying_after_commit(target):
+        job(stream, target)
     pq.write_table(rows.take(order[1::3]), inbox / "1.parquet")
     with dying_before_commit(target):
         job(stream, target)
@@ -91,7 +93,7 @@ def test_the_replica_does_not_depend_on_the_order_of_changes(spark, warehouse, l
     assert_same_rows(current_replica(replica), run_sql(definition("streaming/users_replica"), awkward_dir))
 
 
-def test_an_interrupted_backfill_resumes(spark, warehouse, awkward_dir):
+def test_an_interrupted_job_resumes_in_its_warehouse(spark, warehouse, awkward_dir):
     with dying_before_commit(live_user_metrics_table(warehouse)):
         stream_gold_upsert(spark, awkward_dir, warehouse.root)
     expected = run_sql(definition("gold/daily_user_metrics"), awkward_dir)
@@ -138,3 +140,14 @@ def test_silver_admits_the_same_events_as_sparks_own_watermark(spark, warehouse,
         maintain_live_events(stream_landing_folder(spark, str(landing)), users, live)
     assert live.read().count() == 5
     assert_same_rows(*(table.read().select(*ENRICHED_EVENT_COLUMNS) for table in (live, chain.silver)))
+
+
+def test_the_live_feed_keeps_its_state_when_a_delivery_is_offered_again(spark, warehouse, landing):
+    live, users = live_events_table(warehouse), frame(spark, "dim_users", [user()])
+    lines = stream_landing_folder(spark, str(landing))
+    land(landing / "1.json", event_line("a"))
+    with dying_after_commit(live):
+        maintain_live_events(lines, users, live)
+    land(landing / "2.json", event_line("a"), event_line("b"))
+    maintain_live_events(lines, users, live)
+    assert tuples(live.read(), "event_id") == [("a",), ("b",)]
