@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstrata.columns import SESSION_KEY
@@ -24,7 +24,7 @@ def count_moves(events: DataFrame) -> DataFrame:
     """
     order = ["event_timestamp", "is_purchase", "product_id"]
     steps = events.where(in_session()).withColumn("is_purchase", is_type("purchase")).select(*SESSION_KEY, *order)
-    # Purchases come first in this value, so after one it stays a purchase.
+    # A purchase outranks every view here, so all rows after one see it as their previous step.
     previous = max_before(F.struct("is_purchase", "event_timestamp", "product_id"))
     linked = with_running(steps, SESSION_KEY, order, previous=previous)
     on_path = linked.where(~F.col("previous.is_purchase").eqNullSafe(True))

@@ -1,6 +1,8 @@
 -- The days on which a product's views lie more than three deviations above its previous two weeks.
 WITH events AS (${gold/priced_events}),
-     daily AS (SELECT product_id, event_date, count(*) AS view_count FROM events WHERE event_type = 'view' GROUP BY ALL),
+     daily AS (
+         SELECT product_id, event_date, count(*) AS view_count FROM events WHERE event_type = 'view' GROUP BY ALL
+     ),
      baselines AS (
          SELECT today.*, coalesce(sum(earlier.view_count), 0) AS total,
                 14 * coalesce(sum(earlier.view_count * earlier.view_count), 0) - total * total AS spread

@@ -3,7 +3,8 @@ WITH dated AS (
          SELECT *, min(_ingested_at) OVER (PARTITION BY _source_file) AS first_ingested_at FROM (${bronze/typed_events})
      ),
      owned AS (
-         SELECT *, first(_source_file) OVER (PARTITION BY event_id ORDER BY first_ingested_at, _source_file) AS first_file
+         SELECT *,
+                first(_source_file) OVER (PARTITION BY event_id ORDER BY first_ingested_at, _source_file) AS first_file
          FROM dated
      )
 SELECT _source_file, count(*) AS row_count, count(_rescued_data) AS rescued_rows,

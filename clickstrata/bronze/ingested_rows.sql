@@ -24,7 +24,8 @@ SELECT texts['id'] AS id, texts['event_id'] AS event_id, texts['user_id'] AS use
        texts['session_id'] AS session_id, texts['product_id'] AS product_id, texts['event_type'] AS event_type,
        texts['quantity'] AS quantity,
        -- DuckDB rewrites numbers, so a bare price is taken from the line itself.
-       coalesce(nullif(regexp_extract(object, '"unit_price":(-?[0-9][^,}]*)', 1), ''), texts['unit_price']) AS unit_price,
+       coalesce(nullif(regexp_extract(object, '"unit_price":(-?[0-9][^,}]*)', 1), ''), texts['unit_price'])
+           AS unit_price,
        texts['event_timestamp'] AS event_timestamp,
        if(object IS NULL, raw_line, members) AS _rescued_data, source_file AS _source_file
 FROM lines LEFT JOIN texts USING (source_file, line_no) LEFT JOIN rescued USING (source_file, line_no)

@@ -1,7 +1,8 @@
 -- Every silver and gold table with the state of its backup.
 WITH paired AS (
     SELECT source.*, backup.table_id AS backup_id,
-           (SELECT arg_max(committed_at, commit_version) FROM table_history WHERE table_id = backup.table_id) AS last_sync
+           (SELECT arg_max(committed_at, commit_version) FROM table_history WHERE table_id = backup.table_id)
+               AS last_sync
     FROM stored_tables AS source
     LEFT JOIN (FROM stored_tables WHERE schema_name = 'backup') AS backup USING (catalog_name, table_name)
     WHERE source.schema_name IN ('silver', 'gold')

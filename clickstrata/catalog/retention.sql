@@ -15,7 +15,8 @@ SELECT stored.table_id,
        (SELECT count(*) FROM commits WHERE table_id = stored.table_id AND is_expired) AS expired_commits,
        (SELECT min(commit_version) FROM commits WHERE table_id = stored.table_id AND NOT is_expired)
            AS oldest_kept_version,
-       count(*) FILTER (is_purgeable) AS purgeable_files, sum(if(is_purgeable, size_bytes, 0))::BIGINT AS purgeable_bytes,
+       count(*) FILTER (is_purgeable) AS purgeable_files,
+       sum(if(is_purgeable, size_bytes, 0))::BIGINT AS purgeable_bytes,
        count(*) FILTER (NOT is_purgeable) AS held_files, sum(if(NOT is_purgeable, size_bytes, 0))::BIGINT AS held_bytes
 FROM stored_tables AS stored LEFT JOIN removed ON removed.table_id = stored.table_id
 GROUP BY stored.table_id

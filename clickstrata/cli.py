@@ -11,6 +11,8 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from clickstrata.backup.backup_set import BackupSet
+from clickstrata.bronze.ingest import ingest_landing_folder
+from clickstrata.bronze.schema import BRONZE_TABLE
 from clickstrata.jobs import all_jobs
 from clickstrata.medallion.chain import Medallion
 from clickstrata.medallion.reload import reload_users
@@ -24,6 +26,7 @@ from clickstrata.sources.warehouse import Warehouse
 
 LAYERS = ("bronze", "silver", "gold")
 SHOWN_ROWS = 50
+STATUS_SECONDS = 60
 
 
 def _instant(text: str) -> datetime:
@@ -81,6 +84,13 @@ def users(spark: SparkSession, options: Namespace) -> object:
     return reload_users(extract, warehouse, options.bronze_schema, options.silver_schema)
 
 
+def ingest(spark: SparkSession, options: Namespace) -> object:
+    """Take the new files of a landing folder into bronze, and no further."""
+    bronze = Warehouse(spark, options.warehouse).table(options.bronze_schema, BRONZE_TABLE)
+    query = ingest_landing_folder(options.landing, bronze, options.continuous)
+    return query.awaitTermination() if query else {"bronze_version": bronze.version()}
+
+
 def chain(spark: SparkSession, options: Namespace) -> object:
     """Carry the new files of a landing folder through bronze and silver to gold."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -96,8 +106,8 @@ def backup(spark: SparkSession, options: Namespace) -> object:
     def stream_until_interrupted() -> None:
         try:
             print(backups.start_streams())
-            if backups.streams():
-                spark.streams.awaitAnyTermination()
+            while backups.streams() and not spark.streams.awaitAnyTermination(STATUS_SECONDS):
+                print(backups.stream_status())
         finally:
             backups.stop_streams()
 
@@ -164,6 +174,7 @@ def build_parser() -> ArgumentParser:
     add(sandbox, "warehouse", "landing")
     add(land, "landing").add_argument("--events", type=int, default=2000)
     add(users, "warehouse", "extract")
+    add(ingest, "warehouse", "landing").add_argument("--continuous", action="store_true", help="run until stopped")
     add(chain, "warehouse", "landing")
 
     backing_up = add(backup, "warehouse")

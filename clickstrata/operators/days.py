@@ -17,7 +17,7 @@ from clickstrata.functions.times import instant, utc_day
 
 _DAY_MICROS = 24 * 3600 * 10**6
 
-# A filter with dozens of ranges generates a method too long for the JVM to compile.
+# However many days are wanted, the file scan gets at most this many ranges to check.
 _MAX_SPANS = 4
 
 

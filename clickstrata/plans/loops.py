@@ -18,6 +18,8 @@ def for_looping(rows: DataFrame) -> DataFrame:
     The caller's session keeps its settings.
     """
     settings, loop = rows.sparkSession.conf.getAll, rows.sparkSession.newSession()
+    # The caller's own settings may include core ones, such as the checkpoint folder.
+    loop.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
     for name, value in settings.items() - loop.conf.getAll.items():
         loop.conf.set(name, value)
     stored = materialize(rows, loop)

@@ -71,7 +71,7 @@ def export_events(silver: DataFrame, users: DataFrame, export_dir: str) -> None:
 
 def read_export(spark: SparkSession, export_dir: str) -> DataFrame:
     """The current export, as an outside reader gets it."""
-    rows = spark.read.schema(EXPORT_SCHEMA).options(**_EXPORT_OPTIONS, mode="FAILFAST").json(f"{export_dir}/current")
+    rows = spark.read.json(f"{export_dir}/current", EXPORT_SCHEMA, mode="FAILFAST")
     return rows.select("event_date", *ENRICHED_EVENT_COLUMNS)
 
 

@@ -16,6 +16,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A stream runs the same plans for every delivery, and they need more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Keeps the event ids that a watermark remembers off the executors' heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -5,7 +5,8 @@ WITH gaps AS (
          WINDOW in_order AS (PARTITION BY user_id ORDER BY event_timestamp)
      ),
      numbered AS (
-         SELECT *, count(*) FILTER (follows_pause) OVER (PARTITION BY user_id ORDER BY event_timestamp) AS visit FROM gaps
+         SELECT *, count(*) FILTER (follows_pause) OVER (PARTITION BY user_id ORDER BY event_timestamp) AS visit
+         FROM gaps
      )
 SELECT user_id, min(event_timestamp) AS visit_start, max(event_timestamp) AS visit_end, count(*) AS event_count,
        count(*) FILTER (event_type = 'purchase') AS purchase_count,

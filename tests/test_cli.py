@@ -21,6 +21,8 @@ def test_a_sandbox_goes_through_the_chain_a_backup_a_rollback_and_a_restore(ware
     main(["chain", root, str(landing)])
     assert sizes() == (10_004, 10_000, 10_000)
     main(["land", str(landing)])
+    main(["ingest", root, str(landing)])
+    assert sizes() == (12_005, 10_000, 10_000)
     main(["chain", root, str(landing)])
     assert sizes() == (12_005, 12_000, 12_000)
 

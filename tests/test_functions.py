@@ -31,7 +31,11 @@ def outcomes(spark, function: Callable[[Column], Column], texts: Iterable[str |
 CONVERSIONS = [
     (to_int, {" +7 ": 7, "-0": 0, "2147483647": 2**31 - 1}, ["1.5", "two", "", "2147483648", "\t1", "1\n", "٣"]),
     (to_bigint, {"2147483648": 2**31}, ["9223372036854775808", "1e3"]),
-    (to_price, {" 5.10 ": 5.1, "-.5": -0.5, "1.25E1": 12.5}, ["NaN", "Infinity", "$5.1", "5,1", "5d", "1e999", "0x1p3"]),
+    (
+        to_price,
+        {" 5.10 ": 5.1, "-.5": -0.5, "1.25E1": 12.5},
+        ["NaN", "Infinity", "$5.1", "5,1", "5d", "1e999", "0x1p3"],
+    ),
     (
         to_instant,
         {
@@ -68,7 +72,13 @@ def test_rate(spark, part, whole, expected):
 # All personal data here is made up for the test.
 MASKED = {
     "mask_name": {"Ann Lee": "A***", "": "***", "\U0001f600x": "\U0001f600***"},
-    "mask_email": {"ann@shop.example": "an***@shop.example", "a@b@c": "a***@b", "@": "***@", "a@@b": "a***@", "": "***"},
+    "mask_email": {
+        "ann@shop.example": "an***@shop.example",
+        "a@b@c": "a***@b",
+        "a@@b": "a***@",
+        "@": "***@",
+        "": "***",
+    },
     "mask_credit_card": {"0000-0000-0000-1234": "****-****-****-1234", "12": "****-****-****-12"},
     "mask_ip": {"10.1.2.3": "10.XXX.XXX.3", "1.2.3.4.5": "1.XXX.XXX.4", "...": ".XXX.XXX.", "1.2.3": "***", "": "***"},
     "mask_user_id": {"USR_123": "USR_***23", "USR_7": "USR_***_7", "": "USR_***"},

@@ -70,7 +70,9 @@ def test_churn_scores_beat_any_constant_and_come_from_the_stored_model(spark, wa
     assert dict(tuples(rescored)) == pytest.approx(users.score.to_dict())
 
 
-@pytest.mark.parametrize(("job", "name"), [(cart_conversion_model, "cart_conversion"), (user_churn_model, "user_churn")])
+@pytest.mark.parametrize(
+    ("job", "name"), [(cart_conversion_model, "cart_conversion"), (user_churn_model, "user_churn")]
+)
 def test_weights_do_not_depend_on_events_after_the_cut(spark, warehouse, awkward_dir, tmp_path, job, name):
     for data_dir in (awkward_dir, without_events_from(CUT, awkward_dir, tmp_path / "earlier")):
         assert job(spark, data_dir, warehouse.root).where("score IS NULL OR score NOT BETWEEN 0 AND 1").isEmpty()

@@ -61,8 +61,8 @@ def test_copies_of_one_row_stay_spread_although_they_are_few_bytes(spark):
     copies = spark.range(4000, numPartitions=4).select(F.lit("hot").alias("key"), F.lit(0).alias("time"))
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "true"}):
         counted = with_running(copies, ["key"], ["time"], earlier=sum_before(F.lit(1)))
-        by_task = counted.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max("earlier").alias("last"))
-        assert tuples(by_task, "rows", "last") == [(1000, 999), (1000, 1999), (1000, 2999), (1000, 3999)]
+        by_task = counted.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("earlier"))
+        assert [row[1:] for row in tuples(by_task)] == [(1000, 999), (1000, 1999), (1000, 2999), (1000, 3999)]
 
 
 def test_components_of_a_long_shuffled_chain_and_a_star(spark):

@@ -93,11 +93,14 @@ def test_the_replica_does_not_depend_on_the_order_of_changes(spark, warehouse, l
     assert_same_rows(current_replica(replica), run_sql(definition("streaming/users_replica"), awkward_dir))
 
 
-def test_an_interrupted_job_resumes_in_its_warehouse(spark, warehouse, awkward_dir):
-    with dying_before_commit(live_user_metrics_table(warehouse)):
-        stream_gold_upsert(spark, awkward_dir, warehouse.root)
-    expected = run_sql(definition("gold/daily_user_metrics"), awkward_dir)
-    assert_same_rows(stream_gold_upsert(spark, awkward_dir, warehouse.root), expected)
+def test_a_job_resumes_in_its_warehouse_with_the_files_that_are_new(spark, warehouse, awkward_dir, tmp_path):
+    rows, folder = pq.read_table(f"{awkward_dir}/silver_events.parquet"), tmp_path / "silver_events.parquet"
+    folder.mkdir()
+    for number, part in enumerate([rows[:500], rows[500:]]):
+        pq.write_table(part, folder / f"{number}.parquet")
+        metrics = stream_gold_upsert(spark, str(tmp_path), warehouse.root)
+    assert_same_rows(metrics, run_sql(definition("gold/daily_user_metrics"), awkward_dir))
+    assert live_user_metrics_table(warehouse).version() == 1
 
 
 def test_each_cart_is_announced_once_on_the_clock_of_all_users(warehouse):
