@@ -22,7 +22,7 @@ class Rule:
     @property
     def passes(self) -> Column:
         """Whether a row meets the condition. An unknown outcome is a failure."""
-        return F.coalesce(F.expr(self.condition), F.lit(False))
+        return F.expr(f"coalesce({self.condition}, false)")
 
 
 def is_kept(rules: Sequence[Rule]) -> Column:

@@ -24,10 +24,18 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# On one machine the data is small, and what counts is the fixed cost of each plan and task.
+LOCAL_SETTINGS = {
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session on the master that spark-submit names, or on `local_cores` cores of this machine."""
     builder = SparkSession.builder.appName("clickstrata").config(map=SETTINGS)
     if local_cores:
-        builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
+        local = {**LOCAL_SETTINGS, "spark.sql.shuffle.partitions": local_cores}
+        builder = builder.master(f"local[{local_cores}]").config(map=local)
     return builder.config(map=dict(settings or {})).getOrCreate()
