@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickstrata.plans.sizes import estimated_bytes, will_broadcast
+from clickstrata.plans.sizes import will_broadcast
 
 # A key with more rows than this setting says is hot: it gets spread over several tasks.
 HOT_ROWS_SETTING = "spark.clickstrata.hotKeyRows"
@@ -19,9 +19,8 @@ DEFAULT_HOT_ROWS = 500_000
 # the ordinary route, which gives the same result.
 MAX_HOT_KEYS = 4096
 
-SALT = "_salt"
+SALT = "_clickstrata_salt"
 _SAMPLED_ROWS_PER_HOT_KEY = 50
-_MIN_BYTES_PER_ROW = 8
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
@@ -49,10 +48,11 @@ class HotKeys:
     def scatter(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Give the rows of hot keys one of the salts, and all others salt 0.
 
-        The salt is the input partition: unlike a random number it is the same when a task is retried, and
-        unlike a hash of the row it also separates identical copies.
+        The salt mixes the row, which separates the rows of one file, with the input partition, which separates
+        identical copies. Unlike a random number it is the same when a task is retried.
         """
-        return rows.withColumn(SALT, F.when(self.holds(keys), F.spark_partition_id() % self.salts).otherwise(0))
+        mixed = F.xxhash64(F.spark_partition_id(), F.struct("*").cast("string"))
+        return rows.withColumn(SALT, F.when(self.holds(keys), F.pmod(mixed, self.salts).cast("int")).otherwise(0))
 
     def replicate(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Repeat the rows of hot keys under every salt, so that each scattered row meets them once."""
@@ -64,8 +64,6 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Estimate from a sample which keys are hot. The answer steers work; no result depends on it."""
     settings = rows.sparkSession.conf
     hot_rows = int(settings.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-    if estimated_bytes(rows) < hot_rows * _MIN_BYTES_PER_ROW:
-        return HotKeys()
     enough = min(_SAMPLED_ROWS_PER_HOT_KEY, hot_rows)
     sample = rows.select(_key_hash(keys).alias("key_hash")).sample(enough / hot_rows, seed=0)
     counts = sample.groupBy("key_hash").agg(F.count("*").alias("hits")).where(F.col("hits") >= enough)

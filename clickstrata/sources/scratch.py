@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -18,13 +17,10 @@ _steps_to_release: ContextVar[list[files.TransientFolder]] = ContextVar("steps_t
 
 
 def _application_folder(spark: SparkSession) -> str:
+    """This application's place in the checkpoint folder or, if none is set, in the SQL warehouse. Both are shared."""
     context = spark.sparkContext
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not shared:
-        if context.master.split("[")[0] != "local":
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="clickstrata-"))
-        shared = context.getCheckpointDir()
+    named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    shared = named or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/scratch"
     return f"{shared.rstrip('/')}/clickstrata-{context.applicationId}"
 
 
@@ -33,17 +29,40 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_application_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
+def transient_folder(spark: SparkSession) -> files.TransientFolder:
+    """A new folder in the shared checkpoint folder that lasts until the application ends."""
+    return files.TransientFolder(spark, f"{_application_folder(spark)}/steps")
+
+
+def _store(rows: DataFrame, reader: SparkSession) -> tuple[DataFrame, files.TransientFolder]:
+    folder = transient_folder(rows.sparkSession)
+    _steps_to_release.get([]).append(folder)
+    rows.write.mode("append").parquet(folder.path)
+    return reader.read.schema(rows.schema).parquet(folder.path), folder
+
+
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute rows once, into Parquet files that last until the application ends, and read them back.
 
     This cuts the lineage in a way that survives the loss of executors. It also tells the optimizer the
     true size of the rows, which decides whether they are broadcast. `reader` takes them to another session.
     """
-    spark = rows.sparkSession
-    folder = files.TransientFolder(spark, f"{_application_folder(spark)}/steps")
-    _steps_to_release.get([]).append(folder)
-    rows.write.mode("append").parquet(folder.path)
-    return (reader or spark).read.schema(rows.schema).parquet(folder.path)
+    return _store(rows, reader or rows.sparkSession)[0]
+
+
+class Generations:
+    """The successive states of a loop, of which only the newest is kept on disk."""
+
+    def __init__(self) -> None:
+        self._folder: files.TransientFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Materialize the next state. The one before it can no longer be read."""
+        stored, folder = _store(rows, rows.sparkSession)
+        if self._folder:
+            self._folder.release()
+        self._folder = folder
+        return stored
 
 
 @contextmanager
