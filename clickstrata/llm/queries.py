@@ -16,11 +16,14 @@ from clickstrata.llm import credentials, personal_data
 from clickstrata.llm.chat import rotate_perspectives
 from clickstrata.llm.decontamination import find_contamination
 from clickstrata.llm.line_frequency import remove_frequent_lines
+from clickstrata.llm.main_text import extract_main_text
 from clickstrata.llm.packing import Limits, pack
+from clickstrata.llm.quality import score_quality
 from clickstrata.llm.sanitization import sanitize
 from clickstrata.llm.simhash import near_duplicate_groups
 from clickstrata.llm.text_statistics import with_text_statistics
 from clickstrata.llm.tokens import tokenizer_file
+from clickstrata.llm.toxicity import score_toxicity
 from clickstrata.sources.datasets import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -28,6 +31,23 @@ END_OF_DOCUMENT_ID = 1
 SEQUENCE_LIMITS = Limits(tokens=2048, segments=64, loss_tokens=2048)
 MAX_PADDING = 8
 
+# A score from this up predicts label 1.
+DECISION_THRESHOLD = 0.3
+
+# Per label, the number of folds that document ids are dealt into, and the fold that is never learned from.
+_FOLDS = {"toxic": (4, 2), "quality": (5, 0)}
+
+
+def _is_held_out(label: str) -> Column:
+    folds, held_out = _FOLDS[label]
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(held_out)
+
+
+def training_labels(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
+    """`doc_id` and one `label` of the documents that are not held out for measuring its classifier."""
+    labels = read_table(spark, data_dir, "labels")
+    return labels.where(~_is_held_out(label)).select("doc_id", F.col(label).alias("label"))
+
 
 def pack_documents(docs: DataFrame) -> DataFrame:
     """Pack plain documents, all of whose tokens bear loss. Each piece also gets `ids_crc32`, to check copies by."""
@@ -62,6 +82,23 @@ def credential_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(findings, credentials.STRONG_KINDS)
 
 
+def _predictions(scored: DataFrame, label: str) -> DataFrame:
+    predicted = (F.col("score") >= DECISION_THRESHOLD).cast("int")
+    return scored.select("doc_id", _is_held_out(label).alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, and mark those whose labels were not learned from."""
+    scored = score_toxicity(read_table(spark, data_dir, "documents"), training_labels(spark, data_dir, "toxic"))
+    return _predictions(scored, "toxic")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality, and mark those whose labels were not learned from."""
+    scored = score_quality(read_table(spark, data_dir, "documents"), training_labels(spark, data_dir, "quality"))
+    return _predictions(scored, "quality")
+
+
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its SimHash, in hexadecimal, and its group of near duplicates."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
@@ -93,3 +130,9 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     items = F.size("item_ids").cast("long").alias("n_items")
     digest = F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256")
     return found.select("doc_id", "n_words", "n_hit", items, digest, "contaminated")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every page."""
+    pages = extract_main_text(read_table(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

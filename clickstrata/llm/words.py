@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 import numpy as np
 from xxhash import xxh64_intdigest
@@ -40,15 +41,21 @@ def ranks_within(lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
 
 
+@cache
+def _separators_to_spaces(rule: bytes) -> bytes:
+    return bytes(code if rule[code] else ord(" ") for code in range(256))
+
+
 class Words:
-    """The words of some texts, with A to Z in lower case.
+    """The words of some texts, with A to Z in lower case unless `keep_case` is set.
 
-    Word `w` is `data[starts[w]:ends[w]]`. Text `t` begins at byte `text_starts[t]`, and its words are those from
-    `bounds[t]` up to `bounds[t + 1]`.
+    Word `w` is `data[starts[w]:ends[w]]`, and spaces surround it. Text `t` begins at byte `text_starts[t]`, and its
+    words are those from `bounds[t]` up to `bounds[t + 1]`.
     """
 
-    def __init__(self, texts: Sequence[bytes], rule: bytes = ALPHANUMERIC_RUNS):
-        self.data = b" ".join([b"", *texts, b" " * _LANE_BYTES]).lower()
+    def __init__(self, texts: Sequence[bytes], rule: bytes = ALPHANUMERIC_RUNS, keep_case: bool = False):
+        spaced = _separators_to_spaces(rule)
+        self.data = b" ".join([b"", *texts, b" " * _LANE_BYTES]).translate(spaced if keep_case else spaced.lower())
         classes = np.frombuffer(self.data.translate(rule), np.uint8)
         edges = np.flatnonzero(classes[1:] != classes[:-1]) + 1
         opening = np.flatnonzero(classes[edges])
