@@ -140,6 +140,9 @@ class BlockLabeller(Layer):
     def __init__(self, pages: Sequence[str], seed: int = 0):
         random = np.random.default_rng(seed)
         self.embedding = Dense(random, _PARENT_SHARE + 1, BLOCK_SIZE, squashed=True)
+        # The names of furniture start out as synonyms, and all other names as meaning nothing.
+        self.embedding.weights.value[:, _FIRST_FURNITURE_SLOT:_FIRST_NEUTRAL_SLOT] = random.normal(size=(BLOCK_SIZE, 1))
+        self.embedding.weights.value[:, _FIRST_NEUTRAL_SLOT:PATH_SLOTS] = 0
         self.reader = Bidirectional(LSTM, random, BLOCK_SIZE, STATE_SIZE)
         self.judge = Dense(random, BLOCK_SIZE + 2 * STATE_SIZE, 1)
         seeds, sampled = ([*map(_example, filter(None, map(leaf_blocks, own)))] for own in (_SEED_PAGES, pages))
