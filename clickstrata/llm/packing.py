@@ -106,17 +106,24 @@ def fill_sequences(
         yield unfinished
 
 
-def _tokenize(encoder: TextEncoder, end_id: int, text: str, doc_id: object, loss_spans: list[dict] | None) -> Piece:
-    """Encode the stretches inside and outside the loss spans apart, so that no token straddles an edge."""
+def _stretches(text: str, loss_spans: list[dict] | None) -> list[tuple[str, bool]]:
+    """The text cut at the edges of its loss spans, and whether each stretch bears loss."""
     stretches, done = [], 0
     for start, end in sorted((span["start"] or 0, span["end"] or 0) for span in loss_spans or () if span):
         if end > (start := max(start, done)):
-            stretches += [(encoder.encode(text[done:start]), False), (encoder.encode(text[start:end]), True)]
+            stretches += [(text[done:start], False), (text[start:end], True)]
             done = end
-    stretches += [(encoder.encode(text[done:]), loss_spans is None), (np.array([end_id], ID_TYPE), loss_spans is None)]
-    parts, bear_loss = zip(*stretches)
-    ids = np.concatenate(parts)
-    return Piece(doc_id, len(ids), 0, ids, np.repeat(bear_loss, [len(part) for part in parts]))
+    return [*stretches, (text[done:], loss_spans is None)]
+
+
+def _tokenize(encoder: TextEncoder, end_id: int, texts: list[str], doc_ids: list, loss_spans: list) -> Iterator[Piece]:
+    """Encode the stretches apart, so that no token straddles the edge of a span."""
+    by_text = list(map(_stretches, texts, loss_spans))
+    encoded = iter(encoder.encode([stretch for stretches in by_text for stretch, _ in stretches]))
+    for doc_id, stretches in zip(doc_ids, by_text):
+        parts = [*islice(encoded, len(stretches)), np.array([end_id], ID_TYPE)]
+        loss = np.repeat([bears_loss for _, bears_loss in (*stretches, stretches[-1])], list(map(len, parts)))
+        yield Piece(doc_id, len(loss), 0, np.concatenate(parts), loss)
 
 
 def _piece_rows(sequences: Iterable[list[Piece]], first_id: int) -> Iterator[tuple]:
@@ -153,10 +160,10 @@ def pack(
     encoder = docs.sparkSession.sparkContext.broadcast(TextEncoder(tokenizer_path))
 
     def packed(parts: Iterator[Columns]) -> Iterator[Columns]:
-        rows = (row for part in parts for row in zip(*part))
-        if first := next(rows, None):
-            examples = (_tokenize(encoder.value, end_id, *row[:-1]) for row in chain([first], rows))
-            pieces = _piece_rows(fill_sequences(examples, limits, max_padding), first[-1] << _SEQUENCE_NUMBER_BITS)
+        if first := next(parts, None):
+            partition, parts = first[3][0], chain([first], parts)
+            examples = chain.from_iterable(_tokenize(encoder.value, end_id, *part[:3]) for part in parts)
+            pieces = _piece_rows(fill_sequences(examples, limits, max_padding), partition << _SEQUENCE_NUMBER_BITS)
             while batch := list(islice(pieces, _PIECES_PER_BATCH)):
                 yield list(zip(*batch))
 

@@ -10,6 +10,8 @@ from functools import cached_property
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
@@ -17,6 +19,8 @@ MAX_REMEMBERED_WORDS = 1_000_000
 
 # Latin-1 letters, which no Unicode normalization joins with what follows, and then plain punctuation.
 _PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?#$%&*]*)")
+# Byte-level vocabularies spell the bytes that are not printable in Latin-1 as the code points from 256 on.
+_BYTE_ALPHABET = {byte: 256 + rank for rank, byte in enumerate([*range(33), *range(127, 161), 173])}
 _PROBE = "The  Élan of it's\tNAÏVE, straße?!\n12 x.\r\n the of  "
 
 
@@ -30,7 +34,7 @@ def _packed(ids: Sequence[int]) -> bytes:
 
 
 class _WordIds(dict):
-    """The packed ids of the words met so far, for a tokenizer that ignores case and white space."""
+    """The packed ids of the words met so far, for a byte-level tokenizer that ignores case and white space."""
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
@@ -38,12 +42,13 @@ class _WordIds(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode()
-        if word.isalpha() and word.islower():
-            ids = _packed([token.id for token in self._model.tokenize(text)])
-        elif (plain := _PLAIN_WORD.fullmatch(text)) and (letters := plain[1].lower()) != text:
+        if not (plain := _PLAIN_WORD.fullmatch(text)):
+            ids = _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
+        elif (letters := plain[1].lower()) != text:
             ids = self[letters.encode()] + self[plain[2].encode()]
         else:
-            ids = _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
+            spelled = text if text.isascii() else word.decode("latin-1").translate(_BYTE_ALPHABET)
+            ids = _packed([token.id for token in self._model.tokenize(spelled)])
         if len(self) >= MAX_REMEMBERED_WORDS:
             # Common words are met early, so the newest entries are the ones to forget.
             for _ in range(len(self) // 4):
@@ -51,8 +56,11 @@ class _WordIds(dict):
         self[word] = ids
         return ids
 
-    def of_text(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.encode().split()))
+    def of_texts(self, texts: Sequence[str]) -> list[bytes]:
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
+        words = split.values.cast(pa.binary()).dictionary_encode()
+        ids = pa.array(list(map(self.__getitem__, words.dictionary.to_numpy(zero_copy_only=False))), pa.binary())
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(words.indices)), b"").to_pylist()
 
 
 class TextEncoder:
@@ -77,11 +85,12 @@ class TextEncoder:
         words = _WordIds(self._tokenizer)
         added = self._tokenizer.get_added_tokens_decoder().values()
         has_added_words = any(_PLAIN_WORD.fullmatch(f"a{token.content}") for token in added)
-        return words if not has_added_words and words.of_text(_PROBE) == self._encode_whole(_PROBE) else None
+        return words if not has_added_words and words.of_texts([_PROBE]) == [self._encode_whole(_PROBE)] else None
 
     def _encode_whole(self, text: str) -> bytes:
         return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of a text, with no special tokens added."""
-        return np.frombuffer(self._encode_whole(text) if self._words is None else self._words.of_text(text), ID_TYPE)
+    def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
+        """The ids of each text, with no special tokens added."""
+        packed = map(self._encode_whole, texts) if self._words is None else self._words.of_texts(texts)
+        return [np.frombuffer(ids, ID_TYPE) for ids in packed]
