@@ -10,13 +10,17 @@ question. Long sessions are pruned by dominance instead, which loses no neighbor
   many sessions with a and have no larger audience, so b is not among a's k neighbors.
 
 Products are therefore paired only with leaders. The largest session yields k + 1 pairs per product, the next
-at most twice as many, and so on. In short sessions everyone leads, which costs at most SHORT_SESSION pairs
-per product. The sessions in which a candidate follows are counted afterwards.
+at most twice as many, and so on.
+
+Many unrelated long sessions leave few products alike. Against those, short sessions are paired first, at a cost of at
+most SHORT_SESSION pairs per visit, and give each product a floor: its k-th best similarity so far. Two products that
+share only long sessions share no more of them than either has been in up to the last. Where even that many would stay
+under the floor, the pair is never made. The sessions that the other pairs share are counted 64 at a time, in bit masks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstrata.columns import SESSION_KEY
@@ -33,6 +37,7 @@ SHORT_SESSION = 32
 BLOCK_SIZE = 256
 
 _VISIT = (*SESSION_KEY, "product_id")
+_PAIR = ["product_id", "other_product_id"]
 
 
 def nearest_products(silver: DataFrame, neighbors: int = 5, short_session: int = SHORT_SESSION) -> DataFrame:
@@ -40,38 +45,51 @@ def nearest_products(silver: DataFrame, neighbors: int = 5, short_session: int =
     visits = materialize(silver.where(in_session() & is_type("view")).select(*_VISIT).distinct())
     audiences = visits.groupBy("product_id").agg(F.count("*").alias("audience"))
     sizes = visits.groupBy(*SESSION_KEY).agg(F.count("*").alias("size"))
-    long_sessions = materialize(sizes.where(F.col("size") > short_session))
+    long_sessions = materialize(_numbered_by_size(sizes.where(F.col("size") > short_session)))
     long_visits = materialize(_with_leaders(visits, long_sessions, audiences, neighbors + 1))
+    masks = materialize(_session_masks(long_visits))
+
+    def best(scored: DataFrame) -> DataFrame:
+        order = [F.desc("similarity"), F.desc("shared_sessions"), "other_product_id"]
+        return top_per_group(scored, ["product_id"], order, neighbors, "neighbor_rank")
+
+    short_pairs = _pairs_in_short_sessions(lookup_join(visits, long_sessions, SESSION_KEY, "left_anti"))
+    counted = short_pairs.where(F.col("product_id") != F.col("other_product_id")).groupBy(*_PAIR).count()
+    so_far = materialize(best(_scored(materialize(counted), masks, audiences)))
+    floors = so_far.where(F.col("neighbor_rank") == neighbors).select("product_id", F.col("similarity").alias("floor"))
+    unseen = long_session_pairs(long_visits, floors).distinct().join(so_far, _PAIR, "left_anti")
+    challengers = _scored(materialize(unseen.withColumn("count", F.lit(0).cast("bigint"))), masks, audiences)
+    ranked = best(so_far.drop("neighbor_rank").unionByName(challengers))
+    return ranked.select("product_id", "neighbor_rank", "other_product_id", "shared_sessions", "similarity")
 
-    short_visits = lookup_join(visits, long_sessions, SESSION_KEY, "left_anti")
-    pairs = _pairs_in_short_sessions(short_visits).unionByName(_pairs_with_leaders(long_visits))
-    different = pairs.where(F.col("product_id") != F.col("other_product_id"))
-    candidates = materialize(different.groupBy("product_id", "other_product_id").count())
-    shared = _with_followed_sessions(candidates, long_visits)
 
-    sized = lookup_join(shared, audiences, ["product_id"], sample_from=candidates)
-    other_audiences = audiences.toDF("other_product_id", "other_audience")
-    sized = lookup_join(sized, other_audiences, ["other_product_id"], sample_from=candidates)
-    either = F.col("audience") + F.col("other_audience") - F.col("shared_sessions")
-    scored = sized.withColumn("similarity", F.col("shared_sessions") / either)
-    order = [F.desc("similarity"), F.desc("shared_sessions"), "other_product_id"]
-    ranked = top_per_group(scored, ["product_id"], order, neighbors, "neighbor_rank")
-    return ranked.select("product_id", "neighbor_rank", "other_product_id", "shared_sessions", "similarity")
+def _numbered_by_size(sessions: DataFrame) -> DataFrame:
+    """Give sessions a `number` from 0, largest first."""
+    sized = materialize(sessions.withColumn("negated_size", -F.col("size")))
+    ranked = with_running(sized, [], ["negated_size", *SESSION_KEY], larger=sum_before(F.lit(1)))
+    return ranked.select(*SESSION_KEY, "size", F.zeroifnull("larger").alias("number"))
 
 
 def _with_leaders(visits: DataFrame, long_sessions: DataFrame, audiences: DataFrame, leaders: int) -> DataFrame:
-    """The visits of long sessions, with the session's `size` and whether the product `leads` there."""
-    in_long = lookup_join(visits, long_sessions, SESSION_KEY).withColumn("negated_size", -F.col("size"))
+    """The visits of long sessions, with the product's `sessions_so_far` and whether it `leads` there."""
+    in_long = lookup_join(visits, long_sessions, SESSION_KEY).drop(*SESSION_KEY)
     in_long = lookup_join(in_long, audiences, ["product_id"], sample_from=visits)
     # A set of sessions is recognized by two sums of 64-bit hashes, so no product's sessions are ever gathered.
     fingerprint = {
-        f"earlier_sessions_{seed}": sum_before(F.xxhash64(F.lit(seed), *SESSION_KEY).cast("decimal(28,0)"))
+        f"earlier_sessions_{seed}": sum_before(F.xxhash64(F.lit(seed), "number").cast("decimal(28,0)"))
         for seed in range(2)
     }
-    marked = with_running(in_long, ["product_id"], ["negated_size", *SESSION_KEY], visits, **fingerprint)
-    marked = materialize(marked)
-    ranked = with_running(marked, [*SESSION_KEY, *fingerprint], ["audience", "product_id"], ahead=sum_before(F.lit(1)))
-    return ranked.select(*_VISIT, "size", (F.zeroifnull("ahead") < leaders).alias("leads"))
+    marked = with_running(in_long, ["product_id"], ["number"], visits, earlier=sum_before(F.lit(1)), **fingerprint)
+    marked = materialize(marked.withColumn("sessions_so_far", F.zeroifnull("earlier") + 1))
+    ranked = with_running(marked, ["number", *fingerprint], ["audience", "product_id"], ahead=sum_before(F.lit(1)))
+    leads = F.zeroifnull("ahead") < leaders
+    return ranked.select("number", "size", "product_id", "audience", "sessions_so_far", leads.alias("leads"))
+
+
+def _session_masks(long_visits: DataFrame) -> DataFrame:
+    """Per product and `word` of 64 long sessions, a `mask` of those that it is in."""
+    by_word = long_visits.groupBy("product_id", F.expr("number DIV 64").alias("word"))
+    return by_word.agg(F.expr("bit_or(shiftleft(1L, int(number % 64)))").alias("mask"))
 
 
 def _pairs_in_short_sessions(short_visits: DataFrame) -> DataFrame:
@@ -80,24 +98,37 @@ def _pairs_in_short_sessions(short_visits: DataFrame) -> DataFrame:
     return members.select("product_id", F.explode("products").alias("other_product_id"))
 
 
-def _pairs_with_leaders(long_visits: DataFrame) -> DataFrame:
-    blocks = F.ceil(F.col("size") / BLOCK_SIZE)
-    members = long_visits.select(*_VISIT, F.pmod(F.xxhash64("product_id"), blocks).alias("block"))
+def long_session_pairs(long_visits: DataFrame, floors: DataFrame) -> DataFrame:
+    """Each product with the leaders of its long sessions that could reach its `floor`."""
+    blocks, floor = F.ceil(F.col("size") / BLOCK_SIZE), F.zeroifnull("floor")
+    floored = lookup_join(long_visits, floors, ["product_id"], "left")
+    hopeful = floored.where(F.col("sessions_so_far") / F.col("audience") >= floor)
+    members = hopeful.withColumn("block", F.pmod(F.xxhash64("product_id"), blocks))
     leaders = long_visits.where("leads").select(
-        *SESSION_KEY,
-        F.col("product_id").alias("other_product_id"),
+        "number",
+        *[F.col(name).alias(f"other_{name}") for name in ("product_id", "audience", "sessions_so_far")],
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
     )
-    return members.join(leaders, [*SESSION_KEY, "block"]).select("product_id", "other_product_id")
+    could_reach = _similarity(F.least("sessions_so_far", "other_sessions_so_far")) >= floor
+    paired = members.join(leaders, ["number", "block"]).where(F.col("product_id") != F.col("other_product_id"))
+    return paired.where(could_reach).select(*_PAIR)
+
 
+def _similarity(shared: Column) -> Column:
+    return shared / (F.col("audience") + F.col("other_audience") - shared)
 
-def _with_followed_sessions(candidates: DataFrame, long_visits: DataFrame) -> DataFrame:
-    """Complete each pair's count by the shared sessions in which the other product doesn't lead."""
-    pair = ["product_id", "other_product_id"]
-    followed = long_visits.where(~F.col("leads")).select(*SESSION_KEY, F.col("product_id").alias("other_product_id"))
-    possible = lookup_join(candidates.select(*pair), followed, ["other_product_id"])
-    confirmed = possible.join(long_visits, list(_VISIT), "left_semi").select(*pair, F.lit(1).alias("count"))
-    return candidates.unionByName(confirmed).groupBy(*pair).agg(F.sum("count").alias("shared_sessions"))
+
+def _scored(pairs: DataFrame, masks: DataFrame, audiences: DataFrame) -> DataFrame:
+    """For pairs with their `count` of short sessions: `shared_sessions`, the long ones included, and `similarity`."""
+    with_own = lookup_join(pairs, masks, ["product_id"], "left")
+    others = masks.toDF("other_product_id", "word", "other_mask")
+    with_both = lookup_join(with_own, others, ["other_product_id", "word"], "left")
+    in_long = F.zeroifnull(F.sum(F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask")))))
+    shared = with_both.groupBy(*_PAIR).agg((F.max("count") + in_long).alias("shared_sessions"))
+    sized = lookup_join(shared, audiences, ["product_id"], sample_from=pairs)
+    other_audiences = audiences.toDF("other_product_id", "other_audience")
+    sized = lookup_join(sized, other_audiences, ["other_product_id"], sample_from=pairs)
+    return sized.select(*_PAIR, "shared_sessions", _similarity(F.col("shared_sessions")).alias("similarity"))
 
 
 def product_also_viewed(spark: SparkSession, data_dir: str) -> DataFrame:

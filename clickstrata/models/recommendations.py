@@ -27,6 +27,8 @@ REFINEMENTS = 2
 # A taste's ranking leans on overall popularity as if it had this much more weight from average users.
 POPULARITY_PRIOR = 10.0
 
+# The places of a user who has met much of the catalog are dealt out to tasks in portions of this size.
+_PLACES_PER_PORTION = 10_000
 _TASTE_COLUMNS = [f"taste_{taste}" for taste in range(TASTES)]
 
 
@@ -79,7 +81,10 @@ def recommend(events: DataFrame, count: int = 10) -> DataFrame:
     """
     met = materialize(events.groupBy("user_id", "product_id").agg(F.count("*").alias("events")))
     users = learn_tastes(met)
-    places = users.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("products_met") + count)))
+    last_place = F.col("products_met") + count
+    portions = users.withColumn("first_place", F.explode(F.sequence(F.lit(1), last_place, F.lit(_PLACES_PER_PORTION))))
+    own_places = F.sequence("first_place", F.least(last_place, F.col("first_place") + _PLACES_PER_PORTION - 1))
+    places = portions.repartition("user_id", "first_place").withColumn("place", F.explode(own_places))
     offered = lookup_join(places, rank_catalog(met, users), ["taste", "place"])
     unmet = offered.join(met, ["user_id", "product_id"], "left_anti")
     best = top_per_group(unmet, ["user_id"], ["place"], count, "recommendation_rank")

@@ -1,14 +1,14 @@
 """The fixed point of x = c + M x, for a sparse matrix M that is given as a table of weighted links.
 
 Repeating the update converges, but slowly where walks are long. So after a few steps the best combination
-of them is taken, which is restarted GMRES (Saad and Schultz, 1986), and while that gains little, one-way
+of them is taken, which is restarted GMRES (Saad and Schultz, 1986), and while that gains little,
 paths are shortened. The links and all vectors stay in Spark; only the inner products of the steps, a small
 square of numbers, leave it.
 """
 
 from __future__ import annotations
 
-from itertools import combinations_with_replacement, pairwise
+from itertools import combinations_with_replacement, count, pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from clickstrata.operators.skew import SALT, HotKeys, find_hot_keys, lookup_join
 from clickstrata.plans.loops import for_looping
-from clickstrata.sources.scratch import materialize
+from clickstrata.sources.scratch import Generations, materialize
 
 STEPS_PER_CYCLE = 8
-MAX_CYCLES = 2000
+_SHORTENINGS_PER_CYCLE = 3
 
 # A cycle is slow if it leaves more than this share of the residual's length.
 _SLOW_SHARE = 0.05
@@ -39,9 +39,12 @@ def solve_fixed_point(links: DataFrame, constants: DataFrame, tolerance: float =
     routes = for_looping(own_routes.unionByName(links.withColumnRenamed("source", "node"), allowMissingColumns=True))
     hot = find_hot_keys(routes, ["node"])
     values = routes.where(F.isnull("weight")).select("node", F.col("constant").alias("value"))
-    for _ in range(MAX_CYCLES):
-        steps = materialize(_with_residuals(values, routes, hot))
+    stored_steps, stored_routes, can_shorten = Generations(), Generations(), True
+    for cycle in count():
+        steps = stored_steps.advance(_with_residuals(values, routes, hot))
         products = _inner_products(steps)
+        if not np.isfinite(products).all():
+            raise ArithmeticError("The values grow without bound, so there is no fixed point.")
         taken = _best_weights(products)
         left = np.append(1.0, taken) - np.append(taken, 0.0)
 
@@ -49,10 +52,11 @@ def solve_fixed_point(links: DataFrame, constants: DataFrame, tolerance: float =
         values = steps.select("node", value.alias("value"))
         if steps.where(F.abs(_combination(left)) > tolerance * F.greatest(F.abs(value), F.lit(1.0))).isEmpty():
             return materialize(values, constants.sparkSession)
-        if left @ products @ left > _SLOW_SHARE**2 * products[0, 0]:
-            routes = materialize(_shortened(routes))
-            hot = find_hot_keys(routes, ["node"])
-    raise ArithmeticError(f"No fixed point within {MAX_CYCLES * STEPS_PER_CYCLE} steps.")
+        is_slow = left @ products @ left > _SLOW_SHARE**2 * products[0, 0]
+        for attempt in range(_SHORTENINGS_PER_CYCLE * is_slow):
+            if can_shorten := can_shorten and _has_short_equations(routes):
+                routes = stored_routes.advance(_shortened(routes, seed=cycle * _SHORTENINGS_PER_CYCLE + attempt))
+        hot = find_hot_keys(routes, ["node"]) if is_slow else hot
 
 
 def _with_residuals(values: DataFrame, routes: DataFrame, hot: HotKeys) -> DataFrame:
@@ -75,20 +79,49 @@ def _with_residuals(values: DataFrame, routes: DataFrame, hot: HotKeys) -> DataF
     return state
 
 
-def _shortened(routes: DataFrame) -> DataFrame:
-    """Substitute the equations with a single link into all others. This halves one-way paths and adds no link."""
+def _short_equations(routes: DataFrame, seed: int = 0) -> DataFrame:
+    """The `node` and `its_constant` of equations with one or two links, and whether each `is_chosen` this time.
+
+    One with two links is chosen if it draws a lower number than both its sources, so that two neighbors never are.
+    """
     equations = routes.groupBy("target").agg(
         F.count("weight").alias("links"),
-        F.max(F.when(F.isnotnull("weight"), F.col("node"))).alias("its_source"),
-        F.max("weight").alias("its_weight"),
+        F.min(F.when(F.isnotnull("weight"), F.xxhash64(F.lit(seed), "node"))).alias("lowest_draw"),
+        F.bool_or(F.isnotnull("weight") & (F.col("node") == F.col("target"))).alias("has_loop"),
         F.max("constant").alias("its_constant"),
     )
-    single = equations.where(F.col("links") == 1).withColumnRenamed("target", "node")
-    passing = lookup_join(routes.where(F.isnotnull("weight")), single, ["node"], "left")
-    links = passing.selectExpr("coalesce(its_source, node) AS node", "target", "weight * nvl(its_weight, 1) AS weight")
-    parts = routes.select("target", "constant").union(passing.selectExpr("target", "weight * its_constant"))
-    own_routes = parts.groupBy("target").agg(F.sum("constant").alias("constant")).withColumn("node", F.col("target"))
-    return own_routes.unionByName(links, allowMissingColumns=True)
+    is_chosen = (F.col("links") == 1) | (F.xxhash64(F.lit(seed), "target") < F.col("lowest_draw"))
+    short = equations.where(F.col("links").between(1, 2) & ~F.col("has_loop"))
+    return short.select(F.col("target").alias("node"), "its_constant", is_chosen.alias("is_chosen"))
+
+
+def _has_short_equations(routes: DataFrame) -> bool:
+    sources = routes.where(F.isnotnull("weight")).select("node").distinct()
+    return not sources.join(_short_equations(routes), "node", "left_semi").isEmpty()
+
+
+def _shortened(routes: DataFrame, seed: int) -> DataFrame:
+    """Substitute the chosen equations into all others. That halves one-way paths and cuts two-way ones by a third."""
+    links = routes.where(F.isnotnull("weight")).drop("constant")
+    own_links = links.select(F.col("target").alias("node"), F.struct("node", "weight").alias("link"))
+    chosen = lookup_join(own_links, _short_equations(routes, seed).where("is_chosen"), ["node"])
+    equations = chosen.groupBy("node", "its_constant").agg(F.collect_list("link").alias("its_links"))
+    passing = lookup_join(links, equations, ["node"], "left")
+    terms = passing.selectExpr("*", "posexplode_outer(its_links) AS (nth, link)").selectExpr(
+        "coalesce(link.node, node) AS node",
+        "target",
+        "weight * nvl(link.weight, 1) AS weight",
+        "if(nth = 0, weight * its_constant, NULL) AS constant",
+    ).unionByName(routes.where(F.isnull("weight")))
+
+    # A way there and back has become a link from a node to itself. Solving for the node removes it.
+    is_loop = F.col("node") == F.col("target")
+    leaving = 1 - F.zeroifnull(F.sum(F.when(is_loop, F.col("weight"))))
+    totals = terms.groupBy("target").agg(F.sum("constant").alias("constant"), leaving.alias("leaving"))
+    merged = terms.where(~is_loop).groupBy("node", "target").agg(F.sum("weight").alias("weight"))
+    scaled = lookup_join(merged, totals, ["target"], sample_from=links)
+    own_routes = totals.selectExpr("target AS node", "target", "if(constant = 0, 0, constant / leaving) AS constant")
+    return own_routes.unionByName(scaled.selectExpr("node", "target", "weight / leaving AS weight"), True)
 
 
 def _inner_products(steps: DataFrame) -> np.ndarray:

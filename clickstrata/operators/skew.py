@@ -92,3 +92,12 @@ def lookup_join(
     if not will_broadcast(lookup) and (hot := find_hot_keys(sample_from or facts, keys)):
         return hot.scatter(facts, keys).join(hot.replicate(lookup, keys), [*keys, SALT], how).drop(SALT)
     return facts.join(lookup, list(keys), how)
+
+
+def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may be hot on either side, or on both."""
+    if not (hot := find_hot_keys(right, keys)):
+        return lookup_join(left, right, keys)
+    is_hot = hot.holds(keys)
+    salted = hot.replicate(left.where(is_hot), keys).join(hot.scatter(right.where(is_hot), keys), [*keys, SALT])
+    return lookup_join(left.where(~is_hot), right.where(~is_hot), keys).unionByName(salted.drop(SALT))

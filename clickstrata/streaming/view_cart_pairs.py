@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clickstrata.columns import SESSION_KEY
 from clickstrata.functions.events import in_session, is_type
 from clickstrata.functions.times import period_number, shifted
-from clickstrata.operators.skew import lookup_join
+from clickstrata.operators.skew import pair_join
 from clickstrata.sources.datasets import stream_table
 from clickstrata.sources.tables import Table
 from clickstrata.sources.warehouse import Warehouse
@@ -36,7 +36,7 @@ def match_views_to_carts(with_views: DataFrame, with_carts: DataFrame) -> DataFr
     views = side(with_views, "view").withColumn("period", period_number("view_time", LONGEST_WAIT))
     carts = side(with_carts, "cart").withColumn("period", F.explode(F.array(cart_period - 1, cart_period)))
     in_time = F.col("cart_time").between(F.col("view_time"), shifted("view_time", LONGEST_WAIT))
-    return lookup_join(views, carts, [*_KEY, "period"]).where(in_time).drop("period")
+    return pair_join(views, carts, [*_KEY, "period"]).where(in_time).drop("period")
 
 
 def append_pairs(delivery: Delivery, pairs: Table) -> None:

@@ -9,6 +9,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from clickstrata.analytics import also_viewed
 from clickstrata.analytics.also_viewed import nearest_products
 from clickstrata.analytics.conversion import ordered_funnel
 from clickstrata.analytics.navigation import product_conversion_chain, product_navigation_rank
@@ -95,3 +96,18 @@ def test_pruning_long_sessions_loses_no_neighbor(spark, tmp_path, short_session)
     data_dir = write_data(tmp_path, silver_events=views)
     found = nearest_products(read_table(spark, data_dir, "silver_events"), short_session=short_session)
     assert_same_rows(found, run_sql(definition("analytics/nearest_products"), data_dir))
+
+
+def test_short_sessions_spare_most_pairs_of_many_unrelated_long_ones(spark, tmp_path, monkeypatch):
+    draw, made = random.Random(1), []
+    crawls = [draw.sample(range(400), 100) for _ in range(20)]
+    browsing = [draw.sample(range(shelf, shelf + 8), 4) for shelf in range(0, 400, 8) for _ in range(20)]
+    sessions = enumerate([*crawls, *browsing])
+    views = [event(session_id=f"s{session}", product_id=f"p{product}") for session, own in sessions for product in own]
+    pair_up = also_viewed.long_session_pairs
+    monkeypatch.setattr(also_viewed, "long_session_pairs", lambda *inputs: made.append(pair_up(*inputs)) or made[0])
+
+    data_dir = write_data(tmp_path, silver_events=views)
+    found = nearest_products(read_table(spark, data_dir, "silver_events"))
+    assert_same_rows(found, run_sql(definition("analytics/nearest_products"), data_dir))
+    assert made[0].count() < 0.25 * 20 * 100 * 99
