@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickstrata.backup.ledger import Backup
 from clickstrata.gold.tables import GOLD_DEFINITIONS
+from clickstrata.operators.multiset import COPIES
 from clickstrata.plans.parallel import side_by_side
 from clickstrata.silver.table import SILVER_TABLE
 from clickstrata.sources.literals import report_frame
@@ -92,7 +93,7 @@ class BackupSet:
                 return Verification(NO_BACKUP if backup.source.exists() else NO_SOURCE)
             source = backup.source.read()
             source_rows, backup_rows = source.count(), backup.row_count()
-            same_columns = set(source.columns) == set(backup.rows().columns)
+            same_columns = set(source.columns) == set(backup.ledger.read().drop(COPIES).columns)
             return Verification(_VERDICTS[source_rows == backup_rows, same_columns], source_rows, backup_rows)
 
         return self._for_each(verify_one)
@@ -114,16 +115,21 @@ class BackupSet:
         def describe(backup: Backup) -> dict:
             if not backup.ledger.exists():
                 return {"has_backup": False}
-            last_sync = backup.ledger.commit().committed_at
-            return {"has_backup": True, "backup_rows": backup.row_count(), "last_sync": last_sync}
+            return {"has_backup": True, "backup_rows": backup.row_count(), "last_sync": backup.last_sync()}
 
         return self._report(self._for_each(describe), "has_backup boolean, backup_rows bigint, last_sync timestamp")
 
     def run(self) -> DataFrame:
         """The recurring job: create, verify, list and sync. Verifying first shows how stale each backup was."""
-        created, verified, listed = self.create(), self.verify(), self.listing()
-        self.sync()
-        synced = self._for_each(lambda backup: backup.row_count() if backup.ledger.exists() else None)
+        created, verified = self.create(), self.verify()
+        previous_sync = {name: backup.last_sync() for name, backup in self.backups.items()}
+
+        def sync_and_count(backup: Backup) -> int | None:
+            if backup.source.exists():
+                return backup.sync()
+            return backup.row_count() if backup.ledger.exists() else None
+
+        synced = self._for_each(sync_and_count)
         outcomes = {
             name: {
                 "create_action": created[name],
@@ -131,15 +137,15 @@ class BackupSet:
                 "rows_before_sync": verified[name].backup_rows,
                 "verify_result": verified[name].result,
                 "rows_after_sync": synced[name],
+                "previous_sync": previous_sync[name],
             }
             for name in self.backups
         }
-        report = self._report(
+        return self._report(
             outcomes,
             "create_action string, source_rows bigint, rows_before_sync bigint, verify_result string, "
-            "rows_after_sync bigint",
+            "rows_after_sync bigint, previous_sync timestamp",
         )
-        return report.join(listed.selectExpr("table_name", "last_sync AS previous_sync"), "table_name")
 
     def start_streams(self, layer: str = "silver") -> dict[str, str]:
         """Keep copying the rows appended to a layer's tables: 'started', 'already_active' or 'no_source'.

@@ -6,24 +6,19 @@ copies, so it needs no key, rewrites nothing, and leaves every earlier state of
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Collection
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickstrata.operators.days import of_days
+from clickstrata.operators.days import day_of, of_days
 from clickstrata.operators.multiset import COPIES, counted, expand, minus, net, unbalanced_days
-from clickstrata.sources.layout import Layout
-from clickstrata.sources.tables import APPEND, Commit, Table
+from clickstrata.sources.layout import NULL_PARTITION, Layout
+from clickstrata.sources.tables import RESTORE, STATE_NOTE, Commit, Table
 from clickstrata.streaming.deliveries import Delivery, deliver
 
-_FULL_COPY = "CLONE"
-
-# Whether the ledger has had counted entries since its last full copy, and so must be netted when read.
-_HAS_COUNTS_NOTE = "has_counts"
-
 # The layout and the notes that the source had when it held the backed-up rows.
 _LAYOUT_NOTE = "source_layout"
 _NOTES_NOTE = "source_notes"
@@ -33,8 +28,20 @@ class BackupMismatch(RuntimeError):
     """A backup still differs from its source after a sync."""
 
 
+def backed_up_rows(ledger: Table, version: int | None = None) -> DataFrame:
+    """The rows that a ledger stands for, each as often as the source had it. Only days with deletes are netted."""
+    stored = ledger.read(version)
+    if COPIES not in stored.columns:
+        return stored
+    time = _time_column(ledger.commit(version))
+    day = F.coalesce((day_of(stored, time) if time else F.lit(None)).cast("string"), F.lit(NULL_PARTITION))
+    days = [name for (name,) in stored.where(F.col(COPIES) < 0).select(day).distinct().collect()]
+    netted = net(counted(entries_near(ledger, ledger.commit(version), days).where(day.isin(days))))
+    return expand(counted(stored.where(~day.isin(days))).unionByName(netted))
+
+
 class Backup:
-    """The backup of `source`, stored in `ledger`. It shares no file with the source."""
+    """The backup of `source`, stored in `ledger` by day. It shares no file with the source."""
 
     def __init__(self, source: Table, ledger: Table):
         self.source = source
@@ -46,8 +53,7 @@ class Backup:
 
     def rows(self, version: int | None = None) -> DataFrame:
         """The backed-up rows, each as often as the source had it."""
-        entries = self.entries(version)
-        return expand(net(entries)) if self.ledger.commit(version).notes.get(_HAS_COUNTS_NOTE) else entries.drop(COPIES)
+        return backed_up_rows(self.ledger, version)
 
     def changes_since(self, version: int) -> DataFrame:
         """The counted rows that turn an earlier state of the backup into the present one."""
@@ -59,82 +65,102 @@ class Backup:
         """How many rows a restore would give."""
         return self.entries().agg(F.zeroifnull(F.sum(COPIES))).first()[0]
 
+    def last_sync(self) -> str | None:
+        """When the backup was last written, if there is one."""
+        return self.ledger.commit().committed_at if self.ledger.exists() else None
+
     def synced_version(self) -> int | None:
         """The version of the source that the backup was last brought up to, if that is known."""
         return self.ledger.note(self.source.commit().progress_note)
 
     def copy(self, version: int | None = None) -> Commit:
-        """Start the ledger afresh with a full copy of the source."""
+        """Start the ledger afresh with a full copy of the source. One that is laid out by day is not shuffled."""
         copied = self.source.commit(version)
-        notes = {**_describing(copied), _HAS_COUNTS_NOTE: False}
-        return self.ledger.replace(self.source.read(copied.version), _FULL_COPY, notes=notes)
+        rows, is_by_day = self.source.read(copied.version), None not in copied.folders.values()
+        return self._writer(copied).replace(rows, "CLONE", notes=self._describing(copied), distributed=is_by_day)
 
-    def sync(self) -> None:
-        """Make the backup equal to the source with as little work as possible, and confirm by checksum.
+    def sync(self) -> int:
+        """Make the backup equal to the source by writing only differences, and return its number of rows.
 
-        If the source version of the last sync is known, only the folders that came or went since then are
-        compared. Any day whose checksums differ after that, as when the backup is damaged, is compared in full.
+        Rows that were merely appended since the last sync are copied. Then checksums per day compare the two, and
+        only the days that differ are compared row by row. A rewrite that changed no row therefore writes none.
         """
-        current, version = self.source.commit(), self.synced_version()
-        synced = None if version is None else self.source.commit(version)
-        if self._needs_full_copy(current, synced):
+        current, synced = self.source.commit(), self.synced_version()
+        if self._needs_full_copy(current):
             self.copy(current.version)
-        elif synced and synced.version < current.version and not self._was_edited():
-            came = self.source.read_folders(current, current.folders.keys() - synced.folders.keys())
-            went = self.source.read_folders(current, synced.folders.keys() - current.folders.keys())
-            self._record(minus(counted(came), counted(went)), current)
-
-        def difference() -> DataFrame:
-            return minus(counted(self.source.read(current.version)), self.entries())
-
-        time = current.layout["day_of"] or _first_time_column(self.source.read(current.version))
-        if days := unbalanced_days(difference(), time):
-            narrow = partial(of_days, name=time, days=days) if time else lambda rows: rows
-            self._record(narrow(difference()), current)
-            if unbalanced_days(narrow(difference()), time):
+        elif synced is not None and synced < current.version and self.source.only_appended_since(synced):
+            self._record(self.source.read_appended(synced, current.version), current)
+        time = _time_column(current)
+
+        def difference(days: Collection[str | None]) -> DataFrame:
+            sides = entries_near(self.source, current, days), entries_near(self.ledger, self.ledger.commit(), days)
+            both = minus(*map(counted, sides))
+            return of_days(both, time, days) if time else both
+
+        days, row_count = unbalanced_days(counted(self.source.read(current.version)), self.entries(), time)
+        if days:
+            self._record(net(difference(days)), current)
+            if unbalanced_days(difference(days), self.entries().limit(0), time)[0]:
                 raise BackupMismatch(self.ledger.path)
         elif self.synced_version() != current.version:
-            self._record(difference().limit(0), current)
+            self._record(self.source.read_folders(current, ()), current)
+        return row_count
 
     def stream(self, name: str) -> StreamingQuery:
         """Keep copying the rows appended to the source after the version that the backup holds."""
 
-        def copy_appended(delivery: Delivery, ledger: Table) -> None:
-            ledger.append(delivery.rows, notes=_describing(self.source.commit(delivery.number)))
+        def copy_appended(delivery: Delivery, _: Table) -> None:
+            self._record(delivery.rows, self.source.commit(delivery.number))
 
         return deliver(self.source, self.ledger, copy_appended, continuous=True, name=name)
 
     def restore(self) -> Commit:
         """Replace the source's rows and schema by the backup's, in one commit. The backup doesn't change.
 
-        The source also gets back the progress that it had then, so the job that feeds it redoes what came after.
+        The source also gets back the progress and the state that it had then, even if it was lost altogether, so the
+        job that feeds it redoes what came after.
         """
         backup = self.ledger.commit()
-        layout = backup.notes.get(_LAYOUT_NOTE)
+        layout, notes = backup.notes.get(_LAYOUT_NOTE), backup.notes.get(_NOTES_NOTE)
         source = self.source.with_layout(Layout(**layout)) if layout else self.source
-        notes, figures = backup.notes.get(_NOTES_NOTE), {"backup_version": backup.version}
-        return source.replace(self.rows(backup.version), "RESTORE", notes=notes, figures=figures)
+        if notes is not None:
+            notes = {**notes, STATE_NOTE: _copy_state(backup, self.ledger, source)}
+        figures = {"backup_version": backup.version}
+        return source.replace(self.rows(backup.version), RESTORE, notes=notes, figures=figures)
 
-    def _needs_full_copy(self, current: Commit, synced: Commit | None) -> bool:
-        """Whether there is no backup, a column was dropped or changed, or the source was rewritten whole."""
+    def _needs_full_copy(self, current: Commit) -> bool:
+        """Whether there is no backup, or a column was dropped or changed."""
         if not self.ledger.exists():
             return True
-        backed_up = self.entries().drop(COPIES).dtypes
-        has_other_columns = self.source.read(current.version).dtypes[: len(backed_up)] != backed_up
-        is_behind = synced is not None and synced.version < current.version
-        return has_other_columns or (is_behind and synced.folders.keys().isdisjoint(current.folders))
+        backed_up = self.ledger.read_folders(self.ledger.commit(), ()).drop(COPIES).dtypes
+        return self.source.read_folders(current, ()).dtypes[: len(backed_up)] != backed_up
+
+    def _writer(self, source: Commit) -> Table:
+        return self.ledger.with_layout(Layout(day_of=_time_column(source)))
+
+    def _record(self, entries: DataFrame, synced: Commit) -> None:
+        self._writer(synced).append(entries, notes=self._describing(synced))
+
+    def _describing(self, source: Commit) -> dict[str, Any]:
+        """Back up the state that belongs to a version of the source, and return the ledger's notes for that version."""
+        notes = {source.progress_note: source.version, _LAYOUT_NOTE: source.layout, _NOTES_NOTE: source.notes}
+        return {**notes, STATE_NOTE: _copy_state(source, self.source, self.ledger)}
 
-    def _was_edited(self) -> bool:
-        """Whether another job wrote last. After an erasure, the source's old folders would bring the rows back."""
-        return self.ledger.commit().operation not in (_FULL_COPY, APPEND)
 
-    def _record(self, changes: DataFrame, synced: Commit) -> None:
-        self.ledger.append(net(changes), notes={**_describing(synced), _HAS_COUNTS_NOTE: True})
+def _copy_state(commit: Commit, origin: Table, target: Table) -> dict[str, int]:
+    return {
+        purpose: target.companion(purpose).replace(origin.companion(purpose).read(version)).version
+        for purpose, version in commit.notes.get(STATE_NOTE, {}).items()
+    }
 
 
-def _describing(source: Commit) -> dict[str, Any]:
-    return {source.progress_note: source.version, _LAYOUT_NOTE: source.layout, _NOTES_NOTE: source.notes}
+def _time_column(commit: Commit) -> str | None:
+    times = (field["name"] for field in commit.schema["fields"] if field["type"] in ("date", "timestamp"))
+    return commit.layout["day_of"] or next(times, None)
 
 
-def _first_time_column(rows: DataFrame) -> str | None:
-    return next((name for name, kind in rows.dtypes if kind in ("date", "timestamp")), None)
+def entries_near(table: Table, commit: Commit, days: Collection[str | None]) -> DataFrame:
+    """The rows of a version, less the folders that are known to hold none of the days."""
+    wanted = {None, *(day or NULL_PARTITION for day in days)}
+    folders = [folder for folder, day in commit.folders.items() if day in wanted or not commit.layout["day_of"]]
+    return table.read_folders(commit, folders)

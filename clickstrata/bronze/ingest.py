@@ -20,11 +20,10 @@ from clickstrata.bronze.schema import BRONZE_TABLE, column_names, count_unknown_
 from clickstrata.columns import INGESTED_AT, PAYLOAD_COLUMNS, RESCUED_DATA, SOURCE_FILE
 from clickstrata.functions.json_fields import json_object, with_texts, written_fields
 from clickstrata.functions.text import is_blank, quoted
-from clickstrata.plans.sizes import spread_out
 from clickstrata.sources.backfill import periods
-from clickstrata.sources.datasets import read_table, stream_table
+from clickstrata.sources.datasets import DELIVERY_BYTES, read_table, stream_table
 from clickstrata.sources.landing import stream_landing_folder
-from clickstrata.sources.literals import report_frame
+from clickstrata.sources.literals import report_frame, text_array
 from clickstrata.sources.tables import DELETED_FILE_RETENTION_DAYS, HISTORY_RETENTION_DAYS, Commit, Table
 from clickstrata.sources.warehouse import Warehouse
 from clickstrata.streaming.deliveries import Delivery, deliver
@@ -40,12 +39,12 @@ RETENTION = {
 
 def bronze_rows(lines: DataFrame, fields: Sequence[str], ingested_at: datetime) -> DataFrame:
     """One row per line that isn't blank, with a column for each of `fields`, rescued data and lineage."""
-    line, texts, stored = F.col("raw_line"), F.col("texts"), F.lit(list(fields)).cast("array<string>")
-    without_column = F.map_filter(written_fields(line), lambda name, _: ~F.array_contains(stored, name))
-    needs_rescue = F.size(F.array_except(F.map_keys(texts), stored)) > 0
-    rescued = F.when(texts.isNull(), line).when(needs_rescue, json_object(without_column))
-    return with_texts(lines.where(~is_blank(line)), "raw_line").select(
-        *[texts[field].alias(column) for field, column in zip(fields, column_names(fields))],
+    without_column = f"map_filter({written_fields('raw_line')}, (name, json) -> NOT array_contains(stored, name))"
+    needs_rescue = F.size(F.array_except(F.map_keys("texts"), "stored")) > 0
+    rescued = F.when(F.isnull("texts"), F.col("raw_line")).when(needs_rescue, F.expr(json_object(without_column)))
+    parsed = with_texts(lines.where(~is_blank("raw_line")), "raw_line")
+    return parsed.withColumn("stored", text_array(fields)).select(
+        *[F.col("texts")[field].alias(column) for field, column in zip(fields, column_names(fields))],
         rescued.alias(RESCUED_DATA),
         F.lit(ingested_at).alias(INGESTED_AT),
         F.col("source_file").alias(SOURCE_FILE),
@@ -59,8 +58,7 @@ def append_lines(
 
     A new table starts with the `declared` fields. Rows, schema and `notes` are committed together.
     """
-    lines, fields = spread_out(lines), bronze.note(FIELDS_NOTE, declared)
-    inferred = inferred_fields_table(bronze)
+    fields, inferred = bronze.note(FIELDS_NOTE, declared), inferred_fields_table(bronze)
     if inferred.exists():
         fields = evolve(fields, inferred.read())
     fields = evolve(fields, count_unknown_names(lines, fields))
@@ -88,8 +86,8 @@ def ingest_lines(lines: DataFrame, bronze: Table, continuous: bool = False) -> S
 
 
 def ingest_landing_folder(folder: str, bronze: Table, continuous: bool = False) -> StreamingQuery | None:
-    """Ingest the new JSON-lines files anywhere under a landing folder."""
-    return ingest_lines(stream_landing_folder(bronze.spark, folder), bronze, continuous)
+    """Ingest the new JSON-lines files anywhere under a landing folder. A large backlog is committed in parts."""
+    return ingest_lines(stream_landing_folder(bronze.spark, folder, DELIVERY_BYTES), bronze, continuous)
 
 
 def ingest_by_day(
@@ -120,7 +118,7 @@ def shape_after_each_day(bronze: Table) -> DataFrame:
     per_column = reduce(DataFrame.union, runs).select("*", F.posexplode("filled").alias("index", "added_values"))
     shape = per_column.select(
         "run_date",
-        F.lit(list(fields)).cast("array<string>")[F.col("index")].alias("column_name"),
+        text_array(fields)[F.col("index")].alias("column_name"),
         (F.col("index") + 1).alias("column_position"),
         (F.col("index") >= F.col("width_before")).alias("is_new"),
         F.sum("added_rows").over(so_far).alias("table_rows"),
@@ -133,7 +131,7 @@ def shape_after_each_day(bronze: Table) -> DataFrame:
 def bronze_ingest(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Stream the landed lines into bronze, and return its fixed columns."""
     bronze = Warehouse(spark, warehouse).table("bronze", BRONZE_TABLE)
-    ingest_lines(stream_table(spark, data_dir, "landing_lines", delivery_bytes=None), bronze)
+    ingest_lines(stream_table(spark, data_dir, "landing_lines"), bronze)
     return bronze.read().select(*PAYLOAD_COLUMNS, RESCUED_DATA, SOURCE_FILE)
 
 

@@ -4,65 +4,74 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickstrata.columns import EVENT_COLUMNS
 from clickstrata.functions.convert import to_int, to_price
 from clickstrata.functions.events import is_type
+from clickstrata.functions.exact import limbs, rounded_quotient
 from clickstrata.functions.masks import apply_masks
 from clickstrata.sources.datasets import read_table
 
 WATCHED_PRODUCTS = ("PROD_10", "PROD_25", "PROD_50")
 
 
-def _with_purchase_amounts(bronze: DataFrame) -> DataFrame:
-    """Add `units` and `price` of purchases, and `exact_price`, which is null from a billion up."""
-    amounts = bronze.withColumns(
-        {
-            "units": F.when(is_type("purchase"), to_int("quantity")),
-            "price": F.when(is_type("purchase"), to_price("unit_price")),
-        }
-    )
-    # A vanishing price skips the cast, which would spell out an exponent such as 1e-999999999 digit by digit.
-    digits = F.when(F.abs("price") < 1e-19, "0").when(F.col("price").isNotNull(), F.trim("unit_price"))
-    return amounts.withColumn("exact_price", digits.try_cast("decimal(27,18)"))
+_TOTALS = "map_from_entries(collect_list(if(limb_sum IS NULL, NULL, struct(place, limb_sum))))"
+
 
+def _with_price_limbs(bronze: DataFrame) -> DataFrame:
+    """Add a purchase's `units`, whether it `has_price`, and that price's `place` and `digits`.
 
-def _rounded_sum(exact: Column, approximate: Column, divisor: Column | int = 1) -> Column:
-    """Aggregate: a sum over `divisor`, to cents. Floating point only takes over where decimals overflow."""
-    exact_sum = F.when(F.count(exact) == F.count(approximate), F.try_sum(exact))
-    return F.coalesce(F.round(exact_sum / divisor, 2).cast("double"), F.round(F.sum(approximate) / divisor, 2))
+    A price of many digits takes several rows. Only one of them `is_first`, so that each event counts once.
+    """
+    units = F.when(is_type("purchase"), to_int("quantity"))
+    has_price = F.when(is_type("purchase"), to_price("unit_price")).isNotNull()
+    cut = F.when(F.col("has_price"), F.expr(limbs("trim(unit_price)")))
+    rows = bronze.select(*EVENT_COLUMNS, units.alias("units"), has_price.alias("has_price"))
+    exploded = rows.select("*", F.posexplode_outer(cut).alias("position", "limb"))
+    return exploded.select("*", "limb.*", (F.zeroifnull("position") == 0).alias("is_first"))
 
 
 def product_purchases(bronze: DataFrame, products: Sequence[str] = WATCHED_PRODUCTS) -> DataFrame:
-    """Sessions, units and mean price of the purchases of some products."""
-    purchases = _with_purchase_amounts(bronze.where(F.col("product_id").isin(*products) & is_type("purchase")))
-    return purchases.groupBy("product_id", "event_type").agg(
-        F.count_distinct("session_id").alias("unique_sessions"),
-        F.sum("units").alias("total_qty"),
-        _rounded_sum(F.col("exact_price"), F.col("price"), F.nullifzero(F.count("price"))).alias("avg_unit_price"),
+    """Sessions, units and the exact mean price of the purchases of some products."""
+    key = ["product_id", "event_type"]
+    purchases = bronze.where(F.col("product_id").isin(*products) & is_type("purchase"))
+    by_place = _with_price_limbs(purchases).groupingSets([[*key, "place"], key], *key, "place")
+    is_whole_group, is_first = F.grouping("place") == 1, F.col("is_first")
+    sums = by_place.agg(
+        F.when(is_whole_group, F.count_distinct("session_id")).alias("unique_sessions"),
+        F.when(is_whole_group, F.sum(F.when(is_first, F.col("units")))).alias("total_qty"),
+        F.when(is_whole_group, F.count_if(is_first & F.col("has_price"))).alias("prices"),
+        F.when(~is_whole_group, F.sum(F.col("digits").cast("decimal(28,0)"))).alias("limb_sum"),
     )
+    whole = [F.max(name).alias(name) for name in ("unique_sessions", "total_qty", "prices")]
+    mean = f"if(prices > 0, {rounded_quotient('totals', 'prices')}, NULL) AS avg_unit_price"
+    merged = sums.groupBy(*key).agg(*whole, F.expr(_TOTALS).alias("totals"))
+    return merged.selectExpr(*key, "unique_sessions", "total_qty", mean)
 
 
 def user_spend(bronze: DataFrame, users: DataFrame) -> DataFrame:
-    """Event count, latest event and purchase spend of each known user, with the email masked.
+    """Event count, latest event and exact purchase spend of each known user, with the email masked.
 
     Events are summed up before the join, so the join sees one row per user on either side.
     """
-
-    def spend(price: str) -> Column:
-        return F.when(is_type("purchase"), F.col("units") * F.col(price)).otherwise(0)
-
-    per_user = (
-        _with_purchase_amounts(bronze)
-        .groupBy("user_id")
-        .agg(
-            F.count("event_id").alias("total_user_events"),
-            F.max("event_timestamp").alias("latest_event_timestamp"),
-            _rounded_sum(spend("exact_price"), spend("price")).alias("total_spend"),
-        )
+    is_skipped = is_type("purchase") & (~F.col("has_price") | F.isnull("units"))
+    by_place = _with_price_limbs(bronze).groupBy("user_id", F.zeroifnull("place").alias("place"))
+    sums = by_place.agg(
+        F.count_if(F.col("is_first") & F.isnotnull("event_id")).alias("events"),
+        F.max("event_timestamp").alias("latest"),
+        F.bool_or(~is_skipped.eqNullSafe(True)).alias("has_spend"),
+        F.sum((F.col("digits").cast("decimal(12,0)") * F.col("units")).cast("decimal(28,0)")).alias("limb_sum"),
+    )
+    per_user = sums.groupBy("user_id").agg(
+        F.sum("events").alias("total_user_events"),
+        F.max("latest").alias("latest_event_timestamp"),
+        F.when(F.bool_or("has_spend"), F.expr(_TOTALS)).alias("totals"),
     )
-    return apply_masks(users).select("user_id", "email").join(per_user, "user_id")
+    spend = F.when(F.isnotnull("totals"), F.expr(rounded_quotient("totals")))
+    known = apply_masks(users).select("user_id", "email").join(per_user, "user_id")
+    return known.withColumn("total_spend", spend).drop("totals")
 
 
 def product_purchase_report(spark: SparkSession, data_dir: str) -> DataFrame:

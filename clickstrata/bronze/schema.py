@@ -10,23 +10,19 @@ from pyspark.sql import functions as F
 from clickstrata.columns import LINEAGE_COLUMNS
 from clickstrata.functions.json_fields import VALUE_KINDS, field_names, is_kind, may_have_other_fields, written_fields
 from clickstrata.functions.text import ascii_lower
-from clickstrata.plans.sizes import spread_out
 from clickstrata.sources.datasets import read_table
+from clickstrata.sources.literals import text_array
 from clickstrata.sources.tables import Table
 from clickstrata.sources.warehouse import Warehouse
 
 BRONZE_TABLE = "bronze_events"
 
-# A client that uses ids as field names must not widen the table without end. Fields beyond this many are
-# kept in _rescued_data.
-MAX_FIELD_COLUMNS = 4096
-
 
 def infer_fields(lines: DataFrame) -> DataFrame:
     """One row per top-level field name in any line: how often it occurs, with which values, and since when."""
     json = F.col("json")
-    fields = F.explode(written_fields(F.col("raw_line"))).alias("field_name", "json")
-    by_file = spread_out(lines).select(fields, "landed_at", "source_file").groupBy("field_name", "source_file")
+    fields = F.explode(F.expr(written_fields("raw_line"))).alias("field_name", "json")
+    by_file = lines.select(fields, "landed_at", "source_file").groupBy("field_name", "source_file")
     per_file = by_file.agg(
         F.count("*").alias("lines"),
         F.count_if(json == "null").alias("nulls"),
@@ -45,9 +41,8 @@ def infer_fields(lines: DataFrame) -> DataFrame:
 
 def count_unknown_names(lines: DataFrame, known: Sequence[str]) -> DataFrame:
     """field_name and line_count as in `infer_fields`, for names that aren't `known`."""
-    line, known_names = F.col("raw_line"), F.lit(list(known)).cast("array<string>")
-    unknown = F.explode(F.array_except(field_names(line), known_names))
-    names = lines.where(may_have_other_fields(line, known_names)).select(unknown.alias("field_name"))
+    suspect = lines.withColumn("known", text_array(known)).where(may_have_other_fields("raw_line", "known"))
+    names = suspect.selectExpr(f"explode(array_except({field_names('raw_line')}, known)) AS field_name")
     return names.groupBy("field_name").agg(F.count("*").alias("line_count"))
 
 
@@ -60,8 +55,7 @@ def evolve(known: Sequence[str], seen: DataFrame) -> list[str]:
     folded = ascii_lower("field_name")
     spellings = seen.where(~folded.isin(taken)).groupBy(folded)
     winners = spellings.agg(F.max(F.struct("line_count", "field_name")).alias("winner")).select("winner.*")
-    admitted = winners.orderBy(F.desc("line_count"), "field_name").limit(max(MAX_FIELD_COLUMNS - len(known), 0))
-    return [*known, *sorted(row.field_name for row in admitted.collect())]
+    return [*known, *sorted(row.field_name for row in winners.collect())]
 
 
 def column_names(fields: Iterable[str]) -> list[str]:

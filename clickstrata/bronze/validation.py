@@ -2,48 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import asdict
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from clickstrata.bronze.layout import file_bounds, keys_by_file
-from clickstrata.bronze.reports import WATCHED_PRODUCTS, product_purchases, user_spend
-from clickstrata.catalog.inventory import may_hold, pruned_percent
-from clickstrata.plans.measure import measure
-from clickstrata.sources.datasets import read_table
-from clickstrata.sources.literals import report_frame
-
-_REPORT_SCHEMA = """
-    query_name string, seconds double, bytes_scanned bigint, rows_scanned bigint, files_read bigint,
-    files_pruned bigint, memory_spill_bytes bigint, disk_spill_bytes bigint
-"""
-
 
-def files_with_products(bronze: DataFrame, products: Sequence[str]) -> DataFrame:
-    """The rows of only those Parquet files whose least and greatest product_id admit one of the products."""
-    bounds = file_bounds(keys_by_file(bronze, ["product_id"]), F.col("product_id"))
-    needed = bounds.where(may_hold(F.col("least_key"), F.col("greatest_key"), products)).select("file_path")
-    return bronze.sparkSession.read.schema(bronze.schema).parquet(*[unquote(path) for (path,) in needed.collect()])
-
-
-def validate_reports(bronze: DataFrame, users: DataFrame) -> DataFrame:
-    """Measure both reports. Few pruned files in the product report mean that bronze needs reclustering."""
-    narrowed = files_with_products(bronze, WATCHED_PRODUCTS)
-    pruned = len(bronze.inputFiles()) - len(narrowed.inputFiles())
-    runs = {
-        "product_purchase_report": (product_purchases(narrowed), pruned),
-        "user_spend_report": (user_spend(bronze, users), 0),
-    }
-    records = [
-        {"query_name": name, "files_pruned": files_pruned, **asdict(measure(query))}
-        for name, (query, files_pruned) in runs.items()
-    ]
-    return report_frame(bronze.sparkSession, records, _REPORT_SCHEMA).select("*", pruned_percent())
+from clickstrata.bronze.reports import product_purchase_report, user_spend_report
+from clickstrata.catalog.scans import measure_queries
 
 
 def query_validation_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run both bronze reports in full, and report their seconds, bytes, files read and pruned, and spill."""
-    return validate_reports(read_table(spark, data_dir, "bronze_events"), read_table(spark, data_dir, "dim_users"))
+    """Run both bronze reports in full, and report their seconds, bytes, files read and pruned, and spill.
+
+    Few pruned files in the product report mean that bronze needs reclustering.
+    """
+    reports = product_purchase_report, user_spend_report
+    return measure_queries(spark, {report.__name__: report(spark, data_dir) for report in reports})

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickstrata.operators.multiset import COPIES, counted
 from clickstrata.sources.datasets import read_table
 from clickstrata.sources.files import count_matching
 from clickstrata.sources.literals import report_frame
@@ -85,12 +86,15 @@ class StoreRecords:
 
 
 def _file_records(table: Table, table_id: int) -> list[DataFrame]:
-    """One row per file and unbroken stretch of versions; a rollback can bring a file back for a second."""
+    """One row per file and unbroken stretch of versions; a rollback can bring a file back for a second.
+
+    A backup's entries count with their signed number of copies, so its files add up to the rows that it stands for.
+    """
     records, newest = [], table.version()
     for versions, rows in table.read_shared().items():
         product = F.col("product_id") if "product_id" in rows.columns else F.lit(None).cast("string")
-        by_file = rows.groupBy("_metadata.file_path", "_metadata.file_size")
-        described = by_file.agg(F.count("*"), F.min(product), F.max(product))
+        by_file = counted(rows).groupBy("_metadata.file_path", "_metadata.file_size")
+        described = by_file.agg(F.sum(COPIES), F.min(product), F.max(product))
         starts = sorted({*versions} - {version + 1 for version in versions})
         ends = sorted({version + 1 for version in versions} - {*versions})
         for added, removed in zip(starts, ends):

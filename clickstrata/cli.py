@@ -5,7 +5,6 @@ from __future__ import annotations
 import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,14 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from clickstrata.backup.backup_set import BackupSet
 from clickstrata.bronze.ingest import ingest_landing_folder
 from clickstrata.bronze.schema import BRONZE_TABLE
+from clickstrata.catalog.scans import scan_report
 from clickstrata.jobs import all_jobs
 from clickstrata.medallion.chain import Medallion
+from clickstrata.medallion.recovery import replay_into_gold, restore_and_catch_up
 from clickstrata.medallion.reload import reload_users
-from clickstrata.medallion.sandbox import set_up_sandbox
-from clickstrata.plans.measure import measure
 from clickstrata.privacy.publish import register_reader_views
 from clickstrata.session import build_session
-from clickstrata.sources.synthetic import land_batch
+from clickstrata.silver.compaction import MIN_RUNS, compact_days
+from clickstrata.silver.quality import quarantine_table
+from clickstrata.silver.table import SILVER_TABLE
 from clickstrata.sources.tables import Table
 from clickstrata.sources.warehouse import Warehouse
 
@@ -46,6 +47,14 @@ def _schemas(options: Namespace) -> dict[str, str]:
     return {layer: getattr(options, f"{layer}_schema") for layer in LAYERS}
 
 
+def _medallion(spark: SparkSession, options: Namespace) -> Medallion:
+    return Medallion(Warehouse(spark, options.warehouse), **_schemas(options), publishes=True)
+
+
+def _users(spark: SparkSession, options: Namespace) -> DataFrame:
+    return Warehouse(spark, options.warehouse).table(options.bronze_schema, "dim_users").read()
+
+
 def _table(spark: SparkSession, options: Namespace) -> Table:
     schema, _, name = options.table.partition(".")
     table = Warehouse(spark, options.warehouse).table(schema, name)
@@ -68,16 +77,6 @@ def run(spark: SparkSession, options: Namespace) -> object:
     return rows.write.parquet(options.output) if options.output else rows
 
 
-def sandbox(spark: SparkSession, options: Namespace) -> object:
-    """Set up a development warehouse with invented users, and land its first batches of events."""
-    return set_up_sandbox(Warehouse(spark, options.warehouse), options.landing, options.bronze_schema)
-
-
-def land(spark: SparkSession, options: Namespace) -> object:
-    """Land one more batch of invented events, the last of them faulty."""
-    return land_batch(spark, options.landing, datetime.now(timezone.utc), count=options.events, faulty=1)
-
-
 def users(spark: SparkSession, options: Namespace) -> object:
     """Load a full Parquet extract of the users, publish it masked, and refresh the attributes in silver."""
     extract, warehouse = spark.read.parquet(options.extract), Warehouse(spark, options.warehouse)
@@ -93,12 +92,24 @@ def ingest(spark: SparkSession, options: Namespace) -> object:
 
 def chain(spark: SparkSession, options: Namespace) -> object:
     """Carry the new files of a landing folder through bronze and silver to gold."""
-    warehouse = Warehouse(spark, options.warehouse)
-    medallion = Medallion(warehouse, **_schemas(options))
-    medallion.run(options.landing, warehouse.table(options.bronze_schema, "dim_users").read())
+    medallion = _medallion(spark, options)
+    medallion.run(options.landing, _users(spark, options))
     return medallion.silver.commit().figures
 
 
+def replay(spark: SparkSession, options: Namespace) -> object:
+    """Repair the quarantined rows, and carry those that now pass into silver and gold."""
+    quarantine = quarantine_table(Warehouse(spark, options.warehouse), options.silver_schema)
+    return replay_into_gold(_medallion(spark, options), quarantine, _users(spark, options)).groupBy("outcome").count()
+
+
+def recover(spark: SparkSession, options: Namespace) -> object:
+    """Restore silver and gold from their backups, and redo the bronze rows that came since."""
+    backups = BackupSet(Warehouse(spark, options.warehouse), schemas=_schemas(options))
+    metrics = restore_and_catch_up(_medallion(spark, options), backups, _users(spark, options))
+    return metrics.groupBy("event_date").sum("restored_events", "redone_events").orderBy("event_date", ascending=False)
+
+
 def backup(spark: SparkSession, options: Namespace) -> object:
     """Create, verify, list, sync, restore or stream the backups of silver and gold; `run` does the first four."""
     backups = BackupSet(Warehouse(spark, options.warehouse), schemas=_schemas(options))
@@ -138,14 +149,16 @@ def rollback(spark: SparkSession, options: Namespace) -> object:
 
 def compact(spark: SparkSession, options: Namespace) -> object:
     """Rewrite the days of a table that several runs have added files to."""
+    if options.table == f"{options.silver_schema}.{SILVER_TABLE}":
+        return compact_days(_table(spark, options), options.min_runs).where("is_compacted").orderBy("event_date")
     return {"rewritten_days": _table(spark, options).compact()}
 
 
 def sql(spark: SparkSession, options: Namespace) -> object:
     """Run a query over a warehouse, whose user attributes it sees masked; --measure reports its cost instead."""
     register_reader_views(Warehouse(spark, options.warehouse), options.bronze_schema)
-    rows = spark.sql(options.query)
-    return asdict(measure(rows)) if options.measure else rows
+    _medallion(spark, options).publish()
+    return scan_report(spark, {options.measure: options.query}) if options.measure else spark.sql(options.query)
 
 
 def build_parser() -> ArgumentParser:
@@ -171,11 +184,11 @@ def build_parser() -> ArgumentParser:
     running.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
     running.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
 
-    add(sandbox, "warehouse", "landing")
-    add(land, "landing").add_argument("--events", type=int, default=2000)
     add(users, "warehouse", "extract")
     add(ingest, "warehouse", "landing").add_argument("--continuous", action="store_true", help="run until stopped")
     add(chain, "warehouse", "landing")
+    add(replay, "warehouse")
+    add(recover, "warehouse")
 
     backing_up = add(backup, "warehouse")
     backing_up.add_argument("step", choices=("run", "create", "verify", "list", "sync", "restore", "stream"))
@@ -188,8 +201,8 @@ def build_parser() -> ArgumentParser:
     target.add_argument("--time", type=_instant, help="ISO 8601, by default in UTC")
     rolling_back.add_argument("--approve", action="store_true")
 
-    add(compact, "warehouse", "table")
-    add(sql, "warehouse", "query").add_argument("--measure", action="store_true")
+    add(compact, "warehouse", "table").add_argument("--min-runs", type=int, default=MIN_RUNS, help="for silver's days")
+    add(sql, "warehouse", "query").add_argument("--measure", nargs="?", const="query", metavar="TEST_NAME")
     return parser
 
 

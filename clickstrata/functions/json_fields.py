@@ -1,10 +1,11 @@
-"""The top-level fields of a JSON object, without a schema and without changing any value.
+"""The top-level fields of a JSON object, without a schema, at any depth of nesting, and without changing any value.
 
 `from_json` validates the text and unescapes names and strings, but it ignores whatever follows the object,
 keeps repeated names, and rewrites other values (1.50 becomes 1.5). Most lines are flat objects to which none
-of that applies. For the rest, patterns check that the object fills the text and cut out each value as written.
+of that applies. In the rest, a count of the open brackets cuts out the nested values, and patterns do the others.
 
-Everything here is null for text that isn't exactly one JSON object. Of a repeated name the last field counts.
+The functions take and return SQL expressions, so that catalog views can use them too. They give null for text that
+isn't exactly one JSON object. Of a repeated name the last field counts.
 """
 
 from __future__ import annotations
@@ -14,66 +15,98 @@ from pyspark.sql import functions as F
 
 from clickstrata.plans.barriers import let, with_computed_once
 
-# RFC 8259 lets a reader limit nesting. Deeper text counts as malformed, which callers keep whole.
-MAX_DEPTH = 64
-
 # The kind of a JSON value other than null, by the characters it can start with.
 VALUE_KINDS = {"array": "[", "boolean": "tf", "number": "-0123456789", "object": "{", "string": '"'}
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_UNLIMITED = ", ".join(f"'{limit}', '{2**31 - 1}'" for limit in ("maxNestingDepth", "maxNumLen", "maxStringLen"))
+_OPTIONS = f"'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', {_UNLIMITED}"
+
 _SPACE = r"[ \t\r\n]*+"
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-_OPEN, _CLOSE = rf'[\[{{](?:{_STRING}|[^\[\]{{}}"]++', r")*+[\]}]"
-_NESTED = "|".join([_OPEN] * MAX_DEPTH) + _CLOSE * MAX_DEPTH
-_WHOLE_OBJECT = rf"\A{_SPACE}(?=\{{){_NESTED}{_SPACE}\z"
-_MEMBER = rf"{_STRING}{_SPACE}:{_SPACE}({_STRING}|[\w.+-]++|{_NESTED})"
+_RUN_OR_BRACKET = rf'(?:{_STRING}|[^\[\]{{}}"]++)++|.'
+_WHOLE_OBJECT = rf'\A{_SPACE}\{{(?:{_STRING}|[^{{}}"]++)*+\}}{_SPACE}\z'
+_MEMBER = rf"{_STRING}{_SPACE}:{_SPACE}({_STRING}|[\w.+\[\]-]++)"
 
 # The numbers that `from_json` gives back as they were written.
 _STABLE_NUMBER = r"0|-?[1-9][0-9]{0,6}(?:[0-9]*|\.0|\.[0-9]{0,5}[1-9])"
+_FLAT_MEMBER = rf'"[^"]*+": ?(?:"[^"]*+"|{_STABLE_NUMBER}|true|false|null)'
+_FLAT_OBJECT = rf"\A\{{(?:{_FLAT_MEMBER}(?:, ?|(?=\}}\z)))++\}}\z"
+
+
+def _decoded(text: str, kind: str = "map<string,string>") -> str:
+    return f"from_json({text}, '{kind}', map({_OPTIONS}))"
+
+
+def _is_flat(text: str) -> str:
+    return rf"""(NOT contains({text}, r'\"') AND {text} RLIKE r'{_FLAT_OBJECT}')"""
 
 
-def _decoded(text: Column) -> Column:
-    return F.from_json(text, "map<string,string>", _STRICT)
+def _starts_with_valid_object(text: str) -> str:
+    """Asking for no field makes the parser skip over every value, which it does without recursion."""
+    return f"from_json({text}, 'broken string', map({_OPTIONS}, 'columnNameOfCorruptRecord', 'broken')).broken IS NULL"
 
 
-def _is_flat(text: Column) -> Column:
-    member = rf'"[^"]*+": ?(?:"[^"]*+"|{_STABLE_NUMBER}|true|false|null)'
-    return ~text.contains('\\"') & text.rlike(rf"\A\{{(?:{member}(?:, ?|(?=\}}\z)))++\}}\z")
+def _without_nested_values(text: str) -> str:
+    """The `nested` objects and arrays of one such, and its `outer` text with [0], [1], ... in their place."""
+    state = "struct<depth int, done int, start int, outer string, nested array<string>>"
+    opens, closes = "(run IN ('[', '{'))", "(run IN (']', '}'))"
+    return f"""aggregate(
+        regexp_extract_all({text}, r'{_RUN_OR_BRACKET}', 0),
+        CAST(struct(0, 0, 0, '', array()) AS {state}),
+        (was, run) -> named_struct(
+            'depth', was.depth + int({opens}) - int({closes}),
+            'done', was.done + length(run),
+            'start', if(was.depth = 1, was.done, was.start),
+            'outer', CASE WHEN was.depth = 2 AND {closes} THEN was.outer || '[' || size(was.nested) || ']'
+                          WHEN was.depth + int({opens}) > 1 THEN was.outer
+                          ELSE was.outer || run END,
+            'nested', if(was.depth = 2 AND {closes},
+                         was.nested || array(substr({text}, was.start + 1, was.done - was.start + 1)),
+                         was.nested)))"""
 
 
-def _are_distinct(names: Column) -> Column:
-    return F.size(F.array_distinct(names)) == F.size(names)
+def _with_outline(text: str, body: str) -> str:
+    """`body`, which may mention `outline`, the text without its nested values, and `decoded`, its outer fields."""
+    cut = f"if({_starts_with_valid_object(text)}, {_without_nested_values(text)}, NULL)"
+    decoded = f"if(outline.outer RLIKE r'{_WHOLE_OBJECT}', {_decoded('outline.outer')}, NULL)"
+    return let("outline", cut, let("decoded", decoded, body))
 
 
-def _last_of_each_name(names: Column, values: Column) -> Column:
-    def is_last(entry: Column, index: Column) -> Column:
-        return F.array_position(F.reverse(names), entry["name"]) == F.size(names) - index
+def _members(text: str) -> str:
+    return f"regexp_extract_all({text}, r'{_MEMBER}', 1)"
 
-    without_repeats = F.map_from_entries(F.filter(F.arrays_zip(names.alias("name"), values), is_last))
-    return F.when(_are_distinct(names), F.map_from_arrays(names, values)).otherwise(without_repeats)
 
+_VALUES_AS_WRITTEN = f"""transform(
+    {_members("outline.outer")}, json -> if(startswith(json, '['), outline.nested[int(btrim(json, '[]'))], json))"""
 
-def _values_as_written(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(_MEMBER), 1)
 
+def _are_distinct(names: str) -> str:
+    return f"size(array_distinct({names})) = size({names})"
 
-def _names_in_order(text: Column) -> Column:
-    return F.when(_is_flat(text) | text.rlike(_WHOLE_OBJECT), F.map_keys(_decoded(text)))
 
+def _by_decoded_name(values: str) -> str:
+    """A map from the names of `decoded` to `values`."""
+    without_repeats = """map_from_entries(filter(
+        zip_with(names, items, (name, item) -> struct(name, item)),
+        (entry, place) -> array_position(reverse(names), names[place]) = size(names) - place))"""
+    as_map = f"if({_are_distinct('names')}, map_from_arrays(names, items), {without_repeats})"
+    return let("names", "map_keys(decoded)", let("items", values, as_map))
 
-def field_names(text: Column) -> Column:
+
+def field_names(text: str) -> str:
     """The distinct names."""
-    return F.array_distinct(_names_in_order(text))
+    return f"array_distinct(map_keys(if({_is_flat(text)}, {_decoded(text)}, {_with_outline(text, 'decoded')})))"
 
 
-def may_have_other_fields(text: Column, names: Column) -> Column:
-    """A quick test, which reads no values and is lenient about syntax, for a field beyond the array `names`."""
-    return F.size(F.array_except(F.json_object_keys(text), names)) > 0
+def may_have_other_fields(text: str, names: str) -> str:
+    """A quick test for a field beyond the array `names`. It reads no values, and in doubt it says yes."""
+    return f"coalesce(array_size(array_except(json_object_keys({text}), {names})), 1) > 0"
 
 
-def written_fields(text: Column) -> Column:
+def written_fields(text: str) -> str:
     """A map from each name to the JSON of its value, exactly as written."""
-    return let(_names_in_order(text), lambda names: _last_of_each_name(names, _values_as_written(text)))
+    flat = let("decoded", _decoded(text), _by_decoded_name(_members(text)))
+    return f"if({_is_flat(text)}, {flat}, {_with_outline(text, _by_decoded_name(_VALUES_AS_WRITTEN))})"
 
 
 def with_texts(rows: DataFrame, source: str, into: str = "texts") -> DataFrame:
@@ -81,30 +114,40 @@ def with_texts(rows: DataFrame, source: str, into: str = "texts") -> DataFrame:
 
     That is a string unescaped, null for JSON null, and any other value as written.
     """
-    text, decoded = F.col(source), F.col("_decoded")
-    names = F.map_keys(decoded)
-    exact_values = F.zip_with(
-        _values_as_written(text),
-        F.map_values(decoded),
-        lambda json, value: F.when(is_kind(json, "string"), value).when(value.isNotNull(), json),
-    )
-    texts = F.when(decoded.isNull() | (_is_flat(text) & _are_distinct(names)), decoded).when(
-        text.rlike(_WHOLE_OBJECT), _last_of_each_name(names, exact_values)
-    )
-    return with_computed_once(rows.withColumn("_decoded", _decoded(text)), into, texts).drop("_decoded")
+    as_text = """(json, text) -> if(startswith(json, '"') OR text IS NULL, text, json)"""
+    exact_values = f"zip_with({_VALUES_AS_WRITTEN}, map_values(decoded), {as_text})"
+    in_general = _with_outline(source, _by_decoded_name(exact_values))
+    texts = F.expr(f"if(_flat IS NOT NULL AND {_are_distinct('map_keys(_flat)')}, _flat, {in_general})")
+    flat = F.expr(f"if({_is_flat(source)}, {_decoded(source)}, NULL)")
+    return with_computed_once(rows.withColumn("_flat", flat), into, texts).drop("_flat")
+
+
+def string_value(json: str) -> str:
+    """What a value as written says if it is a string, and otherwise null."""
+    listed = f"'[' || {json} || ']'"
+    return f"""if(startswith({json}, '"'), {_decoded(listed, "array<string>")}[0], NULL)"""
+
+
+def string_elements(text: str) -> str:
+    """The strings among the elements of a text that is exactly one JSON array, unescaped; null for any other text."""
+    as_field = let("wrapped", f"""'{{"":' || {text} || '}}'""", written_fields("wrapped"))
+    strings = f"regexp_extract_all({_without_nested_values('list')}.outer, r'{_STRING}', 0)"
+    unescaped = _decoded(f"'[' || array_join({strings}, ',') || ']'", "array<string>")
+    is_whole_array = rf"startswith(list, '[') AND list = btrim({text}, ' \t\r\n')"
+    return let("list", f"try_element_at({as_field}, '')", f"if({is_whole_array}, {unescaped}, NULL)")
 
 
 def is_kind(json: Column, kind: str) -> Column:
-    """Whether a value as written is of one of the `VALUE_KINDS`."""
+    """Whether a column of values as written holds one of the `VALUE_KINDS`."""
     return F.substring(json, 1, 1).isin(*VALUE_KINDS[kind])
 
 
-def json_string(text: Column) -> Column:
+def json_string(text: str) -> str:
     """The text as a quoted and escaped JSON string."""
-    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+    return f"btrim(to_json(array({text})), '[]')"
 
 
-def json_object(fields: Column) -> Column:
+def json_object(fields: str) -> str:
     """The text of a JSON object, from a map like that of `written_fields`."""
-    members = F.transform_values(fields, lambda name, json: F.concat(json_string(name), F.lit(":"), json))
-    return F.concat(F.lit("{"), F.array_join(F.map_values(members), ","), F.lit("}"))
+    members = f"transform_values({fields}, (name, json) -> {json_string('name')} || ':' || json)"
+    return f"'{{' || array_join(map_values({members}), ',') || '}}'"

@@ -7,11 +7,15 @@ Null stays null. A malformed email or address is hidden completely, so it neithe
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickstrata.columns import RESCUED_DATA
+from clickstrata.functions.json_fields import json_object, json_string, string_value, written_fields
 from clickstrata.functions.text import quoted
+from clickstrata.plans.barriers import let
 
 # The body of each mask; {0} stands for the value. Unlike split_part, substring_index needs no pattern per row.
 MASKS = {
@@ -53,6 +57,36 @@ def apply_masks(rows: DataFrame, policy: Mapping[str, str] = ATTRIBUTE_MASKS) ->
     return rows.withColumns({name: F.expr(mask_sql(mask, quoted(name))) for name, mask in policy.items()})
 
 
+def masked_json_sql(text: str) -> str:
+    """SQL that masks, in a JSON object, the strings whose field is named like a user attribute in any case.
+
+    An object with such a field is written anew, which also drops earlier values of a repeated name. Any other text
+    stays as it is, character for character.
+    """
+    folded = f"translate(name, '{ascii_uppercase}', '{ascii_lowercase}')"
+    is_attribute = f"{folded} IN {tuple(ATTRIBUTE_MASKS)}"
+    cases = " ".join(f"WHEN '{name}' THEN {mask_sql(mask, 'clear')}" for name, mask in ATTRIBUTE_MASKS.items())
+    hidden = let("clear", string_value("json"), json_string(f"CASE {folded} {cases} END"))
+    masked = f"transform_values(fields, (name, json) -> coalesce(if({is_attribute}, {hidden}, NULL), json))"
+    rewritten = f"if(exists(map_keys(fields), name -> {is_attribute}), {json_object(masked)}, NULL)"
+    return f"if({text} IS NULL, NULL, coalesce({let('fields', written_fields(text), rewritten)}, {text}))"
+
+
+def mask_rescued_data(rows: DataFrame) -> DataFrame:
+    """Apply `masked_json_sql` to _rescued_data, if the rows have it."""
+    if RESCUED_DATA not in rows.columns:
+        return rows
+    return rows.withColumn(RESCUED_DATA, F.expr(masked_json_sql(RESCUED_DATA)))
+
+
+def masked_columns_sql(columns: Iterable[str]) -> list[str]:
+    """A select list that shows the columns with every user attribute masked, also in rescued data."""
+    shown = {name: quoted(name) for name in columns}
+    shown |= {name: mask_sql(mask, quoted(name)) for name, mask in masks_for(shown).items()}
+    shown |= {name: masked_json_sql(name) for name in shown if name == RESCUED_DATA}
+    return [f"{value} AS {quoted(name)}" for name, value in shown.items()]
+
+
 def register_masks(spark: SparkSession, schema: str | None = None) -> None:
     """Make all masks callable from SQL: as functions of `schema`, or else of this session."""
     for mask in MASKS:

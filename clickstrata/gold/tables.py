@@ -32,6 +32,7 @@ class GoldDefinition:
     """A table of `metrics` per event_date and `subject`."""
 
     name: str
+    comment: str
     subject: str
     metrics: Callable[[DataFrame], DataFrame]
     rules: Sequence[Rule]
@@ -49,6 +50,7 @@ class GoldDefinition:
 
 USER_METRICS = GoldDefinition(
     "gold_daily_user_metrics",
+    "Daily aggregated user metrics with revenue and activity analysis",
     "user_id",
     daily_user_metrics,
     (
@@ -59,6 +61,7 @@ USER_METRICS = GoldDefinition(
 )
 PRODUCT_METRICS = GoldDefinition(
     "gold_product_daily_metrics",
+    "Daily product performance metrics",
     "product_id",
     product_daily_metrics,
     (Rule("valid_product_date", "event_date IS NOT NULL AND product_id IS NOT NULL"),),

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickstrata.bronze.ingest import ensure_bronze, ingest_by_day, ingest_lines
 from clickstrata.bronze.schema import BRONZE_TABLE
+from clickstrata.catalog.views import create_schema, publish_table
+from clickstrata.gold.channels import CHANNEL_LAYOUT, CHANNEL_TABLE, channel_metrics
 from clickstrata.gold.tables import PRODUCT_METRICS, USER_METRICS, GoldTable
 from clickstrata.plans.parallel import side_by_side
 from clickstrata.silver.cleanse import cleanse
@@ -18,16 +20,40 @@ from clickstrata.sources.datasets import read_table, stream_table
 from clickstrata.sources.landing import stream_landing_folder
 from clickstrata.sources.warehouse import Warehouse
 
+_SILVER_DETAILS = {
+    "comment": "Cleaned silver layer with enriched clickstream events",
+    "properties": {"quality": "silver"},
+}
+_GOLD_PROPERTIES = {"quality": "gold", "layer": "analytics"}
+
 
 class Medallion:
-    """The bronze, silver and gold tables of a warehouse, under the given schema names."""
+    """The bronze, silver and gold tables of a warehouse, under the given schema names.
+
+    A chain that `publishes` ends every run by pointing their names in Spark's catalog at their newest versions.
+    """
 
-    def __init__(self, warehouse: Warehouse, bronze: str = "bronze", silver: str = "silver", gold: str = "gold"):
-        self.spark = warehouse.spark
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        bronze: str = "bronze",
+        silver: str = "silver",
+        gold: str = "gold",
+        publishes: bool = False,
+    ):
+        self.spark, self._warehouse, self._publishes = warehouse.spark, warehouse, publishes
         self.bronze = warehouse.table(bronze, BRONZE_TABLE)
         self.silver = silver_table(warehouse, silver)
         self.user_days = GoldTable(USER_METRICS, warehouse, gold)
         self.product_days = GoldTable(PRODUCT_METRICS, warehouse, gold)
+        self._publications = {
+            (bronze, "bronze_clickstream_events"): (self.bronze, {"masked": True}),
+            (bronze, "dim_users"): (warehouse.table(bronze, "dim_users"), {"masked": True}),
+            (silver, "silver_clickstream"): (self.silver, _SILVER_DETAILS),
+        }
+        for table in (self.user_days, self.product_days):
+            details = {"comment": table.definition.comment, "properties": _GOLD_PROPERTIES}
+            self._publications[gold, table.definition.name] = table.table, details
 
     def run(self, landing_folder: str, users: DataFrame) -> None:
         """Carry the new files of a landing folder through to gold. `users` is the unmasked dimension."""
@@ -46,8 +72,29 @@ class Medallion:
 
     def catch_up(self, users: DataFrame) -> None:
         """Bring silver up to date with bronze, and then both gold tables with silver."""
+        self.cleanse(users)
+        self.refresh_gold()
+
+    def cleanse(self, users: DataFrame) -> None:
+        """Bring silver up to date with bronze."""
         cleanse(self.bronze, users, self.silver)
+
+    def refresh_gold(self) -> None:
+        """Bring both gold tables up to date with silver."""
         side_by_side(self.spark, lambda gold: gold.follow(self.silver), [self.user_days, self.product_days])
+        if self._publishes:
+            self.publish()
+
+    def publish(self) -> None:
+        """Let SQL read the tables that exist by name, with their comments and properties. Bronze is shown masked."""
+        for (schema, name), (table, details) in self._publications.items():
+            if table.exists():
+                create_schema(self._warehouse, schema)
+                publish_table(table, schema, name, **details)
+
+    def published_names(self) -> list[str]:
+        """The names that `publish` gives, as schema.table."""
+        return [".".join(name) for name, (table, _) in self._publications.items() if table.exists()]
 
 
 def medallion_first_run(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -63,3 +110,13 @@ def medallion_daily_runs(spark: SparkSession, data_dir: str, warehouse: str | No
     chain = Medallion(Warehouse(spark, warehouse))
     chain.run_by_day(read_table(spark, data_dir, "landing_lines"), read_table(spark, data_dir, "dim_users"))
     return chain.product_days.metrics()
+
+
+def gold_channel_metrics(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Carry the landed lines into silver, and store daily traffic and purchases per device, campaign and tag."""
+    store = Warehouse(spark, warehouse)
+    chain, channels = Medallion(store), store.table("gold", CHANNEL_TABLE, CHANNEL_LAYOUT)
+    ingest_lines(stream_table(spark, data_dir, "landing_lines", delivery_bytes=None), chain.bronze)
+    chain.cleanse(read_table(spark, data_dir, "dim_users"))
+    channels.replace(channel_metrics(chain.silver.read(), chain.bronze.read()))
+    return channels.read()

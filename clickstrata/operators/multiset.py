@@ -8,7 +8,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from clickstrata.functions.text import quoted
@@ -58,11 +58,16 @@ def balances(rows: DataFrame, part: Column) -> DataFrame:
     )
 
 
-def unbalanced_days(rows: DataFrame, time: str | None) -> list[str | None]:
-    """The days of the column `time` whose counted rows don't cancel out. Rows without a time are under None."""
+def unbalanced_days(left: DataFrame, right: DataFrame, time: str | None) -> tuple[list[str | None], int]:
+    """The days of the column `time` on which two sets of counted rows differ, and the number of rows in `left`.
+
+    Rows without a time are under None.
+    """
+    size = Observation()
+    rows = minus(left.observe(size, F.zeroifnull(F.sum(COPIES)).alias("rows")), right)
     day = day_of(rows, time) if time else F.lit(None).cast("date")
-    unbalanced = balances(rows, day).where(~F.col("is_balanced"))
-    return [day for (day,) in unbalanced.select(F.col("part").cast("string")).collect()]
+    days = balances(rows, day).select(F.col("part").cast("string"), "is_balanced").collect()
+    return [day for day, is_balanced in days if not is_balanced], size.get["rows"] if days else 0
 
 
 def expand(rows: DataFrame) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +15,6 @@ def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with `value` computed once however often `body` mentions it; null if `value` is null."""
-    return F.transform(F.array(value), lambda bound: F.when(bound.isNotNull(), body(bound)))[0]
+def let(name: str, value: str, body: str) -> str:
+    """SQL for `body`, in which `name` stands for `value` and is computed only once; null if `value` is null."""
+    return f"transform(array({value}), {name} -> if({name} IS NULL, NULL, {body}))[0]"

@@ -1,64 +1,144 @@
-"""Running a query in full, discarding its rows, and reporting what its tasks read and spilled."""
+"""Running a query in full, discarding its rows, and reporting what it read, skipped and spilled.
+
+PySpark shows neither task metrics nor executed plans, so this module asks the JVM for them.
+"""
 
 from __future__ import annotations
 
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark import SparkContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_POLL_SECONDS = 0.01
+_EVENT_TIMEOUT_SECONDS = 120
+
+# The nodes of an adaptive plan that hold further plans without listing them as children, by the end of their name.
+_WRAPPERS = {
+    "AdaptiveSparkPlanExec": "executedPlan",
+    "QueryStageExec": "plan",
+    "EmptyRelationExec": "logical",
+    "EmptyRelation": "logical",
+    "LogicalQueryStage": "physicalPlan",
+}
 
 
 @dataclass(frozen=True)
 class RunFigures:
-    """The cost of one run. Bytes scanned are those actually fetched, so skipped columns don't count."""
+    """The cost of one run. `bytes_scanned` is the size of the files read, of which `bytes_fetched` were needed."""
 
     seconds: float
+    result_rows: int
+    rows_scanned: int
     files_read: int
+    files_pruned: int
     bytes_scanned: int
-    rows_scanned: int
+    bytes_fetched: int
     memory_spill_bytes: int
     disk_spill_bytes: int
 
 
-def measure(query: DataFrame) -> RunFigures:
-    """Run a query into the no-op sink. For SQL text, pass `spark.sql(text)`."""
-    with _stage_metrics(query.sparkSession.sparkContext) as stages:
+def measure(query: DataFrame, is_data_file: Callable[[str], bool] = lambda path: True) -> RunFigures:
+    """Run a query as a reader would, and drop its rows on the executors.
+
+    A file counts as pruned if no scan took a row from it, whether its folder's name or its statistics ruled it out.
+    Spark keeps no such list, so after the clock has stopped the run's own scans are asked again which files they
+    yield. For a query that stops early, such as one with a limit, that overstates the files read.
+    """
+    spark, execution = query.sparkSession, query.select("*")._jdf.queryExecution()
+    with _stage_metrics(spark) as stages:
         started = time.perf_counter()
-        query.write.format("noop").mode("append").save()
+        result_rows = execution.toRdd().count()
         seconds = time.perf_counter() - started
+    paths = [unquote(path) for path in query.inputFiles() if is_data_file(path)]
+    files_read, bytes_scanned = _files_with_rows(spark, list(_file_scans(execution.executedPlan())), paths)
     return RunFigures(
         seconds=round(seconds, 2),
-        files_read=len(query.inputFiles()),
-        bytes_scanned=sum(stage.inputMetrics().bytesRead() for stage in stages),
+        result_rows=result_rows,
         rows_scanned=sum(stage.inputMetrics().recordsRead() for stage in stages),
+        files_read=files_read,
+        files_pruned=len(paths) - files_read,
+        bytes_scanned=bytes_scanned,
+        bytes_fetched=sum(stage.inputMetrics().bytesRead() for stage in stages),
         memory_spill_bytes=sum(stage.memoryBytesSpilled() for stage in stages),
         disk_spill_bytes=sum(stage.diskBytesSpilled() for stage in stages),
     )
 
 
+def _file_scans(plan) -> Iterator:
+    kind = plan.getClass().getSimpleName()
+    if kind == "FileSourceScanExec":
+        yield plan
+    inner = [getattr(plan, accessor)() for ending, accessor in _WRAPPERS.items() if kind.endswith(ending)]
+    listed = [nodes.apply(index) for nodes in (plan.children(), plan.subqueries()) for index in range(nodes.size())]
+    for node in (*inner, *listed):
+        yield from _file_scans(node)
+
+
+def _files_with_rows(spark: SparkSession, scans: list, paths: list[str]) -> tuple[int, int]:
+    """The number and the bytes of those files from which any of the scans yields a row, before any filter."""
+
+    def comparable(path: Column) -> Column:
+        return F.regexp_replace(path, "^([^/]+)/+", "$1/").alias("path")
+
+    def files_of(scan) -> DataFrame:
+        by_row = spark._jvm.org.apache.spark.sql.execution.ColumnarToRowExec(scan) if scan.supportsColumnar() else scan
+        rows = DataFrame(spark._jsparkSession.internalCreateDataFrame(by_row.execute(), scan.schema(), False), spark)
+        return rows.select(F.input_file_name().alias("url"))
+
+    if not scans or not paths:
+        return 0, 0
+    urls = reduce(DataFrame.union, map(files_of, scans)).distinct()
+    read = urls.select(comparable(F.url_decode(F.replace("url", F.lit("+"), F.lit("%2B")))))
+    sizes = spark.read.format("binaryFile").load(paths).select(comparable(F.col("path")), "length")
+    return tuple(sizes.join(read, "path", "left_semi").agg(F.count("*"), F.zeroifnull(F.sum("length"))).first())
+
+
+@contextmanager
+def _tagged(spark: SparkSession) -> Iterator[Callable[[], set[int]]]:
+    """A function that gives the stages known so far of the jobs that this thread runs in the block."""
+    context, tag = spark.sparkContext, f"measure-{uuid4().hex}"
+
+    def stage_ids() -> set[int]:
+        jobs = map(context.statusTracker().getJobInfo, context._jsc.sc().statusTracker().getJobIdsForTag(tag))
+        return {stage for job in jobs for stage in job.stageIds}
+
+    context.addJobTag(tag)
+    try:
+        yield stage_ids
+    finally:
+        context.removeJobTag(tag)
+
+
 @contextmanager
-def _stage_metrics(context: SparkContext) -> Iterator[list]:
+def _stage_metrics(spark: SparkSession) -> Iterator[list]:
     """A list that afterwards holds the task metrics of the stages that this thread ran within the block.
 
-    PySpark has no listener for stages. Java's EventHandler makes one that queues completed stages inside the
-    JVM, so the events of a million tasks never reach Python.
+    Java's EventHandler makes a listener that queues completed stages inside the JVM, so the events of a million tasks
+    never reach Python. Events come late but in order: once a closing job has been heard of, so has everything else.
     """
-    java, scheduler, tag, metrics = context._jvm, context._jsc.sc(), f"measure-{uuid4().hex}", []
+    java, scheduler, metrics = spark._jvm, spark.sparkContext._jsc.sc(), []
     completed = java.java.util.concurrent.ConcurrentLinkedQueue()
     interface = java.java.lang.Class.forName("org.apache.spark.scheduler.SparkListenerInterface")
     listener = java.java.beans.EventHandler.create(interface, completed, "add", "stageInfo", "onStageCompleted")
     scheduler.addSparkListener(listener)
-    context.addJobTag(tag)
     try:
-        yield metrics
-        scheduler.listenerBus().waitUntilEmpty()
+        with _tagged(spark) as own_stages:
+            yield metrics
+        with _tagged(spark) as closing_stages:
+            spark.range(1, numPartitions=1).write.format("noop").mode("append").save()
+        deadline = time.monotonic() + _EVENT_TIMEOUT_SECONDS
+        while closing_stages().isdisjoint(stage.stageId() for stage in completed.toArray()):
+            if time.monotonic() > deadline:
+                raise TimeoutError("Spark dropped the events of the measured run.")
+            time.sleep(_POLL_SECONDS)
     finally:
-        context.removeJobTag(tag)
         scheduler.removeSparkListener(listener)
-    jobs = map(context.statusTracker().getJobInfo, scheduler.statusTracker().getJobIdsForTag(tag))
-    own_stages = {stage for job in jobs for stage in job.stageIds}
-    metrics += [stage.taskMetrics() for stage in completed.toArray() if stage.stageId() in own_stages]
+    own = own_stages()
+    metrics += [stage.taskMetrics() for stage in completed.toArray() if stage.stageId() in own]

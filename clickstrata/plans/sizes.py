@@ -4,10 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-# Less than this is not worth a shuffle, and more than this per core is split well enough by the scan.
-_SPREAD_FROM_BYTES = 2**20
-_SPLIT_BYTES = 4 * 2**20
-
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark expects, from the sizes of the files read; huge where it cannot tell."""
@@ -17,10 +13,3 @@ def estimated_bytes(rows: DataFrame) -> int:
 def will_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within spark.sql.autoBroadcastJoinThreshold, so that Spark broadcasts them."""
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def spread_out(rows: DataFrame) -> DataFrame:
-    """Deal out the rows of a few middle-sized files to all cores, before work that costs far more than moving them."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_middle_sized = _SPREAD_FROM_BYTES < estimated_bytes(rows) < cores * _SPLIT_BYTES
-    return rows.repartition(cores) if is_middle_sized and len(rows.inputFiles()) < cores else rows

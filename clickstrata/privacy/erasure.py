@@ -1,13 +1,13 @@
 """Removing the events of deleted users from every table that holds them.
 
 Erasure commits new versions. The older ones still hold the rows until their files are purged, which
-`clickstrata.catalog.versions.retention` plans. Run it after the chain: a stream that is behind on bronze
-takes the rows as they were appended.
+`clickstrata.catalog.versions.retention` plans. Streams that are behind don't take the erased rows either, so the
+chain cannot bring a user back.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, GroupedData, SparkSession
@@ -21,9 +21,12 @@ from clickstrata.silver.table import SILVER_TABLE
 from clickstrata.sources.datasets import read_table
 from clickstrata.sources.scratch import materialize
 from clickstrata.sources.tables import Table
+from clickstrata.sources.tombstones import delete_keys
 from clickstrata.sources.warehouse import Warehouse
 from clickstrata.users.states import changed_states, latest_states
 
+_DERIVED_SCHEMAS = ("silver", "gold", "backup")
+
 
 def deleted_users(feed: DataFrame) -> DataFrame:
     """The users whose last change is a delete, with its time."""
@@ -31,20 +34,16 @@ def deleted_users(feed: DataFrame) -> DataFrame:
     return deleted.select("user_id", F.col("changed_at").alias("deleted_at"))
 
 
-def erase_users(users: DataFrame, tables: Mapping[str, Table], record: Table) -> DataFrame:
+def erase_users(
+    users: DataFrame, tables: Mapping[str, Table], record: Table, derived: Sequence[Table] = ()
+) -> DataFrame:
     """Rewrite the parts of the tables that hold rows of the users. Returns `<label>_rows` removed and `rows_left`.
 
     What is about to be removed goes to `record` first. A run that follows an interrupted one therefore
-    still reports the rows that the first had already removed.
+    still reports the rows that the first had already removed. `derived` tables are rewritten without a count.
     """
     users = materialize(users)
 
-    def theirs(rows: DataFrame) -> DataFrame:
-        return lookup_join(rows, users, ["user_id"], "left_semi")
-
-    def others(rows: DataFrame) -> DataFrame:
-        return lookup_join(rows, users, ["user_id"], "left_anti")
-
     def rows_by_user() -> GroupedData:
         labelled = [
             counted(table.read()).select("user_id", COPIES, F.lit(label).alias("label"))
@@ -55,7 +54,7 @@ def erase_users(users: DataFrame, tables: Mapping[str, Table], record: Table) ->
     counts = [F.sum(F.when(F.col("label") == label, F.col(COPIES))).alias(f"{label}_rows") for label in tables]
     found = rows_by_user().agg(*counts).join(users, "user_id", "left_semi")
     record.append(users.join(found, "user_id", "left").fillna(0))
-    side_by_side(record.spark, lambda table: table.update(theirs, others, "DELETE"), tables.values())
+    side_by_side(record.spark, lambda table: delete_keys(table, users.select("user_id")), [*tables.values(), *derived])
 
     recorded = record.read().join(users, users.columns, "left_semi").groupBy(*users.columns)
     removed = recorded.agg(*[F.max(f"{label}_rows").alias(f"{label}_rows") for label in tables])
@@ -64,7 +63,7 @@ def erase_users(users: DataFrame, tables: Mapping[str, Table], record: Table) ->
 
 
 def user_erasure(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Carry the deletions in the change feed through bronze, silver and the backup."""
+    """Carry the deletions in the change feed through bronze, silver, the backup and all tables made from them."""
     store = Warehouse(spark, warehouse)
     tables = {
         "bronze": store.seeded("bronze", BRONZE_TABLE, data_dir),
@@ -72,4 +71,7 @@ def user_erasure(spark: SparkSession, data_dir: str, warehouse: str | None = Non
         "backup": store.seeded("backup", SILVER_TABLE, data_dir, "silver_backup"),
     }
     users = deleted_users(read_table(spark, data_dir, "user_changes"))
-    return erase_users(users, tables, store.table("privacy", "erasures"))
+    names = [(schema, name) for schema, name in store.table_names() if schema in _DERIVED_SCHEMAS]
+    others = [store.table(schema, name) for schema, name in names if name != SILVER_TABLE]
+    derived = [table for table in others if "user_id" in table.read().columns]
+    return erase_users(users, tables, store.table("privacy", "erasures"), derived)

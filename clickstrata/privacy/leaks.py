@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstrata.columns import RESCUED_DATA, SOURCE_FILE, USER_ATTRIBUTES
-from clickstrata.functions.json_fields import is_kind, json_object, json_string, with_texts, written_fields
-from clickstrata.functions.masks import ATTRIBUTE_MASKS, apply_masks, mask_sql
+from clickstrata.functions.json_fields import is_kind, with_texts, written_fields
+from clickstrata.functions.masks import apply_masks, mask_rescued_data
 from clickstrata.functions.text import ascii_lower
 from clickstrata.sources.datasets import read_table
 from clickstrata.sources.warehouse import Warehouse
@@ -33,37 +33,15 @@ def anonymity_by_columns(users: DataFrame) -> DataFrame:
     )
 
 
-def _is_attribute(name: Column) -> Column:
-    return ascii_lower(name).isin(*USER_ATTRIBUTES)
-
-
 def _is_leak(name: Column, json: Column) -> Column:
-    return _is_attribute(name) & is_kind(json, "string")
-
-
-def mask_rescued_data(bronze: DataFrame) -> DataFrame:
-    """Mask the strings in _rescued_data whose field is named like a user attribute, in any case.
-
-    An object with such a field is written anew, which also drops earlier values of a repeated name. All
-    other rescued data stays as it is, character for character.
-    """
-    cases = " ".join(f"WHEN '{name}' THEN {mask_sql(mask, 'text')}" for name, mask in ATTRIBUTE_MASKS.items())
-    masked_texts = F.expr(f"transform_values(_texts, (name, text) -> CASE lower(name) {cases} END)")
-
-    def hide(name: Column, json: Column) -> Column:
-        return F.when(_is_leak(name, json), json_string(masked_texts[name])).otherwise(json)
-
-    rescued = F.col(RESCUED_DATA)
-    rewritten = json_object(F.transform_values(written_fields(rescued), hide))
-    masked = F.when(F.exists(F.map_keys("_texts"), _is_attribute), rewritten).otherwise(rescued)
-    return with_texts(bronze, RESCUED_DATA, into="_texts").withColumn(RESCUED_DATA, masked).drop("_texts")
+    return ascii_lower(name).isin(*USER_ATTRIBUTES) & is_kind(json, "string")
 
 
 def rescued_attributes(bronze: DataFrame) -> DataFrame:
     """One row per user attribute in _rescued_data, with its field_name, its value and where it came from."""
     rescued, name = F.col(RESCUED_DATA), F.col("field_name")
     origins = bronze.where(rescued.isNotNull()).select(SOURCE_FILE, "id", "event_id", rescued)
-    leaks = F.explode(F.map_keys(F.map_filter(written_fields(rescued), _is_leak)))
+    leaks = F.explode(F.map_keys(F.map_filter(F.expr(written_fields(RESCUED_DATA)), _is_leak)))
     found = with_texts(origins, RESCUED_DATA).withColumn("field_name", leaks)
     return found.select(SOURCE_FILE, "id", "event_id", name, F.col("texts")[name].alias("value"))
 

@@ -6,10 +6,13 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickstrata.backup.ledger import backed_up_rows
+from clickstrata.catalog.views import create_schema
+from clickstrata.columns import RESCUED_DATA
 from clickstrata.functions.events import event_date
-from clickstrata.functions.masks import apply_masks, masks_for, register_masks
+from clickstrata.functions.masks import apply_masks, masked_columns_sql, register_masks
 from clickstrata.functions.text import quoted
-from clickstrata.silver.table import ENRICHED_EVENT_COLUMNS, with_masked_attributes
+from clickstrata.silver.table import ENRICHED_EVENT_COLUMNS, PROCESSING_TIMESTAMP, with_masked_attributes
 from clickstrata.sources import files
 from clickstrata.sources.datasets import read_table
 from clickstrata.sources.warehouse import Warehouse
@@ -31,8 +34,7 @@ def publish_users(users: DataFrame, warehouse: Warehouse, schema: str = "publish
     spark, table = warehouse.spark, warehouse.table(schema, "dim_users")
     (folder,) = table.replace(apply_masks(users)).folders
     view, location = f"{quoted(schema)}.dim_users", files.qualified(spark, table.locate(folder))
-    home = files.qualified(spark, f"{warehouse.root}/{schema}")
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)} LOCATION :home", {"home": home})
+    create_schema(warehouse, schema)
     register_masks(spark, schema)
     register_masks(spark)
     spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{quoted(location)}")
@@ -42,13 +44,14 @@ def publish_users(users: DataFrame, warehouse: Warehouse, schema: str = "publish
 def register_reader_views(warehouse: Warehouse, clear_schema: str = "bronze") -> list[str]:
     """Offer every table to SQL as a temporary view that starts with its schema's name, and return the names.
 
-    Only `clear_schema` stores user attributes unmasked, and its views mask them.
+    Only `clear_schema` and the raw rows that silver's rules have sorted hold user attributes unmasked. Their views mask
+    them, in rescued data too. A backup's view shows the rows that a restore would give.
     """
     views = []
     for schema, name in warehouse.table_names():
-        rows = warehouse.table(schema, name).read()
-        if schema == clear_schema:
-            rows = apply_masks(rows, masks_for(rows.columns))
+        rows = backed_up_rows(warehouse.table(schema, name))
+        if schema == clear_schema or (RESCUED_DATA in rows.columns and PROCESSING_TIMESTAMP not in rows.columns):
+            rows = rows.selectExpr(*masked_columns_sql(rows.columns))
         views.append(name if name.startswith(f"{schema}_") else f"{schema}_{name}")
         rows.createOrReplaceTempView(quoted(views[-1]))
     return views

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +12,7 @@ from clickstrata.columns import EVENT_COLUMNS, INGESTED_AT, USER_ATTRIBUTES
 from clickstrata.functions.text import quoted
 from clickstrata.operators.groups import least_per_group
 from clickstrata.silver.admission import COPY_ORDER
+from clickstrata.silver.cleanse import state_after_batch
 from clickstrata.silver.table import (
     ENRICHED_EVENT_COLUMNS,
     SILVER_RULES,
@@ -18,7 +22,7 @@ from clickstrata.silver.table import (
     stamped,
     with_masked_attributes,
 )
-from clickstrata.sources.datasets import read_table
+from clickstrata.sources.datasets import read_table, read_with_progress
 from clickstrata.sources.tables import Commit, Table
 from clickstrata.sources.warehouse import Warehouse
 
@@ -28,28 +32,51 @@ def first_copies(events: DataFrame) -> DataFrame:
     return least_per_group(events, ["event_id"], [INGESTED_AT, *COPY_ORDER])
 
 
-def rebuild(bronze: DataFrame, users: DataFrame, silver: Table) -> Commit:
-    """Replace silver by the valid first copies of all of bronze."""
+def rebuild(bronze: DataFrame, users: DataFrame, silver: Table, progress: Mapping[str, int] | None = None) -> Commit:
+    """Replace silver by the valid first copies of all of bronze.
+
+    The rows are committed with the watermark and the held ids that they leave, and with the `progress` of
+    `read_with_progress`, so that the stream goes on behind them.
+    """
     events = from_bronze(bronze)
     rows = with_masked_attributes(first_copies(events), users, sample_from=events)
-    return silver.replace(stamped(rows), rules=SILVER_RULES)
+    notes = {**(progress or {}), **state_after_batch(silver, events)}
+    return silver.replace(stamped(rows), rules=SILVER_RULES, notes=notes)
+
+
+def ids_held_by(silver: Table, events: DataFrame) -> DataFrame:
+    """The distinct ids of `events` that silver has. Few of them get broadcast into the scan of silver."""
+    stored, asked = (rows.select("event_id").distinct() for rows in (silver.read(), events))
+    return stored.join(asked, "event_id", "left_semi")
+
+
+def append_events(events: DataFrame, silver: Table, users: DataFrame | None, notes: Mapping[str, Any]) -> Commit:
+    """Append converted events under the columns that silver has. It needs `users` if those include their attributes."""
+    stored = silver.read().columns
+    rows = events.select(*[quoted(name) for name in events.columns if name in stored])
+    if has_user_attributes(silver):
+        if users is None:
+            raise ValueError(f"The rows of {silver.path} carry user attributes, so the users are needed.")
+        rows = with_masked_attributes(rows, users)
+    return silver.append(stamped(rows), rules=SILVER_RULES, notes=notes)
+
+
+def has_user_attributes(silver: Table) -> bool:
+    """Whether the table's rows carry their user's masked attributes."""
+    return set(USER_ATTRIBUTES) <= set(silver.read().columns)
 
 
-def merge_backlog(bronze: DataFrame, silver: Table, users: DataFrame | None = None) -> Commit:
-    """Append the valid first copies whose event_id silver lacks. Merging a backlog again adds nothing.
+def merge_backlog(
+    bronze: DataFrame, silver: Table, users: DataFrame | None = None, progress: Mapping[str, int] | None = None
+) -> Commit:
+    """Append the valid first copies whose event_id silver lacks. Neither a second merge nor the stream adds them again.
 
-    The new rows take the columns that silver has. Pass `users` if those include the user attributes.
+    `users` is as in `append_events`, and `progress` as in `rebuild`.
     """
-    stored, events = silver.read(), from_bronze(bronze)
-    shared = [quoted(name) for name in events.columns if name in (*stored.columns, INGESTED_AT)]
-    # The ids of a small backlog get broadcast into the scan of silver, whose own ids then need no shuffle.
-    known = stored.select("event_id").distinct().join(events.select("event_id").distinct(), "event_id", "left_semi")
-    missing = first_copies(events.select(*shared)).join(known, "event_id", "left_anti")
-    if users is not None:
-        missing = with_masked_attributes(missing, users, sample_from=events)
-    if INGESTED_AT not in stored.columns:
-        missing = missing.drop(INGESTED_AT)
-    return silver.append(stamped(missing), rules=SILVER_RULES)
+    events, stored = from_bronze(bronze), silver.read().columns
+    shared = [quoted(name) for name in events.columns if name in (*stored, INGESTED_AT)]
+    missing = first_copies(events.select(*shared)).join(ids_held_by(silver, events), "event_id", "left_anti")
+    return append_events(missing, silver, users, {**(progress or {}), **state_after_batch(silver, events)})
 
 
 def refresh_user_attributes(silver: Table, users: DataFrame) -> DataFrame:
@@ -71,13 +98,16 @@ def refresh_user_attributes(silver: Table, users: DataFrame) -> DataFrame:
 def silver_batch_rebuild(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Rebuild silver from all of bronze, and return its events."""
     silver = silver_table(Warehouse(spark, warehouse))
-    rebuild(read_table(spark, data_dir, "bronze_events"), read_table(spark, data_dir, "dim_users"), silver)
+    bronze, progress = read_with_progress(spark, data_dir, "bronze_events")
+    rebuild(bronze, read_table(spark, data_dir, "dim_users"), silver, progress)
     return silver.read().select(*ENRICHED_EVENT_COLUMNS)
 
 
 def silver_merge_backlog(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Merge the bronze backlog into the existing silver table, and return it with the new rows marked."""
     silver = Warehouse(spark, warehouse).seeded("silver", SILVER_TABLE, data_dir)
-    version = merge_backlog(read_table(spark, data_dir, "bronze_events"), silver).version
+    bronze, progress = read_with_progress(spark, data_dir, "bronze_events")
+    users = read_table(spark, data_dir, "dim_users") if has_user_attributes(silver) else None
+    version = merge_backlog(bronze, silver, users, progress).version
     earlier = silver.read(version - 1).select(*EVENT_COLUMNS, F.lit(False).alias("is_inserted"))
     return earlier.union(silver.read_appended(version - 1, version).select(*EVENT_COLUMNS, F.lit(True)))

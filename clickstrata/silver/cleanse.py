@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickstrata.functions.times import shifted
+from clickstrata.functions.times import instant, shifted
 from clickstrata.silver import admission
 from clickstrata.silver.table import (
     ENRICHED_EVENT_COLUMNS,
@@ -19,51 +20,59 @@ from clickstrata.silver.table import (
     with_masked_attributes,
 )
 from clickstrata.sources.datasets import read_table, stream_table
-from clickstrata.sources.tables import Commit, Table
+from clickstrata.sources.scratch import materialize
+from clickstrata.sources.tables import STATE_NOTE, Commit, Table
 from clickstrata.sources.warehouse import Warehouse
 from clickstrata.streaming.deliveries import Delivery, Source, deliver
 
 WATERMARK_NOTE = "watermark_micros"
+_HELD_IDS = "held_ids"
 
 
-def _held_ids_table(silver: Table) -> Table:
-    return silver.companion("held_ids")
+def remembered_ids(silver: Table) -> DataFrame | None:
+    """The event ids that the watermark has not passed yet; None before any job has held one."""
+    if (version := silver.note(STATE_NOTE, {}).get(_HELD_IDS)) is None:
+        return None
+    is_held = F.col(admission.HELD_UNTIL) > instant(silver.note(WATERMARK_NOTE))
+    return silver.companion(_HELD_IDS).read(version).where(F.coalesce(is_held, F.lit(True)))
 
 
-def remembered_ids(silver: Table) -> DataFrame | None:
-    """The event ids that the watermark has not passed yet; None before the first timed event.
+def _store_state(silver: Table, watermark: int | None, held: DataFrame) -> dict[str, Any]:
+    """Write held ids, and return the notes with which silver's commit adopts them and the watermark.
 
-    A table that was lost and restored from its backup has only its own latest rows to go by.
+    Ids written by an attempt that died before that commit are therefore never read.
     """
-    watermark, held = silver.note(WATERMARK_NOTE), _held_ids_table(silver)
-    if watermark is None:
-        return None
-    version = silver.note(held.commit().progress_note) if held.exists() else None
-    if version is None:
-        until = shifted("event_timestamp", admission.WATERMARK_DELAY).alias(admission.HELD_UNTIL)
-        ids = silver.read().select("event_id", until)
-    else:
-        ids = held.read(version)
-    return ids.where(F.unix_micros(admission.HELD_UNTIL) > watermark)
+    return {WATERMARK_NOTE: watermark, STATE_NOTE: {_HELD_IDS: silver.companion(_HELD_IDS).replace(held).version}}
+
+
+def state_after_batch(silver: Table, events: DataFrame, moves_watermark: bool = True) -> dict[str, Any]:
+    """The notes that a batch job must commit with its rows, so that the stream doesn't admit its `events` again."""
+    watermark, latest = silver.note(WATERMARK_NOTE), F.max("event_timestamp")
+    if moves_watermark:
+        reached = F.greatest(instant(watermark), shifted(latest, -admission.WATERMARK_DELAY))
+        watermark = events.agg(F.unix_micros(reached)).first()[0]
+    until, expiry = F.col(admission.HELD_UNTIL), shifted("event_timestamp", admission.WATERMARK_DELAY)
+    claims = events.select("event_id", expiry.alias(admission.HELD_UNTIL))
+    if (remembered := remembered_ids(silver)) is not None:
+        claims = claims.union(remembered.select("event_id", until))
+    current = claims.dropna().where(F.coalesce(until > instant(watermark), F.lit(True)))
+    return _store_state(silver, watermark, current.groupBy("event_id").agg(F.max(until).alias(admission.HELD_UNTIL)))
 
 
 def cleanse_delivery(delivery: Delivery, silver: Table, users: DataFrame | Table) -> Commit:
     """Append what survives of one or more whole bronze arrivals to silver, with counts per rule.
 
-    Silver's commit names the watermark and the version of the held ids that belong to its rows. Held ids
-    written by an attempt that died before that commit are therefore never read.
+    Bronze is read and converted once. The watermarks and the held ids then come from three columns of the result.
     """
-    events = from_bronze(delivery.rows)
-    start = silver.note(WATERMARK_NOTE)
+    events, start = materialize(from_bronze(delivery.rows)), silver.note(WATERMARK_NOTE)
     watermarks = admission.arrival_watermarks(events, start_micros=start)
     reached = watermarks.agg(F.unix_micros(F.max(admission.NEXT_WATERMARK))).first()[0]
     marked = admission.with_watermarks(events, watermarks)
 
-    held_table = _held_ids_table(silver)
-    held = held_table.replace(admission.held_ids(marked, remembered_ids(silver)))
-    survivors = admission.admitted(marked, held_table.read(held.version))
+    held = admission.held_ids(marked, remembered_ids(silver))
+    state = _store_state(silver, start if reached is None else reached, held)
+    survivors = admission.admitted(marked, silver.companion(_HELD_IDS).read(state[STATE_NOTE][_HELD_IDS]))
     rows = with_masked_attributes(survivors, users.read() if isinstance(users, Table) else users, sample_from=events)
-    state = {WATERMARK_NOTE: start if reached is None else reached, held.progress_note: held.version}
     return silver.append(stamped(rows), rules=SILVER_RULES, notes={**delivery.receipt, **state})
 
 

@@ -22,6 +22,11 @@ def rule_report(bronze: DataFrame) -> DataFrame:
     return rule_counts(first_copies(events), SILVER_RULES).join(raw, "rule_name")
 
 
+def quarantine_table(warehouse: Warehouse, schema: str = "silver") -> Table:
+    """Where rejected rows wait for repair and replay."""
+    return warehouse.table(schema, "quarantined_events")
+
+
 def split_by_rules(bronze: DataFrame, accepted: Table, quarantine: Table) -> None:
     """Write each bronze row, unconverted, to one of two tables. Quarantined rows name their failed_rules."""
     typed = typed_events(bronze.select(F.struct("*").alias("_raw"), *EVENT_COLUMNS))
@@ -38,6 +43,6 @@ def silver_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_quarantine(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Set the bronze rows that break a rule aside for repair and replay, and return them."""
     store = Warehouse(spark, warehouse)
-    quarantine = store.table("silver", "quarantined_events")
+    quarantine = quarantine_table(store)
     split_by_rules(read_table(spark, data_dir, "bronze_events"), store.table("silver", "accepted_events"), quarantine)
     return quarantine.read().select(*PAYLOAD_COLUMNS, RESCUED_DATA, SOURCE_FILE, "failed_rules")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickstrata.columns import EVENT_COLUMNS, LINEAGE_COLUMNS, USER_ATTRIBUTES
 from clickstrata.functions.convert import typed_events
-from clickstrata.functions.masks import apply_masks, masks_for
+from clickstrata.functions.masks import apply_masks, mask_rescued_data, masks_for
 from clickstrata.operators.rules import Rule
 from clickstrata.operators.skew import lookup_join
 from clickstrata.sources.layout import Layout
@@ -39,13 +39,13 @@ def from_bronze(bronze: DataFrame) -> DataFrame:
     """Convert the typed columns, and move fields sent by clients out of the way of silver's own columns.
 
     Such a field gets the prefix `sent_`, as do names with a leading underscore, which jobs keep for their
-    working columns. One that is named like a user attribute is also masked like it.
+    working columns. One that is named like a user attribute is also masked like it, in rescued data too.
     """
     reserved = (*USER_ATTRIBUTES, PROCESSING_TIMESTAMP)
     sent = [name for name in bronze.columns if name not in LINEAGE_COLUMNS]
     clashing = [name for name in sent if name.lower() in reserved or name.startswith("_")]
     renamed = apply_masks(bronze, masks_for(sent)).withColumnsRenamed({name: f"sent_{name}" for name in clashing})
-    return typed_events(renamed)
+    return typed_events(mask_rescued_data(renamed))
 
 
 def with_masked_attributes(events: DataFrame, users: DataFrame, sample_from: DataFrame | None = None) -> DataFrame:

@@ -20,8 +20,15 @@ _SCHEMAS = {"bronze_events": "bronze", "dim_users": "bronze", "user_changes": "b
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """All rows of an input table."""
-    stored = _stored_table(spark, data_dir, name)
-    return stored.read() if stored else spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return read_with_progress(spark, data_dir, name)[0]
+
+
+def read_with_progress(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, dict[str, int]]:
+    """All rows of an input table and, if a warehouse stores it, the note that tells its streams they were taken."""
+    if stored := _stored_table(spark, data_dir, name):
+        newest = stored.commit()
+        return stored.read(newest.version), {newest.progress_note: newest.version}
+    return spark.read.parquet(f"{data_dir}/{name}.parquet"), {}
 
 
 def stream_table(

@@ -29,6 +29,12 @@ def count_matching(spark: SparkSession, pattern: str) -> int:
     return len(_matches(spark, pattern))
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder of that name."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its file system, independent of the working folder."""
     system, location = _locate(spark, path)

@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstrata.functions.text import quoted
 from clickstrata.operators.days import day_of
 from clickstrata.operators.rules import RuleGate
-from clickstrata.plans.sizes import estimated_bytes
 from clickstrata.sources import files
 
 TARGET_FILE_BYTES = 128 * 2**20
 
-_DAY = "_day"
-_SMALL_WRITE_TASKS = 8
+# The column after which the folder of a day, or of a bucket, is named.
+PARTITION = "_day"
+# What Spark names the folder of the rows in which it is null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+_TIMESTAMP_SETTING = "spark.sql.parquet.outputTimestampType"
 
 
 @dataclass(frozen=True)
@@ -25,35 +29,59 @@ class Layout:
     """How rows are laid out in files.
 
     `day_of` names a date or time column; each of its UTC days gets a folder, which can be read and replaced
-    alone. `cluster_by` sorts rows across and within files, so that filters on these columns skip most data.
+    alone. A table that is updated by key can instead hash the column `bucket_of` into `buckets` such folders.
+    `cluster_by` sorts rows across and within files, so that filters on these columns skip most data.
     """
 
     cluster_by: Sequence[str] = ()
     day_of: str | None = None
+    bucket_of: str | None = None
+    buckets: int = 1
 
     def fits(self, rows: DataFrame) -> bool:
         """Whether the rows have the columns that the layout goes by."""
-        return {*self.cluster_by, self.day_of} - {None} <= set(rows.columns)
+        return {*self.cluster_by, self.day_of, self.bucket_of} - {None} <= set(rows.columns)
+
+    def partition(self, rows: DataFrame) -> Column | None:
+        """The day or the bucket of each row, if the layout has either."""
+        if self.bucket_of:
+            return F.pmod(F.xxhash64(quoted(self.bucket_of)), self.buckets)
+        return day_of(rows, self.day_of) if self.day_of else None
+
+    def write(
+        self, rows: DataFrame, path: str, gate: RuleGate, file_count: int | None = None, distributed: bool = False
+    ) -> dict[str, str | None]:
+        """Write the rows that pass `gate` to a new folder. Returns the day of each data folder, by path suffix.
 
-    def write(self, rows: DataFrame, path: str, gate: RuleGate, file_count: int | None = None) -> dict[str, str | None]:
-        """Write the rows that pass `gate` to a new folder. Returns the day of each data folder, by path suffix."""
-        partition = [_DAY] if self.day_of else []
-        if self.day_of:
-            rows = rows.withColumn(_DAY, day_of(rows, self.day_of))
+        Rows that the caller has `distributed` over tasks are only sorted within them.
+        """
+        partition = [] if (value := self.partition(rows)) is None else [PARTITION]
+        rows = rows.withColumn(PARTITION, value) if partition else rows
         order = [*partition, *self.cluster_by]
-        rows = gate.enforce(self._distribute(rows, order, file_count))
-        (rows.sortWithinPartitions(*order) if order else rows).write.partitionBy(*partition).parquet(path)
-        if not self.day_of:
+        rows = gate.enforce(rows if distributed else self._distribute(rows, order, file_count))
+        with _timestamps_with_statistics(rows.sparkSession):
+            (rows.sortWithinPartitions(*order) if order else rows).write.partitionBy(*partition).parquet(path)
+        if not partition:
             return {"": None}
-        names = files.names_matching(rows.sparkSession, f"{path}/{_DAY}=*")
+        names = files.names_matching(rows.sparkSession, f"{path}/{PARTITION}=*")
         return {f"/{name}": name.partition("=")[2] for name in names}
 
     def _distribute(self, rows: DataFrame, order: Sequence[str], file_count: int | None) -> DataFrame:
-        if self.day_of and not file_count and estimated_bytes(rows) < TARGET_FILE_BYTES:
-            # No day needs a second file, which saves the pass that samples range bounds.
-            return rows.repartition(_SMALL_WRITE_TASKS, _DAY)
         if self.cluster_by:
             # The last key lets a hot value, and even copies of a single row, continue in the next file.
             tiebreak = F.xxhash64(F.spark_partition_id(), *map(quoted, rows.columns))
             return rows.repartitionByRange(*([file_count] if file_count else []), *order, tiebreak)
-        return rows.hint("rebalance", _DAY) if self.day_of else rows
+        return rows.hint("rebalance", PARTITION) if order else rows
+
+
+@contextmanager
+def _timestamps_with_statistics(spark: SparkSession) -> Iterator[None]:
+    """Avoid Spark's default type, INT96. It has no minimum and maximum, so no filter on a time could skip data."""
+    if spark.conf.get(_TIMESTAMP_SETTING) != "INT96":
+        yield
+        return
+    spark.conf.set(_TIMESTAMP_SETTING, "TIMESTAMP_MICROS")
+    try:
+        yield
+    finally:
+        spark.conf.set(_TIMESTAMP_SETTING, "INT96")

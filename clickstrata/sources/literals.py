@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -13,3 +13,8 @@ def report_frame(spark: SparkSession, records: Iterable[Mapping[str, object]], s
     """A few records as a DataFrame, without starting Python workers for them."""
     text = json.dumps(list(records), default=str)
     return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), f"array<struct<{schema}>>")))
+
+
+def text_array(values: Iterable[str]) -> Column:
+    """Some strings as one constant array, at the cost of a single call into the JVM."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")

@@ -1,8 +1,8 @@
 """Alerts for carts that aren't bought in time.
 
 The clock is the greatest event time in the whole stream, so a cart falls due even if its user never returns.
-The alert table is append-only and gets each cart once. A purchase that is delivered late can still settle a
-cart after its alert went out; `standing_alerts` leaves those out.
+The alert table is append-only. Its `entry` is an 'alert' once per cart, a 'correction' when a late row changes
+the value of an alerted cart, and a 'retraction' when a late purchase settles one.
 """
 
 from __future__ import annotations
@@ -47,7 +47,7 @@ def settle_carts(delivery: Delivery, days: list[str], open_carts: Table) -> None
     memory.keep(bought)
 
     def still_open(parts: DataFrame) -> DataFrame:
-        carts = merge_totals(parts, CART_KEY, least=["first_delivery"], greatest=["cart_value"])
+        carts = merge_totals(parts, CART_KEY, greatest=["cart_value"])
         return with_cart_outcome(carts, purchases).where(~F.col("converted")).drop("converted")
 
     fresh = events.where(is_type("cart")).select(
@@ -55,13 +55,12 @@ def settle_carts(delivery: Delivery, days: list[str], open_carts: Table) -> None
         "product_id",
         F.col("event_timestamp").alias("cart_time"),
         revenue().alias("cart_value"),
-        F.lit(delivery.number).cast("bigint").alias("first_delivery"),
     )
     merge_into_days(open_carts, days, fresh, still_open, delivery)
 
 
 def raise_alerts(delivery: Delivery, alerts: Table) -> None:
-    """Append an alert for each open cart that has just fallen due, or was due already when it arrived."""
+    """Append the entries that bring the alerts in line with the open carts that are due."""
     previous_clock, reading = alerts.note(CLOCK_NOTE), Observation()
     latest = F.greatest(F.max("event_timestamp"), instant(previous_clock))
     timed = delivery.rows.observe(
@@ -72,15 +71,31 @@ def raise_alerts(delivery: Delivery, alerts: Table) -> None:
     if delivery.is_new_to(open_carts):
         settle_carts(replace(delivery, rows=events), days, open_carts)
 
-    pending_days = [day for day in open_carts.days() if day >= (alerts.note(CLOCK_DAY_NOTE) or "")]
-    due = open_carts.read(days=[*pending_days, *days]).where(_is_due(clock[CLOCK_NOTE]))
-    is_unannounced = ~_is_due(previous_clock) | (F.col("first_delivery") == delivery.number)
-    alerts.append(due.where(is_unannounced).select(*_ALERT_COLUMNS), notes={**delivery.receipt, **clock})
+    days = [*days, *(day for day in open_carts.days() if day >= (alerts.note(CLOCK_DAY_NOTE) or ""))]
+    due = open_carts.read(days=days).where(_is_due(clock[CLOCK_NOTE])).select(*_ALERT_COLUMNS)
+    entries = _entries(due, _standing(alerts.read(days=days)) if alerts.exists() else due.limit(0))
+    numbered = entries.withColumn("entry_version", F.lit(alerts.version() + 1).cast("bigint"))
+    alerts.append(numbered, notes={**delivery.receipt, **clock})
+
+
+def _entries(due: DataFrame, standing: DataFrame) -> DataFrame:
+    key, now, before = [*CART_KEY, "deadline"], F.col("now"), F.col("before")
+    compared = due.select(*key, F.struct("cart_value").alias("now")).join(
+        standing.select(*key, F.struct("cart_value").alias("before")), key, "full"
+    )
+    entry = F.when(before.isNull(), "alert").when(now.isNull(), "retraction").when(now != before, "correction")
+    entries = compared.select(*key, F.coalesce(now, before)["cart_value"].alias("cart_value"), entry.alias("entry"))
+    return entries.where(F.isnotnull("entry"))
+
+
+def _standing(entries: DataFrame) -> DataFrame:
+    latest = [F.max_by(name, "entry_version").alias(name) for name in ("cart_value", "entry")]
+    return entries.groupBy(*CART_KEY, "deadline").agg(*latest).where(F.col("entry") != "retraction").drop("entry")
 
 
 def cart_alerts_table(warehouse: Warehouse) -> Table:
     """The table that `watch_carts` appends to."""
-    return warehouse.table("gold", "cart_alerts")
+    return warehouse.table("gold", "cart_alerts", Layout(day_of="deadline"))
 
 
 def watch_carts(silver: Source, alerts: Table, continuous: bool = False) -> StreamingQuery | None:
@@ -90,8 +105,8 @@ def watch_carts(silver: Source, alerts: Table, continuous: bool = False) -> Stre
 
 
 def standing_alerts(alerts: Table) -> DataFrame:
-    """The alerts that no late purchase has overtaken, with the latest known value of their carts."""
-    return _open_carts(alerts).read().where(_is_due(alerts.note(CLOCK_NOTE))).select(*_ALERT_COLUMNS)
+    """The alerts that have not been retracted, with the latest value of their carts."""
+    return _standing(alerts.read())
 
 
 def stream_abandoned_carts(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

@@ -6,20 +6,23 @@ A job commits that number together with its rows, and skips the tables that alre
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from clickstrata.sources import files
 from clickstrata.sources.scratch import releasing_steps
-from clickstrata.sources.tables import Table, Transform
+from clickstrata.sources.tables import RESTORED_AT_NOTE, Table, Transform
+from clickstrata.sources.tombstones import surviving_rows
 
 # The note in which a table remembers the last micro-batch that it has taken.
 BATCH_NOTE = "last_batch"
 
-# A streaming DataFrame, or a stored table whose appended rows are the stream.
+# A stream over a stored table catches up in deliveries of at most so many versions.
+VERSIONS_PER_DELIVERY = 24
+
+# A streaming DataFrame, or a stored table. Its stream starts with the table as it stands, and goes on with its appends.
 Source = DataFrame | Table
 
 
@@ -66,48 +69,36 @@ def deliver(
     """
 
     def take(delivery: Delivery) -> None:
-        if delivery.is_new_to(target):
-            with releasing_steps():
-                handle(delivery, target)
-        else:
-            # Spark's stateful operators only commit their state once the rows have been read.
-            delivery.rows.write.format("noop").mode("append").save()
+        with releasing_steps():
+            handle(delivery, target)
 
-    def catch_up() -> None:
-        for delivery in _appended(source, target, prepare):
+    def take_rows(rows: DataFrame, number: int) -> None:
+        if (delivery := Delivery(rows, number)).is_new_to(target):
             take(delivery)
+        else:
+            # Spark's stateful operators only commit their state once the rows have been read.
+            rows.write.format("noop").mode("append").save()
 
     if isinstance(source, DataFrame):
-        writer = prepare(source).writeStream.foreachBatch(lambda rows, number: take(Delivery(rows, number)))
-        return _run(writer, f"{target.path}/checkpoint", continuous, name)
-    if not continuous:
-        return catch_up()
-    # Watching the commit files never shows an unfinished write, and takes no longer as the data grows.
-    commits = source.spark.readStream.schema("version bigint").json(source.commit_folder)
-    writer = commits.writeStream.foreachBatch(lambda *_: catch_up())
-    return _run(writer, f"{_progress_folder(source, target)}/checkpoint", continuous, name)
-
-
-def _progress_folder(source: Table, target: Table) -> str:
-    return f"{target.path}/{source.commit().progress_note}"
-
-
-def _appended(source: Table, target: Table, prepare: Transform) -> Iterator[Delivery]:
-    """The table as it stands if `target` has taken none of it, and else the rows appended since.
-
-    Where a delivery ends is written down before it is offered. One that was interrupted therefore comes again
-    with the same rows, even if the source has grown in the meantime.
-    """
-    newest, offers = source.commit(), f"{_progress_folder(source, target)}/offers"
-    while (taken := target.note(newest.progress_note, -1)) < newest.version:
-        offer = f"{offers}/after_version_{taken}"
-        if not files.count_matching(target.spark, offer):
-            files.publish_text(target.spark, offer, str(newest.version))
-        end = int(files.read_text(target.spark, offer))
-        rows = source.read(end) if taken < 0 else source.read_appended(taken, end)
-        yield Delivery(prepare(rows), end, newest.progress_note)
-        if target.note(newest.progress_note) != end:
-            raise RuntimeError(f"{target.path} was not committed with the receipt of its delivery.")
+        return _run(prepare(source).writeStream.foreachBatch(take_rows), f"{target.path}/checkpoint", continuous, name)
+
+    newest = source.commit()
+    note, taken = newest.progress_note, target.note(newest.progress_note, -1)
+
+    def take_versions(commits: DataFrame, _: int) -> None:
+        after, through = target.note(note, -1), max(version for (version,) in commits.collect())
+        if after < through:
+            take(Delivery(prepare(surviving_rows(source, after, through)), through, note))
+
+    if taken == newest.version and not continuous:
+        return None
+    # The stream reads the commit files: they never show an unfinished write, and take no longer as the data grows.
+    reader = source.spark.readStream.schema("version bigint")
+    if taken >= 0 or source.only_appended_since(0):
+        reader = reader.option("maxFilesPerTrigger", VERSIONS_PER_DELIVERY)
+    writer = reader.json(source.commit_folder).writeStream.foreachBatch(take_versions)
+    # A target that has gone back to an earlier state gets a new checkpoint, under which all versions come again.
+    return _run(writer, f"{target.path}/{note}/checkpoint_{target.note(RESTORED_AT_NOTE, 0)}", continuous, name)
 
 
 def _run(writer: DataStreamWriter, checkpoint: str, continuous: bool, name: str | None) -> StreamingQuery | None:

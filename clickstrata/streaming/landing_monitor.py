@@ -9,13 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from clickstrata.functions.text import is_blank
 from clickstrata.operators.groups import merge_totals
 from clickstrata.operators.rules import is_kept
-from clickstrata.plans.sizes import spread_out
 from clickstrata.silver.table import SILVER_RULES
 from clickstrata.sources.datasets import stream_table
 from clickstrata.sources.landing import with_typed_event
 from clickstrata.sources.tables import Table
 from clickstrata.sources.warehouse import Warehouse
 from clickstrata.streaming.deliveries import Delivery, deliver
+from clickstrata.streaming.state import by_key, merge_into_buckets
 
 LINE_CLASSES = ("blank", "broken", "invalid", "valid")
 
@@ -36,16 +36,18 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 def count_lines(delivery: Delivery, monitor: Table) -> None:
     """Add a delivery of lines to the stored counts, which have one row per file."""
-    classified = classify_lines(spread_out(delivery.rows))
+    classified = classify_lines(delivery.rows)
     counts = classified.groupBy("source_file").agg(
         F.count("*").alias("line_count"),
         *[F.count_if(F.col("line_class") == name).alias(f"{name}_lines") for name in LINE_CLASSES],
     )
-    if monitor.exists():
-        counts = merge_totals(counts.unionByName(monitor.read().select(*counts.columns)), ["source_file"])
     faulty = F.col("broken_lines") + F.col("invalid_lines")
     needs_attention = faulty * TOLERATED_ONE_IN > faulty + F.col("valid_lines")
-    monitor.replace(counts.withColumn("needs_attention", needs_attention), "MERGE", notes=delivery.receipt)
+
+    def judged(parts: DataFrame) -> DataFrame:
+        return merge_totals(parts, ["source_file"]).withColumn("needs_attention", needs_attention)
+
+    merge_into_buckets(monitor, by_key(monitor.spark, "source_file"), counts, judged, delivery)
 
 
 def monitor_table(warehouse: Warehouse) -> Table:

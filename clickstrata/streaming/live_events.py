@@ -1,7 +1,8 @@
 """Cleansed events seconds after their file lands, for readers who cannot wait for the scheduled chain.
 
 This feed runs on Spark's own watermark and state store, so it reads each line once. The price is that of
-several copies of an event any one may survive, where silver, the table of record, always keeps the least.
+several copies of an event any one may survive, where silver, the table of record, always keeps the least, and that
+all copies of an id pass through one task.
 """
 
 from __future__ import annotations
@@ -11,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickstrata.columns import EVENT_COLUMNS
-from clickstrata.operators.skew import SALT
 from clickstrata.silver.admission import WATERMARK_DELAY
 from clickstrata.silver.table import ENRICHED_EVENT_COLUMNS, SILVER_RULES, stamped, with_masked_attributes
 from clickstrata.sources.datasets import read_table, stream_table
@@ -23,18 +23,10 @@ from clickstrata.streaming.deliveries import Delivery, deliver
 
 
 def fresh_events(lines: DataFrame) -> DataFrame:
-    """The events in a stream of lines that have a time, aren't late, and don't repeat a remembered id.
-
-    Copies are first thinned out to one per input partition, so that a hot id doesn't pile up in one task.
-    """
+    """The events in a stream of lines that have a time, aren't late, and don't repeat a remembered id."""
     events = with_typed_event(lines).select(*EVENT_COLUMNS).where(F.isnotnull("event_timestamp"))
-    return (
-        events.withColumn(SALT, F.spark_partition_id())
-        .withWatermark("event_timestamp", f"{WATERMARK_DELAY.total_seconds()} seconds")
-        .dropDuplicatesWithinWatermark(["event_id", SALT])
-        .dropDuplicatesWithinWatermark(["event_id"])
-        .drop(SALT)
-    )
+    marked = events.withWatermark("event_timestamp", f"{WATERMARK_DELAY.total_seconds()} seconds")
+    return marked.dropDuplicatesWithinWatermark(["event_id"])
 
 
 def live_events_table(warehouse: Warehouse) -> Table:

@@ -1,4 +1,4 @@
-"""Stream state that lives in tables with one folder per day.
+"""Stream state that lives in tables with one folder per day, or per bucket of keys.
 
 Spark's state store can forget only behind a watermark, and a watermark drops late rows. These jobs must lose
 none, so what they remember stays in Parquet, and a delivery opens just the days that it touches.
@@ -8,14 +8,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from clickstrata.operators.days import days_in
 from clickstrata.operators.rules import Rule
 from clickstrata.sources.layout import Layout
+from clickstrata.sources.scratch import materialize
 from clickstrata.sources.tables import Commit, Table
 from clickstrata.streaming.deliveries import Delivery
 
+# A delivery rewrites whole buckets, so a table of many keys wants many of them.
+BUCKETS_SETTING = "spark.clickstrata.keyBuckets"
+DEFAULT_BUCKETS = 32
+
 
 class Memory:
     """What earlier deliveries to `target` left behind, by the day of the column `time`.
@@ -61,3 +66,19 @@ def merge_into_days(
     if days:
         fresh = fresh.unionByName(target.read(days=days).select(*fresh.columns))
     return target.replace_days(merge(fresh), days, rules=rules, notes=delivery.receipt)
+
+
+def merge_into_buckets(
+    target: Table, layout: Layout, fresh: DataFrame, merge: Callable[[DataFrame], DataFrame], delivery: Delivery
+) -> Commit:
+    """Like `merge_into_days`, for the buckets that the keys of `fresh` fall into. A new table gets `layout`."""
+    if not target.exists():
+        return merge_into_days(target.with_layout(layout), (), fresh, merge, delivery)
+    fresh, layout = materialize(fresh), Layout(**target.commit().layout)
+    buckets = [bucket for (bucket,) in fresh.select(layout.partition(fresh).cast("string")).distinct().collect()]
+    return merge_into_days(target, buckets, fresh, merge, delivery)
+
+
+def by_key(spark: SparkSession, key: str) -> Layout:
+    """The layout of a table with one row per key, in as many buckets as the session's setting says."""
+    return Layout(bucket_of=key, buckets=int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))))

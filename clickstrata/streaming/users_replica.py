@@ -12,6 +12,7 @@ from clickstrata.sources.datasets import read_table, stream_table
 from clickstrata.sources.tables import Table
 from clickstrata.sources.warehouse import Warehouse
 from clickstrata.streaming.deliveries import Delivery, Source, deliver
+from clickstrata.streaming.state import by_key, merge_into_buckets
 from clickstrata.users.states import changed_states, latest_states, starting_states
 
 
@@ -20,16 +21,14 @@ def upsert_replica(delivery: Delivery, replica: Table) -> None:
 
     Deleted users stay as rows without attributes, which is what keeps an old update from reviving them.
     """
-    stored, changed = replica.read(), delivery.rows.select("user_id").distinct()
-    winners = latest_states(stored.join(changed, "user_id", "left_semi").unionByName(delivery.rows))
-    replica.replace(stored.join(changed, "user_id", "left_anti").unionByName(winners), "MERGE", notes=delivery.receipt)
+    merge_into_buckets(replica, by_key(replica.spark, "user_id"), delivery.rows, latest_states, delivery)
 
 
 def replica_table(warehouse: Warehouse, users: DataFrame) -> Table:
     """The table that `maintain_replica` keeps. If it doesn't exist, it starts as the masked `users`."""
     replica = warehouse.table("published", "users_replica")
     if not replica.exists():
-        replica.replace(apply_masks(starting_states(users)), "CREATE")
+        replica.with_layout(by_key(replica.spark, "user_id")).replace(apply_masks(starting_states(users)), "CREATE")
     return replica
 
 

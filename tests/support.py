@@ -21,7 +21,7 @@ from clickstrata.columns import EVENT_COLUMNS, PAYLOAD_COLUMNS, USER_ATTRIBUTES
 from clickstrata.functions.times import utc
 from clickstrata.jobs import all_jobs
 from clickstrata.operators.skew import HOT_ROWS_SETTING
-from clickstrata.sources import files, layout
+from clickstrata.sources import files
 from clickstrata.sources.tables import Table
 
 TEXT, LONG, TIME = pa.string(), pa.int64(), pa.timestamp("us", "UTC")
@@ -164,6 +164,14 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert not unexpected and not missing, f"unexpected: {unexpected[:3]}\nmissing: {missing[:3]}"
 
 
+def assert_files_in_key_order(table: Table, *keys: str) -> None:
+    """Require the files of each folder, read one after another, to be sorted by the keys."""
+    for folder in table.commit().folders:
+        paths = sorted(Path(table.locate(folder)).glob("*.parquet"))
+        values = [tuple(row.values()) for path in paths for row in pq.ParquetFile(path).read(keys).to_pylist()]
+        assert values and values == sorted(values)
+
+
 def run_selected_jobs(request: pytest.FixtureRequest, spark: SparkSession, data_dir: str) -> dict[str, Future]:
     """The result, as an Arrow table, of the `job` of every selected test that uses the calling fixture.
 
@@ -202,14 +210,13 @@ def dying_after_commit(table: Table) -> AbstractContextManager:
 
 @contextmanager
 def large_data_routes(spark: SparkSession) -> Iterator[None]:
-    """Make small inputs take the routes of large ones: no broadcasts, ranged writes, and hot keys at 40 rows."""
+    """Make small inputs take the routes of large ones: no broadcasts, and hot keys at 40 rows."""
     settings = {
         HOT_ROWS_SETTING: "40",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    with session_settings(spark, settings), pytest.MonkeyPatch.context() as patch:
-        patch.setattr(layout, "TARGET_FILE_BYTES", 0)
+    with session_settings(spark, settings):
         yield
 
 

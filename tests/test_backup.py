@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickstrata.backup.backup_set import BackupSet
-from clickstrata.backup.ledger import Backup
+from clickstrata.backup.ledger import Backup, entries_near
+from clickstrata.catalog.inventory import backup_list
 from clickstrata.operators.multiset import COPIES
+from clickstrata.privacy.publish import register_reader_views
 from clickstrata.silver.table import SILVER_TABLE, silver_table
-from tests.support import assert_same_rows, dying_before_commit, event, frame, tuples
+from tests.support import assert_same_rows, at, dying_before_commit, event, frame, tuples
 
 
 def events(spark, ids: str) -> DataFrame:
@@ -76,6 +78,27 @@ def test_a_sync_writes_only_the_changes_and_keeps_earlier_states(spark, backup):
     assert ids_of(backup.rows(0)) == "aab"
 
 
+def test_a_sync_after_a_compaction_writes_no_row(spark, backup):
+    backup.source.append(events(spark, "c"))
+    backup.sync()
+    earlier_files = backup.ledger.read().inputFiles()
+    backup.source.compact()
+    assert backup.sync() == 4
+    assert backup.ledger.read().inputFiles() == earlier_files and backup.synced_version() == 2
+
+
+def test_deleted_rows_are_neither_listed_nor_shown_and_only_their_day_is_netted(spark, warehouse, backup):
+    backup.source.append(frame(spark, "silver_events", [event(time=at(days=1), event_id="c")]))
+    backup.sync()
+    backup.source.update(lambda rows: rows.where("event_id = 'b'"), lambda rows: rows.where("event_id != 'b'"))
+    backup.sync()
+
+    register_reader_views(warehouse)
+    assert ids_of(spark.table("backup_silver_events")) == "aac"
+    assert tuples(backup_list(spark, warehouse.root), "backup_rows") == [(3,)]
+    assert len(entries_near(backup.ledger, backup.ledger.commit(), ["2025-01-01"]).inputFiles()) == 2
+
+
 def test_a_sync_repairs_a_backup_that_was_damaged(spark, backup):
     backup.sync()
     backup.ledger.replace(events(spark, "abx"))

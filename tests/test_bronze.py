@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
+from fractions import Fraction
 from itertools import pairwise
 
 import pytest
@@ -10,9 +12,9 @@ import pytest
 from clickstrata.bronze import schema
 from clickstrata.bronze.ingest import ingest_landing_folder
 from clickstrata.bronze.layout import bronze_clustered_rewrite
-from clickstrata.bronze.reports import WATCHED_PRODUCTS, product_purchases
+from clickstrata.bronze.reports import product_purchases, user_spend
 from clickstrata.bronze.rescue import repair_table
-from clickstrata.bronze.validation import files_with_products, query_validation_run
+from clickstrata.bronze.validation import query_validation_run
 from clickstrata.columns import LINEAGE_COLUMNS, PAYLOAD_COLUMNS
 from clickstrata.sources.datasets import read_table
 from clickstrata.sources.tables import Table
@@ -70,11 +72,10 @@ def test_new_fields_become_columns_and_misfits_are_rescued(bronze, landing):
     ]
 
 
-def test_fields_beyond_the_greatest_width_are_rescued(bronze, landing, monkeypatch):
-    monkeypatch.setattr(schema, "MAX_FIELD_COLUMNS", len(PAYLOAD_COLUMNS) + 1)
-    land(landing / "1.json", event_line("a", often=1, once=2), event_line("b", often=3))
+def test_every_field_becomes_a_column_however_many_there_are(bronze, landing):
+    land(landing / "1.json", event_line("a", **{f"field_{number:04}": number for number in range(4100)}))
     ingest_landing_folder(str(landing), bronze)
-    assert tuples(bronze.read(), "often", "_rescued_data") == [("1", '{"once":2}'), ("3", None)]
+    assert tuples(bronze.read(), "field_4099", "_rescued_data") == [("4099", None)]
 
 
 def test_an_empty_folder_gives_an_empty_table_that_records_its_retention(bronze, landing):
@@ -128,5 +129,28 @@ def test_validation_reports_what_the_layout_prunes(spark, warehouse, bronze):
     assert [products[name] for name in figures] == [1, 3, 75, 10, 0]
     assert [spend[name] for name in figures] == [5, 0, 0, 41, 0]
     assert 0 < products["bytes_scanned"] < spend["bytes_scanned"] and spend["seconds"] > 0
-    narrowed = files_with_products(bronze.read(), WATCHED_PRODUCTS)
-    assert_same_rows(product_purchases(narrowed), product_purchases(bronze.read()))
+
+
+def test_sums_and_means_are_exact_whatever_the_size_of_the_prices(spark):
+    draw = random.Random(1)
+    groups = [["1000000000.01", "5.06"], ["1e17", "5.10", "-1e17"], ["1E+300", " -0.005 ", "-1e300"], ["0", "-0.00"]]
+    groups += [["0.005", "-1e-300"], ["0.0049999999999999999999999"], ["1.7e308"], ["+.5", "7.", "1e-999999999"]]
+    for _ in range(60):
+        scale = draw.choice([0, 3, 30])
+        groups.append([f"{draw.randint(-(10**20), 10**20)}e{draw.randint(-scale, scale) - 18}" for _ in range(4)])
+    rows = [
+        bronze_event("e", 0, user_id=f"{key:02}", product_id=f"{key:02}", event_type="purchase", unit_price=price)
+        for key, prices in enumerate(groups)
+        for price in prices
+    ]
+
+    def in_cents(amount: Fraction) -> float:
+        return float((1 if amount > 0 else -1) * Fraction(int(abs(amount) * 100 + Fraction(1, 2)), 100))
+
+    totals = [Fraction(sum(Fraction(price) for price in prices if float(price))) for prices in groups]
+    bronze, keys = frame(spark, "bronze_events", rows), [f"{key:02}" for key in range(len(groups))]
+    users = frame(spark, "dim_users", map(user, keys))
+    spend = tuples(user_spend(bronze, users), "user_id", "total_user_events", "total_spend")
+    assert spend == [(key, len(prices), in_cents(total)) for key, prices, total in zip(keys, groups, totals)]
+    means = tuples(product_purchases(bronze, keys), "product_id", "total_qty", "avg_unit_price")
+    assert means == [(key, len(own), in_cents(total / len(own))) for key, own, total in zip(keys, groups, totals)]

@@ -7,20 +7,27 @@ import pytest
 from clickstrata.cli import main
 from clickstrata.jobs import all_jobs
 from clickstrata.medallion.chain import Medallion
-from tests.support import change, tuples, user, write_data
+from tests.support import change, event_line, land, tuples, user, write_data
 
 
-def test_a_sandbox_goes_through_the_chain_a_backup_a_rollback_and_a_restore(warehouse, landing, capsys):
+def test_landed_files_go_through_the_chain_a_backup_a_rollback_and_a_recovery(warehouse, landing, tmp_path, capsys):
     root, chain = warehouse.root, Medallion(warehouse)
 
     def sizes() -> tuple[int, ...]:
         gold_events = chain.user_days.metrics().groupBy().sum("total_events").first()[0]
         return chain.bronze.read().count(), chain.silver.read().count(), gold_events
 
-    main(["sandbox", root, str(landing)])
+    def land_batch(batch: int, faulty: int) -> None:
+        valid = [event_line(f"{batch}-{number}", user_id=f"USR_{number % 1000}") for number in range(2000)]
+        land(landing / f"batch_{batch}.json" / "part-0.json", *valid, *[event_line("bad", quantity="-5")] * faulty)
+
+    extract = write_data(tmp_path / "data", dim_users=[user(f"USR_{number}") for number in range(1000)])
+    main(["users", root, f"{extract}/dim_users.parquet"])
+    for batch in range(5):
+        land_batch(batch, faulty=2 * (batch % 2))
     main(["chain", root, str(landing)])
     assert sizes() == (10_004, 10_000, 10_000)
-    main(["land", str(landing)])
+    land_batch(5, faulty=1)
     main(["ingest", root, str(landing)])
     assert sizes() == (12_005, 10_000, 10_000)
     main(["chain", root, str(landing)])
@@ -33,16 +40,19 @@ def test_a_sandbox_goes_through_the_chain_a_backup_a_rollback_and_a_restore(ware
     assert chain.silver.read().count() == 10_000
     main(["backup", root, "restore", "--only", "silver_events"])
     assert chain.silver.read().count() == 12_000
+    main(["recover", root])
+    main(["run", "silver_quarantine", root, "--warehouse", root])
+    main(["replay", root])
+    main(["compact", root, "silver.silver_events", "--min-runs", "2"])
+    assert sizes() == (12_005, 12_000, 12_000)
 
     capsys.readouterr()
     main(["history", root, "silver.silver_events"])
     main(["sql", root, "SELECT email FROM bronze_dim_users WHERE user_id = 'USR_7'"])
-    main(["sql", root, "SELECT max(user_id) FROM silver_events", "--measure"])
+    main(["sql", root, "SELECT user_id FROM silver.silver_clickstream;", "--measure", "all_users"])
     printed = capsys.readouterr().out
-    assert printed.count("RESTORE") == 2 and "us***@shop.example" in printed and "'rows_scanned': 12000" in printed
-
-    with pytest.raises(FileExistsError):
-        main(["sandbox", root, str(landing)])
+    assert printed.count("RESTORE") == 3 and "OPTIMIZE" in printed
+    assert "an***@shop.example" in printed and "|all_users|12000 " in printed
 
 
 def test_a_job_takes_its_parameters_from_the_command_line(spark, tmp_path):

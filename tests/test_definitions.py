@@ -30,6 +30,7 @@ DEFINITIONS = {
     "gold_product_daily_metrics": "gold/product_daily_metrics",
     "gold_incremental_refresh": "gold/refreshed_product_metrics",
     "gold_rule_report": "gold/rule_counts",
+    "gold_channel_metrics": "gold/channels",
     "session_summary": "gold/sessions",
     "medallion_first_run": "medallion/user_metrics_after_one_run",
     "medallion_daily_runs": "medallion/product_metrics_after_daily_runs",

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickstrata.functions.convert import to_bigint, to_instant, to_int, to_price
-from clickstrata.functions.json_fields import json_object, with_texts, written_fields
+from clickstrata.functions.json_fields import json_object, string_elements, with_texts, written_fields
 from clickstrata.functions.masks import register_masks
 from clickstrata.functions.money import mean_of, rate, to_money
 from clickstrata.functions.times import utc
@@ -109,6 +109,7 @@ def test_json_values_stay_as_written_and_the_last_name_counts(spark):
 
 def test_anything_but_one_json_object_has_no_fields(spark):
     broken = ["", "17", "null", "[{}]", '{"a":1', '{"a":1}x', '{"a":1}{"a":2}', "{'a':1}", '{"a":NaN}', '{"a":01}']
+    broken += ['{"a":[1,]}', '{"a":[{]}}', '{"a":[[1]}', '{"a":[1]]}', '{"a":{"b":x}}', '{"a":[1]}[2]', '{"a":["\\q"]}']
     assert parsed(spark, broken) == dict.fromkeys(broken)
 
 
@@ -124,5 +125,18 @@ def test_random_json_objects_survive_a_round_trip(spark):
 
     lines = [json.dumps(fields(3), ensure_ascii=bool(index % 2), indent=index % 3 or None) for index in range(300)]
     lines.append(json.dumps({"long": '"\\' * 50_000, "wide": list(range(50_000))}))
-    rewritten = outcomes(spark, lambda line: json_object(written_fields(line)), lines)
+    rewritten = outcomes(spark, lambda _: F.expr(json_object(written_fields("text"))), lines)
     assert [json.loads(rewritten[line]) for line in lines] == [json.loads(line) for line in lines]
+
+
+@pytest.mark.parametrize("depth", [65, 500, 20_000])
+def test_values_may_be_nested_to_any_depth(spark, depth):
+    nested = '[{"k":' * depth + '"]}"' + "}]" * depth
+    line = f'{{"a":{nested},"b":"x"}}'
+    assert parsed(spark, [line, line[:-1]]) == {line: {"a": nested, "b": "x"}, line[:-1]: None}
+
+
+def test_only_the_strings_of_one_whole_array_are_its_elements(spark):
+    expected = {' ["a", 1, ["b"], {"c":"d"}, null, "\\u00e9]"] ': ["a", "é]"], "[]": []}
+    expected |= dict.fromkeys(['"a"', '{"a":["b"]}', '["a"', '["a"] x', '["a"],"":["b"]', None])
+    assert outcomes(spark, lambda _: F.expr(string_elements("text")), expected) == expected

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from clickstrata.gold.tables import GOLD_DEFINITIONS, PRODUCT_METRICS, USER_METRICS, GoldTable
+from clickstrata.plans.measure import measure
 from clickstrata.silver.table import silver_table
-from tests.support import assert_same_rows, at, event, frame, tuples
+from clickstrata.sources.datasets import read_table
+from tests.support import assert_files_in_key_order, assert_same_rows, at, event, frame, plan_of, tuples
 
 
 def test_null_keys_are_dropped_but_negative_revenue_is_only_counted(spark, warehouse):
@@ -46,3 +50,16 @@ def test_gold_follows_appends_and_rollbacks_of_silver(spark, warehouse, definiti
     assert_gold_catches_up()
     silver.roll_back(0)
     assert_gold_catches_up()
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_gold_files_are_in_key_order_and_a_filter_on_the_day_opens_no_other(spark, warehouse, awkward_dir):
+    gold = GoldTable(USER_METRICS, warehouse)
+    gold.recompute(read_table(spark, awkward_dir, "silver_events"))
+    gold.table.replace_days(gold.table.read(days=["2025-01-02"]), ["2025-01-02"])
+    assert_files_in_key_order(gold.table, "user_id")
+
+    one_day = gold.table.read().where("event_date = '2025-01-01'")
+    assert re.search(r"PartitionFilters: .*2025-01-01", plan_of(one_day))
+    figures = measure(one_day)
+    assert figures.files_read == len(gold.table.read(days=["2025-01-01"]).inputFiles()) and figures.files_pruned > 0

@@ -2,17 +2,37 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import DataFrame
 
 from clickstrata.backup.backup_set import BackupSet
 from clickstrata.bronze.ingest import ingest_landing_folder
+from clickstrata.catalog.scans import scan_report
+from clickstrata.catalog.views import describe_names
 from clickstrata.definitions import definition
+from clickstrata.gold.channels import channel_metrics
 from clickstrata.medallion.chain import Medallion, medallion_daily_runs
+from clickstrata.medallion.recovery import replay_into_gold, restore_and_catch_up
 from clickstrata.medallion.reload import reload_users
+from clickstrata.privacy.erasure import user_erasure
+from clickstrata.silver.batch import silver_batch_rebuild, silver_merge_backlog
 from clickstrata.silver.cleanse import cleanse
+from clickstrata.silver.quality import quarantine_table, silver_quarantine
 from clickstrata.sources.datasets import read_table
-from tests.support import assert_same_rows, at, dying_before_commit, event_line, frame, land, run_sql, tuples, user
+from tests.support import (
+    assert_same_rows,
+    at,
+    change,
+    dying_before_commit,
+    event_line,
+    frame,
+    land,
+    run_sql,
+    tuples,
+    user,
+)
 
 
 @pytest.fixture
@@ -20,6 +40,13 @@ def users(spark) -> DataFrame:
     return frame(spark, "dim_users", [user()])
 
 
+def assert_holds_exactly(chain: Medallion, event_ids: str) -> None:
+    """Silver has these events, each once, and both gold tables equal a full recompute."""
+    assert tuples(chain.silver.read(), "event_id") == list(zip(event_ids))
+    for gold in (chain.user_days, chain.product_days):
+        assert_same_rows(gold.metrics(), gold.definition.metrics(chain.silver.read()))
+
+
 def test_a_failed_stage_stops_the_later_ones_and_the_next_run_completes_them(warehouse, landing, users):
     chain = Medallion(warehouse, bronze="raw", silver="clean", gold="served")
     land(landing / "1.json", event_line("a"), event_line("a"))
@@ -95,3 +122,121 @@ def test_an_interrupted_reload_of_users_is_completed_and_recorded_once(spark, wa
     assert tuples(feed.read(), "_commit_version", "full_name") == [(1, "Ann Lee"), (1, "Zoe")]
     assert tuples(chain.silver.read(), "full_name") == [("Z***",)]
     assert tuples(spark.table("published.dim_users"), "full_name") == [("Z***",)]
+
+
+def test_lost_tables_come_back_from_the_backup_with_the_ids_that_invalid_rows_hold(warehouse, landing, users, tmp_path):
+    chain, backups = Medallion(warehouse), BackupSet(warehouse)
+    land(landing / "1.json", event_line("a"), event_line("x", quantity="0"))
+    chain.run(str(landing), users)
+    backups.create()
+    land(landing / "2.json", event_line("x", 1), event_line("b", 1))
+    chain.run(str(landing), users)
+
+    for schema in ("silver", "gold"):
+        Path(warehouse.root, schema).rename(tmp_path / f"{schema} out of reach")
+    with dying_before_commit(chain.user_days.table):
+        restore_and_catch_up(chain, backups, users)
+    assert tuples(restore_and_catch_up(chain, backups, users), "restored_events", "redone_events") == [(1, 1)]
+    chain.run(str(landing), users)
+    assert_holds_exactly(chain, "ab")
+
+
+@pytest.mark.parametrize("job", [silver_batch_rebuild, silver_merge_backlog])
+def test_the_chain_goes_on_behind_a_batch_job_without_repeats(spark, warehouse, landing, users, job):
+    chain = Medallion(warehouse)
+    warehouse.table("bronze", "dim_users").append(users)
+    land(landing / "1.json", event_line("a"))
+    chain.run(str(landing), users)
+    land(landing / "2.json", event_line("b", 1))
+    ingest_landing_folder(str(landing), chain.bronze)
+
+    job(spark, warehouse.root, warehouse.root)
+    land(landing / "3.json", event_line("a"), event_line("b", 1), event_line("c", 2))
+    chain.run(str(landing), users)
+    assert_holds_exactly(chain, "abc")
+    assert tuples(chain.silver.read(), "full_name") == [("A***",)] * 3
+
+
+@pytest.mark.parametrize("layer", ["silver", "gold"])
+def test_the_chain_redoes_what_a_rollback_took_away(warehouse, landing, users, layer):
+    chain = Medallion(warehouse)
+    for day, event_id in enumerate("ab"):
+        land(landing / f"{day}.json", event_line(event_id, day * 1440))
+        chain.run(str(landing), users)
+    (chain.silver if layer == "silver" else chain.user_days.table).roll_back(0)
+    chain.run(str(landing), users)
+    assert_holds_exactly(chain, "ab")
+
+
+def test_the_chain_does_not_bring_an_erased_user_back(spark, warehouse, landing, users):
+    chain, backups = Medallion(warehouse), BackupSet(warehouse)
+    land(landing / "1.json", event_line("a"), event_line("x", user_id="gone"))
+    chain.run(str(landing), users)
+    backups.create()
+    land(landing / "2.json", event_line("b", 1), event_line("y", 1, user_id="gone"))
+    ingest_landing_folder(str(landing), chain.bronze)
+
+    warehouse.table("bronze", "user_changes").append(frame(spark, "user_changes", [change("delete", 1, "gone")]))
+    assert tuples(user_erasure(spark, warehouse.root, warehouse.root), "bronze_rows", "rows_left") == [(2, 0)]
+    chain.run(str(landing), users)
+    backups.sync()
+    assert_holds_exactly(chain, "ab")
+    ledgers = [backups.backups[name].ledger for name in ("silver_events", "gold_daily_user_metrics")]
+    assert all(table.read().where("user_id = 'gone'").isEmpty() for table in (chain.bronze, *ledgers))
+
+    land(landing / "3.json", event_line("c", 2, user_id="gone"))
+    chain.run(str(landing), users)
+    assert_holds_exactly(chain, "abc")
+
+
+def test_an_interrupted_replay_repeats_nothing_and_leaves_only_rejected_rows(spark, warehouse, landing, users):
+    chain, quarantine = Medallion(warehouse), quarantine_table(warehouse)
+    sent = [("a", 0, "10"), ("b", 3, "$1,5"), ("b", 2, "2,5"), ("a", 0, "$1"), ("x", 0, "$ 1")]
+    land(landing / "1.json", *[event_line(event_id, minute, unit_price=price) for event_id, minute, price in sent])
+    chain.run(str(landing), users)
+    silver_quarantine(spark, warehouse.root, warehouse.root)
+    with dying_before_commit(quarantine):
+        replay_into_gold(chain, quarantine, users)
+    replay_into_gold(chain, quarantine, users)
+
+    versions = chain.silver.version(), quarantine.version()
+    outcomes = replay_into_gold(chain, quarantine, users)
+    assert tuples(outcomes, "failed_rules", "outcome") == [("valid_unit_price", "rejected")]
+    assert versions == (chain.silver.version(), quarantine.version())
+    assert tuples(quarantine.read(), "unit_price") == [("$ 1",)]
+    land(landing / "2.json", event_line("b", 2))
+    chain.run(str(landing), users)
+    assert_holds_exactly(chain, "ab")
+    assert tuples(chain.silver.read(), "unit_price", "full_name") == [(2.5, "A***"), (10, "A***")]
+
+
+def test_names_follow_every_run_with_new_columns_and_show_attributes_only_masked(spark, warehouse, landing, users):
+    chain = Medallion(warehouse, "raw", "clean", "served", publishes=True)
+    warehouse.table("raw", "dim_users").append(users)
+    land(landing / "1.json", event_line("a"))
+    chain.run(str(landing), users)
+    # Made-up addresses that a client leaks.
+    land(landing / "2.json", event_line("b", 1440, email="ann@shop.example", EMAIL="bob@shop.example"))
+    for _ in range(2):
+        chain.run(str(landing), users)
+        described = describe_names(spark, chain.published_names(), ["quality"])
+        assert [row[1::2] for row in described.collect()] == [(2, None), (1, None), (2, "silver"), *[(2, "gold")] * 2]
+
+    masked = [(None, None), ("an***@shop.example", '{"EMAIL":"bo***@shop.example"}')]
+    assert tuples(spark.table("raw.bronze_clickstream_events"), "email", "_rescued_data") == masked
+    assert tuples(spark.table("clean.silver_clickstream"), "sent_email", "_rescued_data") == masked
+    assert tuples(spark.table("raw.dim_users"), "full_name") == [("A***",)]
+    one_day = "SELECT * FROM served.gold_daily_user_metrics WHERE event_date = '2025-01-02';"
+    assert tuples(scan_report(spark, {"day": one_day}), "result_rows", "files_read", "files_pruned") == [(1, 1, 1)]
+
+
+def test_channels_take_labels_from_all_copies_and_ignore_other_shapes(warehouse, landing, users):
+    chain = Medallion(warehouse)
+    first = event_line("a", Device="x", device=7, campaign={"name": "spring"}, tags=["new", "new", 1, ["deep"]])
+    misshapen = event_line("b", campaign=["name"], tags="sale")
+    land(landing / "1.json", first, event_line("a", Device="x", tags=[""]), misshapen)
+    chain.run(str(landing), users)
+    channels = channel_metrics(chain.silver.read(), chain.bronze.read())
+    metrics = tuples(channels, "channel_kind", "channel_value", "event_count")
+    labels = {"campaign": [None, "spring"], "device": [None, "7"], "tag": [None, "", "new"]}
+    assert metrics == [(kind, label, 1) for kind, own in labels.items() for label in own]

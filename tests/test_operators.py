@@ -10,13 +10,13 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickstrata.operators import multiset
+from clickstrata.operators import fixed_point, multiset
 from clickstrata.operators.components import component_roots
 from clickstrata.operators.days import days_in, of_days
 from clickstrata.operators.fixed_point import solve_fixed_point
 from clickstrata.operators.running import max_before, min_after, sum_before, with_running
-from clickstrata.operators.skew import SALT, find_hot_keys, lookup_join
-from tests.support import assert_same_rows, session_settings, tuples
+from clickstrata.operators.skew import SALT, find_hot_keys, lookup_join, pair_join
+from tests.support import assert_same_rows, plan_of, session_settings, tuples
 
 
 @pytest.fixture
@@ -42,6 +42,19 @@ def test_a_salted_join_equals_the_plain_one(spark, skewed, how):
     assert_same_rows(lookup_join(skewed, lookup, ["key"], how), skewed.join(lookup, "key", how))
 
 
+def test_a_hot_key_in_a_single_file_is_spread_too(skewed):
+    together = skewed.where("key = 0").coalesce(1)
+    assert find_hot_keys(together, ["key"]).scatter(together, ["key"]).select(SALT).distinct().count() == 4
+
+
+def test_a_pair_join_salts_a_key_that_is_hot_on_either_side(skewed):
+    cold, hot = skewed.where("id < 30").toDF("other", "key"), skewed.toDF("other", "key")
+    for left, right in ((skewed, cold), (cold, skewed), (skewed, hot)):
+        joined = pair_join(left, right, ["key"])
+        assert SALT in plan_of(joined)
+        assert_same_rows(joined, left.join(right, "key"))
+
+
 def test_a_join_that_salting_would_falsify_is_refused(skewed):
     with pytest.raises(ValueError):
         lookup_join(skewed, skewed, ["key"], "full")
@@ -96,6 +109,18 @@ def test_the_fixed_point_equals_the_direct_solution(spark, matrix):
     assert solved.sparkSession is spark and spark.conf.get("spark.sql.adaptive.enabled") == "true"
 
 
+def test_a_long_two_way_path_is_solved_in_few_cycles(spark, monkeypatch):
+    cycles, best_weights = [], fixed_point._best_weights
+    monkeypatch.setattr(fixed_point, "_best_weights", lambda products: cycles.append(1) or best_weights(products))
+    targets, sources = (np.eye(600, k=1) + np.eye(600, k=-1)).nonzero()
+    solved = solve_fixed_point(
+        columns_frame(spark, source=sources, target=targets, weight=[0.5] * len(sources)),
+        columns_frame(spark, node=range(600), constant=[0.0] * 599 + [0.5]),
+    )
+    assert [value for _, value in tuples(solved)] == pytest.approx(np.arange(1, 601) / 601, abs=1e-9)
+    assert len(cycles) < 15
+
+
 def test_scattered_days_are_selected_exactly(spark):
     hours = spark.range(-2400, 2400).select(F.timestamp_seconds(F.nullifzero("id") * 3600).alias("time"))
     days = ["1969-10-01", "1969-12-31", "1970-01-02", "1970-01-04", "1970-02-01", "1970-03-01", "+10000-01-01"]
@@ -106,8 +131,8 @@ def test_scattered_days_are_selected_exactly(spark):
 def test_checksums_tell_which_column_holds_the_null(spark):
     rows = multiset.counted(columns_frame(spark, left=["a", None], right=[None, "a"]))
     first, second = rows.where("left = 'a'"), rows.where("right = 'a'")
-    assert multiset.unbalanced_days(multiset.minus(first, second), None) == [None]
-    assert multiset.unbalanced_days(multiset.minus(rows, second.union(first)), None) == []
+    assert multiset.unbalanced_days(first, second, None) == ([None], 1)
+    assert multiset.unbalanced_days(rows, second.union(first), None) == ([], 2)
 
 
 def test_very_many_copies_are_written_out_by_several_tasks(spark):

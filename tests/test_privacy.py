@@ -7,8 +7,8 @@ from pathlib import Path
 from clickstrata.backup.ledger import Backup
 from clickstrata.columns import USER_ATTRIBUTES
 from clickstrata.definitions import definition
+from clickstrata.functions.masks import mask_rescued_data
 from clickstrata.privacy.erasure import deleted_users, erase_users, user_erasure
-from clickstrata.privacy.leaks import mask_rescued_data
 from clickstrata.privacy.publish import export_events, publish_users, read_export
 from clickstrata.silver.table import silver_table
 from tests.support import assert_same_rows, at, change, dying_before_commit, event, frame, run_sql, tuples, user
@@ -35,7 +35,9 @@ def test_an_export_holds_nothing_in_the_clear_and_replaces_the_one_before(spark,
 
 def test_masking_rescued_data_leaves_everything_else_as_it_was(spark):
     # Made-up leaks, and a line that is cut off on purpose.
+    deep = '{"a":' + "[" * 500 + "]" * 500
     expected = {
+        deep + ',"email":"ann@shop.example"}': deep + ',"email":"an***@shop.example"}',
         '{"EMAIL":"old@shop.example","EMAIL":"ann@shop.example","n":1.50}': '{"EMAIL":"an***@shop.example","n":1.50}',
         '{"e\\u006dail":"no at sign","ip_address":4}': '{"email":"***","ip_address":4}',
         '{ "note" : "email" }': '{ "note" : "email" }',

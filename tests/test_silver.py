@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 from clickstrata.columns import USER_ATTRIBUTES
 from clickstrata.definitions import definition
 from clickstrata.silver.batch import merge_backlog, refresh_user_attributes
-from clickstrata.silver.cleanse import cleanse, remembered_ids
+from clickstrata.silver.cleanse import cleanse, cleanse_delivery, remembered_ids
+from clickstrata.silver.compaction import compact_days
 from clickstrata.silver.quality import split_by_rules
 from clickstrata.silver.table import ENRICHED_EVENT_COLUMNS, silver_table
 from clickstrata.silver.versions import silver_versioned_rollback
 from clickstrata.sources.datasets import read_table
 from clickstrata.sources.tables import Table
+from clickstrata.streaming.deliveries import Delivery
 from tests.support import (
+    assert_files_in_key_order,
     assert_same_rows,
     at,
     bronze_event,
@@ -117,3 +120,38 @@ def test_accepted_and_quarantined_rows_together_are_the_input(spark, warehouse,
 def test_a_rollback_without_a_target_adds_no_version(spark, tmp_path):
     data_dir = write_data(tmp_path, silver_events=[event(time=at(seconds=1))])
     assert tuples(silver_versioned_rollback(spark, data_dir), "operation_name") == [("APPEND",)]
+
+
+def test_a_delivery_is_read_and_converted_once(spark, silver):
+    reads = spark.sparkContext.accumulator(0)
+    counting = F.udf(lambda text: reads.add(1) or text, useArrow=False)
+    rows = frame(spark, "bronze_events", [bronze_event("a", 0), bronze_event("b", 1)])
+    delivery = Delivery(rows.withColumn("event_id", counting("event_id")), 0)
+    cleanse_delivery(delivery, silver, frame(spark, "dim_users", [user()]))
+    assert reads.value == silver.read().count() == 2
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_silver_files_are_in_key_order(spark, silver, awkward_dir):
+    silver.append(read_table(spark, awkward_dir, "silver_events"))
+    assert_files_in_key_order(silver, "user_id", "event_timestamp")
+
+
+def test_compaction_rewrites_only_days_with_many_runs_and_only_once(spark, silver):
+    for run in range(3):
+        times = [at(seconds=second) for second in range(40)] + [at(days=1)] * (run < 2) + [at(days=2)]
+        processed = at(days=3 + run)
+        rows = [event(time=time, user_id=f"u{time.second % 7}", processing_timestamp=processed) for time in times]
+        silver.append(frame(spark, "silver_events", rows))
+    untouched = silver.read(days=["2025-01-02"]).inputFiles()
+    day_bytes = dict(tuples(compact_days(silver), "event_date", "bytes_before"))
+    with dying_before_commit(silver):
+        compact_days(silver, min_runs=3)
+
+    report = compact_days(silver, min_runs=3, target_bytes=day_bytes[at(days=2).date()])
+    figures = "row_count", "run_count", "is_compacted", "files_before", "files_after"
+    assert tuples(report, *figures) == [(2, 2, False, 2, 2), (3, 3, True, 3, 1), (120, 3, True, 3, 2)]
+    assert_same_rows(silver.read(), silver.read(2))
+    assert_files_in_key_order(silver, "user_id", "event_timestamp")
+    assert silver.read(days=["2025-01-02"]).inputFiles() == untouched and silver.read_appended(2, 3).isEmpty()
+    assert compact_days(silver, min_runs=3).where("is_compacted").isEmpty() and silver.version() == 3

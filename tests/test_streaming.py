@@ -33,6 +33,7 @@ from clickstrata.streaming.visits import current_visits, maintain_visits, visits
 from tests.support import (
     assert_same_rows,
     at,
+    change,
     dying_after_commit,
     dying_before_commit,
     event,
@@ -112,9 +113,31 @@ def test_each_cart_is_announced_once_on_the_clock_of_all_users(warehouse):
         watch_carts,
         [event(time=at(days=5), user_id="other")],
         [event("cart"), event("purchase", at(hours=24)), event("cart", product_id="late")],
+        [event("purchase"), event("cart", product_id="late", quantity=2)],
+        [event("cart", product_id="late")],
     )
-    assert tuples(alerts.read(), "product_id") == [("late",), ("p",)]
-    assert tuples(standing_alerts(alerts), "product_id") == [("late",)]
+    entries = [("late", "alert", 10), ("late", "correction", 20), ("p", "alert", 10), ("p", "retraction", 10)]
+    assert tuples(alerts.read(), "product_id", "entry", "cart_value") == entries
+    assert tuples(standing_alerts(alerts), "product_id", "cart_value") == [("late", 20)]
+
+
+def test_a_delivery_of_one_row_leaves_most_files_of_the_replica_alone(spark, warehouse):
+    replica = replica_table(warehouse, frame(spark, "dim_users", [user(f"u{number}") for number in range(200)]))
+    earlier, feed = set(replica.read().inputFiles()), warehouse.table("bronze", "user_changes")
+    feed.append(frame(spark, "user_changes", [change("delete", 1, "u7")]))
+    maintain_replica(feed, replica)
+    assert len(earlier) > 20 and len(earlier - set(replica.read().inputFiles())) == 1
+    assert tuples(replica.read().where("is_deleted"), "user_id") == [("u7",)] and replica.read().count() == 200
+
+
+@pytest.mark.parametrize("files_per_run", [1, 2])
+def test_the_live_feed_does_not_depend_on_how_a_run_is_split_into_files(spark, warehouse, landing, files_per_run):
+    live, users = live_events_table(warehouse), frame(spark, "dim_users", [user()])
+    for run, events in enumerate([[("a", 10)], [("the longer line", 21), ("a", 14)], [("a", 17)]]):
+        for part in range(files_per_run):
+            land(landing / f"{run}_{part}.json", *[event_line(*event) for event in events[part::files_per_run]])
+        maintain_live_events(stream_landing_folder(spark, str(landing)), users, live)
+    assert tuples(live.read().where("event_id = 'a'"), "event_timestamp") == [(at(minutes=10),), (at(minutes=17),)]
 
 
 def test_a_burst_may_span_midnight_and_deliveries(warehouse):
