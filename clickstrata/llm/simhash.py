@@ -76,7 +76,9 @@ def _one_bit_apart(segments: DataFrame, width: int) -> DataFrame:
     over_zero, over_one = (placed.where(side).select(variant.alias("variant")) for side in (hides_zero, ~hides_zero))
     high = F.col("variant").bitwiseAND(2**_WILDCARD_SHIFT - 1)
     wildcard = bits[F.shiftright("variant", _WILDCARD_SHIFT).cast("int")]
-    return over_zero.join(over_one, "variant").select((high - wildcard).alias("low"), high.alias("high"))
+    # The optimizer takes the variants to be no more than the segments, and might broadcast them.
+    matches = over_zero.join(over_one.hint("merge"), "variant")
+    return matches.select((high - wildcard).alias("low"), high.alias("high"))
 
 
 def _spanning_links(ends: np.ndarray) -> list[np.ndarray]:
@@ -152,7 +154,7 @@ def near_duplicate_groups(
     an id links too; a group with no id at all has a null `component_id`. Other columns are ignored.
     """
     rows = _with_groups(docs, shingle_words, max_distance)
-    names = rows.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    names = materialize(rows.groupBy("root").agg(F.min("doc_id").alias("component_id")))
     return lookup_join(rows, names, ["root"]).select("doc_id", "fingerprint", "component_id")
 
 
