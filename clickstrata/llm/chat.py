@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickstrata.llm.batches import text_of
-from clickstrata.operators.running import sum_before, with_running
+from clickstrata.operators.running import max_before, sum_before, with_running
 
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
 UNKNOWN_SPEAKER = "unknown"
@@ -35,12 +35,14 @@ def _dialogue_parts(turns: DataFrame, speaker: str, part_characters: int) -> Dat
         "turn",
         name.alias("speaker"),
         _defused(text_of()).alias("content"),
-    ).distinct()
+    )
     order = ["unnumbered", "turn", "speaker", "content"]
     size = F.length("content") + F.length("speaker") + _FRAME_CHARACTERS
-    placed = with_running(said, ["conv_id"], order, sample_from=turns, before=sum_before(size))
+    whole_turn = F.struct(*order)
+    placed = with_running(said, ["conv_id"], order, before=sum_before(size), previous=max_before(whole_turn))
     part = F.floor(F.coalesce("before", F.lit(0)) / part_characters).alias("part")
-    return placed.groupBy("conv_id", part).agg(F.sort_array(F.collect_list(F.struct(*order))).alias("turns"))
+    distinct = placed.where(~whole_turn.eqNullSafe(F.col("previous")))
+    return distinct.groupBy("conv_id", part).agg(F.sort_array(F.collect_list(whole_turn)).alias("turns"))
 
 
 def _header(message: Column) -> Column:
