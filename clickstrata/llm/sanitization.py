@@ -39,7 +39,7 @@ class DisclosurePolicy:
     """
 
     max_disclosure: float = 0.9
-    min_texts: int = 3
+    min_texts: int = 2
     context_words: int = 10
     protected: tuple[str, ...] = ()
     taxonomy: Mapping[str, str] = field(default_factory=dict)

@@ -94,7 +94,7 @@ def test_disclosure_is_the_share_of_an_entitys_information_that_a_term_carries(s
 
     supported = [pair for pair, holders in together.items() if len(set(holders)) >= 3]
     expected = {(f"ip:{pair[0]}", pair[1]): disclosure(*pair) for pair in supported if disclosure(*pair) >= 0.1}
-    found = telling_terms(corpus(spark, enumerate(texts)), DisclosurePolicy(max_disclosure=0.1)).collect()
+    found = telling_terms(corpus(spark, enumerate(texts)), DisclosurePolicy(max_disclosure=0.1, min_texts=3)).collect()
     assert len(expected) > 15 and {(row.entity, row.term): row.disclosure for row in found} == pytest.approx(expected)
 
 
