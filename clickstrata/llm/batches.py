@@ -7,6 +7,7 @@ import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +39,7 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{transient_folder(spark).path}/{package.name}-{context.applicationId}.zip"
+    path = f"{transient_folder(spark).path}/{package.name}-{uuid4().hex}.zip"
     files.publish_bytes(spark, path, content.getvalue())
     context.addPyFile(files.qualified(spark, path))
     _applications_with_package.add(context.applicationId)

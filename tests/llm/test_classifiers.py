@@ -65,9 +65,9 @@ def test_a_score_does_not_depend_on_the_other_texts_of_its_batch(toxicity_model)
     assert toxicity_model.scores(texts) == pytest.approx(alone, abs=1e-6)
 
 
-@pytest.mark.parametrize(("score", "spoil", "spoiled_label"), [(score_toxicity, insulting, 1), (score_quality, junk, 0)])
-def test_unlabelled_documents_are_scored_right_and_odd_ones_as_stated(spark, score, spoil, spoiled_label):
-    truth = {seed: spoiled_label if seed % 4 == 0 else 1 - spoiled_label for seed in range(1200)}
+@pytest.mark.parametrize(("score", "spoil", "bad_label"), [(score_toxicity, insulting, 1), (score_quality, junk, 0)])
+def test_unlabelled_documents_are_scored_right_and_odd_ones_as_stated(spark, score, spoil, bad_label):
+    truth = {seed: bad_label if seed % 4 == 0 else 1 - bad_label for seed in range(1200)}
     rows = [(seed, spoil(seed) if seed % 4 == 0 else prose(seed, 20 + seed % 200)) for seed in truth]
     given = [*list(truth.items())[:900], (1, truth[1]), (None, 1), (2, None), (3, 7), (9001, 1), (5000, 1)]
     scored = score(with_clashing_columns(corpus(spark, [*rows, *ODD_ROWS])), labels_of(spark, given)).collect()
@@ -119,7 +119,8 @@ def test_word_vectors_sum_the_index_vectors_of_all_neighbors(spark):
 
 
 def test_pooling_covers_every_word_of_a_long_text():
-    vectors, text = np.random.default_rng(1).random((64, word_vectors.DIMENSIONS), np.float32), prose(1, 40_000).encode()
+    vectors = np.random.default_rng(1).random((64, word_vectors.DIMENSIONS), np.float32)
+    text = prose(1, 40_000).encode()
     own = vectors[to_buckets(word_vectors.split_tokens([text]).hashes(), 64)].astype(float)
     likeness = (own[1:] * own[:-1]).sum() / len(own)
     expected = [*own.mean(axis=0), *own.std(axis=0), np.linalg.norm(own.mean(axis=0)), likeness, np.log1p(len(own))]

@@ -106,8 +106,8 @@ def test_the_pipeline_packs_exactly_the_clean_and_the_redacted_documents(spark,
     assert packed == {doc_id: [*tokenizer.encode(text).ids, 1] for doc_id, text in expected.items()}
 
 
-@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[:-1], ids=lambda value: getattr(value, "__name__", ""))
-def test_a_stage_takes_odd_rows_and_returns_the_columns_that_it_was_given(spark, planted, name, stage):
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[:-1]])
+def test_a_stage_takes_odd_rows_and_returns_the_columns_that_it_was_given(spark, planted, stage):
     docs = read_table(spark, planted, "documents")
     odd = spark.createDataFrame([(*row, None, None, None) for row in ODD_ROWS], docs.schema)
     given = with_clashing_columns(docs.union(odd))
