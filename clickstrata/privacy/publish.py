@@ -58,23 +58,31 @@ def register_reader_views(warehouse: Warehouse, clear_schema: str = "bronze") ->
 
 
 def export_events(silver: DataFrame, users: DataFrame, export_dir: str) -> None:
-    """Write events with all five masks as JSON lines to `<export_dir>/current`, one folder per day.
+    """Write events with all five masks as JSON lines to `<export_dir>/export_<number>`, one folder per day.
 
-    The new export takes that name only when it is complete. The one before it moves to `superseded`.
+    The export with the greatest number is the current one. It gets its name by one rename when it is complete, so
+    readers always find a whole export, and one that they are reading never moves.
     """
-    spark, run = silver.sparkSession, uuid4().hex
+    spark, draft = silver.sparkSession, f"{export_dir}/incoming/{uuid4().hex}"
     masked = apply_masks(with_masked_attributes(silver, users), {"user_id": "mask_user_id"})
     rows = masked.select(event_date(), *ENRICHED_EVENT_COLUMNS).hint("rebalance", "event_date")
-    rows.write.options(**_EXPORT_OPTIONS).partitionBy("event_date").json(f"{export_dir}/incoming/{run}")
-    if files.count_matching(spark, f"{export_dir}/current"):
-        files.make_folder(spark, f"{export_dir}/superseded")
-        files.move(spark, f"{export_dir}/current", f"{export_dir}/superseded/{run}")
-    files.move(spark, f"{export_dir}/incoming/{run}", f"{export_dir}/current")
+    rows.write.options(**_EXPORT_OPTIONS).partitionBy("event_date").json(draft)
+    files.move(spark, draft, f"{export_dir}/export_{_newest_export(spark, export_dir) + 1:06d}")
+
+
+def _newest_export(spark: SparkSession, export_dir: str) -> int:
+    names = files.names_matching(spark, f"{export_dir}/export_*")
+    return max((int(name.removeprefix("export_")) for name in names), default=0)
+
+
+def current_export(spark: SparkSession, export_dir: str) -> str:
+    """The folder of the newest export."""
+    return f"{export_dir}/export_{_newest_export(spark, export_dir):06d}"
 
 
 def read_export(spark: SparkSession, export_dir: str) -> DataFrame:
     """The current export, as an outside reader gets it."""
-    rows = spark.read.json(f"{export_dir}/current", EXPORT_SCHEMA, mode="FAILFAST")
+    rows = spark.read.json(current_export(spark, export_dir), EXPORT_SCHEMA, mode="FAILFAST")
     return rows.select("event_date", *ENRICHED_EVENT_COLUMNS)
 
 

@@ -27,6 +27,7 @@ WATERMARK = "_watermark"
 NEXT_WATERMARK = "_next_watermark"
 HELD_UNTIL = "_held_until"
 _HELD_SINCE = "_held_since"
+_ID_IN_ARRIVAL = ("event_id", INGESTED_AT)
 
 # The order that decides which copy of an event counts.
 COPY_ORDER = ("event_timestamp", *EVENT_COLUMNS[1:-1])
@@ -56,17 +57,26 @@ def is_late() -> Column:
     return F.coalesce(F.col("event_timestamp") <= F.col(WATERMARK), F.lit(False))
 
 
-def held_ids(marked: DataFrame, remembered: DataFrame | None = None, delay: timedelta = WATERMARK_DELAY) -> DataFrame:
+def contested_ids(marked: DataFrame, delay: timedelta = WATERMARK_DELAY) -> DataFrame:
+    """Per arrival, the ids that need a decision: those with several `copies`, and those still held when it is over.
+
+    This is the only shuffle that every event takes part in, and it moves no more than ids and times.
+    """
+    candidates = marked.where(~is_late() & F.col("event_id").isNotNull())
+    firsts = candidates.groupBy(*_ID_IN_ARRIVAL, WATERMARK, NEXT_WATERMARK).agg(
+        shifted(F.min("event_timestamp"), delay).alias(HELD_UNTIL), F.count("*").alias("copies")
+    )
+    return materialize(firsts.where((F.col("copies") > 1) | (F.col(HELD_UNTIL) > F.col(NEXT_WATERMARK))))
+
+
+def held_ids(contested: DataFrame, remembered: DataFrame | None = None) -> DataFrame:
     """The admitted events that still hold their id when the next arrival comes, `remembered` ones included.
 
     Only events from an arrival's last minutes can, so this is small. An id contributes at most one of them
     per arrival, however many copies it has, and these are walked in order to see which were admitted.
     """
-    candidates = marked.where(~is_late() & F.col("event_id").isNotNull())
-    firsts = candidates.groupBy("event_id", INGESTED_AT, WATERMARK, NEXT_WATERMARK).agg(
-        shifted(F.min("event_timestamp"), delay).alias(HELD_UNTIL)
-    )
-    claims = firsts.where(F.col(HELD_UNTIL) > F.col(NEXT_WATERMARK)).withColumnRenamed(INGESTED_AT, _HELD_SINCE)
+    lasting = contested.where(F.col(HELD_UNTIL) > F.col(NEXT_WATERMARK))
+    claims = lasting.withColumnRenamed(INGESTED_AT, _HELD_SINCE)
     if remembered is not None:
         claims = claims.unionByName(remembered.select("event_id", HELD_UNTIL), allowMissingColumns=True)
 
@@ -80,14 +90,18 @@ def held_ids(marked: DataFrame, remembered: DataFrame | None = None, delay: time
     return per_id.select("event_id", F.inline(granted)).drop(WATERMARK)
 
 
-def admitted(marked: DataFrame, held: DataFrame) -> DataFrame:
+def admitted(marked: DataFrame, contested: DataFrame, held: DataFrame) -> DataFrame:
     """Per arrival and event_id the least copy that isn't late, unless an earlier arrival holds the id.
 
-    Rows without a time or an id get here too, one per id, for the quality rules to count and drop.
+    Only the copies of repeated ids are compared as whole rows. Rows without a time or an id get here too, one per id,
+    for the quality rules to count and drop.
     """
-    firsts = least_per_group(
-        marked.where(~is_late()).drop(NEXT_WATERMARK), ["event_id", INGESTED_AT], [*COPY_ORDER, SOURCE_FILE]
-    )
+    on_time, has_id = marked.where(~is_late()).drop(NEXT_WATERMARK), F.col("event_id").isNotNull()
+    repeated = contested.where(F.col("copies") > 1).select(*_ID_IN_ARRIVAL)
+    single = lookup_join(on_time.where(has_id), repeated, _ID_IN_ARRIVAL, "left_anti")
+    copies = lookup_join(on_time.where(has_id), repeated, _ID_IN_ARRIVAL, "left_semi")
+    competing = copies.unionByName(on_time.where(~has_id))
+    firsts = single.unionByName(least_per_group(competing, _ID_IN_ARRIVAL, [*COPY_ORDER, SOURCE_FILE]))
     blocks = (
         (F.col("event_id") == F.col("_held_id"))
         & (F.col(_HELD_SINCE).isNull() | (F.col(_HELD_SINCE) < F.col(INGESTED_AT)))

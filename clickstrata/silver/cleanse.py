@@ -69,9 +69,10 @@ def cleanse_delivery(delivery: Delivery, silver: Table, users: DataFrame | Table
     reached = watermarks.agg(F.unix_micros(F.max(admission.NEXT_WATERMARK))).first()[0]
     marked = admission.with_watermarks(events, watermarks)
 
-    held = admission.held_ids(marked, remembered_ids(silver))
+    contested = admission.contested_ids(marked)
+    held = admission.held_ids(contested, remembered_ids(silver))
     state = _store_state(silver, start if reached is None else reached, held)
-    survivors = admission.admitted(marked, silver.companion(_HELD_IDS).read(state[STATE_NOTE][_HELD_IDS]))
+    survivors = admission.admitted(marked, contested, silver.companion(_HELD_IDS).read(state[STATE_NOTE][_HELD_IDS]))
     rows = with_masked_attributes(survivors, users.read() if isinstance(users, Table) else users, sample_from=events)
     return silver.append(stamped(rows), rules=SILVER_RULES, notes={**delivery.receipt, **state})
 

@@ -52,7 +52,8 @@ def reconcile(bronze: DataFrame) -> DataFrame:
         F.count_if(admission.is_late()).alias("late_rows"),
         F.count_if(competes & ~admission.is_late()).alias("competing_rows"),
     )
-    admitted = admission.admitted(marked, materialize(admission.held_ids(marked)))
+    contested = admission.contested_ids(marked)
+    admitted = admission.admitted(marked, contested, admission.held_ids(contested))
     passed = admitted.groupBy(SOURCE_FILE).agg(
         F.count_if(competes).alias("admitted_rows"), F.count_if(is_kept(SILVER_RULES)).alias("silver_rows")
     )

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,11 +23,6 @@ def _application_folder(spark: SparkSession) -> str:
     return f"{shared.rstrip('/')}/clickstrata-{context.applicationId}"
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the cluster's shared checkpoint folder."""
-    return f"{_application_folder(spark)}/{purpose}-{uuid4().hex}"
-
-
 def transient_folder(spark: SparkSession) -> files.TransientFolder:
     """A new folder in the shared checkpoint folder that lasts until the application ends."""
     return files.TransientFolder(spark, f"{_application_folder(spark)}/steps")

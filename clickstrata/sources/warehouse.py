@@ -6,16 +6,16 @@ from pyspark.sql import SparkSession
 
 from clickstrata.sources import files
 from clickstrata.sources.layout import Layout
-from clickstrata.sources.scratch import scratch_path
+from clickstrata.sources.scratch import transient_folder
 from clickstrata.sources.tables import Table
 
 
 class Warehouse:
-    """The tables under `root`. Without one, a fresh folder in the shared scratch space serves a one-off run."""
+    """The tables under `root`. Without one, they lie in the shared scratch space until the application ends."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = (root or scratch_path(spark, "warehouse")).rstrip("/")
+        self.root = (root or transient_folder(spark).path).rstrip("/")
 
     def table(self, schema: str, name: str, layout: Layout | None = None) -> Table:
         """The table `schema.name`, whether or not it exists yet."""

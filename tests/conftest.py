@@ -23,8 +23,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
         "spark.driver.memory": "4g",
-        # Tests run thousands of short-lived plans, so only the quick JIT compiler is used.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # Tests run thousands of short-lived plans and file commands, so they use the quick JIT compiler and forks.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Djdk.lang.Process.launchMechanism=vfork"
+        ),
     }
     session = build_session(local_cores=4, settings=settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -11,6 +11,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from clickstrata.definitions import definition
 from clickstrata.functions.times import utc
 from clickstrata.models import logistic
 from clickstrata.models.cart_conversion import FEATURES, cart_conversion_model, cart_examples
@@ -19,7 +20,7 @@ from clickstrata.models.demand import product_demand_forecast
 from clickstrata.models.recommendations import product_recommendations, recommend
 from clickstrata.models.segments import BEHAVIOR, assign_segments, user_segments
 from clickstrata.sources.datasets import read_table
-from tests.support import at, event, frame, records, run_sql, tuples, write_data
+from tests.support import assert_same_rows, at, event, frame, records, run_sql, tuples, write_data
 
 CUT = utc(2024, 12, 30)
 
@@ -45,9 +46,13 @@ def without_events_from(cut: datetime, data_dir: str, folder: Path) -> str:
 
 
 def test_cart_scores_separate_bought_from_abandoned(spark, sample_dir):
-    carts = cart_conversion_model(spark, sample_dir).toArrow().to_pandas()
+    scored = cart_conversion_model(spark, sample_dir).toArrow()
+    carts = scored.to_pandas()
     assert len(carts) >= 2000 and carts.score.between(0, 1).all()
     assert area_under_curve(carts.score, carts.converted) >= 0.65
+    decided = f"""SELECT user_id, product_id, cart_time, converted FROM ({definition("analytics/cart_outcomes")})
+                  WHERE cart_time >= '{CUT}' AND deadline <= (SELECT max(event_timestamp) FROM silver_events)"""
+    assert_same_rows(scored.drop_columns("score"), run_sql(decided, sample_dir))
 
 
 def test_cart_features_ignore_the_carts_own_instant_and_the_future(spark):
@@ -105,9 +110,13 @@ def test_a_small_catalog_is_recommended_in_full(spark):
     assert tuples(offered, "user_id", "product_id") == [("", ""), ("", "b")]
 
 
-def test_segments_are_tight_and_can_be_assigned_from_the_stored_model(spark, warehouse, sample_dir):
+def test_segments_are_tight_and_can_be_assigned_from_the_stored_model(spark, warehouse, sample_dir, events):
     segmented = user_segments(spark, sample_dir, warehouse.root)
     users = segmented.toArrow().to_pandas()
+    counts = {f"{kind}_count": events.event_type == kind for kind in ("view", "cart", "purchase")}
+    expected = pd.DataFrame(counts).groupby(events.user_id).sum()
+    expected["active_days"] = events.event_timestamp.dt.date.groupby(events.user_id).nunique()
+    assert users.set_index("user_id")[list(BEHAVIOR)].to_dict() == expected.to_dict()
     logs = np.log1p(users[list(BEHAVIOR)].to_numpy())
     points = (logs - logs.mean(axis=0)) / logs.std(axis=0)
     assert set(users.segment) == set(range(5))

@@ -9,7 +9,7 @@ from clickstrata.columns import USER_ATTRIBUTES
 from clickstrata.definitions import definition
 from clickstrata.functions.masks import mask_rescued_data
 from clickstrata.privacy.erasure import deleted_users, erase_users, user_erasure
-from clickstrata.privacy.publish import export_events, publish_users, read_export
+from clickstrata.privacy.publish import current_export, export_events, publish_users, read_export
 from clickstrata.silver.table import silver_table
 from tests.support import assert_same_rows, at, change, dying_before_commit, event, frame, run_sql, tuples, user
 
@@ -27,7 +27,7 @@ def test_an_export_holds_nothing_in_the_clear_and_replaces_the_one_before(spark,
         events = frame(spark, "silver_events", [event(time=at(days=day, microseconds=1), user_id="USR_4711")])
         export_events(events, frame(spark, "dim_users", [person]), str(tmp_path))
 
-    (exported,) = Path(tmp_path, "current").glob("*/*.json")
+    (exported,) = Path(current_export(spark, str(tmp_path))).glob("*/*.json")
     assert exported.parent.name == "event_date=2025-01-02"
     assert not any(person[name] in exported.read_text() for name in ("user_id", *USER_ATTRIBUTES))
     assert tuples(read_export(spark, str(tmp_path)), "event_timestamp") == [(at(days=1, microseconds=1),)]

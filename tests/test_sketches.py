@@ -10,11 +10,36 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickstrata.definitions import with_includes
 from clickstrata.functions.events import event_date, is_type
+from clickstrata.jobs import all_jobs
 from clickstrata.sketches.distinct import daily_summaries, period_audiences, product_reach
 from clickstrata.sketches.heavy_keys import heavy_values
 from clickstrata.sketches.quantiles import ingest_delays, purchase_value_quantiles
-from tests.support import at, bronze_event, event, frame, tuples
+from tests.support import assert_same_rows, at, bronze_event, event, frame, run_sql, tuples
+
+# Some columns of each job. The small sample fits into the sketches, so that these come out exactly.
+EXACT_COLUMNS = {
+    "approx_product_daily_reach": """
+        SELECT event_date, product_id, count(DISTINCT user_id) AS approx_users,
+               count(DISTINCT session_id) AS approx_sessions
+        FROM (${gold/priced_events}) GROUP BY ALL""",
+    "approx_period_audience": """
+        SELECT period_kind, count(*) AS event_count, count(DISTINCT user_id) AS approx_users,
+               count(DISTINCT user_id) FILTER (event_type = 'purchase') AS approx_buyers
+        FROM (SELECT *, unnest(['day', 'week', 'month', 'all']) AS period_kind FROM silver_events)
+        GROUP BY period_kind, date_trunc(replace(period_kind, 'all', 'millennium'), event_timestamp)""",
+    "approx_purchase_value_quantiles": """
+        SELECT product_id, count(*) AS purchase_count, quantile_disc(revenue, 0.5) AS p50, max(revenue) AS max_value
+        FROM (${gold/priced_events}) WHERE event_type = 'purchase' AND revenue IS NOT NULL GROUP BY ALL""",
+    "approx_ingest_delay": """
+        SELECT _ingested_at, count(*) AS timed_rows, count(*) FILTER (event_timestamp > _ingested_at) AS future_rows
+        FROM (${bronze/typed_events}) WHERE event_timestamp IS NOT NULL GROUP BY ALL""",
+    "approx_heavy_keys": """
+        SELECT column_name, key_value
+        FROM (UNPIVOT bronze_events ON event_id, user_id, session_id, product_id INTO NAME column_name VALUE key_value)
+        GROUP BY ALL HAVING count(*) >= 0.0075 * (SELECT count(*) FROM bronze_events)""",
+}
 
 
 @pytest.fixture
@@ -98,3 +123,9 @@ def test_heavy_values_are_told_from_light_ones_among_many_unique_ones(spark):
     heavy = heavy_values(rows, rows.columns)
     assert tuples(heavy.drop("approx_rows")) == [("key", "", 200_000), ("key", "one percent", 200_000)]
     assert [row[2] for row in tuples(heavy)] == pytest.approx([20_000, 2000], abs=1000)
+
+
+@pytest.mark.parametrize("job", EXACT_COLUMNS)
+def test_the_jobs_are_exact_on_the_small_sample_also_from_stored_sketches(spark, data_root, job):
+    expected = run_sql(with_includes(EXACT_COLUMNS[job]), data_root / "sf0.01")
+    assert_same_rows(all_jobs()[job](spark, str(data_root / "sf0.01")).select(*expected.column_names), expected)
