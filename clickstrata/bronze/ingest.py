@@ -20,16 +20,19 @@ from clickstrata.bronze.schema import BRONZE_TABLE, column_names, count_unknown_
 from clickstrata.columns import INGESTED_AT, PAYLOAD_COLUMNS, RESCUED_DATA, SOURCE_FILE
 from clickstrata.functions.json_fields import json_object, with_texts, written_fields
 from clickstrata.functions.text import is_blank, quoted
+from clickstrata.functions.times import epoch_micros, instant
+from clickstrata.sources import files
 from clickstrata.sources.backfill import periods
-from clickstrata.sources.datasets import DELIVERY_BYTES, read_table, stream_table
+from clickstrata.sources.datasets import read_table, stream_table
 from clickstrata.sources.landing import stream_landing_folder
 from clickstrata.sources.literals import report_frame, text_array
 from clickstrata.sources.tables import DELETED_FILE_RETENTION_DAYS, HISTORY_RETENTION_DAYS, Commit, Table
 from clickstrata.sources.warehouse import Warehouse
-from clickstrata.streaming.deliveries import Delivery, deliver
+from clickstrata.streaming.deliveries import CONTINUES_PREVIOUS, Delivery, deliver
 
 FIELDS_NOTE = "fields"
 RUN_DATE_NOTE = "run_date"
+RUN_START_NOTE = "run_start_micros"
 LANDED_UNTIL_NOTE = "landed_until_micros"
 RETENTION = {
     "history_retention_days": HISTORY_RETENTION_DAYS,
@@ -37,7 +40,7 @@ RETENTION = {
 }
 
 
-def bronze_rows(lines: DataFrame, fields: Sequence[str], ingested_at: datetime) -> DataFrame:
+def bronze_rows(lines: DataFrame, fields: Sequence[str], ingested_micros: int) -> DataFrame:
     """One row per line that isn't blank, with a column for each of `fields`, rescued data and lineage."""
     without_column = f"map_filter({written_fields('raw_line')}, (name, json) -> NOT array_contains(stored, name))"
     needs_rescue = F.size(F.array_except(F.map_keys("texts"), "stored")) > 0
@@ -46,25 +49,30 @@ def bronze_rows(lines: DataFrame, fields: Sequence[str], ingested_at: datetime)
     return parsed.withColumn("stored", text_array(fields)).select(
         *[F.col("texts")[field].alias(column) for field, column in zip(fields, column_names(fields))],
         rescued.alias(RESCUED_DATA),
-        F.lit(ingested_at).alias(INGESTED_AT),
+        instant(ingested_micros).alias(INGESTED_AT),
         F.col("source_file").alias(SOURCE_FILE),
     )
 
 
 def append_lines(
-    lines: DataFrame, bronze: Table, notes: Mapping[str, Any], declared: Sequence[str] = PAYLOAD_COLUMNS
+    lines: DataFrame,
+    bronze: Table,
+    notes: Mapping[str, Any],
+    declared: Sequence[str] = PAYLOAD_COLUMNS,
+    run_start: int | None = None,
 ) -> Commit:
-    """One ingest run: extend the remembered schema by the new fields, and append the lines under it.
+    """Extend the remembered schema by the new fields, and append the lines under it.
 
-    A new table starts with the `declared` fields. Rows, schema and `notes` are committed together.
+    A new table starts with the `declared` fields. Rows, schema and `notes` are committed together. The lines begin a
+    new ingest run, unless they continue the one of `run_start`.
     """
     fields, inferred = bronze.note(FIELDS_NOTE, declared), inferred_fields_table(bronze)
     if inferred.exists():
         fields = evolve(fields, inferred.read())
     fields = evolve(fields, count_unknown_names(lines, fields))
-    rows = bronze_rows(lines, fields, datetime.now(timezone.utc))
-    properties = {} if bronze.exists() else RETENTION
-    return bronze.append(rows, notes={**properties, **notes, FIELDS_NOTE: fields})
+    stamp = run_start or epoch_micros(datetime.now(timezone.utc))
+    notes = {**({} if bronze.exists() else RETENTION), **notes, FIELDS_NOTE: fields, RUN_START_NOTE: stamp}
+    return bronze.append(bronze_rows(lines, fields, stamp), notes=notes, figures={CONTINUES_PREVIOUS: bool(run_start)})
 
 
 def ensure_bronze(bronze: Table) -> None:
@@ -73,21 +81,41 @@ def ensure_bronze(bronze: Table) -> None:
         append_lines(report_frame(bronze.spark, [], "source_file string, raw_line string"), bronze, {})
 
 
+def _end_of_run_marker(bronze: Table) -> str:
+    return f"{bronze.path}/finished_runs/{bronze.note(RUN_START_NOTE)}"
+
+
+def _unfinished_run(bronze: Table) -> int | None:
+    return None if files.exists(bronze.spark, _end_of_run_marker(bronze)) else bronze.note(RUN_START_NOTE)
+
+
+def _finish_run(bronze: Table) -> None:
+    if _unfinished_run(bronze):
+        files.publish_text(bronze.spark, _end_of_run_marker(bronze), "")
+
+
 def ingest_lines(lines: DataFrame, bronze: Table, continuous: bool = False) -> StreamingQuery | None:
-    """Ingest what is new in a stream of source_file and raw_line. Each file is taken exactly once."""
+    """Ingest what is new in a stream of source_file and raw_line. Each file is taken exactly once.
+
+    A run commits each delivery by itself, so a crash loses little. All its rows still get one _ingested_at, also after
+    a restart, and reach silver as one arrival. In a `continuous` query every delivery is a run.
+    """
 
     def append(delivery: Delivery, table: Table) -> None:
-        append_lines(delivery.rows, table, delivery.receipt)
+        append_lines(delivery.rows, table, delivery.receipt, run_start=_unfinished_run(table))
+        if continuous:
+            _finish_run(table)
 
     query = deliver(lines.select("source_file", "raw_line"), bronze, append, continuous=continuous)
     if not continuous:
         ensure_bronze(bronze)
+        _finish_run(bronze)
     return query
 
 
 def ingest_landing_folder(folder: str, bronze: Table, continuous: bool = False) -> StreamingQuery | None:
-    """Ingest the new JSON-lines files anywhere under a landing folder. A large backlog is committed in parts."""
-    return ingest_lines(stream_landing_folder(bronze.spark, folder, DELIVERY_BYTES), bronze, continuous)
+    """Ingest the new JSON-lines files anywhere under a landing folder."""
+    return ingest_lines(stream_landing_folder(bronze.spark, folder), bronze, continuous)
 
 
 def ingest_by_day(
@@ -99,6 +127,7 @@ def ingest_by_day(
     """Ingest archived lines in one run per UTC day of landed_at, resuming after the last line taken."""
     for day in periods(lines, "landed_at", "day", bronze.note(LANDED_UNTIL_NOTE)):
         append_lines(day.rows, bronze, {RUN_DATE_NOTE: day.first_day, LANDED_UNTIL_NOTE: day.last_micros}, declared)
+        _finish_run(bronze)
         after_each()
 
 

@@ -100,7 +100,7 @@ class Medallion:
 def medallion_first_run(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Run the chain once over all landed lines, and return the stored daily user metrics."""
     chain = Medallion(Warehouse(spark, warehouse))
-    lines = stream_table(spark, data_dir, "landing_lines", delivery_bytes=None)
+    lines = stream_table(spark, data_dir, "landing_lines")
     chain.run_on_lines(lines, read_table(spark, data_dir, "dim_users"))
     return chain.user_days.metrics()
 
@@ -116,7 +116,7 @@ def gold_channel_metrics(spark: SparkSession, data_dir: str, warehouse: str | No
     """Carry the landed lines into silver, and store daily traffic and purchases per device, campaign and tag."""
     store = Warehouse(spark, warehouse)
     chain, channels = Medallion(store), store.table("gold", CHANNEL_TABLE, CHANNEL_LAYOUT)
-    ingest_lines(stream_table(spark, data_dir, "landing_lines", delivery_bytes=None), chain.bronze)
+    ingest_lines(stream_table(spark, data_dir, "landing_lines"), chain.bronze)
     chain.cleanse(read_table(spark, data_dir, "dim_users"))
     channels.replace(channel_metrics(chain.silver.read(), chain.bronze.read()))
     return channels.read()

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from clickstrata.bronze.schema import BRONZE_TABLE
 from clickstrata.operators.multiset import COPIES, counted
-from clickstrata.operators.skew import lookup_join
 from clickstrata.plans.parallel import side_by_side
 from clickstrata.silver.table import SILVER_TABLE
 from clickstrata.sources.datasets import read_table

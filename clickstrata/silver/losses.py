@@ -16,7 +16,6 @@ from clickstrata.operators.rules import is_kept
 from clickstrata.silver import admission
 from clickstrata.silver.table import SILVER_RULES
 from clickstrata.sources.datasets import read_table
-from clickstrata.sources.scratch import materialize
 
 COMPARED_DELAYS_MINUTES = (5, 60, 360, 1440)
 

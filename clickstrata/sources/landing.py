@@ -8,16 +8,15 @@ from pyspark.sql import functions as F
 from clickstrata.columns import EVENT_COLUMNS
 from clickstrata.functions.convert import typed_events
 from clickstrata.functions.json_fields import with_texts
+from clickstrata.sources.datasets import DELIVERY_BYTES
 
 
-def stream_landing_folder(spark: SparkSession, folder: str, delivery_bytes: int | None = None) -> DataFrame:
+def stream_landing_folder(spark: SparkSession, folder: str, delivery_bytes: int = DELIVERY_BYTES) -> DataFrame:
     """Every line of every file under `folder`, batch folders included, as source_file and raw_line.
 
     Lines are read as text, so that a broken line or a new field can neither stop the stream nor get lost.
-    Without `delivery_bytes`, a delivery takes all new files.
     """
-    limit = {"maxBytesPerTrigger": delivery_bytes} if delivery_bytes else {}
-    lines = spark.readStream.options(recursiveFileLookup=True, **limit).text(folder)
+    lines = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=delivery_bytes).text(folder)
     return lines.select(F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("raw_line"))
 
 

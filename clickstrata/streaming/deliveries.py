@@ -19,8 +19,10 @@ from clickstrata.sources.tombstones import surviving_rows
 # The note in which a table remembers the last micro-batch that it has taken.
 BATCH_NOTE = "last_batch"
 
-# A stream over a stored table catches up in deliveries of at most so many versions.
+# A stream over a stored table catches up in deliveries of about so many versions.
 VERSIONS_PER_DELIVERY = 24
+# The figure by which a commit asks to be delivered together with the one before it.
+CONTINUES_PREVIOUS = "continues_previous"
 
 # A streaming DataFrame, or a stored table. Its stream starts with the table as it stands, and goes on with its appends.
 Source = DataFrame | Table
@@ -87,6 +89,8 @@ def deliver(
 
     def take_versions(commits: DataFrame, _: int) -> None:
         after, through = target.note(note, -1), max(version for (version,) in commits.collect())
+        while after < through < source.version() and source.commit(through + 1).figures.get(CONTINUES_PREVIOUS):
+            through -= 1
         if after < through:
             take(Delivery(prepare(surviving_rows(source, after, through)), through, note))
 

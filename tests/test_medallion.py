@@ -21,10 +21,13 @@ from clickstrata.silver.batch import silver_batch_rebuild, silver_merge_backlog
 from clickstrata.silver.cleanse import cleanse
 from clickstrata.silver.quality import quarantine_table, silver_quarantine
 from clickstrata.sources.datasets import read_table
+from clickstrata.sources.landing import stream_landing_folder
+from clickstrata.streaming import deliveries
 from tests.support import (
     assert_same_rows,
     at,
     change,
+    dying_after_commit,
     dying_before_commit,
     event_line,
     frame,
@@ -65,6 +68,18 @@ def test_a_failed_stage_stops_the_later_ones_and_the_next_run_completes_them(war
         assert tuples(gold.metrics(), "view_count", "total_revenue") == [(2, 20)]
 
 
+def test_a_run_that_commits_in_parts_and_crashes_is_still_one_arrival(spark, warehouse, landing, users, monkeypatch):
+    monkeypatch.setattr(deliveries, "VERSIONS_PER_DELIVERY", 1)
+    chain, file_by_file = Medallion(warehouse), stream_landing_folder(spark, str(landing), delivery_bytes=1)
+    land(landing / "1.json", event_line("a", 0), event_line("b", 60))
+    land(landing / "2.json", event_line("c", 0), event_line("d", 60))
+    with dying_after_commit(chain.bronze):
+        chain.run_on_lines(file_by_file, users)
+    chain.run_on_lines(file_by_file, users)
+    assert (chain.bronze.version(), chain.silver.version()) == (1, 0)
+    assert_holds_exactly(chain, "abcd")
+
+
 def test_daily_runs_resume_after_a_crash_and_take_up_lines_that_came_since(spark, warehouse, awkward_dir):
     chain, archive = Medallion(warehouse), read_table(spark, awkward_dir, "landing_lines")
     with dying_before_commit(chain.silver):
