@@ -8,6 +8,7 @@ and learning from those windows (multiple-instance learning).
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -19,17 +20,20 @@ from pyspark.sql import functions as F
 from clickstrata.llm.batches import chunks, utf8_of, with_fields
 from clickstrata.llm.layers import FLOAT, GRU, AttentionPooling, Backward, Bidirectional, Dense, Layer, sigmoid
 from clickstrata.llm.samples import LabelledSample, SampleBounds, sample_labelled
-from clickstrata.llm.words import ODD_MULTIPLIER, Words, ranks_within
+from clickstrata.llm.words import ALPHANUMERIC_RUNS, ODD_MULTIPLIER, Words, ranks_within
 
 WINDOW_WORDS = 96
 STRIDE_WORDS = 80
 CHARACTER_GRAMS = np.array([3, 4, 5])
 VECTOR_SIZE = 6
 STATE_SIZE = 8
+MAX_WORD_BYTES = 64
 
+_FULL_PART = re.compile(rb"[a-z0-9\x80-\xff]{%d}" % MAX_WORD_BYTES)
 _MIN_FEATURE_TEXTS = 2
 _EVIDENCE_SIGMAS = 2.0
 _WINDOWS_PER_PASS = 384
+_WORD_BYTES_PER_PASS = 2**15
 _PICKS, _STEPS_PER_PICK, _WINDOWS_PER_STEP = 2, 100, 64
 _LEARNING_RATE, _VECTOR_RATE = 0.02, 0.05
 # The share of toxic labels that is allowed to have no cause in the text, so that these don't pull on the network.
@@ -45,20 +49,28 @@ class _Bags(NamedTuple):
 
 
 def _folded(text: bytes) -> bytes:
-    return text.decode(errors="replace").casefold().encode()
+    """The text without case, and with endless words cut into parts so that nothing inside them is drowned out."""
+    folded = text.decode(errors="replace").casefold().encode()
+    has_endless_word = b"\1" * (MAX_WORD_BYTES + 1) in folded.translate(ALPHANUMERIC_RUNS)
+    return _FULL_PART.sub(rb"\g<0> ", folded) if has_endless_word else folded
 
 
-def _features(words: Words) -> tuple[np.ndarray, list[_Bags]]:
-    """Number the distinct words, and give each its word feature and its character n-grams, spaces around included."""
+def _distinct(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Give equal words the same number. Returns each word's number, and an example of each number."""
     numbers, hashes = pd.factorize(words.hashes())
     examples = np.empty(len(hashes), np.intp)
     examples[numbers] = np.arange(len(numbers))
+    return numbers, examples
+
+
+def _features(words: Words, examples: np.ndarray) -> list[_Bags]:
+    """For some of the words: the word itself, and its character n-grams with the spaces around it."""
     starts, ends = words.starts[examples] - 1, words.ends[examples] + 1
     counts = np.maximum((ends - starts)[:, None] - CHARACTER_GRAMS + 1, 0)
     gram_starts = np.repeat(starts, counts.sum(axis=1)) + ranks_within(counts.ravel())
     gram_ends = gram_starts + np.repeat(np.tile(CHARACTER_GRAMS, len(starts)), counts.ravel())
     characters = _Bags(words.hash_ranges(gram_starts, gram_ends), counts.sum(axis=1))
-    return numbers, [_Bags(hashes, np.ones(len(hashes), int)), characters]
+    return [_Bags(words.hash_ranges(starts, ends), np.ones(len(examples), int)), characters]
 
 
 def _counted_coordinates(clean: np.ndarray, toxic: np.ndarray, base_rate: float) -> np.ndarray:
@@ -137,7 +149,8 @@ def _count_texts_per_feature(by_label: Sequence[list[bytes]]) -> list[pd.DataFra
     totals = [[pd.Series(0, pd.Index([], np.uint64)) for _ in by_label] for _ in range(2)]
     for label, texts in enumerate(by_label):
         for chunk in chunks([len(text) for text in texts]):
-            held = [[pd.unique(bags.hashes) for bags in _features(Words([text]))[1]] for text in texts[chunk]]
+            split = (Words([text]) for text in texts[chunk])
+            held = [[pd.unique(bags.hashes) for bags in _features(words, _distinct(words)[1])] for words in split]
             for total, hashes in zip(totals, zip(*held)):
                 counts = pd.Series(np.concatenate(hashes)).value_counts(sort=False)
                 total[label] = total[label].add(counts, fill_value=0)
@@ -177,18 +190,20 @@ class ToxicityModel(Layer):
         logits, judge_backward = self.judge(pooled)
         return logits[0], lambda gradient: reader_backward(attention_backward(judge_backward(gradient[None])))
 
-    def _embed(self, words: Words, own_label: int | None) -> tuple[np.ndarray, np.ndarray, Sequence[Callable]]:
-        """The number of each word, a row per number, and the embeddings' functions to learn by."""
-        numbers, bags = _features(words)
+    def _embed(self, words: Words, examples: np.ndarray, own_label: int | None) -> tuple[np.ndarray, tuple]:
+        """A row for each of some words, and the embeddings' functions to learn by."""
+        bags = _features(words, examples)
         vectors, learners = zip(*[embedding(own, own_label) for embedding, own in zip(self._embeddings, bags)])
-        return numbers, np.concatenate(vectors).T.copy(), learners
+        return np.concatenate(vectors).T, learners
 
     def _rate(
         self, words: Words, windows: _Windows, own_label: int | None = None, by_evidence: bool = False
     ) -> np.ndarray:
         """A logit per window or, for a network that has learned nothing yet, the evidence of its words."""
-        numbers, vectors, _ = self._embed(words, own_label)
-        ratings = [np.zeros(0)]
+        numbers, examples = _distinct(words)
+        vectors, ratings = np.empty((len(examples), 2 * VECTOR_SIZE), FLOAT), [np.zeros(0)]
+        for some in chunks(words.ends[examples] - words.starts[examples], _WORD_BYTES_PER_PASS):
+            vectors[some] = self._embed(words, examples[some], own_label)[0]
         for steps, mask in windows.inputs(numbers):
             inputs = vectors.take(steps, axis=0).swapaxes(1, 2)
             ratings.append((inputs[:, 0] ** 2 * mask).sum(axis=0) if by_evidence else self._logits(inputs, mask)[0])
@@ -206,7 +221,8 @@ class ToxicityModel(Layer):
         """One step on equally many clean and toxic windows."""
         halves = []
         for label, texts in enumerate(by_label):
-            numbers, vectors, learners = self._embed(words := Words(texts), label)
+            numbers, examples = _distinct(words := Words(texts))
+            vectors, learners = self._embed(words, examples, label)
             halves.append((*next(_Windows(words).inputs(numbers)), vectors, learners))
         inputs = np.concatenate([vectors[steps].swapaxes(1, 2) for steps, _, vectors, _ in halves], axis=2)
         logits, backward = self._logits(inputs, np.hstack([mask for _, mask, _, _ in halves]), training=True)
