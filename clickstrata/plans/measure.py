@@ -94,6 +94,8 @@ def _files_with_rows(spark: SparkSession, scans: list, paths: list[str]) -> tupl
 
     if not scans or not paths:
         return 0, 0
+    # A new plan node takes its session from the thread that makes it.
+    spark._jvm.org.apache.spark.sql.classic.SparkSession.setActiveSession(spark._jsparkSession)
     urls = reduce(DataFrame.union, map(files_of, scans)).distinct()
     read = urls.select(comparable(F.url_decode(F.replace("url", F.lit("+"), F.lit("%2B")))))
     sizes = spark.read.format("binaryFile").load(paths).select(comparable(F.col("path")), "length")

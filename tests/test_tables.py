@@ -10,10 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickstrata.operators.rules import Rule
+from clickstrata.plans.measure import measure
 from clickstrata.sources.layout import Layout
 from clickstrata.sources.scratch import CHECKPOINT_SETTING, materialize, releasing_steps
 from clickstrata.sources.tables import Table
-from tests.support import at, dying_before_commit, event, frame, tuples, write_data
+from tests.support import at, dying_before_commit, event, frame, session_settings, tuples, write_data
 
 
 @pytest.fixture
@@ -78,6 +79,14 @@ def test_replacing_a_day_leaves_the_files_of_the_others(spark, by_day):
     assert by_day.read(days=["2024-12-31"]).inputFiles() == untouched
 
 
+def test_a_filter_on_the_time_skips_other_days_whatever_the_sessions_timestamp_type(spark, by_day):
+    with session_settings(spark, {"spark.sql.parquet.outputTimestampType": "INT96"}):
+        by_day.replace(by_day.read())
+        assert spark.conf.get("spark.sql.parquet.outputTimestampType") == "INT96"
+    figures = measure(by_day.read().where(F.col("event_timestamp") >= at()))
+    assert (figures.result_rows, figures.files_read, figures.files_pruned) == (1, 1, 1)
+
+
 def test_an_update_rewrites_only_where_it_applies(by_day):
     untouched = by_day.read(days=["2024-12-31"]).inputFiles()
     for _ in range(2):
