@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ MAX_REPEAT_PERCENT = 50
 WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 _SYMBOL = r"[#*$%&|<>]"
 _WINDOW_WORDS = 3
+_PLACE_BITS = 30
 
 
 def _words(text: Column) -> Column:
@@ -21,26 +24,46 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(text, " "), "")
 
 
-def _sorted_windows(words: Column) -> Column:
-    """Each window of consecutive words with its `place`, sorted so that equal windows are neighbors."""
+def _window(words: Column, place: Column) -> list[Column]:
+    return [words[place + step if step else place] for step in range(_WINDOW_WORDS)]
+
+
+def _with_twins(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    """The elements of a sorted array whose key is that of a neighbor."""
+
+    def has_twin(element: Column, rank: Column) -> Column:
+        return key(element).isin(*[key(F.get(ordered, rank + step)) for step in (-1, 1)])
+
+    return F.filter(ordered, has_twin)
+
+
+def _hashed_windows(words: Column) -> Column:
+    """Each window as one number, its hash above its place, sorted. Numbers sort much faster than phrases."""
+
+    def hashed(place: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*_window(words, place)), _PLACE_BITS).bitwiseOR(place)
+
+    places = F.when(F.size(words) >= _WINDOW_WORDS, F.sequence(F.lit(0), F.size(words) - _WINDOW_WORDS))
+    return F.sort_array(F.transform(F.coalesce(places, F.array()), hashed))
+
 
-    def window(word: Column, place: Column) -> Column:
-        phrase = F.concat_ws(" ", word, *[words[place + step] for step in range(1, _WINDOW_WORDS)])
-        return F.struct(phrase.alias("phrase"), place.alias("place"))
+def _suspect_windows(words: Column, hashed: Column) -> Column:
+    """The `phrase` and `place` of the windows whose hash occurs more than once, sorted."""
 
-    first_words = F.slice(words, 1, F.greatest(F.size(words) - _WINDOW_WORDS + 1, F.lit(0)))
-    return F.sort_array(F.transform(first_words, window))
+    def spelled_out(number: Column) -> Column:
+        place = number.bitwiseAND(2**_PLACE_BITS - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *_window(words, place)).alias("phrase"), place.alias("place"))
 
+    suspects = _with_twins(hashed, lambda number: F.shiftright(number, _PLACE_BITS))
+    return F.sort_array(F.transform(suspects, spelled_out))
 
-def _repeated_words(windows: Column) -> Column:
-    def is_repeated(window: Column, rank: Column) -> Column:
-        before, after = (F.get(windows, rank + step)["phrase"] for step in (-1, 1))
-        return (window["phrase"] == before) | (window["phrase"] == after)
 
+def _repeated_words(suspects: Column) -> Column:
     def covered(window: Column) -> Column:
         return F.array(*[window["place"] + step for step in range(_WINDOW_WORDS)])
 
-    return F.size(F.array_distinct(F.flatten(F.transform(F.filter(windows, is_repeated), covered))))
+    repeated = _with_twins(suspects, lambda window: window["phrase"])
+    return F.size(F.array_distinct(F.flatten(F.transform(repeated, covered))))
 
 
 def with_text_statistics(
@@ -54,18 +77,26 @@ def with_text_statistics(
 
     A null or empty text has all counts 0 and fails. Every row is measured by itself.
     """
-    words, lines, windows = names = [unused_name(docs, name) for name in ("_words", "_lines", "_windows")]
+    names = [unused_name(docs, name) for name in ("_words", "_lines", "_hashed", "_suspects", "_counts")]
+    words, lines, hashed, suspects, together = names
     worded_lines = F.filter(F.split(text_of(), "\n"), lambda line: line.rlike(WORD_CHARACTER))
-    # Each working column is mentioned more than once, which keeps the optimizer from copying it into a lambda.
-    split = docs.withColumns({words: _words(text_of()), lines: worded_lines})
-    ordered = split.withColumn(windows, _sorted_windows(F.col(words)))
+    # Copied into a lambda, a working column would be computed anew for every word. The optimizer leaves it alone as
+    # long as it is mentioned more than once and no filter is pushed through it.
+    prepared = (
+        docs.withColumns({words: _words(text_of()), lines: worded_lines})
+        .withColumn(hashed, _hashed_windows(F.col(words)))
+        .withColumn(suspects, _suspect_windows(F.col(words), F.col(hashed)))
+    )
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
         "n_symbols": F.regexp_count(text_of(), F.lit(_SYMBOL)),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": _repeated_words(F.col(windows)),
+        "n_repeat_words": _repeated_words(F.col(suspects)),
     }
-    measured = ordered.withColumns({name: count.cast("long") for name, count in counts.items()}).drop(*names)
+    # The condition always holds. It counts as nondeterministic, which stops filters but lets unused counts be pruned.
+    all_counts = F.when(F.spark_partition_id() >= 0, F.array(*counts.values()).cast("array<long>"))
+    counted = prepared.withColumn(together, all_counts)
+    measured = counted.withColumns({name: F.col(together)[index] for index, name in enumerate(counts)}).drop(*names)
     too_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     return measured.withColumn("base_failed", (F.col("n_words") < min_words) | too_repetitive)

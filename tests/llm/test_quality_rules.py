@@ -56,7 +56,7 @@ def test_lines_above_a_limit_go_and_depleted_documents_are_marked(spark):
     holders = Counter((host, line) for _, host, lines in rows for line in set(lines))
     sizes, expected = Counter(host for _, host, _ in rows), []
     for doc_id, host, lines in rows:
-        kept = [line for line in lines if (count := holders[host, line]) <= 6 and (count < 3 or 2 * count <= sizes[host])]
+        kept = [line for line in lines if holders[host, line] <= min(6, max(2, sizes[host] / 2))]
         is_depleted = kept != lines and len("".join(kept)) < max(4, len("".join(lines)) / 2)
         expected.append((doc_id, "\n".join(kept), len(lines) - len(kept), is_depleted))
 
@@ -78,6 +78,10 @@ def test_odd_and_repeated_rows_keep_their_text(spark):
     assert in_order(found.collect()) == in_order((doc_id, text, False) for doc_id, text, _ in rows)
 
 
+def test_statistics_that_are_not_selected_are_not_computed(spark):
+    assert "sort_array" not in plan_of(with_text_statistics(corpus(spark, [(1, "a")])).select("doc_id", "text"))
+
+
 def test_no_python_runs_on_the_executors(spark):
     docs = spark.range(3).selectExpr("id AS doc_id", "string(id) AS text", "'a' AS source")
     assert not re.search("Python|Arrow|Pandas", plan_of(remove_frequent_lines(with_text_statistics(docs))))
