@@ -166,7 +166,9 @@ def drop_near_duplicates(
     It is the one with the least `doc_id`, nulls last. A hash of the content decides among rows with the same id.
     """
     firsts = least_per_group(_with_groups(docs, shingle_words, max_distance), ["root"], ["doc_id", "text_hash"])
-    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-    keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    single = keyed.groupBy("key").agg(F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row"))
-    return single.join(firsts.select(F.struct("doc_id", "text_hash").alias("key")), "key", "left_semi").select("row.*")
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
+    ranked = rows.withColumn("rank", F.xxhash64(F.col("row").cast("string")))
+    # One aggregate both merges repeated rows and meets the chosen ones, so the texts are shuffled only once.
+    together = ranked.unionByName(firsts.select("doc_id", "text_hash", "root"), allowMissingColumns=True)
+    chosen = F.when(F.count("root") > 0, F.min_by("row", "rank")).alias("row")
+    return together.groupBy("doc_id", "text_hash").agg(chosen).where(F.isnotnull("row")).select("row.*")
