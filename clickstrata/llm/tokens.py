@@ -15,7 +15,8 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
-MAX_REMEMBERED_WORDS = 1_000_000
+MAX_REMEMBERED_WORDS = 500_000
+MAX_REMEMBERED_WORD_BYTES = 48
 
 # Latin-1 letters, which no Unicode normalization joins with what follows, and then plain punctuation.
 _PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?#$%&*]*)")
@@ -53,7 +54,8 @@ class _WordIds(dict):
             # Common words are met early, so the newest entries are the ones to forget.
             for _ in range(len(self) // 4):
                 self.popitem()
-        self[word] = ids
+        if len(word) <= MAX_REMEMBERED_WORD_BYTES:
+            self[word] = ids
         return ids
 
     def of_texts(self, texts: Sequence[str]) -> list[bytes]:
