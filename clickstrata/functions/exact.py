@@ -15,6 +15,7 @@ _BASE = f"{10**_DIGITS}BD"
 _FRACTION_DIGITS = 6
 # Lower places lie far beyond the smallest double. Without an end, a value such as 1e-999999999 would be spelled out.
 _LOWEST_PLACE = -40
+_ONE_LIMB = rf"\A-?[0-9]{{1,{_DIGITS - _FRACTION_DIGITS}}}(?:\.[0-9]{{1,{_FRACTION_DIGITS}}})?\z"
 
 
 def limbs(number: str) -> str:
@@ -28,7 +29,9 @@ def limbs(number: str) -> str:
     limb = f"named_struct('place', floor(shift / {_DIGITS}) + step, 'digits', {signed})"
     cut = f"transform(sequence(0, int((length(backward) - 1) DIV {_DIGITS})), step -> {limb})"
     nonzero = f"if(backward = '', array(), filter({cut}, limb -> limb.place >= {_LOWEST_PLACE}))"
-    return let("shift", shift, let("backward", f"reverse({digits})", nonzero))
+    in_general = let("shift", shift, let("backward", f"reverse({digits})", nonzero))
+    scaled = f"bigint(CAST({number} AS decimal({_DIGITS},{_FRACTION_DIGITS})) * {10**_FRACTION_DIGITS})"
+    return f"if({number} RLIKE r'{_ONE_LIMB}', array(named_struct('place', 0L, 'digits', {scaled})), {in_general})"
 
 
 def _carried(totals: str, sign: int) -> str:
@@ -52,4 +55,7 @@ def rounded_quotient(totals: str, divisor: str = "1") -> str:
     start = f"CAST(struct(0, if({is_negative}, '-', '')) AS struct<rest bigint, digits string>)"
     divided = f"aggregate({magnitude}, {start}, (was, limb) -> {let('dividend', f'was.rest * {_BASE} + limb', after)})"
     rounded = "coalesce(double(try_cast(quotient AS decimal(38,2))), double(quotient))"
-    return let("plus", _carried(totals, 1), let("quotient", f"{divided}.digits || 'e-{_FRACTION_DIGITS}'", rounded))
+    in_general = let("plus", _carried(totals, 1), f"{divided}.digits")
+    of_one_limb = f"if(size({totals}) = 1, string(try_cast({totals}[0] AS bigint) DIV {divisor}), NULL)"
+    quotient = f"if(size({totals}) = 0, '0', coalesce({of_one_limb}, {in_general})) || 'e-{_FRACTION_DIGITS}'"
+    return let("quotient", quotient, rounded)
