@@ -35,6 +35,7 @@ MIN_RANDOM_BITS_PER_CHARACTER = 3.5
 _ANY_CASE = re.IGNORECASE | re.ASCII
 _IS_SET_TO = r"""["']?\x20*[:=]\x20*["']?"""
 _ASSIGNMENT = re.compile(rf"(password|passwd|secret|token|api_?key){_IS_SET_TO}([A-Za-z0-9+/_.=-]+)", _ANY_CASE)
+_LINE_WITH_SETTING = re.compile(r"^[^\n:=]*+[:=].*", re.MULTILINE)
 _LONG_RUN = re.compile(r"[A-Za-z0-9+/_-]{16,}")
 _WITHIN_RUNS = {"access": re.compile(r"AKIA[A-Z0-9]{12,}"), "hex": re.compile(r"[0-9a-f]{32,}")}
 _VALUE = r"""[^\s"',;&]+"""
@@ -63,10 +64,10 @@ def _candidates(text: str) -> Iterator[Span]:
             yield from (Span(kind, *match.span()) for match in pattern.finditer(text, *run.span()))
         if _looks_random(run[0]):
             yield Span("weak_secret", *run.span())
-    if ":" in text or "=" in text:
-        assignments = _ASSIGNMENT.finditer(text)
+    for line in _LINE_WITH_SETTING.finditer(text) if ":" in text or "=" in text else ():
+        assignments = _ASSIGNMENT.finditer(text, *line.span())
         yield from (Span("assign", *match.span()) for match in assignments if len(match[2]) >= MIN_ASSIGNED_LENGTH)
-        for match in (match for pattern in _WEAK_PATTERNS for match in pattern.finditer(text)):
+        for match in (match for pattern in _WEAK_PATTERNS for match in pattern.finditer(text, *line.span())):
             yield from (Span(kind, *match.span(kind)) for kind, value in match.groupdict().items() if value)
 
 
