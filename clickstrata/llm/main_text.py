@@ -37,18 +37,32 @@ PAGE_SAMPLE = SampleBounds(rows=1000, bytes=16 * 2**20)
 WORD_SLOTS = 32
 BLOCK_SIZE, STATE_SIZE = 32, 12
 
-# A block's vector has its tag path, its words, and these three measures.
-_LENGTH, _LINKED_SHARE, _PARENT_SHARE = range(PATH_SLOTS + WORD_SLOTS, PATH_SLOTS + WORD_SLOTS + 3)
+# A block's vector has its tag path, its words, its length, and two shares: linked text, and its parent's text.
+_FIRST_SHARE = PATH_SLOTS + WORD_SLOTS + 1
+_VECTOR_SIZE = _FIRST_SHARE + 2
 _FIRST_FURNITURE_SLOT, _FIRST_NEUTRAL_SLOT = len(MAIN_NAMES), len(MAIN_NAMES) + len(FURNITURE_NAMES)
 
 _BLOCKS_PER_PASS = 4096
 _TRAINING_BLOCKS_PER_END = 14
 _STEPS, _PAGES_PER_STEP, _LEARNING_RATE = 400, 24, 0.015
 
+# How often a sampled page is marked up in each way, and how often its other tags and classes are changed.
+_STYLE_SHARES = {
+    "unmarked": 0.12,
+    "only furniture marked": 0.13,
+    "main": 0.15,
+    "article in main": 0.15,
+    "article": 0.15,
+    "text beside the article": 0.3,
+}
+_RELAYOUT_SHARE = 0.7
+
 # Made-up pages that are always learned from, so that even an empty sample gives a working labeller.
 _SEED_PAGES = (
-    "<nav><a href=/>Home</a></nav><article><h1>A title</h1><p>The first paragraph says a few things at some length."
-    "<p>The second one goes on about them.</article><footer>All rights reserved.</footer>",
+    "<html><body><nav><ul><li><a href=/>Home</a><li><a href=/news>News</a></ul></nav><div class=ad>Buy it now</div>"
+    "<article><h1>A title</h1>"
+    + "".join(f"<p>{'A paragraph may be of any length. ' * sentences}" for sentences in (3, 1, 40, 8, 1, 150))
+    + "<p>End.</article><footer>All rights reserved.</footer>",
     "A page may also be a bare line of text.",
 )
 
@@ -101,28 +115,37 @@ def _example(blocks: list[Block]) -> Example:
     return vectors, labels_from_markup(blocks)[near_an_end]
 
 
+def _reshuffled(example: Example, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Leave some blocks out and put copies of a few in. Returns vectors, labels and the places of the copies."""
+    vectors, labels = example
+    kept = np.flatnonzero(random.random(len(labels)) < random.choice([0.15, 0.6, 1, 1]))
+    copies = random.integers(len(labels), size=random.integers(1, 6))
+    places = np.sort(random.integers(len(kept) + 1, size=len(copies)))
+    order = np.insert(kept, places, copies)
+    return vectors[order], labels[order], places + np.arange(len(places))
+
+
 def _varied(example: Example, random: np.random.Generator) -> Example:
     """The page as another site might have built it."""
-    vectors, labels = example
-    style, count = random.random(), len(labels)
-    order = np.flatnonzero(random.random(count) < random.choice([0.15, 0.6, 1, 1]))
-    copies = random.integers(count, size=random.integers(1, 6))
-    order = np.insert(order, places := np.sort(random.integers(len(order) + 1, size=len(copies))), copies)
-    vectors, labels, added = vectors[order], labels[order], places + np.arange(len(places))
-    is_marked = vectors[:, :_FIRST_FURNITURE_SLOT].any(axis=1)
-    if style < 0.25:
-        vectors[vectors[:, :_FIRST_NEUTRAL_SLOT].any(axis=1), NAMED_SLOTS["div"]] = 1
-        vectors[:, : _FIRST_NEUTRAL_SLOT if style < 0.12 else _FIRST_FURNITURE_SLOT] = 0
+    style = random.choice(list(_STYLE_SHARES), p=list(_STYLE_SHARES.values()))
+    vectors, labels, copies = _reshuffled(example, random)
+    main, furniture, neutral = np.split(vectors[:, :PATH_SLOTS], [_FIRST_FURNITURE_SLOT, _FIRST_NEUTRAL_SLOT], axis=1)
+    is_marked = main.any(axis=1)
+    if style in ("unmarked", "only furniture marked"):
+        vectors[is_marked | furniture.any(axis=1), NAMED_SLOTS["div"]] = 1
+        main[:] = 0
+        furniture *= style != "unmarked"
     else:
-        vectors[is_marked, :_FIRST_FURNITURE_SLOT] = style > 0.4, style < 0.55
-        unusual = np.flatnonzero(is_marked & (random.random(len(order)) < 0.25))
-        vectors[unusual, _LINKED_SHARE:] = random.random((len(unusual), 2)).round()
-    labels[added] = False
-    if style > 0.7 and (is_marked & labels).any():
-        vectors[added[0], :_FIRST_NEUTRAL_SLOT], added = 0, added[1:]
-    vectors[added, random.integers(_FIRST_FURNITURE_SLOT, _FIRST_NEUTRAL_SLOT, len(added))] = 1
-    if random.random() < 0.7:
-        neutral = vectors[:, _FIRST_NEUTRAL_SLOT:PATH_SLOTS]
+        main[is_marked] = style != "main", style in ("main", "article in main")
+        # Within a marked article, a link or a lone block is main text like any other.
+        unusual = np.flatnonzero(is_marked & (random.random(len(labels)) < 0.25))
+        vectors[unusual, _FIRST_SHARE:] = random.random((len(unusual), 2)).round()
+
+    labels[copies] = False
+    if style == "text beside the article" and (is_marked & labels).any():
+        vectors[copies[0], :_FIRST_NEUTRAL_SLOT], copies = 0, copies[1:]
+    furniture[copies, random.integers(len(FURNITURE_NAMES), size=len(copies))] = 1
+    if random.random() < _RELAYOUT_SHARE:
         neutral[random.random(neutral.shape) < 0.15] = 0
         neutral[(random.random(neutral.shape) < 0.015) | (random.random(neutral.shape[1]) < 0.02)] = 1
     return vectors, labels
@@ -139,7 +162,7 @@ class BlockLabeller(Layer):
 
     def __init__(self, pages: Sequence[str], seed: int = 0):
         random = np.random.default_rng(seed)
-        self.embedding = Dense(random, _PARENT_SHARE + 1, BLOCK_SIZE, squashed=True)
+        self.embedding = Dense(random, _VECTOR_SIZE, BLOCK_SIZE, squashed=True)
         # The names of furniture start out as synonyms, and all other names as meaning nothing.
         self.embedding.weights.value[:, _FIRST_FURNITURE_SLOT:_FIRST_NEUTRAL_SLOT] = random.normal(size=(BLOCK_SIZE, 1))
         self.embedding.weights.value[:, _FIRST_NEUTRAL_SLOT:PATH_SLOTS] = 0
