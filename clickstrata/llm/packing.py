@@ -7,9 +7,10 @@ that still fit, the one whose needs have the greatest weighted dot product with
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import astuple, dataclass
-from itertools import chain, islice
+from functools import partial
+from itertools import chain, islice, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -18,11 +19,12 @@ from pyspark.sql import functions as F
 
 from clickstrata.llm.batches import Columns, map_chunks, text_of
 from clickstrata.llm.tokens import ID_TYPE, TextEncoder
+from clickstrata.sources.scratch import materialize
 
 # A task chooses among so many pieces at a time, which bounds its memory and the cost of one choice.
 POOL_PIECES = 2048
 
-_PIECES_PER_BATCH = 1024
+_ROWS_PER_BATCH = 1024
 _SEQUENCE_NUMBER_BITS = 32
 
 
@@ -126,14 +128,47 @@ def _tokenize(encoder: TextEncoder, end_id: int, texts: list[str], doc_ids: list
         yield Piece(doc_id, len(loss), 0, np.concatenate(parts), loss)
 
 
-def _piece_rows(sequences: Iterable[list[Piece]], first_id: int) -> Iterator[tuple]:
-    for sequence_id, sequence in enumerate(sequences, first_id):
-        offset = 0
-        for piece in sequence:
-            length, _, loss_tokens = piece.needs
-            place = sequence_id, offset, piece.doc_id, piece.start, length, loss_tokens, piece.doc_tokens
-            yield *place, piece.ids.tobytes(), piece.loss.tobytes()
-            offset += length
+def _piece_rows(sequence_id: int, sequence: list[Piece]) -> Iterator[tuple]:
+    offset = 0
+    for piece in sequence:
+        length, _, loss_tokens = piece.needs
+        place = sequence_id, offset, piece.doc_id, piece.start, length, loss_tokens, piece.doc_tokens
+        yield *place, piece.ids.tobytes(), piece.loss.tobytes()
+        offset += length
+
+
+def _training_rows(length: int, pad_id: int, sequence_id: int, sequence: list[Piece]) -> Iterator[tuple]:
+    ids, loss = np.concatenate([piece.ids for piece in sequence]), np.concatenate([piece.loss for piece in sequence])
+    padding = 0, 0 if len(ids).bit_count() == 1 else length - len(ids)
+    padded = np.pad(ids, padding, constant_values=pad_id).tobytes(), np.pad(loss, padding).tobytes()
+    yield sequence_id, *padded, [len(piece.ids) for piece in sequence]
+
+
+def _pack_partitions(
+    docs: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    limits: Limits,
+    loss_spans: str | None,
+    max_padding: int | None,
+    rows_of: Callable[[int, list[Piece]], Iterator[tuple]],
+    schema: str,
+) -> DataFrame:
+    """Pack each partition, and return the rows that `rows_of` makes of each sequence and its id."""
+    encoder = docs.sparkSession.sparkContext.broadcast(TextEncoder(tokenizer_path))
+
+    def packed(parts: Iterator[Columns]) -> Iterator[Columns]:
+        if first := next(parts, None):
+            partition, parts = first[3][0], chain([first], parts)
+            examples = chain.from_iterable(_tokenize(encoder.value, end_id, *part[:3]) for part in parts)
+            sequences = enumerate(fill_sequences(examples, limits, max_padding), partition << _SEQUENCE_NUMBER_BITS)
+            rows = chain.from_iterable(starmap(rows_of, sequences))
+            while batch := list(islice(rows, _ROWS_PER_BATCH)):
+                yield list(zip(*batch))
+
+    spans = F.col(loss_spans) if loss_spans else F.lit(None).cast("array<struct<start long, end long>>")
+    inputs = docs.select(text_of(), "doc_id", spans, F.spark_partition_id()).toDF("text", "id", "spans", "partition")
+    return map_chunks(inputs, packed, schema)
 
 
 def pack(
@@ -157,30 +192,37 @@ def pack(
     unfinished. A null or empty text is just `end_id`. Repeated rows and rows without an id are packed like any other,
     ties go to the first piece in the pool, other columns are ignored, and no rows give no pieces.
     """
-    encoder = docs.sparkSession.sparkContext.broadcast(TextEncoder(tokenizer_path))
-
-    def packed(parts: Iterator[Columns]) -> Iterator[Columns]:
-        if first := next(parts, None):
-            partition, parts = first[3][0], chain([first], parts)
-            examples = chain.from_iterable(_tokenize(encoder.value, end_id, *part[:3]) for part in parts)
-            pieces = _piece_rows(fill_sequences(examples, limits, max_padding), partition << _SEQUENCE_NUMBER_BITS)
-            while batch := list(islice(pieces, _PIECES_PER_BATCH)):
-                yield list(zip(*batch))
-
-    spans = F.col(loss_spans) if loss_spans else F.lit(None).cast("array<struct<start long, end long>>")
-    inputs = docs.select(text_of(), "doc_id", spans, F.spark_partition_id()).toDF("text", "id", "spans", "partition")
     schema = (
-        f"sequence_id long, offset long, doc_id {inputs.schema['id'].dataType.simpleString()}, start long,"
+        f"sequence_id long, offset long, doc_id {docs.select('doc_id').dtypes[0][1]}, start long,"
         " length long, loss_tokens long, doc_tokens long, ids binary, loss_mask binary"
     )
-    return map_chunks(inputs, packed, schema)
+    return _pack_partitions(docs, tokenizer_path, end_id, limits, loss_spans, max_padding, _piece_rows, schema)
+
+
+def pack_training_rows(
+    docs: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    limits: Limits = Limits(),
+    loss_spans: str | None = None,
+    max_padding: int | None = None,
+    pad_id: int = 0,
+) -> DataFrame:
+    """What `assemble_sequences` makes of `pack`, built by the packing tasks themselves and so without a shuffle."""
+    rows_of = partial(_training_rows, limits.tokens, pad_id)
+    schema = "sequence_id long, ids binary, loss_mask binary, segment_lengths array<long>"
+    return _pack_partitions(docs, tokenizer_path, end_id, limits, loss_spans, max_padding, rows_of, schema)
 
 
 def assemble_sequences(pieces: DataFrame, length: int = Limits.tokens, pad_id: int = 0) -> DataFrame:
     """One training row per sequence of `pack`: `sequence_id`, `ids`, `loss_mask` and `segment_lengths`.
 
     A sequence is padded to `length` with tokens that bear no loss, unless its own length is a power of two.
+
+    The pieces are written down before they are shuffled. A task that is run again after the loss of an executor may get
+    its rows in another order and pack them differently, and sequences of the two attempts must not mix.
     """
+    pieces = materialize(pieces.select("sequence_id", "offset", "length", "ids", "loss_mask"))
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "ids", "loss_mask")))
     sequences = pieces.groupBy("sequence_id").agg(in_order.alias("pieces"), F.sum("length").alias("tokens"))
     padded_length = F.when(F.bit_count("tokens") == 1, F.col("tokens")).otherwise(length).cast("int")

@@ -10,13 +10,16 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from clickstrata.llm import tokens
 from clickstrata.llm.chat import rotate_perspectives
-from clickstrata.llm.packing import Limits, Piece, assemble_sequences, fill_sequences, pack
+from clickstrata.llm.packing import Limits, Piece, assemble_sequences, fill_sequences, pack, pack_training_rows
 from clickstrata.llm.tokens import ID_TYPE, TextEncoder, tokenizer_file
-from tests.llm.support import ODD_ROWS, corpus, prose, table, with_clashing_columns
+from clickstrata.sources.scratch import materialize
+from tests.llm.support import ODD_ROWS, corpus, in_order, prose, table, with_clashing_columns
+from tests.support import plan_of
 
 END_ID = 1
 FRAGMENTS = [*"aZéÉßÿ×'.,!?$#1 \t\n ̸́̌İΣ世\0\x1c", "J", "'s", "<|endoftext|>", "<|ENDOFTEXT|>", "word"]
@@ -118,3 +121,23 @@ def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark, words
     padding = padded_length - words - 1
     assert ids_of(row.ids)[words:] == [END_ID] + [7] * padding and row.segment_lengths == [words + 1]
     assert list(row.loss_mask) == [1] * (words + 1) + [0] * padding
+
+
+def test_sequences_that_are_computed_again_neither_lose_nor_repeat_tokens(spark):
+    path = tokenizer_file("word_bpe_49k.json")
+    words = [word.removesuffix("</w>") for word in Tokenizer.from_file(path).get_vocab() if word.endswith("</w>")]
+    texts = sorted(word for word in words if word.isascii() and word.isalpha())[:300]
+    # Like rows fetched from a shuffle, these come in another order each time.
+    unordered = corpus(spark, enumerate(texts)).sortWithinPartitions(F.expr("reflect('java.lang.Math', 'random')"))
+    sequences = assemble_sequences(pack(unordered, path, END_ID, Limits(16)), 16, pad_id=END_ID)
+    halves = [row for half in (0, 1) for row in sequences.where(F.col("sequence_id") % 2 == half).collect()]
+    found = [token for row in halves for token in ids_of(row.ids) if token != END_ID]
+    assert sorted(found) == sorted(Tokenizer.from_file(path).encode(" ".join(texts)).ids)
+
+
+@pytest.mark.parametrize("rows", [[], [*[(index, prose(index, index % 40)) for index in range(200)], *ODD_ROWS]])
+def test_training_rows_are_the_assembled_pieces_and_need_no_shuffle(spark, rows):
+    arguments = materialize(corpus(spark, rows)), tokenizer_file("word_bpe_49k.json"), END_ID, Limits(48, 3, 40)
+    direct, assembled = pack_training_rows(*arguments, pad_id=7), assemble_sequences(pack(*arguments), 48, pad_id=7)
+    assert "Exchange" not in plan_of(direct)
+    assert direct.dtypes == assembled.dtypes and in_order(direct.collect()) == in_order(assembled.collect())
