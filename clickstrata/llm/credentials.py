@@ -17,8 +17,8 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickstrata.llm.batches import text_of, with_fields
-from clickstrata.llm.spans import Span
+from clickstrata.llm.batches import Columns, text_of, unused_name, with_fields
+from clickstrata.llm.spans import Span, redact
 from clickstrata.sources.scratch import materialize
 
 STRONG_KINDS = ("assign", "access", "hex")
@@ -110,6 +110,21 @@ def _in_text_order(parts: Column) -> Column:
     return F.sort_array(F.transform(parts, sortable))["span"]
 
 
+def _with_parts(rows: DataFrame, text: str) -> DataFrame:
+    schema = "parts array<struct<kind string, start long, end long, scope long>>"
+    return with_fields(rows, lambda texts: [list(map(_parts, texts))], schema, text_of(text))
+
+
+def _with_spans(scanned: DataFrame, reach: int) -> DataFrame:
+    """Add `spans`: the strong ones of a row's `parts`, and the weak ones that are linked."""
+    numbered = materialize(scanned.withColumn("row", F.monotonically_increasing_id()))
+    linked = _linked_weak_parts(numbered.select("row", F.inline("parts")), reach)
+    added = linked.groupBy("row").agg(F.collect_set(F.struct(*Span._fields, "scope")).alias("linked"))
+    strong = F.filter("parts", lambda part: part["kind"].isin(*STRONG_KINDS))
+    reported = F.concat(strong, F.coalesce("linked", F.array()))
+    return numbered.join(added, "row", "left").withColumn("spans", _in_text_order(reported))
+
+
 def find_credentials(docs: DataFrame, reach: int = REACH) -> DataFrame:
     """Per row `doc_id` and `spans`, the findings in its whole `text`, ordered by start and then by kind.
 
@@ -120,15 +135,22 @@ def find_credentials(docs: DataFrame, reach: int = REACH) -> DataFrame:
     A null or empty text has no spans. Every row is its own scope, also if its id is null or repeated. Other columns
     are ignored, and no rows give no rows.
     """
-    found = with_fields(
-        docs.select("doc_id", "text"),
-        lambda texts: [list(map(_parts, texts))],
-        "parts array<struct<kind string, start long, end long, scope long>>",
-        text_of(),
-    )
-    scanned = materialize(found.select(F.monotonically_increasing_id().alias("row"), "doc_id", "parts"))
-    linked = _linked_weak_parts(scanned.select("row", F.inline("parts")), reach)
-    added = linked.groupBy("row").agg(F.collect_set(F.struct(*Span._fields, "scope")).alias("linked"))
-    strong = F.filter("parts", lambda part: part["kind"].isin(*STRONG_KINDS))
-    reported = F.concat(strong, F.coalesce("linked", F.array()))
-    return scanned.join(added, "row", "left").select("doc_id", _in_text_order(reported).alias("spans"))
+    scanned = _with_parts(docs.select("doc_id", "text"), "text").drop("text")
+    return _with_spans(scanned, reach).select("doc_id", "spans")
+
+
+def redact_credentials(docs: DataFrame, reach: int = REACH) -> DataFrame:
+    """All rows, with the findings of `find_credentials` in `text` replaced by placeholders such as [ACCESS].
+
+    Only the rows with candidates are stored and joined; a second scan passes the others on. Null and empty texts stay
+    so, repeated rows each get their result, other columns pass through unread, and no rows give no rows.
+    """
+
+    def redacted(texts: list[str], spans: list[list[dict]]) -> Columns:
+        return [[redact(text, (Span(**span) for span in found)) for text, found in zip(texts, spans)]]
+
+    scanned, clean = _with_parts(docs.select(F.struct("*").alias("given")), "given.text"), unused_name(docs, "_clean")
+    suspects = _with_spans(scanned.where(F.size("parts") > 0), reach)
+    rewritten = with_fields(suspects, redacted, f"{clean} string", F.col("given.text"), F.col("spans"))
+    changed = rewritten.select("given.*", clean).withColumn("text", F.col(clean)).drop(clean)
+    return scanned.where(F.size("parts") == 0).select("given.*").union(changed)

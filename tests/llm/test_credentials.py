@@ -6,8 +6,9 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from clickstrata.llm.credentials import STRONG_KINDS, find_credentials
+from clickstrata.llm.credentials import STRONG_KINDS, find_credentials, redact_credentials
 from tests.llm.support import ODD_ROWS, corpus, in_order, with_clashing_columns
 
 ACCESS_ID = "AKIA" + "EXAMPLE0" * 2
@@ -67,3 +68,16 @@ def test_rows_that_share_an_id_do_not_complete_each_other(spark):
 
 def test_a_long_list_of_credentials_is_found_whole(spark):
     assert len(reported(spark, ["user=ann pwd=abc\n" * 5000])[0]) == 10_000
+
+
+def test_redaction_replaces_the_findings_and_leaves_all_else(spark):
+    texts = {
+        "db://ann:abc@db.example:54 \U0001f600": "db://[IDENTIFIER]:[WEAK_SECRET]@[ENDPOINT] \U0001f600",
+        f"\U0001f600 token={'0a' * 16} and {ACCESS_ID}.": "\U0001f600 [ASSIGN] and [ACCESS].",
+        "user=ann host=db.example": "user=ann host=db.example",
+    }
+    given = with_clashing_columns(corpus(spark, [*enumerate(texts), *ODD_ROWS] * 2)).withColumn("given", F.lit(1))
+    redacted, expected = redact_credentials(given), [*enumerate(texts.values()), *ODD_ROWS] * 2
+    assert redacted.dtypes == given.dtypes
+    assert in_order(redacted.where("spans = 'mine'").select("doc_id", "text").collect()) == in_order(expected)
+    assert redact_credentials(corpus(spark, [])).collect() == []
