@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
@@ -56,11 +56,16 @@ ARTICLE, MAIN, HEADER, FURNITURE = *map(path_bits, ("article", "main", "header")
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A block-level element. `chars` counts the unlinked text of its own and its children's blocks."""
+    """A block-level element.
+
+    `story` numbers the nearest article or main element that it lies in, from 1. `chars` counts the unlinked text of
+    its own and its children's blocks.
+    """
 
     tag: str
     path: int
     parent: Element | None
+    story: int = 0
     chars: int = 0
 
 
@@ -86,9 +91,10 @@ def _own_names(tag: str, attributes: str) -> int:
 class _Page:
     """The state of reading one page. Only block-level elements and marked inline ones are tracked."""
 
-    def __init__(self) -> None:
+    def __init__(self, main_story: int | None) -> None:
         self.blocks: list[Block] = []
         self.in_link = False
+        self._main_story, self._stories = main_story, 0
         self._element = Element("", 0, Element("", 0, None))
         self._open: dict[str, int] = defaultdict(int)
         self._texts: list[str] = []
@@ -117,7 +123,11 @@ class _Page:
             outer = self._element.path
             # The main element is never furniture, nor is the title in an article's own header.
             outer &= ~(FURNITURE if tag == "main" else HEADER if tag in HEADINGS and outer & ARTICLE else 0)
-            self._element = Element(tag, outer | names, self._element)
+            self._element = Element(tag, outer | names, self._element, self._element.story)
+            if tag in MAIN_NAMES:
+                self._element.story = self._stories = self._stories + 1
+                if self._stories == self._main_story:
+                    self._element.path &= ~FURNITURE
             self._open[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -140,13 +150,8 @@ def _decoded(raw: str) -> str:
         return unescape(re.sub(r"&#[0-9]{100,};?", "�", raw))
 
 
-def leaf_blocks(html: str) -> list[Block]:
-    """The blocks of a page in order, in time linear in its length.
-
-    Character references are decoded. Comments, scripts, styles and the title are skipped. Unclosed elements end with
-    their parent, and stray end tags are ignored.
-    """
-    page, done = _Page(), 0
+def _read(html: str, main_story: int | None = None) -> list[Block]:
+    page, done = _Page(main_story), 0
     while markup := _MARKUP.search(html, done):
         if markup.start() > done:
             page.add_text(html[done : markup.start()])
@@ -162,3 +167,26 @@ def leaf_blocks(html: str) -> list[Block]:
     page.add_text(html[done:])
     page.end_block()
     return page.blocks
+
+
+def _buried_story(blocks: list[Block]) -> int | None:
+    """If every story's body seems to be furniture: the longest one with a title, unless the plain text is longer."""
+    bodies = (block.element.path for block in blocks if block.element.tag not in HEADINGS)
+    if any(path & (ARTICLE | MAIN) and not path & FURNITURE for path in bodies):
+        return None
+    sizes, plain_chars = Counter(), sum(len(block.text) for block in blocks if not block.element.path & FURNITURE)
+    for block in blocks:
+        sizes[block.element.story] += len(block.text)
+    titled = (block.element.story for block in blocks if block.element.tag == "h1")
+    return max((story for story in titled if story and sizes[story] > plain_chars), key=sizes.get, default=None)
+
+
+def leaf_blocks(html: str) -> list[Block]:
+    """The blocks of a page in order, in time linear in its length.
+
+    Character references are decoded. Comments, scripts, styles and the title are skipped. Unclosed elements end with
+    their parent, and stray end tags are ignored. Where names of furniture cover the page's own article, as a form
+    around the whole page does, they are left out of that article's paths.
+    """
+    blocks = _read(html)
+    return _read(html, story) if (story := _buried_story(blocks)) else blocks

@@ -96,6 +96,33 @@ def test_context_finds_the_article_on_pages_that_mark_nothing(labeller):
     assert sum(found == wanted for found, wanted in zip(labeller.main_texts(unmarked), expected)) >= 95
 
 
+@pytest.mark.parametrize(
+    "frame",
+    [
+        "<form id=page><nav>Home</nav><article>{}</article><footer>Small print</footer></form>",
+        "<div class='content-sidebar-wrap'><article>{}</article><aside>More</aside></div>",
+        "<main class='side-menu-open'><article class='post comments-open'>{}</article></main>",
+        "<header><nav>Home</nav><article>{}</article>",
+    ],
+)
+def test_an_article_is_kept_whatever_the_names_around_it(labeller, frame):
+    title, body = prose(1, 5), prose(2, 60)
+    article = f"<header><h1>{title}</h1></header><p>{body}<div class=comments>Nice</div><form>Search</form>"
+    assert labeller.main_texts([frame.format(article)]) == [f"{title} {body}"]
+
+
+@pytest.mark.parametrize(
+    "other",
+    [
+        f"<aside><article><h1>Teaser</h1><p>{prose(3, 200)}</article></aside>",
+        f"<section id=comments><article><p>{prose(3, 200)}</article></section>",
+    ],
+)
+def test_a_long_teaser_or_comment_stays_furniture(labeller, other):
+    page, text = simple_page(1, 4)
+    assert labeller.main_texts([page + other]) == [text]
+
+
 def test_a_very_long_page_is_extracted_whole(labeller):
     page, expected = simple_page(1, 6000)
     assert labeller.main_texts(["", page]) == ["", expected]
