@@ -7,6 +7,7 @@ import zlib
 from hashlib import sha256
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -14,10 +15,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from clickstrata.llm import queries
+from clickstrata.definitions import definition
+from clickstrata.llm import cli, queries
 from clickstrata.llm.tokens import tokenizer_file
 from clickstrata.sources.datasets import read_table
 from tests.llm.support import ODD_ROWS, in_order, prose, with_clashing_columns
+from tests.support import assert_same_rows
 
 SCHEMAS = {
     "documents": {"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"},
@@ -67,6 +70,38 @@ def test_reports_give_counts_positions_and_digests(spark, tmp_path):
     assert in_order(queries.near_duplicate_report(spark, data_dir).collect())[1] == (2, "0" * 16, 2)
 
 
+@pytest.fixture(params=["sample", "odd"])
+def corpus_dir(request, data_root, tmp_path) -> str:
+    """The sample, or odd rows among made-up texts that share a footer and passages of a benchmark."""
+    if request.param == "sample":
+        return str(data_root / "sf0.01")
+    signed = [(index, f"{prose(index, index * 4)}\n\nPage {index} of our SITE{'!' * index}") for index in range(40)]
+    documents = [(*row, "en", [None, "site"][index % 2], 0) for index, row in enumerate([*signed, *ODD_ROWS] * 2)]
+    items = [(10, prose(20, 15).upper()), (9, prose(20, 14)), (9, prose(20, 14)), (None, "same row"), (3, None)]
+    return write_tables(tmp_path, documents=documents, benchmark=items)
+
+
+@pytest.mark.parametrize(
+    ("job", "name"),
+    [(queries.quality_rule_report, "llm/rule_verdicts"), (queries.contamination_report, "llm/benchmark_hits")],
+)
+def test_a_report_matches_its_sql(spark, corpus_dir, job, name):
+    with duckdb.connect() as connection:
+        for table in ("documents", "benchmark"):
+            connection.read_parquet(f"{corpus_dir}/{table}.parquet").create_view(table)
+        assert_same_rows(job(spark, corpus_dir), connection.sql(definition(name)).to_arrow_table())
+
+
+def test_the_command_line_offers_every_job_and_never_overwrites_a_result(spark, tmp_path):
+    assert set(cli.JOBS) == set(JOBS)
+    arguments = ["near_duplicate_report", write_tables(tmp_path, documents=[(2, "a"), (1, "A")]), f"{tmp_path}/groups"]
+    options = cli.build_parser(cli.JOBS).parse_args(arguments)
+    cli.store_result(spark, options)
+    assert [row.component_id for row in spark.read.parquet(options.output).collect()] == [1, 1]
+    with pytest.raises(FileExistsError):
+        cli.store_result(spark, options)
+
+
 @pytest.mark.parametrize(("label", "folds", "held_out"), [("toxic", 4, 2), ("quality", 5, 0)])
 def test_held_out_labels_are_never_learned_from(spark, tmp_path, label, folds, held_out):
     data_dir = write_tables(tmp_path, labels=[(doc_id, 1, 1) for doc_id in range(50)])
