@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickstrata.llm.cli import main
 from clickstrata.llm.decontamination import drop_contaminated
 from clickstrata.llm.quality import drop_low_quality
 from clickstrata.llm.queries import DECISION_THRESHOLD, pack_documents, training_labels
@@ -60,3 +61,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = results.advance(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main([run])
