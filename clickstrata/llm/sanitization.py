@@ -3,24 +3,23 @@
 After Sánchez and Batet, "C-sanitized: a privacy model for document redaction and sanitization" (2016). A protected
 entity c carries the information -log p(c). A term t discloses the part log p(c, t) / (p(c) p(t)) of it, their
 pointwise mutual information. The probabilities are shares of the whole corpus' documents: those that mention c, those
-that hold t, and those in which t stands near a mention of c.
+that hold t, and those that do both, however far apart. The words inside a mention are no terms.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickstrata.llm.batches import Columns, map_chunks, text_of, unused_name, with_fields
 from clickstrata.llm.personal_data import entity_of, find_personal_data
 from clickstrata.llm.spans import SPANS_TYPE, Span, redact, rewrite
-from clickstrata.operators.skew import lookup_join
+from clickstrata.operators.skew import lookup_join, pair_join
 from clickstrata.sources.scratch import materialize
 
 _WORD = re.compile(r"\w+")
@@ -33,14 +32,13 @@ class DisclosurePolicy:
     """What is protected, and how much a term may tell about it.
 
     Personal data is always protected, and `protected` adds names or phrases. A term is treated if it discloses at
-    least `max_disclosure` of an entity's information, and stands within `context_words` of it in `min_texts` different
-    texts; without that support every rare word would look telling. `taxonomy` maps lower-case terms to broader ones.
+    least `max_disclosure` of an entity's information, and stands anywhere in `min_texts` different texts that mention
+    it; without that support every rare word would look telling. `taxonomy` maps lower-case terms to broader ones.
     The broader form of any other term is its first three characters and a star, as in 902* for a postal code.
     """
 
     max_disclosure: float = 0.9
     min_texts: int = 2
-    context_words: int = 10
     protected: tuple[str, ...] = ()
     taxonomy: Mapping[str, str] = field(default_factory=dict)
 
@@ -62,23 +60,24 @@ class DisclosurePolicy:
         return spans
 
 
-def _words_outside(text: str, mentions: list[Span]) -> list[re.Match]:
-    words, done = [], 0
+def _gaps(text: str, mentions: list[Span]) -> Iterator[tuple[int, int]]:
+    done = 0
     for start, end in [*sorted(span[1:] for span in mentions), (len(text), len(text))]:
-        words += _WORD.finditer(text, done, start)
+        yield done, start
         done = max(done, end)
-    return words
 
 
-def _contexts(policy: DisclosurePolicy, text: str) -> list[tuple[str, list[str]]]:
-    """Each entity of a text with the terms near its mentions."""
-    mentions, near = policy.mentions(text), defaultdict(set)
-    words = _words_outside(text, mentions) if mentions else []
-    for span in mentions:
-        place = bisect_left(words, span.start, key=re.Match.start)
-        around = words[max(0, place - policy.context_words) : place + policy.context_words]
-        near[entity_of(text, span)] |= policy.terms_of(word[0] for word in around)
-    return [(entity, sorted(terms)) for entity, terms in near.items()]
+def _words_outside(text: str, mentions: list[Span]) -> Iterator[re.Match]:
+    return (word for gap in _gaps(text, mentions) for word in _WORD.finditer(text, *gap))
+
+
+def _entities(policy: DisclosurePolicy, text: str) -> list[str]:
+    return sorted({entity_of(text, span) for span in policy.mentions(text)})
+
+
+def _terms(policy: DisclosurePolicy, text: str) -> set[str]:
+    """The terms of a whole text. Counts with and without an entity both use these, so that they can be divided."""
+    return policy.terms_of(set().union(*(_WORD.findall(text, *gap) for gap in _gaps(text, policy.mentions(text)))))
 
 
 def _sanitized(policy: DisclosurePolicy, text: str, telling: set[str]) -> tuple[str, list[Span]]:
@@ -105,7 +104,7 @@ def _term_frequencies(docs: DataFrame, policy: DisclosurePolicy) -> DataFrame:
         counts = Counter()
         for (texts,) in parts:
             for text in texts:
-                counts.update(policy.terms_of(set(_WORD.findall(text))))
+                counts.update(_terms(policy, text))
             if len(counts) >= _TERMS_PER_FLUSH:
                 yield list(counts), list(counts.values())
                 counts.clear()
@@ -116,44 +115,67 @@ def _term_frequencies(docs: DataFrame, policy: DisclosurePolicy) -> DataFrame:
 
 
 def _exposed_rows(docs: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """The rows that mention an entity, as `row`, `text_key` and `contexts`. Only these are ever stored or shuffled."""
+    """The rows that mention an entity, as `row`, `text_key` and `entities`. Only these are ever stored or shuffled."""
     scanned = with_fields(
         docs.select(F.struct("*").alias("row")),
-        lambda texts: [[_contexts(policy, text) for text in texts]],
-        "contexts array<struct<entity string, terms array<string>>>",
+        lambda texts: [[_entities(policy, text) for text in texts]],
+        "entities array<string>",
         text_of("row.text"),
     )
-    return materialize(scanned.where(F.size("contexts") > 0).withColumn("text_key", F.unhex(F.sha1("row.text"))))
+    return materialize(scanned.where(F.size("entities") > 0).withColumn("text_key", F.unhex(F.sha1("row.text"))))
+
+
+def _recurring_mentions(exposed: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """`text_key`, `copies`, `entity` and `entity_documents`, for the entities that enough different texts mention."""
+    named = exposed.select("text_key", F.explode("entities").alias("entity"))
+    mentions = materialize(named.groupBy("text_key", "entity").agg(F.count("*").alias("copies")))
+    entities = mentions.groupBy("entity").agg(F.sum("copies").alias("entity_documents"), F.count("*").alias("texts"))
+    recurring = materialize(entities.where(F.col("texts") >= policy.min_texts).drop("texts"))
+    return materialize(lookup_join(mentions, recurring, ["entity"]))
 
 
-def _contexts_per_text(exposed: DataFrame) -> DataFrame:
-    """`text_key`, `copies`, `entity` and `terms`, once for all copies of a text."""
-    texts = exposed.groupBy("text_key").agg(F.count("*").alias("copies"), F.first("contexts").alias("contexts"))
-    return materialize(texts.select("text_key", "copies", F.inline("contexts")))
+def _disclosure(documents: int, joint_documents: Column) -> Column:
+    information = F.log2(F.lit(documents) / F.col("entity_documents"))
+    return F.try_divide(information + F.log2(joint_documents / F.col("term_documents")), information)
+
+
+def _candidates(docs: DataFrame, exposed: DataFrame, policy: DisclosurePolicy, documents: int) -> DataFrame:
+    """A row per different text, `entity` in it and `term` anywhere in it, without the pairs that cannot be telling.
+
+    A term discloses most if it stands in all of an entity's documents, and that bound grows with their number. A term
+    that falls short of it for a text's most mentioned entity is therefore dropped before any pair is formed.
+    """
+    could_tell = _disclosure(documents, F.least("entity_documents", "term_documents")) >= policy.max_disclosure
+    mentions = _recurring_mentions(exposed, policy).where(F.col("entity_documents") < documents)
+    wanted = materialize(mentions.groupBy("text_key").agg(F.max("entity_documents").alias("entity_documents")))
+    texts = lookup_join(exposed.select("text_key", "row.text"), wanted, ["text_key"]).dropDuplicates(["text_key"])
+    split = with_fields(
+        texts, lambda texts: [[list(_terms(policy, text)) for text in texts]], "terms array<string>", text_of()
+    )
+    held = materialize(split.drop("text")).select("text_key", "entity_documents", F.explode("terms").alias("term"))
+    repeated = _term_frequencies(docs, policy).where(F.col("term_documents") >= policy.min_texts)
+    rare = materialize(lookup_join(held, repeated, ["term"]).where(could_tell).drop("entity_documents"))
+    return pair_join(rare, mentions, ["text_key"]).where(could_tell)
 
 
-def _telling_terms(docs: DataFrame, contexts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    entities = contexts.groupBy("entity").agg(F.sum("copies").alias("entity_documents"))
-    pairs = contexts.select("entity", "copies", F.explode("terms").alias("term")).groupBy("entity", "term")
+def _telling_terms(candidates: DataFrame, policy: DisclosurePolicy, documents: int) -> DataFrame:
+    pairs = candidates.groupBy("entity", "term", "entity_documents", "term_documents")
     counted = pairs.agg(F.sum("copies").alias("joint_documents"), F.count("*").alias("texts"))
-    supported = materialize(counted.where(F.col("texts") >= policy.min_texts))
-    with_terms = lookup_join(supported, _term_frequencies(docs, policy), ["term"])
-    with_both = lookup_join(with_terms, entities, ["entity"], sample_from=supported)
-    information = F.log2(F.lit(docs.count()) / F.col("entity_documents"))
-    mutual_information = information + F.log2(F.col("joint_documents") / F.col("term_documents"))
-    rated = with_both.withColumn("disclosure", F.try_divide(mutual_information, information))
+    supported = counted.where(F.col("texts") >= policy.min_texts)
+    rated = supported.withColumn("disclosure", _disclosure(documents, F.col("joint_documents")))
     return materialize(rated.where(F.col("disclosure") >= policy.max_disclosure))
 
 
 def telling_terms(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
     """For review: each `entity` and `term` that `sanitize` acts on, with its `disclosure` and the counts behind it."""
-    return _telling_terms(docs, _contexts_per_text(_exposed_rows(docs.select("text"), policy)), policy)
+    exposed, documents = _exposed_rows(docs.select("text"), policy), docs.count()
+    return _telling_terms(_candidates(docs, exposed, policy, documents), policy, documents)
 
 
 def sanitize(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy(), spans: str | None = None) -> DataFrame:
     """All rows, with protected entities in `text` replaced by placeholders such as [EMAIL].
 
-    Where a term that gives an entity away stands near it, all its occurrences in that text are generalized, or removed
+    A term that gives an entity away is generalized wherever it stands in a text that mentions the entity, or removed
     if the generalization would tell too much as well. Texts that mention no entity stay as they are.
 
     If `spans` is given, a column of that name lists the findings in the original text by kind, then start. The kinds
@@ -163,17 +185,16 @@ def sanitize(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy(), spa
     as different texts. An entity that every document mentions carries no information, so no term discloses it. Other
     columns, ids included, pass through unread, and no rows give no rows.
     """
-    exposed = _exposed_rows(docs, policy)
-    contexts = _contexts_per_text(exposed)
-    near = contexts.select("text_key", "entity", F.explode("terms").alias("term"))
-    treated = lookup_join(near, _telling_terms(docs, contexts, policy), ["entity", "term"], "left_semi")
+    exposed, documents = _exposed_rows(docs, policy), docs.count()
+    candidates = _candidates(docs, exposed, policy, documents)
+    treated = lookup_join(candidates, _telling_terms(candidates, policy, documents), ["entity", "term"], "left_semi")
     per_text = materialize(treated.groupBy("text_key").agg(F.collect_set("term").alias("telling")))
 
     def sanitized(texts: list[str], telling: list[list[str] | None]) -> Columns:
         return list(zip(*[_sanitized(policy, text, set(terms or ())) for text, terms in zip(texts, telling)]))
 
     clean, found = unused_name(docs, "_clean"), unused_name(docs, "_found")
-    joined = lookup_join(exposed.drop("contexts"), per_text, ["text_key"], "left")
+    joined = lookup_join(exposed.drop("entities"), per_text, ["text_key"], "left")
     fields = f"{clean} string, {found} {SPANS_TYPE}"
     rewritten = with_fields(joined, sanitized, fields, F.col("row.text"), F.col("telling"))
     changed = rewritten.select("row.*", clean, found).withColumn("text", F.col(clean)).drop(clean)

@@ -60,6 +60,45 @@ def test_telling_terms_are_generalized_or_removed_where_their_entity_stands(spar
     assert sanitized(spark, [*texts, "Quixby alone"]) == [*expected, "Quixby alone"]
 
 
+@pytest.mark.parametrize("near", [0, 3])
+def test_a_telling_term_is_treated_however_far_from_its_entity(spark, near):
+    forms = ["{body} {name} {email}"] * near + ["{name} {body} {email}"] * (10 - near)
+
+    def letters(**parts: str) -> list[str]:
+        return [form.format(body=prose(seed, 40), **parts) for seed, form in enumerate(forms)]
+
+    found = sanitized(spark, letters(name="Quixby", email="ann@shop.example"))
+    assert found == letters(name="[REMOVED]", email="[EMAIL]")
+
+
+def test_a_name_is_no_less_telling_for_being_part_of_the_address(spark):
+    texts = [f"{'Quixby' * (index < 3)} {word} quixby@shop.example" for index, word in enumerate(VOCABULARY[:10])]
+    expected = [f"{'[REMOVED]' * (index < 3)} {word} [EMAIL]" for index, word in enumerate(VOCABULARY[:10])]
+    assert sanitized(spark, texts) == expected
+
+
+def test_pruning_loses_no_telling_term_of_long_texts_with_several_entities(spark):
+    draw, policy, docs = random.Random(2), DisclosurePolicy(max_disclosure=0.6), []
+    for seed in range(150):
+        people = {int(draw.expovariate(0.1)) for _ in range(draw.randrange(4))}
+        habits = [f"w{person}" for person in sorted(people) if draw.random() < 0.7]
+        words = [*habits, f"w{draw.randrange(60)}", *prose(seed, 40).split()]
+        docs += [(words, ["10.0.1.1", *(f"10.0.0.{person}" for person in people)])] * draw.choice([1, 1, 3])
+    texts, of_term, of_entity = [" ; ".join(words + ips) for words, ips in docs], defaultdict(set), defaultdict(set)
+    for index, (words, ips) in enumerate(docs):
+        for holders in [*(of_term[term] for term in policy.terms_of(words)), *(of_entity[ip] for ip in ips[1:])]:
+            holders.add(index)
+    rated = {
+        (f"ip:{ip}", term): 1 + math.log(len(named & held) / len(held)) / math.log(len(docs) / len(named))
+        for ip, named in of_entity.items()
+        for term, held in of_term.items()
+        if len({texts[index] for index in named & held}) >= policy.min_texts
+    }
+    expected = {pair: share for pair, share in rated.items() if share >= policy.max_disclosure}
+    found = telling_terms(corpus(spark, enumerate(texts)), policy).collect()
+    assert len(expected) > 15 and {(row.entity, row.term): row.disclosure for row in found} == pytest.approx(expected)
+
+
 def test_named_entities_are_protected_with_a_taxonomy(spark):
     policy = DisclosurePolicy(protected=("grey fever",), taxonomy={"zovirin": "linger"})
     texts = [f"{word} Grey Fever, Zovirin" for word in VOCABULARY[:3]]
