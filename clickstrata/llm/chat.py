@@ -18,6 +18,9 @@ OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
 UNKNOWN_SPEAKER = "unknown"
 PART_CHARACTERS = 2**18
 
+# Each later part keeps one in so many of its characters for the end of the part before it.
+_TAIL_ONE_IN = 8
+
 _FRAME_CHARACTERS = len(f"{OPEN}user name=\n{CLOSE}\n")
 
 
@@ -26,6 +29,10 @@ def _defused(text: Column) -> Column:
     return F.regexp_replace(text, r"<\|(?=\w+\|>)", "< |")
 
 
+def _size(turn: Column) -> Column:
+    return F.length(turn["content"]) + F.length(turn["speaker"]) + _FRAME_CHARACTERS
+
+
 def _dialogue_parts(turns: DataFrame, speaker: str, part_characters: int) -> DataFrame:
     """Per `conv_id` and `part`, its `turns` in order. A long conversation is measured without being gathered."""
     name = F.coalesce(F.nullif(F.trim(text_of(speaker)), F.lit("")), F.lit(UNKNOWN_SPEAKER))
@@ -37,14 +44,36 @@ def _dialogue_parts(turns: DataFrame, speaker: str, part_characters: int) -> Dat
         _defused(text_of()).alias("content"),
     )
     order = ["unnumbered", "turn", "speaker", "content"]
-    size = F.length("content") + F.length("speaker") + _FRAME_CHARACTERS
     whole_turn = F.struct(*order)
+    size, stride = _size(whole_turn), part_characters - part_characters // _TAIL_ONE_IN
     placed = with_running(said, ["conv_id"], order, before=sum_before(size), previous=max_before(whole_turn))
-    part = F.floor(F.coalesce("before", F.lit(0)) / part_characters).alias("part")
+    part = F.greatest(F.floor((F.col("before") - part_characters) / stride) + 1, F.lit(0)).alias("part")
     distinct = placed.where(~whole_turn.eqNullSafe(F.col("previous")))
     return distinct.groupBy("conv_id", part).agg(F.sort_array(F.collect_list(whole_turn)).alias("turns"))
 
 
+def _tail(turns: Column, characters: int) -> Column:
+    """The last turns that fit into `characters`, and the very last however long it is."""
+
+    def advance(state: Column, size: Column) -> Column:
+        total = state["total"] + size
+        return F.struct(total.alias("total"), (state["fitting"] + (total <= characters).cast("int")).alias("fitting"))
+
+    empty = F.struct(F.lit(0), F.lit(0)).cast("struct<total long, fitting int>")
+    count = F.greatest(F.aggregate(F.reverse(F.transform(turns, _size)), empty, advance)["fitting"], F.lit(1))
+    return F.slice(turns, -count, count)
+
+
+def _with_earlier_turns(parts: DataFrame, turns: DataFrame, narrators: Sequence[str], characters: int) -> DataFrame:
+    """Add `earlier`: the narrators' turns that open the conversation, and the tail of the part before."""
+    narrated = F.transform("turns.speaker", lambda name: name.isin(*narrators))
+    leading = F.slice("turns", 1, (F.array_position(F.array_append(narrated, False), False) - 1).cast("int"))
+    opening = max_before(F.when(F.col("part") == 0, leading))
+    tail = max_before(F.struct("part", _tail(F.col("turns"), characters).alias("turns")))
+    carried = with_running(parts, ["conv_id"], ["part"], sample_from=turns, opening=opening, tail=tail)
+    return carried.withColumn("earlier", F.coalesce(F.array_union("opening", "tail.turns"), F.array()))
+
+
 def _header(message: Column) -> Column:
     name = F.concat(F.lit("name="), F.url_encode(message["name"]))
     return F.concat(F.lit(OPEN), F.concat_ws(" ", message["role"], name), F.lit("\n"))
@@ -54,7 +83,7 @@ def _rendered(message: Column) -> Column:
     return F.concat(_header(message), message["content"], F.lit(f"{CLOSE}\n"))
 
 
-def _loss_spans(messages: Column) -> Column:
+def _loss_spans(messages: Column, offset: Column) -> Column:
     def advance(state: Column, message: Column) -> Column:
         start = state["done"] + F.length(_header(message))
         end = start + F.length(message["content"]) + len(CLOSE)
@@ -62,7 +91,7 @@ def _loss_spans(messages: Column) -> Column:
         spans = F.when(message["role"] == "assistant", with_own).otherwise(state["spans"])
         return F.struct((end + 1).alias("done"), spans.alias("spans"))
 
-    empty = F.struct(F.lit(0), F.array()).cast("struct<done long, spans array<struct<start long, end long>>>")
+    empty = F.struct(offset, F.array()).cast("struct<done long, spans array<struct<start long, end long>>>")
     return F.aggregate(messages, empty, advance)["spans"]
 
 
@@ -74,14 +103,17 @@ def rotate_perspectives(
 ) -> DataFrame:
     """Render a table of `conv_id`, `turn`, `text` and a `speaker` column once for every participant.
 
-    Returns `conv_id`, `part`, `perspective`, `messages` (role, name, content), the rendered `text`, and `loss_spans`:
-    the code points of the assistant's messages with their closing tokens. `packing.pack` turns these into token masks.
-    Speakers in `narrators` keep the role system and get no perspective.
+    Returns `conv_id`, `part`, `perspective`, `context` and `messages` (role, name, content), both rendered as `text`,
+    and `loss_spans`: the code points of the assistant's `messages` with their closing tokens. `packing.pack` turns
+    these into token masks. Speakers in `narrators` keep the role system and get no perspective.
 
     A conversation is cut between messages into parts of about `part_characters`, so that no row grows without bound;
     no message is cut or left out. A part is rendered for each participant who speaks in it, as it would bear no loss
     for any other. A part in which only narrators speak is rendered once, with a null perspective.
 
+    The `context` bears no loss and is empty in a first part. In a later one it holds the narrators' messages that open
+    the conversation, then the end of the part before: an eighth of `part_characters`, and at least one whole message.
+
     Repeated rows count once. Turns with the same number are ordered by speaker, then text, and turns without one come
     last. A null text is empty, a null or blank speaker is called unknown, and rows without a `conv_id` form one
     conversation. Other columns are ignored, and no rows give no rows.
@@ -94,7 +126,11 @@ def rotate_perspectives(
         return F.struct(role.alias("role"), name.alias("name"), turn["content"].alias("content"))
 
     participants = F.filter(F.array_distinct("turns.speaker"), lambda name: ~name.isin(*narrators))
-    views = _dialogue_parts(turns, speaker, part_characters).withColumn("perspective", F.explode_outer(participants))
-    examples = views.select("conv_id", "part", "perspective", F.transform("turns", as_message).alias("messages"))
-    text = F.array_join(F.transform("messages", _rendered), "")
-    return examples.withColumns({"text": text, "loss_spans": _loss_spans(F.col("messages"))})
+    parts = _dialogue_parts(turns, speaker, part_characters)
+    continued = _with_earlier_turns(parts, turns, narrators, part_characters // _TAIL_ONE_IN)
+    views = continued.withColumn("perspective", F.explode_outer(participants))
+    context, messages = F.transform("earlier", as_message), F.transform("turns", as_message)
+    examples = views.select("conv_id", "part", "perspective", context.alias("context"), messages.alias("messages"))
+    prompt, rest = (F.array_join(F.transform(name, _rendered), "") for name in ("context", "messages"))
+    spans = _loss_spans(F.col("messages"), F.length(prompt))
+    return examples.withColumns({"text": F.concat(prompt, rest), "loss_spans": spans})

@@ -47,6 +47,26 @@ def test_nulls_ties_and_repeats_have_their_stated_results(spark):
     ]
 
 
+def test_a_reply_keeps_its_prompt_however_long_that_is(spark):
+    said = [("system", "Be brief"), ("ann", "why " * 500), ("bob", "Because")]
+    first, last = examples(spark, [(None, turn, *message) for turn, message in enumerate(said)], part_characters=400)
+    assert first.context == [] and [message.content for message in last.context] == ["Be brief", "why " * 500]
+    assert "why " * 500 in last.text and learned(last) == ["Because"]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_later_parts_open_with_the_system_messages_and_the_turns_before_without_loss(spark):
+    turns = [(1, index, f"speaker{index % 2}", f"{index:04}") for index in range(600)]
+    found = examples(spark, [(1, -2, "system", "Be brief"), (1, -1, "system", "Be kind"), *turns], part_characters=2000)
+    assert sorted(text for example in found for text in learned(example)) == [text for *_, text in turns]
+    assert len(found) > 20
+    for example in found[2:]:
+        first = int(example.messages[0].content)
+        before = [text for *_, text in turns[first - 5 : first]]
+        assert [message.content for message in example.context] == ["Be brief", "Be kind", *before]
+        assert example.text.startswith("<|im_start|>system\nBe brief") and before[0] in example.text
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("numbered", [True, False])
 def test_a_huge_conversation_is_cut_into_bounded_parts_that_teach_every_message_once(spark, numbered):
