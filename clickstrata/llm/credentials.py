@@ -3,14 +3,14 @@
 A credential has up to three parts: an identifier, a secret and an endpoint. Strong candidates are reported wherever
 they stand. Weak ones, such as a short password, a user name or a URL, are reported only if an interval join finds a
 complementary part nearby in the same paragraph: a secret for an identifier or endpoint, and either of those for a
-secret.
+secret. Within a block of two or more consecutive setting lines, parts complete each other at any distance.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
 
@@ -25,7 +25,7 @@ STRONG_KINDS = ("assign", "access", "hex")
 WEAK_KINDS = ("identifier", "weak_secret", "endpoint")
 SECRET_KINDS = ("assign", "hex", "weak_secret")
 
-# Parts link if at most so many characters lie between them.
+# Outside a block of settings, parts link if at most so many characters lie between them.
 REACH = 256
 
 MIN_ASSIGNED_LENGTH = 8
@@ -49,6 +49,10 @@ _WEAK_PATTERNS = tuple(
     )
 )
 _PARAGRAPH_BREAK = re.compile(r"\n[ \t\r]*\n")
+_SETTING_LINE = r"""[ \t{,-]*+(?:(?:export|set|env|const|let|var)[ \t]++)?["']?[\w.$/\[\]-]++["']?[ \t]*+[:=].*+"""
+# Comments, section names, list items and lone brackets don't end a block.
+_NEUTRAL_LINE = rf"(?!{_SETTING_LINE})[ \t]*+(?:[#;{{}}\[\]-]|//).*+"
+_SETTING_BLOCK = re.compile(rf"(?im)^{_SETTING_LINE}(?:(?:\n{_NEUTRAL_LINE})*+\n{_SETTING_LINE})++")
 
 
 def _looks_random(run: str) -> bool:
@@ -71,8 +75,22 @@ def _candidates(text: str) -> Iterator[Span]:
             yield from (Span(kind, *match.span(kind)) for kind, value in match.groupdict().items() if value)
 
 
-def _parts(text: str) -> list[tuple[str, int, int, int]]:
-    """The candidates with the number of their paragraph, without weak ones that lie inside a strong one."""
+def _completed_in_blocks(text: str, parts: list[Span]) -> Iterator[Span]:
+    """Of parts in text order, those that share a block of settings with a complementary one and don't overlap it."""
+    starts = [span.start for span in parts]
+    for block in _SETTING_BLOCK.finditer(text) if len(parts) > 1 else ():
+        inside = parts[bisect_left(starts, block.start()) : bisect_left(starts, block.end())]
+        sides = [[span for span in inside if (span.kind in SECRET_KINDS) == secret] for secret in (False, True)]
+        for own, others in (sides, sides[::-1]) if all(sides) else ():
+            first_end, last_start = min(span.end for span in others), others[-1].start
+            yield from (span for span in own if first_end <= span.start or span.end <= last_start)
+
+
+def _parts(text: str) -> list[tuple[str, int, int, int, bool]]:
+    """The candidates, without weak ones that lie inside a strong one.
+
+    Each has the number of its paragraph, and whether it is certain already: strong, or completed within its block.
+    """
     ordered = sorted(set(_candidates(text)), key=lambda span: (span.start, span.kind in WEAK_KINDS, span))
     breaks = [match.end() for match in _PARAGRAPH_BREAK.finditer(text)] if ordered else []
     parts, covered = [], 0
@@ -81,8 +99,9 @@ def _parts(text: str) -> list[tuple[str, int, int, int]]:
             covered = max(covered, span.end)
         elif span.end <= covered:
             continue
-        parts.append((*span, bisect_right(breaks, span.start)))
-    return parts
+        parts.append(span)
+    certain = {*_completed_in_blocks(text, parts), *(span for span in parts if span.kind in STRONG_KINDS)}
+    return [(*span, bisect_right(breaks, span.start), span in certain) for span in parts]
 
 
 def _linked_weak_parts(parts: DataFrame, reach: int) -> DataFrame:
@@ -93,7 +112,7 @@ def _linked_weak_parts(parts: DataFrame, reach: int) -> DataFrame:
         placed = rows.withColumn("stretch", F.explode(F.sequence(first, last)))
         return placed.withColumn("is_secret", F.col("kind").isin(*SECRET_KINDS))
 
-    weak = in_stretches(parts.where(F.col("kind").isin(*WEAK_KINDS)), 0).alias("weak")
+    weak = in_stretches(parts.where(~F.col("certain")), 0).alias("weak")
     gap = F.greatest(F.col("other.start") - F.col("weak.end"), F.col("weak.start") - F.col("other.end"))
     same_place = [F.col(f"weak.{name}") == F.col(f"other.{name}") for name in ("row", "scope", "stretch")]
     completes = [F.col("weak.is_secret") != F.col("other.is_secret"), gap.between(0, reach)]
@@ -111,17 +130,17 @@ def _in_text_order(parts: Column) -> Column:
 
 
 def _with_parts(rows: DataFrame, text: str) -> DataFrame:
-    schema = "parts array<struct<kind string, start long, end long, scope long>>"
+    schema = "parts array<struct<kind string, start long, end long, scope long, certain boolean>>"
     return with_fields(rows, lambda texts: [list(map(_parts, texts))], schema, text_of(text))
 
 
 def _with_spans(scanned: DataFrame, reach: int) -> DataFrame:
-    """Add `spans`: the strong ones of a row's `parts`, and the weak ones that are linked."""
+    """Add `spans`: the certain ones of a row's `parts`, and the others that are linked."""
     numbered = materialize(scanned.withColumn("row", F.monotonically_increasing_id()))
     linked = _linked_weak_parts(numbered.select("row", F.inline("parts")), reach)
-    added = linked.groupBy("row").agg(F.collect_set(F.struct(*Span._fields, "scope")).alias("linked"))
-    strong = F.filter("parts", lambda part: part["kind"].isin(*STRONG_KINDS))
-    reported = F.concat(strong, F.coalesce("linked", F.array()))
+    added = linked.groupBy("row").agg(F.collect_set(F.struct(*Span._fields, "scope", "certain")).alias("linked"))
+    certain = F.filter("parts", lambda part: part["certain"])
+    reported = F.concat(certain, F.coalesce("linked", F.array()))
     return numbered.join(added, "row", "left").withColumn("spans", _in_text_order(reported))
 
 

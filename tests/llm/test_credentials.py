@@ -54,6 +54,21 @@ def test_weak_parts_are_reported_only_with_a_complementary_one(spark):
     assert reported(spark, list(expected)) == list(expected.values())
 
 
+def test_parts_link_across_a_whole_block_of_settings(spark):
+    options = "".join(f"option_{index} = {index}\n" for index in range(300))
+    both = [("identifier", "ann"), ("weak_secret", "abc")]
+    # Made-up settings and credentials.
+    expected = {
+        f"user=ann\n{options}pwd=abc": both,
+        f"export DB_USER=ann\r\n# Tuning\r\n{options}  \"pwd\": \"abc\",": both,
+        f"user=ann\n{options}\npwd=abc": [],
+        f"user=ann\n{options}Some prose in between\npwd=abc": [],
+        f"user=ann\n{options}host=db.example": [],
+        f"user={RANDOM_SECRET}\n{options}": [],
+    }
+    assert reported(spark, list(expected)) == list(expected.values())
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_the_interval_join_links_exactly_the_parts_within_reach(spark):
     cases = [(shift, gap) for shift in range(14) for gap in range(10, 16)]
