@@ -34,6 +34,7 @@ from clickstrata.llm.samples import SampleBounds, sample_texts
 from clickstrata.llm.words import Words, to_buckets
 
 PAGE_SAMPLE = SampleBounds(rows=1000, bytes=16 * 2**20)
+WINDOW_BLOCKS = 28
 WORD_SLOTS = 32
 BLOCK_SIZE, STATE_SIZE = 32, 12
 
@@ -43,7 +44,6 @@ _VECTOR_SIZE = _FIRST_SHARE + 2
 _FIRST_FURNITURE_SLOT, _FIRST_NEUTRAL_SLOT = len(MAIN_NAMES), len(MAIN_NAMES) + len(FURNITURE_NAMES)
 
 _BLOCKS_PER_PASS = 4096
-_TRAINING_BLOCKS_PER_END = 14
 _STEPS, _PAGES_PER_STEP, _LEARNING_RATE = 400, 24, 0.015
 
 # How often a sampled page is marked up in each way, and how often its other tags and classes are changed.
@@ -108,11 +108,17 @@ def _block_vectors(blocks: Sequence[Block], parent_shares: np.ndarray) -> np.nda
 
 
 def _example(blocks: list[Block]) -> Example:
-    """Vectors and labels to learn from. The middle of a long page teaches little and is left out."""
-    places = np.arange(len(blocks))
-    near_an_end = np.minimum(places, places[::-1]) < _TRAINING_BLOCKS_PER_END
-    vectors = _block_vectors(list(compress(blocks, near_an_end)), _parent_shares(blocks)[near_an_end])
-    return vectors, labels_from_markup(blocks)[near_an_end]
+    """The vectors and labels of a whole page."""
+    return _block_vectors(blocks, _parent_shares(blocks)), labels_from_markup(blocks)
+
+
+def _window(example: Example, size: int, random: np.random.Generator) -> Example:
+    """Consecutive blocks from anywhere in a page. One that juts out is moved in, so the ends are seen no less often."""
+    vectors, labels = example
+    if len(labels) <= size:
+        return example
+    first = np.clip(random.integers(1 - size, len(labels)), 0, len(labels) - size)
+    return vectors[first : first + size], labels[first : first + size]
 
 
 def _reshuffled(example: Example, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -158,9 +164,9 @@ def _padded(lengths: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 class BlockLabeller(Layer):
-    """The network, fitted on the HTML of some pages."""
+    """The network, fitted on the HTML of some pages. Every step draws new windows of `window_blocks` from them."""
 
-    def __init__(self, pages: Sequence[str], seed: int = 0):
+    def __init__(self, pages: Sequence[str], seed: int = 0, window_blocks: int = WINDOW_BLOCKS):
         random = np.random.default_rng(seed)
         self.embedding = Dense(random, _VECTOR_SIZE, BLOCK_SIZE, squashed=True)
         # The names of furniture start out as synonyms, and all other names as meaning nothing.
@@ -172,7 +178,8 @@ class BlockLabeller(Layer):
         for rate in np.linspace(_LEARNING_RATE, 0, _STEPS, endpoint=False).tolist():
             examples = sampled or seeds
             drawn = [examples[index] for index in random.integers(len(examples), size=_PAGES_PER_STEP)]
-            self._learn_from([_varied(example, random) for example in seeds + drawn], rate)
+            windows = [_window(example, window_blocks, random) for example in drawn]
+            self._learn_from([_varied(example, random) for example in seeds + windows], rate)
 
     def _logits(self, embedded: np.ndarray, mask: np.ndarray, training: bool = False) -> tuple[np.ndarray, Backward]:
         context, reader_backward = self.reader(embedded, mask.astype(FLOAT), training)
@@ -210,14 +217,19 @@ class BlockLabeller(Layer):
         return [" ".join([block.text for block in compress(page, labels)]) for page, labels in labelled]
 
 
-def extract_main_text(pages: DataFrame, bounds: SampleBounds = PAGE_SAMPLE) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, bounds: SampleBounds = PAGE_SAMPLE, window_blocks: int = WINDOW_BLOCKS
+) -> DataFrame:
     """Add `text`, the main text of the whole `html`. It replaces a column of that name.
 
     The labeller is fitted on a sample of the pages within `bounds`, and broadcast; its size is fixed. It then reads
     every block of every page, however long. Character references are decoded, white space becomes single spaces, and
     the main blocks are joined by spaces in page order.
 
+    A sampled page of more than `window_blocks` blocks is learned from in windows of that many, drawn from all of it.
+
     Null or empty HTML, and a page that is all furniture, give the empty text. Repeated rows each get their result.
     """
-    labeller = pages.sparkSession.sparkContext.broadcast(BlockLabeller(sample_texts(pages, "html", bounds)))
+    fitted = BlockLabeller(sample_texts(pages, "html", bounds), window_blocks=window_blocks)
+    labeller = pages.sparkSession.sparkContext.broadcast(fitted)
     return with_fields(pages, lambda html: [labeller.value.main_texts(html)], "text string", text_of("html"))

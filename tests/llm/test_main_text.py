@@ -123,6 +123,21 @@ def test_a_long_teaser_or_comment_stays_furniture(labeller, other):
     assert labeller.main_texts([page + other]) == [text]
 
 
+@pytest.mark.parametrize(("footer_words", "marked"), [(30, True), (9, False)])
+def test_articles_between_long_menus_and_footers_are_learned_from(footer_words, marked):
+    def page(seed: int) -> tuple[str, str]:
+        texts = [prose(seed * 100 + index, 20 + index) for index in range(12)]
+        menu = "".join(f"<li><a href='/{word}'>{word}</a>" for word in prose(seed, 20).split())
+        footer = "".join(f"<p>{prose(seed + index, footer_words)}" for index in range(20))
+        article = f"<article><ul><li>{'<li>'.join(texts)}</ul></article>"
+        return f"<body><nav><ul>{menu}</ul></nav>{article}<footer>{footer}</footer>", " ".join(texts)
+
+    labeller = BlockLabeller([page(seed)[0] for seed in range(30)])
+    pages, expected = zip(*map(page, range(100, 120)))
+    unmarked = [page.replace("nav>", "div>").replace("article>", "div>").replace("footer>", "div>") for page in pages]
+    assert labeller.main_texts(pages if marked else unmarked) == list(expected)
+
+
 def test_a_very_long_page_is_extracted_whole(labeller):
     page, expected = simple_page(1, 6000)
     assert labeller.main_texts(["", page]) == ["", expected]
