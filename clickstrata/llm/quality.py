@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from clickstrata.llm.batches import chunks, unused_name, utf8_of, with_fields
 from clickstrata.llm.layers import FLOAT, Backward, Dense, Layer, sigmoid
 from clickstrata.llm.samples import LabelledSample, SampleBounds, sample_labelled
-from clickstrata.llm.word_vectors import DIMENSIONS, learn_word_vectors, split_tokens
+from clickstrata.llm.word_vectors import BUCKETS, DIMENSIONS, learn_word_vectors, split_tokens
 from clickstrata.llm.words import to_buckets
 
 HIDDEN_UNITS = 48
@@ -96,26 +96,37 @@ class QualityModel(Layer):
 
 
 def score_quality(
-    docs: DataFrame, labels: DataFrame, bounds: SampleBounds = SampleBounds(), score: str = "score"
+    docs: DataFrame,
+    labels: DataFrame,
+    bounds: SampleBounds = SampleBounds(),
+    score: str = "score",
+    bucket_count: int = BUCKETS,
 ) -> DataFrame:
     """Add the column `score`, the probability that the whole `text` is good. It replaces a column of that name.
 
     Word vectors come from all documents. The network is fitted on a sample, within `bounds`, of those that `labels`
     (doc_id, label) covers. Both have a fixed size and are broadcast. Nothing but the text goes into a score.
 
+    Words are hashed into `bucket_count` vectors, so several share one. Raise it for a large vocabulary; each bucket
+    takes 128 bytes in the broadcast and 264 in every task that sums vectors.
+
     A null or blank text scores 0. Equal texts score alike. If the labelled texts have only one label, every text
     scores that, and 1 if there are none, so that nothing is rejected without grounds.
     """
     sample = sample_labelled(docs, labels, bounds)
     if (constant := sample.sole_label(default=1.0)) is not None:
         return docs.withColumn(score, F.lit(constant))
-    model = docs.sparkSession.sparkContext.broadcast(QualityModel(learn_word_vectors(docs), sample))
+    model = docs.sparkSession.sparkContext.broadcast(QualityModel(learn_word_vectors(docs, bucket_count), sample))
     return with_fields(docs, lambda texts: [model.value.scores(texts)], f"{score} double", utf8_of())
 
 
 def drop_low_quality(
-    docs: DataFrame, labels: DataFrame, min_score: float, bounds: SampleBounds = SampleBounds()
+    docs: DataFrame,
+    labels: DataFrame,
+    min_score: float,
+    bounds: SampleBounds = SampleBounds(),
+    bucket_count: int = BUCKETS,
 ) -> DataFrame:
     """The rows that `score_quality` gives at least `min_score`, unchanged."""
     score = unused_name(docs, "_score")
-    return score_quality(docs, labels, bounds, score).where(F.col(score) >= min_score).drop(score)
+    return score_quality(docs, labels, bounds, score, bucket_count).where(F.col(score) >= min_score).drop(score)

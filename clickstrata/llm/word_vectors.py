@@ -2,13 +2,14 @@
 
 Every word has a fixed index vector with a few random entries of +1 and -1. Its word vector is the sum of the index
 vectors of its neighbors, over every place in the corpus where it occurs. Sums merge, so each task adds up its own
-texts and one aggregation finishes the job. Words are hashed into a fixed number of buckets, which bounds the table
-whatever the corpus. Runs of symbols count as words, and case is kept.
+texts and one aggregation finishes the job. Words are hashed into a given number of buckets, which bounds the table
+whatever the corpus; the words of a bucket share one vector. Runs of symbols count as words, and case is kept.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -31,36 +32,36 @@ def split_tokens(texts: Sequence[bytes]) -> Words:
     return Words(texts, ALPHANUMERIC_AND_SYMBOL_RUNS, keep_case=True)
 
 
-def _context_sums(parts: Iterator[Columns]) -> Iterator[Columns]:
+def _context_sums(bucket_count: int, parts: Iterator[Columns]) -> Iterator[Columns]:
     """For each bucket that a partition uses, its number of neighbors and the sum of their index vectors."""
-    sums, neighbors = np.zeros(BUCKETS * DIMENSIONS, np.int64), np.zeros(BUCKETS, np.int64)
+    sums, neighbors = np.zeros(bucket_count * DIMENSIONS, np.int64), np.zeros(bucket_count, np.int64)
     for (texts,) in parts:
         words = split_tokens(texts)
         hashes, owners = words.hashes(), words.owners
-        buckets = to_buckets(hashes, BUCKETS)
+        buckets = to_buckets(hashes, bucket_count)
         # One byte of the hash places each entry of the index vector.
         entries = [(hashes >> 8 * entry).astype(np.uint8) % DIMENSIONS for entry in range(len(INDEX_SIGNS))]
         for distance in range(1, NEIGHBORS_PER_SIDE + 1):
             left = np.flatnonzero(owners[:-distance] == owners[distance:])
             for word, neighbor in ((left, left + distance), (left + distance, left)):
-                neighbors += np.bincount(buckets[word], minlength=BUCKETS)
+                neighbors += np.bincount(buckets[word], minlength=bucket_count)
                 rows = buckets[word] * DIMENSIONS
                 for places, sign in zip(entries, INDEX_SIGNS):
                     np.add.at(sums, rows + places[neighbor], sign)
     used = np.flatnonzero(neighbors)
-    yield used, neighbors[used], *sums.reshape(BUCKETS, DIMENSIONS)[used].T
+    yield used, neighbors[used], *sums.reshape(bucket_count, DIMENSIONS)[used].T
 
 
-def learn_word_vectors(docs: DataFrame) -> np.ndarray:
+def learn_word_vectors(docs: DataFrame, bucket_count: int = BUCKETS) -> np.ndarray:
     """A row of length 1 per bucket, from every whole `text`: how its words' neighbors differ from the average word's.
 
     A bucket whose words never have a neighbor gets zeros.
     """
     schema = ", ".join(f"{name} long" for name in ("bucket", "neighbors", *_COORDINATES))
-    partial_sums = map_chunks(docs.select(utf8_of().alias("text")), _context_sums, schema)
+    partial_sums = map_chunks(docs.select(utf8_of().alias("text")), partial(_context_sums, bucket_count), schema)
     totals = partial_sums.groupBy("bucket").agg(*map(F.sum, ["neighbors", *_COORDINATES])).toArrow()
     buckets, neighbors, *coordinates = (column.to_numpy() for column in totals.columns)
-    sums, vectors = np.column_stack(coordinates), np.zeros((BUCKETS, DIMENSIONS), FLOAT)
+    sums, vectors = np.column_stack(coordinates), np.zeros((bucket_count, DIMENSIONS), FLOAT)
     centered = sums / neighbors[:, None] - sums.sum(axis=0) / max(neighbors.sum(), 1)
     vectors[buckets] = centered / np.maximum(np.linalg.norm(centered, axis=1, keepdims=True), 1e-12)
     return vectors

@@ -118,6 +118,12 @@ def test_word_vectors_sum_the_index_vectors_of_all_neighbors(spark):
     assert not vectors[~used].any()
 
 
+def test_more_buckets_give_more_words_a_vector_of_their_own(spark):
+    docs = corpus(spark, [(1, " ".join(f"w{index}" for index in range(40)))])
+    few, many = (word_vectors.learn_word_vectors(docs, bucket_count) for bucket_count in (4, 2**17))
+    assert [(len(vectors), vectors.any(axis=1).sum()) for vectors in (few, many)] == [(4, 4), (2**17, 40)]
+
+
 def test_pooling_covers_every_word_of_a_long_text():
     vectors = np.random.default_rng(1).random((64, word_vectors.DIMENSIONS), np.float32)
     text = prose(1, 40_000).encode()
