@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickstrata.functions.events import event_date, is_type, revenue
 from clickstrata.functions.money import total_or_zero
+from clickstrata.operators.groups import merge_totals
 from clickstrata.operators.running import sum_before, with_running
 from clickstrata.sources.datasets import read_table
 from clickstrata.sources.scratch import materialize
@@ -41,22 +42,58 @@ def best_sellers(silver: DataFrame, top: int = 10) -> DataFrame:
     )
 
 
+def _week_and_type_subtotals(by_user: DataFrame, *keys: str) -> DataFrame:
+    """The four levels over week and event type within `keys`, from one row per user, keys, week and type.
+
+    Only a user's first row in a group counts that user, so exact reach is a plain sum. Users are therefore
+    summed away before the rows fan out into levels, and a window holds at most one row per week and type.
+    """
+    week, kind = "week_start", "event_type"
+    is_user = F.col("user_id").isNotNull()
+
+    def once_per(*group: str) -> Column:
+        left_out = [name for name in (week, kind) if name not in group]
+        own_rows = Window.partitionBy("user_id", *keys, *group).orderBy(*left_out)
+        return (is_user & (F.row_number().over(own_rows) == 1)).cast("long")
+
+    marks = {
+        "users": once_per(),
+        "week_users": once_per(week),
+        "type_users": once_per(kind),
+        "cell_users": is_user.cast("long"),
+    }
+    cells = merge_totals(by_user.withColumns(marks).drop("user_id"), [*keys, week, kind])
+    levels = cells.groupingSets([[*keys, week, kind], [*keys, week], [*keys, kind], [*keys]], *keys, week, kind)
+    has_week, has_type = F.grouping(week) == 0, F.grouping(kind) == 0
+    level = 4 * F.grouping(week) + (0 if "product_id" in keys else 2) + F.grouping(kind)
+    reach = (
+        F.when(has_week & has_type, F.sum("cell_users"))
+        .when(has_week, F.sum("week_users"))
+        .when(has_type, F.sum("type_users"))
+        .otherwise(F.sum("users"))
+    )
+    return levels.agg(
+        level.cast("int").alias("grouping_level"),
+        F.sum("events").alias("event_count"),
+        F.sum("units").alias("total_quantity"),
+        total_or_zero(F.col("revenue")).alias("total_revenue"),
+        reach.alias("unique_users"),
+    )
+
+
 def weekly_cube(silver: DataFrame) -> DataFrame:
     """Events, units, revenue and exact users for all combinations of week, product and event type.
 
-    Events are summed up per user before they fan out into the eight levels.
+    The levels with and without the product are built apart, so that a crawler's many products never meet in one task.
     """
     dimensions = ("week_start", "product_id", "event_type")
     by_user = silver.withColumn("week_start", F.trunc(event_date(), "week")).groupBy(*dimensions, "user_id")
     finest = by_user.agg(
         F.count("*").alias("events"), F.sum("quantity").alias("units"), F.sum(revenue()).alias("revenue")
     )
-    cube = finest.cube(*dimensions).agg(
-        F.grouping_id().cast("int").alias("grouping_level"),
-        F.sum("events").alias("event_count"),
-        F.sum("units").alias("total_quantity"),
-        total_or_zero(F.col("revenue")).alias("total_revenue"),
-        F.count_distinct("user_id").alias("unique_users"),
+    all_products = merge_totals(finest.drop("product_id"), ["week_start", "event_type", "user_id"])
+    cube = _week_and_type_subtotals(finest, "product_id").unionByName(
+        _week_and_type_subtotals(all_products), allowMissingColumns=True
     )
     return cube.select("grouping_level", *dimensions, "event_count", "total_quantity", "total_revenue", "unique_users")
 

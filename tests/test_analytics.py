@@ -13,6 +13,7 @@ from clickstrata.analytics import also_viewed
 from clickstrata.analytics.also_viewed import nearest_products
 from clickstrata.analytics.conversion import ordered_funnel
 from clickstrata.analytics.navigation import product_conversion_chain, product_navigation_rank
+from clickstrata.analytics.products import revenue_cube
 from clickstrata.definitions import definition
 from clickstrata.functions.events import FUNNEL_STEPS
 from clickstrata.sources.datasets import read_table
@@ -111,3 +112,20 @@ def test_short_sessions_spare_most_pairs_of_many_unrelated_long_ones(spark, tmp_
     found = nearest_products(read_table(spark, data_dir, "silver_events"))
     assert_same_rows(found, run_sql(definition("analytics/nearest_products"), data_dir))
     assert made[0].count() < 0.25 * 20 * 100 * 99
+
+
+def test_the_cube_counts_a_user_once_per_group_among_repeats_and_nulls(spark, tmp_path):
+    pick = random.Random(7).choice
+    rows = [
+        event(
+            pick(["view", "View", "cart", None]),
+            pick([at(days=0), at(days=1), at(days=7), at(days=14), None]),
+            user_id=pick(["crawler", None, pick("abcdefghijklmnopqrstuvwxyz")]),
+            product_id=pick(["p", "q", "", None]),
+            quantity=pick([1, 3, None]),
+            unit_price=pick([0.25, 10.0, 1e300, None]),
+        )
+        for _ in range(400)
+    ]
+    data_dir = write_data(tmp_path, silver_events=rows + rows[:50])
+    assert_same_rows(revenue_cube(spark, data_dir), run_sql(definition("analytics/weekly_cube"), data_dir))

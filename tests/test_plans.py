@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from clickstrata.analytics.products import weekly_cube
 from clickstrata.bronze.reports import product_purchase_report
 from clickstrata.gold.metrics import product_daily_metrics
 from clickstrata.operators.days import of_days
@@ -40,6 +41,11 @@ def test_hot_groups_shrink_before_their_shuffle(spark, awkward_dir, silver):
     assert "row_number(), 3, Partial" in plan_of(top_per_group(silver, ["user_id"], ["event_id"], 3, "rank"))
 
 
+def test_the_cube_sums_users_away_before_it_fans_out(silver):
+    fanned_out = re.findall(r"\) Expand\nInput \[\d+\]: (.*)", plan_of(weekly_cube(silver)))
+    assert fanned_out and not any("user_id" in columns for columns in fanned_out)
+
+
 def test_a_small_dimension_is_broadcast(spark, awkward_dir, silver):
     assert "BroadcastHashJoin" in plan_of(with_masked_attributes(silver, read_table(spark, awkward_dir, "dim_users")))
 
