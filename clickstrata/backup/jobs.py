@@ -21,7 +21,8 @@ def compare_by_day(source: DataFrame, backup: DataFrame) -> DataFrame:
     Checksums clear the days that agree, so only the rows of the others are shuffled.
     """
     both = minus(counted(source), counted(backup))
-    days = materialize(balances(both, event_date()).toDF("event_date", "source_rows", "backup_rows", "is_balanced"))
+    by_day = balances(both, event_date()).drop("checksum")
+    days = materialize(by_day.toDF("event_date", "source_rows", "backup_rows", "is_balanced"))
     in_source, in_backup = F.col("source_rows"), F.col("backup_rows")
     suspect = days_in(days.where(~F.col("is_balanced") & (in_source > 0) & (in_backup > 0)), "event_date")
     surplus = net(of_days(both, "event_timestamp", suspect)).where(F.col(COPIES) < 0)

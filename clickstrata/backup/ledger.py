@@ -7,6 +7,7 @@ copies, so it needs no key, rewrites nothing, and leaves every earlier state of
 from __future__ import annotations
 
 from collections.abc import Collection
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickstrata.operators.days import day_of, of_days
-from clickstrata.operators.multiset import COPIES, counted, expand, minus, net, unbalanced_days
+from clickstrata.operators.multiset import COPIES, Tally, counted, expand, minus, net, tally_by_day, unbalanced_days
 from clickstrata.sources.layout import NULL_PARTITION, Layout
 from clickstrata.sources.tables import RESTORE, STATE_NOTE, Commit, Table
 from clickstrata.streaming.deliveries import Delivery, deliver
@@ -28,6 +29,15 @@ class BackupMismatch(RuntimeError):
     """A backup still differs from its source after a sync."""
 
 
+@dataclass(frozen=True)
+class Comparison:
+    """The tally of a version of the source, on the left, against a version of its ledger."""
+
+    source: Commit
+    ledger: Commit
+    tally: Tally
+
+
 def backed_up_rows(ledger: Table, version: int | None = None) -> DataFrame:
     """The rows that a ledger stands for, each as often as the source had it. Only days with deletes are netted."""
     stored = ledger.read(version)
@@ -61,10 +71,32 @@ class Backup:
             return counted(self.ledger.read_appended(version, self.ledger.version()))
         return net(minus(self.entries(), self.entries(version)))
 
-    def row_count(self) -> int:
+    def compare(self) -> Comparison | None:
+        """Scan source and backup once, for both the row counts and the next sync. None if they don't fit together.
+
+        The methods that take the outcome as `compared` use it only as far as it still holds.
+        """
+        if not self.source.exists() or self._needs_full_copy(current := self.source.commit()):
+            return None
+        return self._compare(current)
+
+    def row_count(self, compared: Comparison | None = None) -> int:
         """How many rows a restore would give."""
+        if compared and compared.ledger == self.ledger.commit():
+            return compared.tally.right_rows
         return self.entries().agg(F.zeroifnull(F.sum(COPIES))).first()[0]
 
+    def source_row_count(self, compared: Comparison | None = None) -> int:
+        """How many rows the source has."""
+        if compared and compared.source == self.source.commit():
+            return compared.tally.left_rows
+        return self.source.read().count()
+
+    def has_source_columns(self) -> bool:
+        """Whether backup and source have the same column names. No data folder is listed for this."""
+        source, ledger = (table.read_folders(table.commit(), ()) for table in (self.source, self.ledger))
+        return set(source.columns) == set(ledger.drop(COPIES).columns)
+
     def last_sync(self) -> str | None:
         """When the backup was last written, if there is one."""
         return self.ledger.commit().committed_at if self.ledger.exists() else None
@@ -79,31 +111,37 @@ class Backup:
         rows, is_by_day = self.source.read(copied.version), None not in copied.folders.values()
         return self._writer(copied).replace(rows, "CLONE", notes=self._describing(copied), distributed=is_by_day)
 
-    def sync(self) -> int:
+    def sync(self, compared: Comparison | None = None) -> int:
         """Make the backup equal to the source by writing only differences, and return its number of rows.
 
         Rows that were merely appended since the last sync are copied. Then checksums per day compare the two, and
         only the days that differ are compared row by row. A rewrite that changed no row therefore writes none.
+        What is written after the comparison is read back and added to its checksums, which must then cancel out.
         """
         current, synced = self.source.commit(), self.synced_version()
         if self._needs_full_copy(current):
             self.copy(current.version)
         elif synced is not None and synced < current.version and self.source.only_appended_since(synced):
             self._record(self.source.read_appended(synced, current.version), current)
-        time = _time_column(current)
+        if not (compared and self._can_build_on(compared, current)):
+            compared = self._compare(current)
+        time, no_rows = _time_column(current), self.source.read_folders(current, ())
+
+        def still_unbalanced() -> tuple[list[str | None], int]:
+            return unbalanced_days(counted(no_rows), self.changes_since(compared.ledger.version), time, compared.tally)
 
         def difference(days: Collection[str | None]) -> DataFrame:
             sides = entries_near(self.source, current, days), entries_near(self.ledger, self.ledger.commit(), days)
             both = minus(*map(counted, sides))
             return of_days(both, time, days) if time else both
 
-        days, row_count = unbalanced_days(counted(self.source.read(current.version)), self.entries(), time)
+        days, row_count = still_unbalanced()
         if days:
             self._record(net(difference(days)), current)
-            if unbalanced_days(difference(days), self.entries().limit(0), time)[0]:
+            if still_unbalanced()[0]:
                 raise BackupMismatch(self.ledger.path)
         elif self.synced_version() != current.version:
-            self._record(self.source.read_folders(current, ()), current)
+            self._record(no_rows, current)
         return row_count
 
     def stream(self, name: str) -> StreamingQuery:
@@ -128,6 +166,18 @@ class Backup:
         figures = {"backup_version": backup.version}
         return source.replace(self.rows(backup.version), RESTORE, notes=notes, figures=figures)
 
+    def _compare(self, source: Commit) -> Comparison:
+        ledger, rows = self.ledger.commit(), counted(self.source.read(source.version))
+        return Comparison(source, ledger, tally_by_day(rows, self.entries(ledger.version), _time_column(source)))
+
+    def _can_build_on(self, compared: Comparison, current: Commit) -> bool:
+        """Whether the source is as it was compared, and the ledger has at most been appended to."""
+        return (
+            compared.source == current
+            and compared.ledger.table_id == self.ledger.commit().table_id
+            and self.ledger.only_appended_since(compared.ledger.version)
+        )
+
     def _needs_full_copy(self, current: Commit) -> bool:
         """Whether there is no backup, or a column was dropped or changed."""
         if not self.ledger.exists():

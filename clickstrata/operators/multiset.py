@@ -5,8 +5,10 @@ Rows are compared by grouping, under which null equals null and NaN equals NaN.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
-from operator import and_
+from operator import add, and_
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -20,6 +22,24 @@ COPIES = "_copies"
 COPIES_PER_TASK = 100_000
 
 
+@dataclass(frozen=True)
+class Tally:
+    """The sizes of two sets of counted rows, and per day the checksum of their difference: zeros if they agree.
+
+    The tallies of separate rows add up to the tally of all of them.
+    """
+
+    left_rows: int
+    right_rows: int
+    checksums: Mapping[str | None, Sequence[int]]
+
+    def __add__(self, other: Tally) -> Tally:
+        checksums = {**self.checksums, **other.checksums}
+        for day in self.checksums.keys() & other.checksums.keys():
+            checksums[day] = list(map(add, self.checksums[day], other.checksums[day]))
+        return Tally(self.left_rows + other.left_rows, self.right_rows + other.right_rows, checksums)
+
+
 def row_columns(rows: DataFrame) -> list[str]:
     """The quoted names of all columns but the number of copies."""
     return [quoted(name) for name in rows.columns if name != COPIES]
@@ -44,30 +64,44 @@ def net(rows: DataFrame) -> DataFrame:
 def balances(rows: DataFrame, part: Column) -> DataFrame:
     """Per `part` of counted rows: the copies `added` and `removed`, and whether they are the same rows.
 
-    `is_balanced` rests on a 64-bit checksum, so it takes one scan and no row is shuffled.
+    `is_balanced` rests on a 64-bit `checksum`, so it takes one scan and no row is shuffled.
     """
     # A hash skips nulls, so the flags tell (null, 'a') from ('a', null).
     content = [value for name in row_columns(rows) for value in (F.isnull(name), F.col(name))]
     hashed = rows.select(part.alias("part"), COPIES, F.xxhash64(*content).alias("hash"))
     # Summed in pieces of 16 bits, the hashes of a hundred trillion rows still fit a bigint.
     pieces = [F.lit(1), *[F.shiftright("hash", bits).bitwiseAND(0xFFFF) for bits in range(0, 64, 16)]]
+    sums = [F.sum(piece * F.col(COPIES)) for piece in pieces]
     return hashed.groupBy("part").agg(
         F.sum(F.greatest(COPIES, F.lit(0))).alias("added"),
         F.sum(F.greatest(-F.col(COPIES), F.lit(0))).alias("removed"),
-        reduce(and_, [F.sum(piece * F.col(COPIES)) == 0 for piece in pieces]).alias("is_balanced"),
+        reduce(and_, [total == 0 for total in sums]).alias("is_balanced"),
+        F.array(*sums).alias("checksum"),
     )
 
 
-def unbalanced_days(left: DataFrame, right: DataFrame, time: str | None) -> tuple[list[str | None], int]:
-    """The days of the column `time` on which two sets of counted rows differ, and the number of rows in `left`.
-
-    Rows without a time are under None.
-    """
+def tally_by_day(left: DataFrame, right: DataFrame, time: str | None) -> Tally:
+    """Count and compare two sets of counted rows in one scan, by the days of the column `time`."""
     size = Observation()
     rows = minus(left.observe(size, F.zeroifnull(F.sum(COPIES)).alias("rows")), right)
     day = day_of(rows, time) if time else F.lit(None).cast("date")
-    days = balances(rows, day).select(F.col("part").cast("string"), "is_balanced").collect()
-    return [day for day, is_balanced in days if not is_balanced], size.get["rows"] if days else 0
+    days = balances(rows, day).withColumn("part", F.col("part").cast("string")).collect()
+    left_rows, surplus = size.get["rows"] if days else 0, sum(day.added - day.removed for day in days)
+    return Tally(left_rows, left_rows - surplus, {day.part: day.checksum for day in days})
+
+
+def unbalanced_days(
+    left: DataFrame, right: DataFrame, time: str | None, carried: Tally | None = None
+) -> tuple[list[str | None], int]:
+    """The days of the column `time` on which two sets of counted rows differ, and the number of rows in `left`.
+
+    Rows without a time are under None. `carried` stands for further rows with the same columns on both sides, which
+    were tallied before and are not read again.
+    """
+    tally = tally_by_day(left, right, time)
+    if carried:
+        tally += carried
+    return [day for day, checksum in tally.checksums.items() if any(checksum)], tally.left_rows
 
 
 def expand(rows: DataFrame) -> DataFrame:

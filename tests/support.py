@@ -10,6 +10,7 @@ from contextlib import AbstractContextManager, contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from io import StringIO
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -142,6 +143,23 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def metered(spark: SparkSession) -> Iterator[Counter]:
+    """Count the rows that Spark has `read` from files and `shuffled` in a block. The counts are there once it ends."""
+    context, tag, rows = spark.sparkContext, uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield rows
+    finally:
+        context.removeJobTag(tag)
+    scheduler = context._jsc.sc()
+    scheduler.listenerBus().waitUntilEmpty()
+    jobs = scheduler.statusTracker().getJobIdsForTag(tag)
+    for number in {stage for job in jobs for stage in context.statusTracker().getJobInfo(job).stageIds}:
+        stage = scheduler.statusStore().lastStageAttempt(number)
+        rows.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+
+
 def _comparable(value: object) -> object:
     if isinstance(value, float):
         return f"{value:.11e}"

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickstrata.backup.backup_set import BackupSet
-from clickstrata.backup.ledger import Backup, entries_near
+from clickstrata.backup.ledger import Backup, BackupMismatch, entries_near
 from clickstrata.catalog.inventory import backup_list
 from clickstrata.operators.multiset import COPIES
 from clickstrata.privacy.publish import register_reader_views
 from clickstrata.silver.table import SILVER_TABLE, silver_table
-from tests.support import assert_same_rows, at, dying_before_commit, event, frame, tuples
+from tests.support import assert_same_rows, at, dying_before_commit, event, frame, metered, tuples
 
 
 def events(spark, ids: str) -> DataFrame:
@@ -62,6 +62,66 @@ def test_a_run_verifies_counts_and_columns_and_then_syncs(spark, backups, backup
     assert_same_rows(backup.rows(), backup.source.read())
 
 
+def test_a_run_reads_an_unchanged_table_and_its_backup_once(spark, backups):
+    backups.create()
+    with metered(spark) as rows:
+        backups.run()
+    assert rows["read"] == 3 + 3
+
+
+def test_a_run_reads_appended_rows_only_to_compare_copy_and_confirm_them(spark, backups, backup):
+    backups.create()
+    backup.source.append(events(spark, "c").withColumn("device", F.lit("phone")))
+    with metered(spark) as rows:
+        report = backups.run().where("layer = 'silver'")
+    assert rows["read"] == (4 + 3) + 1 + 1
+    assert tuples(report, "rows_before_sync", "verify_result", "rows_after_sync") == [(3, "both_differ", 4)]
+    assert_same_rows(backup.rows(), backup.source.read())
+
+
+def test_a_sync_confirms_itself_by_reading_back_only_what_it_wrote(spark, backup):
+    backup.sync()
+    backup.source.replace(events(spark, "aac"))
+    with metered(spark) as rows:
+        backup.sync()
+    assert rows["read"] == 2 * (3 + 3) + 2
+
+
+@pytest.mark.parametrize(
+    "damage", [lambda rows: rows.limit(0), lambda rows: rows.withColumn("quantity", F.lit(7))], ids=["lost", "altered"]
+)
+def test_a_sync_notices_that_it_wrote_the_wrong_entries(spark, backup, monkeypatch, damage):
+    backup.sync()
+    backup.source.replace(events(spark, "aac"))
+    record = backup._record
+    # The damage is made up for the test.
+    monkeypatch.setattr(backup, "_record", lambda entries, synced: record(damage(entries), synced))
+    with pytest.raises(BackupMismatch):
+        backup.sync()
+
+
+@pytest.mark.parametrize("replaced", ["source", "ledger"])
+def test_an_outdated_comparison_is_not_trusted(spark, backup, replaced):
+    backup.sync()
+    compared = backup.compare()
+    getattr(backup, replaced).replace(events(spark, "x"))
+    assert backup.source_row_count(compared) + backup.row_count(compared) == 3 + 1
+    assert backup.sync(compared) == backup.source.read().count()
+    assert_same_rows(backup.rows(), backup.source.read())
+
+
+def test_runs_count_repeated_null_deleted_and_no_rows(spark, backups, backup):
+    odd = [{}, {}, event(user_id=None), event(event_id="", unit_price=float("nan")), event(event_timestamp=None)]
+    backups.create()
+    before = 3
+    for rows in (odd, odd[1:], [], [], odd):
+        backup.source.replace(frame(spark, "silver_events", rows))
+        report = backups.run().where("layer = 'silver'")
+        assert tuples(report, "source_rows", "rows_before_sync", "rows_after_sync") == [(len(rows), before, len(rows))]
+        assert_same_rows(backup.rows(), backup.source.read())
+        before = len(rows)
+
+
 def test_a_sync_writes_only_the_changes_and_keeps_earlier_states(spark, backup):
     backup.sync()
     backup.source.append(events(spark, "acc").withColumn("device", F.lit("phone")))
