@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from clickstrata.columns import EVENT_COLUMNS, INGESTED_AT, USER_ATTRIBUTES
 from clickstrata.functions.text import quoted
 from clickstrata.operators.groups import least_per_group
+from clickstrata.operators.skew import lookup_join
+from clickstrata.plans.sizes import will_broadcast
 from clickstrata.silver.admission import COPY_ORDER
 from clickstrata.silver.cleanse import state_after_batch
 from clickstrata.silver.table import (
@@ -23,9 +25,14 @@ from clickstrata.silver.table import (
     with_masked_attributes,
 )
 from clickstrata.sources.datasets import read_table, read_with_progress
+from clickstrata.sources.scratch import materialize, releasing_steps
 from clickstrata.sources.tables import Commit, Table
 from clickstrata.sources.warehouse import Warehouse
 
+# The working columns of a refresh: the attributes that a row was written with, and whether it gets others.
+_FROZEN = "_frozen"
+_IS_CHANGED = "_is_changed"
+
 
 def first_copies(events: DataFrame) -> DataFrame:
     """The first ingested copy of each event_id, however far apart its copies are. Null ids count as one."""
@@ -82,17 +89,52 @@ def merge_backlog(
 def refresh_user_attributes(silver: Table, users: DataFrame) -> DataFrame:
     """Give every silver row the masked attributes that `users` has now, and return the rows that changed.
 
-    Rows keep the attributes they were written with, so they go stale when the dimension is reloaded.
+    Rows keep the attributes they were written with, so they go stale when the dimension is reloaded. A dimension that
+    is too large to broadcast is compared per user, and the events are joined only to the users who changed. The
+    rewrite marks the rows that it changes, so returning them takes no further join.
     """
-    attributes = F.struct(*USER_ATTRIBUTES)
+    before, stored, users = silver.version(), silver.read(), users.select("user_id", *USER_ATTRIBUTES)
 
     def refreshed(rows: DataFrame) -> DataFrame:
-        return with_masked_attributes(rows.drop(*USER_ATTRIBUTES), users)
+        return _marked(with_masked_attributes(_frozen(rows), users))
 
     def only_changed(rows: DataFrame) -> DataFrame:
-        return refreshed(rows.withColumn("_frozen", attributes)).where(F.col("_frozen") != attributes).drop("_frozen")
+        return refreshed(rows).where(_IS_CHANGED).drop(_IS_CHANGED)
+
+    # An event has to meet every row of a repeated id, also those that change nothing.
+    if will_broadcast(users) or _has_repeated_ids(users):
+        silver.update(only_changed, refreshed, mark=_IS_CHANGED)
+    else:
+        with releasing_steps():
+            held = stored.select(F.col("_metadata.file_path").alias("_file"), *users.columns).distinct()
+            stale = materialize(only_changed(materialize(held)))
+            changes = materialize(stale.drop("_file").distinct())
+            silver.update(lambda _: stale, lambda rows: _with_changes(rows, changes), mark=_IS_CHANGED)
+    others = map(quoted, stored.drop("user_id", *USER_ATTRIBUTES).columns)
+    return silver.read_marked(before, _IS_CHANGED).select("user_id", *others, *USER_ATTRIBUTES)
+
+
+def _with_changes(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """Give rows the attributes that `changes` has for their user, if any, and mark them. A null user gets nulls."""
+    lookup = changes.select("user_id", F.struct(*USER_ATTRIBUTES).alias("_present"))
+    if not will_broadcast(lookup):
+        # A task then holds only the changed users among its events, instead of sorting the events themselves.
+        lookup = lookup.hint("shuffle_hash")
+    joined = lookup_join(_frozen(rows), lookup, ["user_id"], "left")
+    attributes = F.when(F.col("user_id").isNotNull(), F.coalesce("_present", _FROZEN))
+    return _marked(joined.withColumns({name: attributes[name] for name in USER_ATTRIBUTES}).drop("_present"))
+
+
+def _has_repeated_ids(users: DataFrame) -> bool:
+    return not users.groupBy("user_id").count().where(F.col("count") > 1).isEmpty()
+
+
+def _frozen(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(_FROZEN, F.struct(*USER_ATTRIBUTES)).drop(*USER_ATTRIBUTES)
+
 
-    return only_changed(silver.update(only_changed, refreshed))
+def _marked(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(_IS_CHANGED, F.col(_FROZEN) != F.struct(*USER_ATTRIBUTES)).drop(_FROZEN)
 
 
 def silver_batch_rebuild(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

@@ -15,14 +15,14 @@ import json
 from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime, timezone
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import BooleanType, DateType, StructType
 
 from clickstrata.functions.text import quoted
 from clickstrata.operators.rules import Rule, RuleGate
@@ -173,6 +173,13 @@ class Table:
             known = commit.folders
         return self.read_folders(self.commit(), folders)
 
+    def read_marked(self, after: int, mark: str) -> DataFrame:
+        """The present rows that an `update` later than version `after` wrote with `mark` set."""
+        newest = self.commit()
+        schema = StructType.fromJson(newest.schema).add(mark, BooleanType())
+        written = newest.folders.keys() - self.commit(after).folders.keys()
+        return self.read_folders(replace(newest, schema=schema.jsonValue()), written).where(mark).drop(mark)
+
     def read_shared(self) -> dict[tuple[int, ...], DataFrame]:
         """All rows that the table ever had, each once, grouped by the versions that share them."""
         commits = self.commits()
@@ -226,17 +233,20 @@ class Table:
         base = self._newest()
         return self._write(base, rows, base.folders_of(days) if base else (), operation, **options)
 
-    def update(self, affected: Transform, change: Transform, operation: str = "UPDATE") -> DataFrame:
+    def update(
+        self, affected: Transform, change: Transform, operation: str = "UPDATE", mark: str | None = None
+    ) -> DataFrame:
         """Rewrite through `change` the folders in which `affected` keeps a row, and return their former rows.
 
-        All other folders stay as they are, and if no row is affected nothing is committed.
+        All other folders stay as they are, and if no row is affected nothing is committed. `mark` names a boolean
+        column that `change` adds. It stays in the new files for `read_marked`, but is no column of the table.
         """
         base = self.commit()
         rows = self.read_folders(base, base.folders)
         touched = self._folders_with(affected(rows.withColumn("_file", F.col("_metadata.file_path"))), base)
         former = self.read_folders(base, touched)
         if touched:
-            self._write(base, change(former), touched, operation)
+            self._write(base, change(former), touched, operation, mark=mark)
         return former
 
     def compact(self) -> list[str]:
@@ -284,6 +294,7 @@ class Table:
         rules: Sequence[Rule] = (),
         notes: Mapping[str, Any] | None = None,
         figures: Mapping[str, Any] | None = None,
+        mark: str | None = None,
         **placement: Any,
     ) -> Commit:
         """Commit the rows that pass `rules` in place of the `replaced` folders, or of all if that is None."""
@@ -291,7 +302,7 @@ class Table:
         layout = self._layout or (inherited if inherited.fits(rows) else Layout())
         schema, folders = rows.schema, {}
         if base and replaced is not None:
-            schema = _widened(StructType.fromJson(base.schema), rows.schema)
+            schema = _widened(StructType.fromJson(base.schema), rows.drop(mark).schema if mark else rows.schema)
             folders = {folder: day for folder, day in base.folders.items() if folder not in replaced}
 
         folder, gate = f"data/{uuid4().hex}", RuleGate(rules)

@@ -7,13 +7,14 @@ from collections.abc import Callable
 import pytest
 from pyspark.sql import functions as F
 
+from clickstrata.catalog.views import create_schema, publish_table
 from clickstrata.columns import USER_ATTRIBUTES
 from clickstrata.definitions import definition
 from clickstrata.silver.batch import merge_backlog, refresh_user_attributes
 from clickstrata.silver.cleanse import cleanse, cleanse_delivery, remembered_ids
 from clickstrata.silver.compaction import compact_days
 from clickstrata.silver.quality import split_by_rules
-from clickstrata.silver.table import ENRICHED_EVENT_COLUMNS, silver_table
+from clickstrata.silver.table import ENRICHED_EVENT_COLUMNS, silver_table, with_masked_attributes
 from clickstrata.silver.versions import silver_versioned_rollback
 from clickstrata.sources.datasets import read_table
 from clickstrata.sources.tables import Table
@@ -26,7 +27,9 @@ from tests.support import (
     dying_before_commit,
     event,
     frame,
+    metered,
     run_sql,
+    session_settings,
     tuples,
     user,
     write_data,
@@ -110,6 +113,70 @@ def test_a_refresh_changes_only_attributes_that_look_different_when_masked(spark
     assert refresh_user_attributes(silver, reload).isEmpty()
 
 
+@pytest.mark.parametrize(("broadcast_limit", "shuffles"), [("8k", 0), ("-1", 1)])
+def test_a_refresh_from_a_large_dimension_shuffles_events_at_most_once(spark, tmp_path, broadcast_limit, shuffles):
+    ids = [f"u{number}" for number in range(2000)]
+    data_dir = write_data(
+        tmp_path / "data",
+        silver_events=[event(user_id=user_id) for user_id in ids * 20],
+        dim_users=[user(user_id) for user_id in ids],
+        users_reload=[user(user_id) for user_id in ids[3:]],
+    )
+    events, reload = read_table(spark, data_dir, "silver_events"), read_table(spark, data_dir, "users_reload")
+    silver = Table(spark, str(tmp_path / "silver"))
+    silver.replace(with_masked_attributes(events, read_table(spark, data_dir, "dim_users")))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}), metered(spark) as rows:
+        assert len(tuples(refresh_user_attributes(silver, reload))) == 3 * 20
+    assert rows["shuffled"] // events.count() == shuffles
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    "reload",
+    [
+        [user("same"), user("mixed"), user("hot", email=None), user("new"), user("", full_name=""), user(None)],
+        [user("same"), user("same"), user("mixed"), user("mixed", full_name="Zoe")],
+        [],
+    ],
+    ids=["nulls", "repeated ids", "no users"],
+)
+def test_a_refresh_treats_odd_rows_like_a_join_of_every_event(spark, silver, reload):
+    ids = ["same", "mixed", "gone", "new", "unknown", "", None, *["hot"] * 200]
+    events = frame(spark, "silver_events", [event(user_id=user_id) for user_id in ids])
+    users = frame(spark, "dim_users", [user(user_id) for user_id in ("same", "mixed", "gone", "", "hot")])
+    silver.append(with_masked_attributes(events, users))
+    others = frame(spark, "silver_events", [event(user_id="mixed"), event(user_id=None)])
+    silver.append(others.withColumn("full_name", F.lit("X***")))
+
+    stored, reloaded, attributes = silver.read(), frame(spark, "users_reload", reload), F.struct(*USER_ATTRIBUTES)
+    expected = with_masked_attributes(stored.withColumn("before", attributes).drop(*USER_ATTRIBUTES), reloaded)
+    changed = refresh_user_attributes(silver, reloaded)
+    assert_same_rows(changed, expected.where(F.col("before") != attributes).drop("before"))
+    assert_same_rows(silver.read(), expected.select(*stored.columns))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_refresh_rewrites_only_stale_days_and_reports_only_its_own_changes(spark, warehouse, silver):
+    def refresh(**names: str) -> list[tuple]:
+        reload = [user(user_id, full_name=names.get(user_id, "Ann")) for user_id in "abc"]
+        return tuples(refresh_user_attributes(silver, frame(spark, "users_reload", reload)), "user_id", "full_name")
+
+    events = [event(time=at(days=day), user_id=user_id) for day, user_id in enumerate("abc")]
+    rows = with_masked_attributes(frame(spark, "silver_events", events), frame(spark, "dim_users", map(user, "abc")))
+    silver.append(rows.limit(0))
+    assert refresh() == [] and silver.version() == 0
+    silver.append(rows)
+    untouched = silver.read(days=["2025-01-03"]).inputFiles()
+
+    assert refresh(a="Zoe") == [("a", "Z***")]
+    assert refresh(a="Zoe", b="Bo") == [("b", "B***")]
+    assert refresh(a="Zoe", b="Bo") == [] and silver.version() == 3
+    assert silver.read(days=["2025-01-03"]).inputFiles() == untouched
+    create_schema(warehouse, "refreshed")
+    publish_table(silver, "refreshed", "events")
+    assert spark.table("refreshed.events").columns == silver.read().columns == rows.columns
+
+
 def test_accepted_and_quarantined_rows_together_are_the_input(spark, warehouse, awkward_dir):
     bronze = read_table(spark, awkward_dir, "bronze_events")
     accepted, quarantine = warehouse.table("silver", "accepted"), warehouse.table("silver", "quarantine")
