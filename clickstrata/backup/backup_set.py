@@ -60,15 +60,21 @@ class BackupSet:
             for name, layer in self.layers.items()
         }
 
-    def create(self) -> dict[str, str]:
-        """Copy each table that has no backup yet: 'created', 'skipped' or 'no_source'."""
+    def create(self, comparisons: dict[Backup, Comparison | None] | None = None) -> dict[str, str]:
+        """Copy each table that has no backup yet: 'created', 'skipped' or 'no_source'.
+
+        If `comparisons` is given, each new copy is also compared with its source, and entered there.
+        """
 
         def create_one(backup: Backup) -> str:
             if not backup.source.exists():
                 return NO_SOURCE
             if backup.ledger.exists():
                 return "skipped"
-            backup.copy()
+            if comparisons is None:
+                backup.copy()
+            else:
+                comparisons[backup] = backup.copy_and_compare()
             return "created"
 
         return self._for_each(create_one)
@@ -123,8 +129,10 @@ class BackupSet:
 
     def run(self) -> DataFrame:
         """The recurring job: create, verify, list and sync. Verifying first shows how stale each backup was."""
-        created = self.create()
-        comparisons = {self.backups[name]: compared for name, compared in self._for_each(Backup.compare).items()}
+        new_copies: dict[Backup, Comparison | None] = {}
+        created = self.create(new_copies)
+        compared = self._for_each(lambda backup: new_copies.get(backup) or backup.compare())
+        comparisons = {backup: compared[name] for name, backup in self.backups.items()}
         verified = self.verify(comparisons)
         previous_sync = {name: backup.last_sync() for name, backup in self.backups.items()}
 

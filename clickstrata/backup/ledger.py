@@ -10,12 +10,23 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickstrata.operators.days import day_of, of_days
-from clickstrata.operators.multiset import COPIES, Tally, counted, expand, minus, net, tally_by_day, unbalanced_days
+from clickstrata.operators.multiset import (
+    COPIES,
+    Tally,
+    checksum_of,
+    checksummed,
+    counted,
+    expand,
+    minus,
+    net,
+    tally_by_day,
+    unbalanced_days,
+)
 from clickstrata.sources.layout import NULL_PARTITION, Layout
 from clickstrata.sources.tables import RESTORE, STATE_NOTE, Commit, Table
 from clickstrata.streaming.deliveries import Delivery, deliver
@@ -105,12 +116,30 @@ class Backup:
         """The version of the source that the backup was last brought up to, if that is known."""
         return self.ledger.note(self.source.commit().progress_note)
 
-    def copy(self, version: int | None = None) -> Commit:
-        """Start the ledger afresh with a full copy of the source. One that is laid out by day is not shuffled."""
+    def copy(self, version: int | None = None, observation: Observation | None = None) -> Commit:
+        """Start the ledger afresh with a full copy of the source. One that is laid out by day is not shuffled.
+
+        An `observation` gets the checksum of the rows that were read.
+        """
         copied = self.source.commit(version)
         rows, is_by_day = self.source.read(copied.version), None not in copied.folders.values()
+        rows = checksummed(rows, observation) if observation else rows
         return self._writer(copied).replace(rows, "CLONE", notes=self._describing(copied), distributed=is_by_day)
 
+    def copy_and_compare(self, version: int | None = None) -> Comparison:
+        """Make a full copy, and read it back against the checksum that the source had while it was copied.
+
+        The source is read again only if the two differ, to find the days on which they do.
+        """
+        source, copied = self.source.commit(version), Observation()
+        self.copy(source.version, copied)
+        ledger = self.ledger.commit()
+        stored = checksum_of(self.entries(ledger.version))
+        # Spark may drop the observation from a plan that turns out to have no rows.
+        if (row_count := stored[0]) and stored == copied.get["checksum"]:
+            return Comparison(source, ledger, Tally(row_count, row_count, {}))
+        return self._compare(source)
+
     def sync(self, compared: Comparison | None = None) -> int:
         """Make the backup equal to the source by writing only differences, and return its number of rows.
 
@@ -120,7 +149,7 @@ class Backup:
         """
         current, synced = self.source.commit(), self.synced_version()
         if self._needs_full_copy(current):
-            self.copy(current.version)
+            compared = self.copy_and_compare(current.version)
         elif synced is not None and synced < current.version and self.source.only_appended_since(synced):
             self._record(self.source.read_appended(synced, current.version), current)
         if not (compared and self._can_build_on(compared, current)):

@@ -17,6 +17,7 @@ from clickstrata.functions.text import quoted
 from clickstrata.operators.days import day_of
 
 COPIES = "_copies"
+_HASH = "_clickstrata_hash"
 
 # One task writes out at most this many copies of a row.
 COPIES_PER_TASK = 100_000
@@ -66,12 +67,7 @@ def balances(rows: DataFrame, part: Column) -> DataFrame:
 
     `is_balanced` rests on a 64-bit `checksum`, so it takes one scan and no row is shuffled.
     """
-    # A hash skips nulls, so the flags tell (null, 'a') from ('a', null).
-    content = [value for name in row_columns(rows) for value in (F.isnull(name), F.col(name))]
-    hashed = rows.select(part.alias("part"), COPIES, F.xxhash64(*content).alias("hash"))
-    # Summed in pieces of 16 bits, the hashes of a hundred trillion rows still fit a bigint.
-    pieces = [F.lit(1), *[F.shiftright("hash", bits).bitwiseAND(0xFFFF) for bits in range(0, 64, 16)]]
-    sums = [F.sum(piece * F.col(COPIES)) for piece in pieces]
+    hashed, sums = rows.select(part.alias("part"), COPIES, _row_hash(rows)), _checksum_sums()
     return hashed.groupBy("part").agg(
         F.sum(F.greatest(COPIES, F.lit(0))).alias("added"),
         F.sum(F.greatest(-F.col(COPIES), F.lit(0))).alias("removed"),
@@ -80,6 +76,29 @@ def balances(rows: DataFrame, part: Column) -> DataFrame:
     )
 
 
+def checksum_of(rows: DataFrame) -> list[int | None]:
+    """The checksum of all counted rows, which starts with their number. Without any row it holds only None."""
+    return list(rows.select(COPIES, _row_hash(rows)).agg(*_checksum_sums()).first())
+
+
+def checksummed(rows: DataFrame, observation: Observation) -> DataFrame:
+    """The same rows. The job that reads them also takes their `checksum_of`, as the observation's `checksum`."""
+    hashed = counted(rows).select("*", _row_hash(rows))
+    return hashed.observe(observation, F.array(*_checksum_sums()).alias("checksum")).select(*map(quoted, rows.columns))
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    # A hash skips nulls, so the flags tell (null, 'a') from ('a', null).
+    content = [value for name in row_columns(rows) for value in (F.isnull(name), F.col(name))]
+    return F.xxhash64(*content).alias(_HASH)
+
+
+def _checksum_sums() -> list[Column]:
+    # Summed in pieces of 16 bits, the hashes of a hundred trillion rows still fit a bigint.
+    pieces = [F.lit(1), *[F.shiftright(_HASH, bits).bitwiseAND(0xFFFF) for bits in range(0, 64, 16)]]
+    return [F.sum(piece * F.col(COPIES)) for piece in pieces]
+
+
 def tally_by_day(left: DataFrame, right: DataFrame, time: str | None) -> Tally:
     """Count and compare two sets of counted rows in one scan, by the days of the column `time`."""
     size = Observation()

@@ -14,6 +14,7 @@ from clickstrata.catalog.inventory import backup_list
 from clickstrata.operators.multiset import COPIES
 from clickstrata.privacy.publish import register_reader_views
 from clickstrata.silver.table import SILVER_TABLE, silver_table
+from clickstrata.sources.tables import Table
 from tests.support import assert_same_rows, at, dying_before_commit, event, frame, metered, tuples
 
 
@@ -69,6 +70,41 @@ def test_a_run_reads_an_unchanged_table_and_its_backup_once(spark, backups):
     assert rows["read"] == 3 + 3
 
 
+@pytest.mark.parametrize("step", [BackupSet.run, BackupSet.sync])
+@pytest.mark.parametrize("is_by_day", [True, False])
+def test_a_first_backup_reads_the_table_and_its_copy_once(spark, warehouse, step, is_by_day):
+    odd = [{}, {}, event(user_id=None), event(event_id="", unit_price=float("nan")), event(time=at(days=1))]
+    source = silver_table(warehouse) if is_by_day else warehouse.table("silver", SILVER_TABLE)
+    source.append(frame(spark, "silver_events", odd).withColumn("sent.hash", F.array("quantity")))
+    backups = BackupSet(warehouse)
+    with metered(spark) as rows:
+        step(backups)
+    assert rows["read"] == 5 + 5
+    assert_same_rows(backups.backups[SILVER_TABLE].rows(), source.read())
+
+
+@pytest.mark.parametrize("ids", ["", "aab"])
+@pytest.mark.parametrize("columns", ["*", "event_id"])
+def test_a_first_run_counts_the_rows_of_its_new_copy(spark, warehouse, ids, columns):
+    warehouse.table("silver", SILVER_TABLE).append(events(spark, ids).select(columns))
+    report = BackupSet(warehouse).run().where("layer = 'silver'").drop("table_name", "layer", "previous_sync")
+    assert tuples(report) == [("created", len(ids), len(ids), "ok", len(ids))]
+
+
+@pytest.mark.parametrize(
+    ("damage", "copied_rows"),
+    [(lambda rows: rows.where("event_id = 'a'"), 2), (lambda rows: rows.withColumn("quantity", F.lit(7)), 3)],
+    ids=["lost", "altered"],
+)
+def test_a_run_mends_a_copy_that_was_written_wrong(backups, backup, monkeypatch, damage, copied_rows):
+    write = Table.replace
+    # The damage is made up for the test.
+    monkeypatch.setattr(Table, "replace", lambda table, rows, *args, **more: write(table, damage(rows), *args, **more))
+    report = backups.run().where("layer = 'silver'")
+    assert tuples(report, "source_rows", "rows_before_sync", "rows_after_sync") == [(3, copied_rows, 3)]
+    assert_same_rows(backup.rows(), backup.source.read())
+
+
 def test_a_run_reads_appended_rows_only_to_compare_copy_and_confirm_them(spark, backups, backup):
     backups.create()
     backup.source.append(events(spark, "c").withColumn("device", F.lit("phone")))
